@@ -33,7 +33,7 @@ def convert_csv_tables(crawl: Crawl, target: str, database: str) -> DataFrame:
 
     Returns a summary of the written data: per table, partition and column its type, rows, nulls and numeric range.
     """
-    tables = [table for table in crawl.tables.values() if table.format == "csv"]
+    tables = crawl.stored_as("csv")
     written = _rewrite(crawl, tables, partial(_typed_rows, crawl), target, database)
     figures = ["data_type", "n_rows", "n_null", "min_value", "max_value"]
     summaries = [
@@ -56,7 +56,7 @@ def compact_parquet_tables(source: Registration, target: str, database: str, *,
     Returns per table and partition the files and bytes before, and the rows and files after.
     """
     crawl = source.crawl
-    tables = [table for table in crawl.tables.values() if table.format == "parquet" and table.name in source.names]
+    tables = [table for table in crawl.stored_as("parquet") if table.name in source.names]
     written = _rewrite(crawl, tables, partial(_sized_rows, source, file_bytes), target, database)
     counts = [
         rows.groupBy(F.lit(table.name), "_partition").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
@@ -105,8 +105,8 @@ def _sized_rows(source: Registration, file_bytes: int, table: LakeTable) -> Data
     rows = spark.table(source.names[table.name])
     placed = rows.selectExpr("*", _row_values(table), "0L AS _bucket")
     if most_files > 1:
-        # Hashing a row's place in its file, unlike drawing a random number, gives a retried task the same answer.
-        hashed = rows.selectExpr("*", _row_values(table), "xxhash64(_metadata.file_path, _metadata.row_index) AS _hash")
+        # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
+        hashed = rows.selectExpr("*", _row_values(table), "xxhash64(input_file_name(), input_file_block_start()) AS _hash")
         large, _ = broadcast_if_small(sizes.where("_n_files > 1").drop("n_bytes"))
         placed = hashed.join(large, "_partition", "left").selectExpr("*", "pmod(_hash, coalesce(_n_files, 1)) AS _bucket")
     n_tasks = max(spark.sparkContext.defaultParallelism, 2 * total_bytes // file_bytes)

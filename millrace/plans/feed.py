@@ -75,7 +75,7 @@ def feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a registered table partitioned by state, and the totals of each partition from it."""
     target = scratch_folder(spark, "feed-table")
-    reports = convert.to_catalog_table(_county_feed(spark, data_dir), target, scratch_database(), "county_reports", ["state"])
+    reports = convert.to_catalog_table(_county_feed(spark, data_dir), target, scratch_database(spark), "county_reports", ["state"])
     return reports.table.groupBy("state").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT code) AS n_codes"),

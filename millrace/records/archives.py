@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from millrace.frames import replace_columns, run_concurrently
+from millrace.functions import keys
 from millrace.functions.compression import inflate_blocks
 from millrace.functions.sql import identifier
 from millrace.records import codec
@@ -26,7 +27,6 @@ from millrace.storage import Location
 
 _LAYOUT_FILE = "_layout.json"
 _PART_ENDING = ".bin.gz"
-_PART_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _MEMBERS_PER_PART = 128
 
 
@@ -78,8 +78,9 @@ def read_archive(
     texts = [name for name in fields if kinds[name] == "text"]
     folder = [f"{identifier(folder_by)} string"] if folder_by else []
     columns = [f"{identifier(name)} {'binary' if name in texts else SPARK_TYPES[kinds[name]]}" for name in fields]
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_PART_ENDING}")
-    parts = reader.schema(", ".join([_PART_COLUMNS, *folder])).load(location)
+    files = spark.read.load(location, "binaryFile", pathGlobFilter=f"*{_PART_ENDING}", recursiveFileLookup=True)
+    folder_value = keys.partition_value("split_part(path, '/', -3)") if folder_by else "string(NULL)"
+    parts = files.selectExpr("content", f"{folder_value} AS folder")
     decoded = parts.mapInArrow(
         partial(_decode_parts, layout, fields, with_record, folder_by),
         ", ".join(columns + ["record binary"] * with_record + folder),
@@ -134,5 +135,5 @@ def _decode_parts(
             if with_record:
                 columns["record"] = codec.as_binary(records)
             if folder_by:
-                columns[folder_by] = pa.repeat(pa.scalar(part[folder_by], pa.string()), len(records))
+                columns[folder_by] = pa.repeat(pa.scalar(part["folder"], pa.string()), len(records))
             yield pa.record_batch(columns)

@@ -19,10 +19,12 @@ BEST_LEVEL = 9
 # Hadoop's names for the zlib levels 0 to 9.
 _ZLIB_LEVELS = ("NO_COMPRESSION", "BEST_SPEED", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "BEST_COMPRESSION")
 
-# Spark's defaults escape quotes with a backslash, trim values and cut timestamps to milliseconds.
+# Spark's defaults escape quotes with a backslash, drop a NUL beside a quote, rewrite quoted line breaks, trim
+# values and cut timestamps to milliseconds.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -11,6 +11,8 @@ from urllib.parse import unquote
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.sql import literal
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _URI = re.compile(r"(?s)([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)")
 
@@ -107,9 +109,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_database() -> str:
-    """A new database name, for tables that point into a scratch folder."""
-    return f"millrace_{uuid.uuid4().hex[:12]}"
+def scratch_database(spark: SparkSession) -> str:
+    """Create a new database in the shared checkpoint folder, for tables that point into scratch folders."""
+    name = f"millrace_{uuid.uuid4().hex[:12]}"
+    folder = Location(spark, scratch_folder(spark, "database")).uri
+    spark.sql(f"CREATE DATABASE {name} LOCATION {literal(folder)}")
+    return name
 
 
 def materialize(frame: DataFrame) -> DataFrame:
