@@ -12,6 +12,7 @@ from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.sources.csv_objects import column_classes, read_csv_objects
 from millrace.sources.folders import list_objects
+from millrace.sources.objects import PIECE_BYTES
 from millrace.storage import input_files, materialize
 
 
@@ -23,12 +24,19 @@ class Feed:
     most sound objects have is taken.
     """
 
-    def __init__(self, objects: DataFrame, header: Sequence[str] | None = None, *, location: str | None = None):
+    def __init__(
+        self,
+        objects: DataFrame,
+        header: Sequence[str] | None = None,
+        *,
+        location: str | None = None,
+        piece_bytes: int = PIECE_BYTES,
+    ):
         self.spark = objects.sparkSession
         self._objects = objects
         self._location = location
         self._given_header = header
-        self.parsed = read_csv_objects(objects)
+        self.parsed = read_csv_objects(objects, piece_bytes=piece_bytes)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, header: Sequence[str] | None = None) -> "Feed":

@@ -40,12 +40,10 @@ def records(body: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The unquoted fields of a record."""
+    """The unquoted fields of a record. Most records have no quote and need no pattern."""
     written = f"regexp_extract_all(concat({record}, ','), {literal(_NEXT_FIELD)}, 1)"
-    unquoted = f"""replace(regexp_replace(_field, {literal(_QUOTED_START)}, '$1'), '""', '"')"""
-    return f"""IF(contains({record}, '"'),
-        transform({written}, _field -> IF(startswith(_field, '"'), {unquoted}, _field)),
-        split({record}, ','))"""
+    unquoted = f"transform({written}, _field -> {_unquoted('_field')})"
+    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
 def ends_inside_quotes(record: str) -> str:
@@ -56,3 +54,11 @@ def is_longer_than(record: str, width: str) -> str:
     """Whether a record has more than ``width`` fields. Only one with enough commas is split to find out."""
     enough_commas = f"octet_length(substring_index({record}, ',', {width})) < octet_length({record})"
     return f"({enough_commas} AND size({fields(record)}) > {width})"
+
+
+def _unquoted(field: str) -> str:
+    quoted, inner = literal(_QUOTED_START), f"substr({field}, 2, length({field}) - 2)"
+    return f"""CASE
+        WHEN NOT startswith({field}, '"') THEN {field}
+        WHEN NOT contains({inner}, '"') THEN {inner}
+        ELSE replace(regexp_extract({field}, {quoted}, 1), '""', '"') || regexp_replace({field}, {quoted}, '') END"""

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.storage import Location, TaskFiles
 
+# Spark cuts no file into smaller splits than this by default.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table.
 
-    Ask for ``spread`` when each row takes much work. A table with too few row groups to occupy every core is
-    then shuffled across them; a larger one is read where it lies.
+    Ask for ``spread`` when each row takes much work. A table with too few splits or row groups to occupy every
+    core is then shuffled across them; a larger one is read where it lies.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
@@ -28,9 +31,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_bat
 
 def _spread(table: DataFrame, location: Location) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
-    n_files, _ = location.usage()
-    if n_files >= cores:
-        return table
+    n_files, n_bytes = location.usage()
+    is_narrow = n_files < cores and (n_bytes < cores * _SMALLEST_SPLIT or _row_groups(location) < cores)
+    return table.repartition(cores) if is_narrow else table
+
+
+def _row_groups(location: Location) -> int:
     filesystem, path = TaskFiles().resolve(location.uri)
-    n_row_groups = sum(file.num_row_groups for file in ds.dataset(path, filesystem=filesystem).get_fragments())
-    return table if n_row_groups >= cores else table.repartition(cores)
+    return sum(file.num_row_groups for file in ds.dataset(path, filesystem=filesystem).get_fragments())

@@ -3,6 +3,7 @@
 import io
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,6 +27,18 @@ def assert_same_rows(actual, expected, digits=17):
     assert not (surplus or lacking), f"{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
 
 
+@contextmanager
+def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
