@@ -94,22 +94,25 @@ def _typed_rows(crawl: Crawl, table: LakeTable) -> DataFrame:
     types = {name: field.dataType.simpleString() for name, field in zip(table.catalog_names, table.schema)}
     partition_columns = [f"_partition[{depth}] AS {identifier(name)}" for depth, name in enumerate(table.partition_names)]
     rows = apply_types(text, types).selectExpr("*", *partition_columns).drop("_partition")
-    return cluster_by(rows, table.partition_names)
+    return cluster_by(rows, table.partition_names, table.n_rows)
 
 
 def _sized_rows(source: Registration, file_bytes: int, table: LakeTable) -> DataFrame:
     """Deal each partition's rows into as many buckets as it may have files. A task writes one file per partition."""
     spark = source.crawl.spark
-    sizes = _partitions(source.crawl, [table]).selectExpr("_partition", "n_bytes", f"ceil(n_bytes / {file_bytes}) AS _n_files")
-    total_bytes, most_files = sizes.selectExpr("sum(n_bytes)", "max(_n_files)").first()
     rows = spark.table(source.names[table.name])
-    placed = rows.selectExpr("*", _row_values(table), "0L AS _bucket")
-    if most_files > 1:
+    if table.n_bytes <= file_bytes:
+        placed = rows.selectExpr("*", _row_values(table), "0 AS _bucket")
+    else:
+        sizes = _partitions(source.crawl, [table]).selectExpr("_partition", f"ceil(n_bytes / {file_bytes}) AS _n_files")
+        large, _ = broadcast_if_small(sizes.where("_n_files > 1"))
         # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
-        hashed = rows.selectExpr("*", _row_values(table), "xxhash64(input_file_name(), input_file_block_start()) AS _hash")
-        large, _ = broadcast_if_small(sizes.where("_n_files > 1").drop("n_bytes"))
-        placed = hashed.join(large, "_partition", "left").selectExpr("*", "pmod(_hash, coalesce(_n_files, 1)) AS _bucket")
-    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * total_bytes // file_bytes)
+        placed = (
+            rows.selectExpr("*", _row_values(table), "xxhash64(input_file_name(), input_file_block_start()) AS _hash")
+            .join(large, "_partition", "left")
+            .selectExpr("*", "pmod(_hash, coalesce(_n_files, 1)) AS _bucket")
+        )
+    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * table.n_bytes // file_bytes)
     return placed.repartition(n_tasks, "_partition", "_bucket").selectExpr(*map(identifier, rows.columns))
 
 

@@ -72,7 +72,7 @@ def to_catalog_table(
 ) -> Conversion:
     """Convert the feed to partitioned Parquet and register it, replacing the table of an earlier run."""
     rows = _typed_rows(feed, target, overrides)
-    write_parquet(cluster_by(rows, partition_by), target, partition_by=partition_by)
+    write_parquet(cluster_by(rows, partition_by, feed.totals().n_rows), target, partition_by=partition_by)
     name = register_parquet(feed.spark, database, table, target, rows.schema, partition_by)
     return Conversion(feed.spark.table(name), save_rejected(feed.rejected(), target))
 

@@ -1,20 +1,42 @@
 """Many CSV objects with one header, read as one table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import cells, dialect
+from millrace.functions import dialect
+from millrace.functions.cells import MISSING_TOKENS, type_name, without_missing
 from millrace.functions.headers import loose_name, unique_names
 from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
-from millrace.sources.csv_objects import column_classes, read_csv_objects
+from millrace.sinks.tables import TASK_ROWS
+from millrace.sources.csv_objects import column_classes, read_csv_objects, spread_records
 from millrace.sources.folders import list_objects
 from millrace.sources.objects import PIECE_BYTES
 from millrace.storage import input_files, materialize
 
+# One task gets through this many records faster than a shuffle could share them out.
+_NEVER_A_STRAGGLER = 50_000
+
+_TOTALS = """struct(
+    coalesce(sum(IF(accepted, n_records, 0)), 0) AS n_rows,
+    count_if(piece = 0 AND accepted) AS n_objects,
+    count_if(piece = 0 AND NOT accepted) AS n_rejected,
+    coalesce(max(IF(accepted, n_records, 0)), 0) AS largest_piece) AS totals"""
+
+
+@dataclass(frozen=True)
+class Totals:
+    """The accepted rows and objects of a feed, its rejected objects, and the most rows that are read as one piece."""
+
+    n_rows: int
+    n_objects: int
+    n_rejected: int
+    largest_piece: int
+
 
 class Feed:
     """The objects of a feed, each named by its ``object_key``, as a table of bodies or a listing.
@@ -22,6 +44,9 @@ class Feed:
     An object is *accepted* if it has no fault and exactly the feed's header. Any other is rejected whole and
     listed by :meth:`rejected`; nothing is ever cut or shifted to make it fit. Without a ``header``, the one that
     most sound objects have is taken.
+
+    Header, types, totals and rejections all come from an inventory with one small row per object, which a single
+    pass over the data takes when it is first needed.
     """
 
     def __init__(
@@ -33,15 +58,19 @@ class Feed:
         piece_bytes: int = PIECE_BYTES,
     ):
         self.spark = objects.sparkSession
+        self.parsed = read_csv_objects(objects, piece_bytes=piece_bytes)
         self._objects = objects
         self._location = location
         self._given_header = header
-        self.parsed = read_csv_objects(objects, piece_bytes=piece_bytes)
+        self._inventory: DataFrame | None = None
+        self._summary: Row | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, header: Sequence[str] | None = None) -> "Feed":
+    def at(
+        cls, spark: SparkSession, location: str, header: Sequence[str] | None = None, *, piece_bytes: int = PIECE_BYTES
+    ) -> "Feed":
         """The feed in a file or folder tree. Files that end in ``.gz`` are decompressed."""
-        return cls(list_objects(spark, location), header, location=location)
+        return cls(list_objects(spark, location), header, location=location, piece_bytes=piece_bytes)
 
     @cached_property
     def inputs(self) -> list[str]:
@@ -52,7 +81,7 @@ class Feed:
     def header(self) -> list[str]:
         if self._given_header is not None:
             return list(self._given_header)
-        headers = self._inventory.where("fault IS NULL AND piece = 0").groupBy("header").count()
+        headers = self._take_inventory(classify=True).where("fault IS NULL AND piece = 0").groupBy("header").count()
         prevailing = headers.orderBy(F.desc("count"), "header").first()
         if prevailing is None:
             raise ValueError("The feed has no sound CSV file to take a header from")
@@ -69,31 +98,33 @@ class Feed:
 
     def cells(self, *keep: str) -> DataFrame:
         """One row per accepted record: the object's ``keep`` columns, then untouched text, null where empty."""
-        accepted = self.parsed.where(f"{self.verdict} = 'accepted'")
-        values = [f"nullif(get(_fields, {place}), '') AS {identifier(name)}" for place, name in enumerate(self.columns)]
-        return _split(accepted, keep).selectExpr(*keep, *values)
+        return self.text_rows(*keep, tokens=())
 
-    def text_rows(self, *keep: str) -> DataFrame:
-        """Like :meth:`cells`, with missing-value tokens turned into nulls."""
-        accepted = self.parsed.where(f"{self.verdict} = 'accepted'")
+    def text_rows(self, *keep: str, tokens: Collection[str] = MISSING_TOKENS) -> DataFrame:
+        """Like :meth:`cells`, with the missing-value ``tokens`` turned into nulls."""
+        accepted = self.parsed.where(f"{self.verdict} = 'accepted'").select(*keep, "records")
         places = {name: str(place) for place, name in enumerate(self.columns)}
-        return _split(accepted, keep).selectExpr(*keep, *_values_at(places))
+        return _split(self._evened_out(accepted), keep).selectExpr(*keep, *_values_at(places, tokens))
 
     def typed_rows(self, overrides: Mapping[str, str] | None = None) -> DataFrame:
         """The accepted records with types inferred from all of them, or declared in ``overrides``."""
-        is_declared = set(self.columns) <= set(overrides or ())
-        return apply_types(self.text_rows(), {} if is_declared else self.inferred_types, overrides)
+        inferred = {} if set(self.columns) <= set(overrides or ()) else self.inferred_types()
+        return apply_types(self.text_rows(), inferred, overrides)
 
-    @cached_property
     def inferred_types(self) -> dict[str, str]:
-        accepted = self._inventory.where(f"{self.verdict} = 'accepted'")
-        classes = accepted.selectExpr(*(f"bit_or(classes[{place}])" for place in range(len(self.header)))).first()
-        return {name: cells.type_name(bits) for name, bits in zip(self.columns, classes)}
+        return dict(zip(self.columns, map(type_name, self._summarize(classify=True).classes)))
+
+    def totals(self) -> Totals:
+        return Totals(*self._summarize().totals)
+
+    def shape(self) -> DataFrame:
+        """One row: the table's rows and columns, and how many objects were accepted and rejected."""
+        totals = self._judged().selectExpr(_TOTALS)
+        return totals.selectExpr("totals.n_rows", f"{len(self.header)}L AS n_cols", "totals.n_objects", "totals.n_rejected")
 
     def rejected(self) -> DataFrame:
         """``object_key`` and ``reason`` of every rejected object."""
-        verdicts = self._verdicts.where("piece = 0").selectExpr("object_key", f"{self.verdict} AS reason")
-        return verdicts.where("reason <> 'accepted'")
+        return self._judged().where("piece = 0 AND NOT accepted").selectExpr("object_key", f"{self.verdict} AS reason")
 
     def require_all_accepted(self) -> None:
         """Raise if any object is rejected, for loads that must be complete or not happen."""
@@ -101,28 +132,34 @@ class Feed:
         if first is not None:
             raise ValueError(f"{first.object_key} cannot be loaded: {first.reason}")
 
-    def shape(self) -> DataFrame:
-        """One row: the table's rows and columns, and how many objects were accepted and rejected."""
-        return self._verdicts.selectExpr("*", f"{self.verdict} = 'accepted' AS accepted").selectExpr(
-            "coalesce(sum(n_records) FILTER (WHERE accepted), 0) AS n_rows",
-            f"{len(self.header)}L AS n_cols",
-            "count_if(piece = 0 AND accepted) AS n_objects",
-            "count_if(piece = 0 AND NOT accepted) AS n_rejected",
-        )
-
-    @cached_property
-    def _inventory(self) -> DataFrame:
-        """One pass over the data leaves a small row per object that answers for header, types, shape and rejects."""
-        return self._describe(f"IF(fault IS NULL, {column_classes()}, NULL) AS classes")
-
-    @cached_property
-    def _verdicts(self) -> DataFrame:
-        """The inventory if there is one anyway, and otherwise a cheaper one that classifies no cells."""
-        return self._inventory if "_inventory" in vars(self) or self._given_header is None else self._describe()
-
-    def _describe(self, *extras: str) -> DataFrame:
-        facts = ["object_key", "piece", "header", "fault", "size(records) AS n_records", *extras]
-        return materialize(self.parsed.selectExpr(*facts))
+    def _take_inventory(self, classify: bool) -> DataFrame:
+        if self._inventory is None or (classify and "classes" not in self._inventory.columns):
+            facts = ["object_key", "piece", "header", "fault", "size(records) AS n_records"]
+            if classify:
+                facts.append(f"IF(fault IS NULL, {column_classes()}, NULL) AS classes")
+            self._inventory, self._summary = materialize(self.parsed.selectExpr(*facts)), None
+        return self._inventory
+
+    def _judged(self, classify: bool = False) -> DataFrame:
+        is_accepted = f"{self.verdict} = 'accepted' AS accepted"
+        return self._take_inventory(classify).selectExpr("*", is_accepted)
+
+    def _summarize(self, classify: bool = False) -> Row:
+        judged = self._judged(classify)
+        if self._summary is None:
+            places = range(len(self.header)) if "classes" in judged.columns else ()
+            classes = ", ".join(f"bit_or(IF(accepted, get(classes, {place}), 0))" for place in places)
+            self._summary = judged.selectExpr(_TOTALS, f"array({classes}) AS classes").first()
+        return self._summary
+
+    def _evened_out(self, accepted: DataFrame) -> DataFrame:
+        """Shuffle the records only if an inventory has shown that one object would hold up the whole job."""
+        if self._summary is None:
+            return accepted
+        totals, cores = self.totals(), self.spark.sparkContext.defaultParallelism
+        if totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
+            return accepted
+        return spread_records(accepted, max(cores, totals.n_rows // TASK_ROWS))
 
 
 def text_schema(header: Sequence[str]) -> str:
@@ -151,5 +188,7 @@ def _split(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.selectExpr(*keep, f"{dialect.fields('_record')} AS _fields")
 
 
-def _values_at(places: Mapping[str, str]) -> list[str]:
-    return [f"{cells.without_missing(f'get(_fields, {place})')} AS {identifier(name)}" for name, place in places.items()]
+def _values_at(places: Mapping[str, str], tokens: Collection[str] = MISSING_TOKENS) -> list[str]:
+    return [
+        f"{without_missing(f'get(_fields, {place})', tokens)} AS {identifier(name)}" for name, place in places.items()
+    ]

@@ -38,7 +38,6 @@ class MergedFeed:
         self._commit(
             rows=feed.text_rows("object_key", "change_id"),
             versions=verdicts.where("reason = 'accepted'").drop("reason"),
-            retired=self._store.read("retired", _RETIRED).drop("batch"),
             ignored=verdicts.where("reason <> 'accepted'").drop("uploaded_at"),
         )
 

@@ -13,7 +13,7 @@ def validate(feed: Feed) -> DataFrame:
     Records are measured against the object's own header, and ``first_long`` counts data records from 1. The
     counts are null for an object whose records cannot be told apart.
     """
-    widths = f"transform(records, _record -> size({dialect.fields('_record')}))"
+    widths = f"transform(records, _record -> {dialect.field_count('_record')})"
     pieces = feed.parsed.selectExpr(
         "object_key", "piece", "has_bom", "bad_utf8",
         f"{feed.verdict} AS verdict",

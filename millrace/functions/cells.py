@@ -76,11 +76,6 @@ def is_finite(number: str) -> str:
     return f"(abs({number}) < double('Infinity'))"
 
 
-def is_integer(cell: str) -> str:
-    """Whether a non-null cell is an integer within 64 bits."""
-    return f"({matches(cell, _DIGITS)} AND try_cast({cell} AS bigint) IS NOT NULL)"
-
-
 def is_number(cell: str) -> str:
     """Whether a non-null cell is an integer or a float."""
     return f"({value_class(cell)} <= {FLOAT})"

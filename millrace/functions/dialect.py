@@ -41,8 +41,7 @@ def records(body: str) -> str:
 
 def fields(record: str) -> str:
     """The unquoted fields of a record. Most records have no quote and need no pattern."""
-    written = f"regexp_extract_all(concat({record}, ','), {literal(_NEXT_FIELD)}, 1)"
-    unquoted = f"transform({written}, _field -> {_unquoted('_field')})"
+    unquoted = f"transform({_written_fields(record)}, _field -> {_unquoted('_field')})"
     return f"""IF(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
@@ -50,10 +49,19 @@ def ends_inside_quotes(record: str) -> str:
     return f"""(contains({record}, '"') AND {matches(record, _OPEN_RECORD)})"""
 
 
+def field_count(record: str) -> str:
+    n_commas = f"octet_length({record}) - octet_length(replace({record}, ',', ''))"
+    return f"""IF(contains({record}, '"'), size({_written_fields(record)}), {n_commas} + 1)"""
+
+
 def is_longer_than(record: str, width: str) -> str:
-    """Whether a record has more than ``width`` fields. Only one with enough commas is split to find out."""
+    """Whether a record has more than ``width`` fields. Only one with enough commas is counted to find out."""
     enough_commas = f"octet_length(substring_index({record}, ',', {width})) < octet_length({record})"
-    return f"({enough_commas} AND size({fields(record)}) > {width})"
+    return f"({enough_commas} AND {field_count(record)} > {width})"
+
+
+def _written_fields(record: str) -> str:
+    return f"regexp_extract_all({record} || ',', {literal(_NEXT_FIELD)}, 1)"
 
 
 def _unquoted(field: str) -> str:

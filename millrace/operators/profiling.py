@@ -44,7 +44,7 @@ def profile_cells(table: DataFrame) -> DataFrame:
     )
     classified = bind(counted, "class", f"IF(cell IS NULL, 0, coalesce(long_class, {cells.value_class('cell')}))")
     figures = {name: f"sum(IF(class = {bits}, n_cells, 0))" for name, bits in _CLASS_COUNTS.items()}
-    figures |= {"n_distinct": "count(cell)", "n_padded": "sum(IF(padded, n_cells, 0))", "max_bytes": "max(n_bytes)"}
+    figures |= {"n_distinct": "count(cell)", "n_padded": "sum(IF(padded, n_cells, 0))", "max_bytes": "bigint(max(n_bytes))"}
     return _per_column(classified, columns, figures)
 
 

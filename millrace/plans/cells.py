@@ -10,7 +10,7 @@ from millrace.operators.inference import with_inferred_types
 from millrace.operators.missing import null_missing, text_columns
 from millrace.operators.shape import shape
 from millrace.sinks.tables import write_parquet
-from millrace.sources.tables import load_table
+from millrace.plans import county
 from millrace.storage import scratch_folder
 
 # The senders' own marks for a gap. NA is also the name of a state.
@@ -77,4 +77,4 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "county_rows")
+    return county.load(spark, data_dir, "county_rows")

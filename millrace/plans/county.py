@@ -1,4 +1,27 @@
-"""What the plans know about the county data set."""
+"""What the plans know about the county data set: a folder with one ``<name>.parquet`` per table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.sources.tables import load_table, stream_table
+
+SCHEMAS = {
+    "county_objects": "object_key string, uploaded_at timestamp_ntz, body binary",
+    "county_reuploads": "change_id bigint, object_key string, uploaded_at timestamp_ntz, deleted boolean, body binary",
+    "county_lines": "line_id bigint, received_at timestamp_ntz, line string",
+    "county_rows": """row_id bigint, loaded_at timestamp_ntz, state string, county string, code string,
+        population string, density string, metro string, as_of string, budget string, households string,
+        parcel_ref string, coastal string, spare string, note string""",
+    "county_measures": """measure_id bigint, state string, county string, census_year int, population bigint,
+        balance bigint, area double, water_share float, metro boolean, budget decimal(14,2), as_of date,
+        recorded_at timestamp_ntz, note string""",
+    "upload_objects": "upload_id bigint, object_key string, uploaded_at timestamp_ntz, content_encoding string, body binary",
+    "declared_types": "declaration_id bigint, upload_id bigint, col_index int, declared_type string",
+    "record_objects": """object_key string, written_at timestamp_ntz,
+        layout array<struct<name: string, kind: string, width: int>>, body binary""",
+    "lake_objects": "object_key string, modified_at timestamp_ntz, body binary",
+    "crawlers": "crawler_name string, folders array<string>",
+    "catalog_entries": "table_name string, partition_spec string, table_path string, registered_at timestamp_ntz",
+}
 
 # The columns of the county feed in header order, with the types that its stream declares.
 FEED_TYPES = {
@@ -20,3 +43,11 @@ RECORD_COLUMNS = ("measure_id", "state", "county", "census_year", "population",
 # The 55-byte measurement record agreed with downstream readers.
 AGREED_COLUMNS = ("measure_id", "state", "county", "census_year", "balance", "area", "metro")
 AGREED_WIDTHS = {"state": 2, "county": 20}
+
+
+def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    return load_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread=spread)
+
+
+def stream(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    return stream_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread=spread)

@@ -11,10 +11,9 @@ from millrace.feeds.merge import MergedFeed
 from millrace.feeds.resumable import ResumableConversion
 from millrace.feeds.validation import validate
 from millrace.operators.lines import IS_QUARANTINED, split_lines
-from millrace.plans.county import FEED_HEADER
 from millrace.records.archives import read_archive
 from millrace.sinks.tables import save_rejected, write_parquet
-from millrace.sources.tables import load_table
+from millrace.plans import county
 from millrace.storage import scratch_database, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -41,9 +40,9 @@ def csv_validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank lines of the extract as cells, with their status. Bad lines are also quarantined."""
-    lines = split_lines(load_table(spark, data_dir, "county_lines"), FEED_HEADER)
+    lines = split_lines(county.load(spark, data_dir, "county_lines"), county.FEED_HEADER)
     write_parquet(lines.where(IS_QUARANTINED).select("line_id", "status", "line"), scratch_folder(spark, "bad-lines"))
-    return lines.where("status <> 'blank'").select("line_id", "status", *FEED_HEADER)
+    return lines.where("status <> 'blank'").select("line_id", "status", *county.FEED_HEADER)
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def csv_to_gzip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed packed into a record archive: the id, length and SHA-256 of each stored record."""
     feed, target = _county_feed(spark, data_dir), scratch_folder(spark, "feed-records")
     convert.to_gzip_records(feed, target)
-    log.info("Packed the feed into %s: %s", target, feed.shape().first().asDict())
+    log.info("Packed %d rows of %d columns into %s", feed.totals().n_rows, len(feed.columns), target)
     return read_archive(spark, target, ["report_id"], with_record=True).selectExpr(
         "try_cast(report_id AS bigint) AS report_id", "length(record) AS record_bytes", "sha2(record, 256) AS record_sha256"
     )
@@ -69,7 +68,7 @@ def csv_to_gzip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sound feed objects as one stored table, also those with a reordered, wider or narrower header."""
     target = scratch_folder(spark, "feed-united")
-    return convert.to_united_parquet(_county_feed(spark, data_dir), target, [*FEED_HEADER, "sender"]).table
+    return convert.to_united_parquet(_county_feed(spark, data_dir), target, [*county.FEED_HEADER, "sender"]).table
 
 
 def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +113,8 @@ def convert_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run commits the uploads before 2024 and stops with the rest written but not committed. The second
     finishes them, and the third finds nothing to do.
     """
-    objects = load_table(spark, data_dir, "county_objects", spread=True)
-    conversion = ResumableConversion(spark, scratch_folder(spark, "feed-resumed"), FEED_HEADER)
+    objects = county.load(spark, data_dir, "county_objects", spread=True)
+    conversion = ResumableConversion(spark, scratch_folder(spark, "feed-resumed"), county.FEED_HEADER)
     conversion.run(objects.where("uploaded_at < TIMESTAMP_NTZ '2024-01-01 00:00:00'"), run_no=1)
     conversion.stage(objects, run_no=1)
     conversion.run(objects, run_no=2)
@@ -128,11 +127,11 @@ def convert_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reupload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed after all replacements, additions and deletions have been merged into its first load."""
-    table = MergedFeed(spark, scratch_folder(spark, "feed-merged"), FEED_HEADER)
-    table.load(load_table(spark, data_dir, "county_objects", spread=True))
-    table.merge(load_table(spark, data_dir, "county_reuploads", spread=True))
+    table = MergedFeed(spark, scratch_folder(spark, "feed-merged"), county.FEED_HEADER)
+    table.load(county.load(spark, data_dir, "county_objects", spread=True))
+    table.merge(county.load(spark, data_dir, "county_reuploads", spread=True))
     return table.rows()
 
 
 def _county_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(load_table(spark, data_dir, "county_objects", spread=True), FEED_HEADER)
+    return Feed(county.load(spark, data_dir, "county_objects", spread=True), county.FEED_HEADER)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.county import AGREED_COLUMNS, AGREED_WIDTHS, FEED_HEADER, FEED_TYPES
 from millrace.records.layout import declare_layout
-from millrace.sources.tables import stream_table
+from millrace.plans import county
 from millrace.storage import scratch_folder
 from millrace.streaming.archives import ArchiveStream
 from millrace.streaming.feed import FeedStream
@@ -16,43 +15,43 @@ from millrace.streaming.schemas import SchemaStream
 
 def stream_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's records under declared types, converted as their objects arrive."""
-    job = FeedStream(spark, scratch_folder(spark, "feed-stream"), FEED_TYPES)
-    job.start(stream_table(spark, data_dir, "county_objects")).awaitTermination()
+    job = FeedStream(spark, scratch_folder(spark, "feed-stream"), county.FEED_TYPES)
+    job.start(county.stream(spark, data_dir, "county_objects", spread=True)).awaitTermination()
     return job.rows()
 
 
 def stream_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving lines and their redeliveries, counted by day and status."""
-    job = LineStream(spark, scratch_folder(spark, "line-stream"), FEED_HEADER)
-    job.start(stream_table(spark, data_dir, "county_lines")).awaitTermination()
+    job = LineStream(spark, scratch_folder(spark, "line-stream"), county.FEED_HEADER)
+    job.start(county.stream(spark, data_dir, "county_lines")).awaitTermination()
     return job.daily_counts()
 
 
 def stream_type_widening(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload key, the columns and types that cover all its versions."""
     job = SchemaStream(spark, scratch_folder(spark, "schema-stream"))
-    job.start(stream_table(spark, data_dir, "upload_objects")).awaitTermination()
+    job.start(county.stream(spark, data_dir, "upload_objects", spread=True)).awaitTermination()
     return job.columns()
 
 
 def stream_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's partitions with their files and rows, built up from arriving files."""
     job = PartitionStream(spark, scratch_folder(spark, "partition-stream"))
-    job.start(stream_table(spark, data_dir, "lake_objects")).awaitTermination()
+    job.start(county.stream(spark, data_dir, "lake_objects", spread=True)).awaitTermination()
     return job.partitions()
 
 
 def stream_gzip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: the measurements that were refused, and what its archive holds when read back."""
-    measures = stream_table(spark, data_dir, "county_measures")
-    layout = declare_layout(measures.select(*AGREED_COLUMNS), AGREED_WIDTHS)
+    measures = county.stream(spark, data_dir, "county_measures")
+    layout = declare_layout(measures.select(*county.AGREED_COLUMNS), county.AGREED_WIDTHS)
     job = ArchiveStream(spark, scratch_folder(spark, "record-stream"), layout, "recorded_at")
     job.start(measures).awaitTermination()
     rows = job.records("measure_id", "metro").unionByName(job.quarantine(), allowMissingColumns=True)
     return rows.groupBy("record_month").agg(
         F.expr("count(bad_field) AS n_refused"),
-        F.expr("count(measure_id) AS n_records"),
-        F.expr(f"count(measure_id) * {layout.record_bytes} AS raw_bytes"),
+        F.expr("count(record) AS n_records"),
+        F.expr("coalesce(sum(length(record)), 0) AS raw_bytes"),
         F.expr("count_if(metro) AS n_metro"),
         F.expr("min(measure_id) AS min_id"),
         F.expr("max(measure_id) AS max_id"),

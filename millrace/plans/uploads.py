@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.tables import load_table
+from millrace.plans import county
 from millrace.storage import materialize, scratch_folder
 from millrace.uploads import audits, schemas
 from millrace.uploads.convert import convert_latest
@@ -44,7 +44,7 @@ def inference_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def override_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared column, the values on which a strict load would fail."""
-    return audits.declared_type_violations(_uploads(spark, data_dir), load_table(spark, data_dir, "declared_types"))
+    return audits.declared_type_violations(_uploads(spark, data_dir), county.load(spark, data_dir, "declared_types"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +64,11 @@ def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_type_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learnt type for every column. The declarations of every fifth upload are held out to log the accuracy."""
-    declarations = load_table(spark, data_dir, "declared_types")
+    declarations = county.load(spark, data_dir, "declared_types")
     suggestions = materialize(suggest_types(_uploads(spark, data_dir), declarations, held_out=F.expr("upload_id % 5 = 0")))
     log.info("Type suggestions against held-out declarations: %s", held_out_accuracy(suggestions, declarations).first())
     return suggestions
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "upload_objects", spread=True)
+    return county.load(spark, data_dir, "upload_objects", spread=True)

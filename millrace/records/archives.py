@@ -11,6 +11,7 @@ import io
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,10 +35,14 @@ def write_archive(
     table: DataFrame, target: str, layout: Layout | None = None, *, level: int = BEST_LEVEL, inputs: Iterable[str] = ()
 ) -> Layout:
     """Replace ``target`` with an archive of ``table``. The layout is stored last and marks it as complete."""
-    layout = layout or measure_layout(table)
+    spark, layout = table.sparkSession, layout or measure_layout(table)
     _write_parts(replacing_writer(_members(table, layout, level), target, inputs), target)
-    _name_parts(table.sparkSession, target, "")
-    Location(table.sparkSession, f"{target}/{_LAYOUT_FILE}").write_text(layout.to_json())
+    # Spark writes the first part even if it has no rows, and a file without bytes is not gzip.
+    for first_part in Location(spark, target).find("part-00000-*-c000.txt"):
+        if Location(spark, first_part).usage() == (1, 0):
+            Location(spark, first_part).write(_gzip(b"", level))
+    _name_parts(spark, target, "")
+    start_archive(spark, target, layout)
     return layout
 
 
@@ -45,7 +50,7 @@ def start_archive(spark: SparkSession, target: str, layout: Layout) -> None:
     """Prepare ``target`` for :func:`append_batch`. Raises if it holds records of another layout."""
     stored = Location(spark, f"{target}/{_LAYOUT_FILE}")
     if not stored.exists():
-        stored.write_text(layout.to_json())
+        stored.write(layout.to_json().encode())
     elif read_layout(spark, target) != layout:
         raise ValueError(f"The archive at {target} has another layout")
 
@@ -60,7 +65,7 @@ def append_batch(table: DataFrame, target: str, folder_by: str, batch: int, *, l
 
 
 def read_layout(spark: SparkSession, location: str) -> Layout:
-    return Layout.from_json(Location(spark, f"{location}/{_LAYOUT_FILE}").read_text())
+    return Layout.from_json(Location(spark, f"{location}/{_LAYOUT_FILE}").read().decode())
 
 
 def read_archive(
@@ -104,14 +109,18 @@ def _compress(layout: Layout, level: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"member": pa.array(members, pa.binary()), "folder": runs.values})
 
 
-def _member_without_last_nul(records, level: int) -> bytes:
-    member = gzip.compress(records.tobytes(), level, mtime=0)
+def _member_without_last_nul(records: np.ndarray, level: int) -> bytes:
+    member = _gzip(records.tobytes(), level)
     if member[-1]:
         # Only a record of 16 MiB or more gets here. An empty member after it ends in NUL and adds no data.
-        member += gzip.compress(b"", level, mtime=0)
+        member += _gzip(b"", level)
     return member[:-1]
 
 
+def _gzip(data: bytes, level: int) -> bytes:
+    return gzip.compress(data, level, mtime=0)
+
+
 def _write_parts(writer: DataFrameWriter, target: str) -> None:
     writer.option("maxRecordsPerFile", _MEMBERS_PER_PART).text(target, compression="none", lineSep="\0")
 

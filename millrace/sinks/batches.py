@@ -13,9 +13,8 @@ at a time.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.frames import local_frame, run_concurrently
 from millrace.sinks.tables import gzip_options
@@ -40,22 +39,28 @@ class BatchedOutput:
 
     def stage(self, batch: int, outputs: Mapping[str, DataFrame]) -> None:
         """Write outputs of a batch where no reader looks."""
-        run_concurrently(self.spark, [partial(self._stage, batch, name, rows) for name, rows in outputs.items()])
+        folder = self._staging_folder(batch)
+        writes = [partial(_writer(rows).parquet, f"{folder}/output={name}") for name, rows in outputs.items()]
+        run_concurrently(self.spark, writes)
+
+    def stage_routed(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Begin a batch by sending each row to the output named in its ``output`` column. Returns them as staged."""
+        _writer(rows).partitionBy("output").parquet(self._staging_folder(batch))
+        return self.spark.read.schema(rows.schema).parquet(self._staging_folder(batch))
 
     def commit(self, batch: int) -> None:
         self._location.rename(self._staging_folder(batch), self._folder(batch))
 
-    def read(self, output: str, schema: str, *, since: int = 0) -> DataFrame:
-        """One output of the committed batches from ``since`` on, with each row's number in ``batch``."""
-        folders = [f"{self._folder(batch)}/output={output}" for batch in self.committed() if batch >= since]
+    def read(self, outputs: str | Sequence[str], schema: str, *, since: int = 0) -> DataFrame:
+        """Outputs of the committed batches from ``since`` on, with each row's number in ``batch``."""
+        names = outputs if isinstance(outputs, str) else ",".join(outputs)
+        batches = ",".join(str(batch) for batch in self.committed() if batch >= since) if since else "*"
+        folders = self._location.find(f"batch={{{batches}}}/output={{{names}}}")
+        columns = f"{schema}, batch bigint"
         if not folders:
-            return local_frame(self.spark, [], f"{schema}, batch bigint")
-        columns = StructType([*StructType.fromDDL(schema), StructField("batch", LongType())])
+            return local_frame(self.spark, [], columns)
         return self.spark.read.schema(columns).option("basePath", self.target).parquet(*folders).drop("output")
 
-    def _stage(self, batch: int, output: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").options(**gzip_options()).parquet(f"{self._staging_folder(batch)}/output={output}")
-
     def _folder(self, batch: int) -> str:
         return f"{self.target}/batch={batch}"
 
@@ -95,3 +100,7 @@ class RunningTotals:
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in self._merges.items()]
         return rows.groupBy(*self._keys).agg(*merged)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **gzip_options())

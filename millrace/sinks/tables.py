@@ -16,6 +16,9 @@ from millrace.storage import input_files, refuse_overlap
 
 BEST_LEVEL = 9
 
+# About how many rows one task should have to write.
+TASK_ROWS = 500_000
+
 # Hadoop's names for the zlib levels 0 to 9.
 _ZLIB_LEVELS = ("NO_COMPRESSION", "BEST_SPEED", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "BEST_COMPRESSION")
 
@@ -88,12 +91,18 @@ def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> D
     return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(location)
 
 
-def cluster_by(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring equal values together before a partitioned write, so that each folder gets few files.
+def cluster_by(frame: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring equal values together before a partitioned write of ``n_rows``, so that each folder gets few files.
 
-    Unlike ``repartition``, a rebalance splits a value that holds too many rows over several tasks.
+    A rebalance splits a value with too many rows over several tasks. It also merges small tasks, which would leave
+    a small table's many files to one of them; a table that any task could hold is therefore just hashed.
     """
-    return frame.hint("rebalance", *(F.col(identifier(name)) for name in columns)) if columns else frame
+    keys = [F.col(identifier(name)) for name in columns]
+    if not keys:
+        return frame
+    if n_rows <= TASK_ROWS:
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.hint("rebalance", *keys)
 
 
 def save_rejected(rejected: DataFrame, target: str) -> DataFrame:

@@ -62,7 +62,7 @@ def read_large_files(files: DataFrame, gzipped: str, piece_bytes: int = PIECE_BY
         _split_records(read_pieces(cut_into_pieces(files, gzipped, piece_bytes))).selectExpr(
             "path", "piece", "fault", "source", "start", "stop",
             "get(_all, 0) AS first_record",
-            f"array_max(transform(_all, _record -> size({dialect.fields('_record')}))) AS widest",
+            f"array_max(transform(_all, _record -> {dialect.field_count('_record')})) AS widest",
         )
     )
     verdicts = (
@@ -99,13 +99,25 @@ def column_classes() -> str:
     return _fold_columns(widened)
 
 
-def column_value_counts() -> str:
-    """An expression for the number of non-missing cells in each header field of a sound, parsed object."""
-    return _fold_columns(f"IF({cells.is_missing('_cell')}, _seen, _seen + 1)")
+def column_tallies() -> str:
+    """Like :func:`column_classes`, but a struct per field: its ``classes`` and ``n_values``, its non-missing cells."""
+    # One number holds both, the count above the four class bits, so that a cell costs no struct.
+    counted = f"(_seen + 16) | IF(_seen & {cells.TEXT} > 0, 0, {cells.value_class('_cell')})"
+    tallies = _fold_columns(f"IF({cells.is_missing('_cell')}, _seen, {counted})", start="0L")
+    return f"transform({tallies}, _tally -> struct(int(_tally % 16) AS classes, _tally DIV 16 AS n_values))"
 
 
-def _fold_columns(step: str) -> str:
-    return f"""aggregate(records, array_repeat(0, size(header)),
+def spread_records(parsed: DataFrame, n_tasks: int, block_records: int = 1000) -> DataFrame:
+    """Deal the ``records`` out to ``n_tasks`` in blocks, for when one object holds far more than its share."""
+    # Records are picked by index because slice walks the whole array on every call.
+    last = f"least(_first + {block_records}, size(records)) - 1"
+    block = f"transform(sequence(_first, {last}), _place -> records[_place])"
+    blocks = f"transform(sequence(0, size(records) - 1, {block_records}), _first -> {block})"
+    return parsed.where("size(records) > 0").withColumn("records", F.explode(F.expr(blocks))).repartition(n_tasks)
+
+
+def _fold_columns(step: str, start: str = "0") -> str:
+    return f"""aggregate(records, array_repeat({start}, size(header)),
         (_columns, _record) -> zip_with(_columns, {dialect.fields("_record")}, (_seen, _cell) -> {step}))"""
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables in a data folder, where each ``<name>.parquet`` is one file or a folder of them."""
+"""Parquet tables that are one file or a folder of them."""
 
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +9,27 @@ from millrace.storage import Location, TaskFiles
 _SMALLEST_SPLIT = 4 << 20
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table.
+def load_table(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
+    """Read a table under its known ``schema`` (DDL), which saves the job that would infer it.
 
     Ask for ``spread`` when each row takes much work. A table with too few splits or row groups to occupy every
     core is then shuffled across them; a larger one is read where it lies.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.parquet(path)
+    table = spark.read.schema(schema).parquet(path)
     return _spread(table, Location(spark, path)) if spread else table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: str, *, spread: bool = False, files_per_batch: int = 1000
+) -> DataFrame:
     """Read a table's files as a stream, oldest first, in batches of bounded size."""
-    location = Location(spark, f"{data_dir}/{name}.parquet")
-    # The file source wants a folder or a glob, so a single file is given as a glob that matches only itself.
-    path = f"{data_dir}/{{{name}.parquet}}" if location.is_file() else location.uri
-    reader = spark.readStream.schema(spark.read.parquet(location.uri).schema)
-    return _spread(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), location)
+    location = Location(spark, path)
+    if location.is_file():
+        # The file source wants a folder or a glob, so a single file is given as a glob that matches only itself.
+        folder, _, name = location.uri.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    table = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _spread(table, location) if spread else table
 
 
 def _spread(table: DataFrame, location: Location) -> DataFrame:

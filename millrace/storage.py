@@ -50,13 +50,13 @@ class Location:
         if self._fs.exists(new_path) or not self._fs.rename(self._hadoop_path(source), new_path):
             raise OSError(f"Could not rename {source} to {destination}")
 
-    def read_text(self) -> str:
+    def read(self) -> bytes:
         with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, text: str) -> None:
+    def write(self, content: bytes) -> None:
         with closing(self._fs.create(self._path)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def _hadoop_path(self, uri: str):
         return self._spark._jvm.org.apache.hadoop.fs.Path(uri)

@@ -32,8 +32,8 @@ class ArchiveStream:
         return start_batched(rows, self._store.target, self._stage, interval)
 
     def records(self, *fields: str) -> DataFrame:
-        """The archived ``fields``, by default all, with each record's ``record_month``."""
-        return read_archive(self._store.spark, self._archive, fields or None, folder_by=_MONTH)
+        """The archived ``fields``, by default all, with each raw ``record`` and its ``record_month``."""
+        return read_archive(self._store.spark, self._archive, fields or None, with_record=True, folder_by=_MONTH)
 
     def quarantine(self, columns: str | None = None) -> DataFrame:
         """``record_month`` and ``bad_field`` of the refused rows, and their original ``columns`` (DDL) if given."""
@@ -46,7 +46,7 @@ class ArchiveStream:
             f"date_format({identifier(self._time_column)}, 'yyyy-MM') AS {_MONTH}",
             f"{first_misfit(self._layout)} AS bad_field",
         )
-        fitting = cluster_by(judged.where("bad_field IS NULL"), [_MONTH])
+        fitting = cluster_by(judged.where("bad_field IS NULL"), [_MONTH], rows.count())
         run_concurrently(
             store.spark,
             [

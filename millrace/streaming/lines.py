@@ -13,7 +13,8 @@ from millrace.sinks.batches import BatchedOutput, RunningTotals
 from millrace.streaming.runner import start_batched
 
 _LINE = "line_id bigint, received_at timestamp_ntz, status string"
-_SEEN = "line_id bigint, received_on date"
+_OUTPUT = f"""CASE WHEN _is_known THEN 'redelivered' WHEN {IS_USABLE} THEN 'rows'
+                   WHEN {IS_QUARANTINED} THEN 'quarantine' ELSE 'blank' END"""
 _DAILY_COUNTS = RunningTotals(
     "counts",
     "received_on date, status string, n_lines bigint, n_redelivered bigint",
@@ -26,7 +27,8 @@ class LineStream:
     """The usable lines as cells, the quarantined ones as text, each ``line_id`` once.
 
     A redelivery is a copy of an earlier row and may come at any later time, so no watermark could expire an id.
-    The ids are therefore kept in Parquet, not in streaming state, sorted by day; a batch looks up only its own days.
+    Instead of holding every id in streaming state, a batch looks up its own days in the stored lines, which are
+    sorted by day.
     """
 
     def __init__(self, spark: SparkSession, target: str, names: Sequence[str]):
@@ -48,29 +50,25 @@ class LineStream:
         return _DAILY_COUNTS.read(self._store)
 
     def _stage(self, arrivals: DataFrame, store: BatchedOutput, batch: int) -> None:
-        distinct = arrivals.groupBy("line_id", "received_at", "line").agg(F.count("*").alias("_copies"))
-        known = self._known_ids(arrivals, store, batch).selectExpr("line_id", "true AS _is_known")
-        dated = distinct.join(known, "line_id", "left").selectExpr("*", "date(received_at) AS received_on")
-        lines = split_lines(dated, self._names).persist()
-        new = lines.where("_is_known IS NULL")
-        counts = lines.selectExpr(
-            "received_on", "status", "int(_is_known IS NULL) AS n_lines", "_copies - int(_is_known IS NULL) AS n_redelivered"
+        distinct = arrivals.groupBy("line_id", "received_at", "line").agg(F.count("*").alias("n_copies"))
+        marked = distinct.join(_known_ids(arrivals, store, batch), "line_id", "left")
+        routed = split_lines(marked, self._names).selectExpr(
+            "line_id",
+            "received_at",
+            "date(received_at) AS received_on",
+            "status",
+            "n_copies",
+            *map(identifier, self._names),
+            f"IF({IS_QUARANTINED}, line, NULL) AS line",
+            f"{_OUTPUT} AS output",
         )
-        outputs = {
-            "rows": new.where(IS_USABLE).selectExpr("line_id", "received_at", "status", *map(identifier, self._names)),
-            "quarantine": new.where(IS_QUARANTINED).selectExpr("line_id", "received_at", "status", "line"),
-            "seen": new.select("line_id", "received_on").sortWithinPartitions("received_on", "line_id"),
-            _DAILY_COUNTS.output: _DAILY_COUNTS.upsert(store, batch, counts),
-        }
-        try:
-            store.stage(batch, outputs)
-        finally:
-            lines.unpersist()
+        staged = store.stage_routed(batch, routed.sortWithinPartitions("output", "received_on", "line_id"))
+        is_new = "int(output <> 'redelivered')"
+        counts = staged.selectExpr("received_on", "status", f"{is_new} AS n_lines", f"n_copies - {is_new} AS n_redelivered")
+        store.stage(batch, {_DAILY_COUNTS.output: _DAILY_COUNTS.upsert(store, batch, counts)})
 
-    @staticmethod
-    def _known_ids(arrivals: DataFrame, store: BatchedOutput, batch: int) -> DataFrame:
-        seen = store.read("seen", _SEEN)
-        if batch == 0:
-            return seen
-        days = arrivals.selectExpr("collect_set(date(received_at))").first()[0]
-        return seen.where(F.col("received_on").isin(days))
+
+def _known_ids(arrivals: DataFrame, store: BatchedOutput, batch: int) -> DataFrame:
+    days = arrivals.selectExpr("collect_set(date(received_at))").first()[0] if batch else []
+    stored = store.read(["rows", "quarantine", "blank"], "line_id bigint, received_on date")
+    return stored.where(F.col("received_on").isin(days)).selectExpr("line_id", "true AS _is_known")

@@ -14,10 +14,12 @@ DECLARABLE_TYPES = ("bigint", "double", "decimal", "boolean", "date", "timestamp
 
 def current_declarations(declarations: DataFrame) -> DataFrame:
     """The ``declared_type`` per upload and column. The latest declaration decides; an unknown type withdraws it."""
+    types = f"array({literals(DECLARABLE_TYPES)})"
     return (
         declarations.groupBy("upload_id", "col_index")
-        .agg(F.max_by("declared_type", "declaration_id").alias("declared_type"))
-        .where(f"declared_type IN ({literals(DECLARABLE_TYPES)})")
+        .agg(F.expr(f"max_by(int(array_position({types}, declared_type)), declaration_id) AS place"))
+        .where("place > 0")
+        .selectExpr("upload_id", "col_index", f"get({types}, place - 1) AS declared_type")
     )
 
 
@@ -28,7 +30,8 @@ def inference_losses(uploads: DataFrame) -> DataFrame:
     parsed = bind(sound_uploads(uploads, "upload_id"), "numeric", numeric)
     is_exact = cells.equals_exactly("try_cast(cell AS bigint)", "try_cast(cell AS double)")
     # A double holds every integer of up to 15 digits.
-    is_inexact = f"inferred_type = 'double' AND length(cell) > 15 AND {cells.is_integer('cell')} AND NOT {is_exact}"
+    is_inexact = f"""CASE WHEN inferred_type = 'bigint' OR octet_length(cell) <= 15 THEN false
+                          WHEN {cells.fits("cell", "bigint")} THEN NOT {is_exact} END"""
     return (
         upload_cells(parsed, "inline(numeric)", "upload_id", "numeric")
         .groupBy("upload_id", "col_index", "inferred_type")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from millrace.frames import bind, map_objects
 from millrace.functions import cells, dialect
 from millrace.functions.headers import unique_names
-from millrace.sources.csv_objects import column_classes, column_value_counts, read_csv_objects
+from millrace.sources.csv_objects import column_classes, column_tallies, read_csv_objects
 
 
 def parse_uploads(uploads: DataFrame, *keep: str) -> DataFrame:
@@ -48,19 +48,20 @@ def upload_schemas(uploads: DataFrame, *keep: str) -> DataFrame:
 def upload_columns(uploads: DataFrame, *keep: str) -> DataFrame:
     """One row per column of each sound upload: its place, name, combined cell ``classes``, type and counts."""
     described = sound_uploads(uploads, *keep).selectExpr(
-        *keep, "header", "size(records) AS n_rows", f"{column_classes()} AS classes", f"{column_value_counts()} AS counts"
+        *keep, "header", "size(records) AS n_rows", f"{column_tallies()} AS tallies"
     )
-    columns = _with_names(described).selectExpr(
-        *keep, "n_rows", "posexplode(arrays_zip(names, classes, counts)) AS (col_index, column)"
-    )
-    return columns.selectExpr(
-        *keep,
-        "col_index",
-        "column.names AS column_name",
-        "column.classes",
-        f"{cells.inferred_type('column.classes')} AS inferred_type",
-        "bigint(column.counts) AS n_values",
-        "bigint(n_rows - column.counts) AS n_missing",
+    return (
+        _with_names(described)
+        .selectExpr("*", "posexplode(tallies) AS (col_index, tally)")
+        .selectExpr(
+            *keep,
+            "col_index",
+            "names[col_index] AS column_name",
+            "tally.classes",
+            f"{cells.inferred_type('tally.classes')} AS inferred_type",
+            "tally.n_values",
+            "n_rows - tally.n_values AS n_missing",
+        )
     )
 
 

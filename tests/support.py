@@ -6,9 +6,11 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def _comparable(item, digits):
@@ -27,6 +29,16 @@ def assert_same_rows(actual, expected, digits=17):
     assert not (surplus or lacking), f"{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
 
 
+def assert_equals_sql(result: DataFrame, statement: str, data_dir: Path):
+    """Compare with what an in-memory DuckDB makes of ``statement`` over the tables in ``data_dir``."""
+    with duckdb.connect() as database:
+        for file in data_dir.glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        expected = pa.table(database.sql(statement))
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
+    assert_same_rows(result, expected.to_pylist())
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

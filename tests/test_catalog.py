@@ -19,7 +19,7 @@ from millrace.cli import main
 from millrace.frames import local_frame
 from millrace.sources.folders import list_objects
 from millrace.sources.parquet_footers import read_footer
-from millrace.sources.tables import load_table
+from millrace.plans import county
 from millrace.storage import scratch_database
 from tests import awkward
 from tests.plain import basics
@@ -97,7 +97,7 @@ def test_files_in_a_folder_are_judged_like_bodies_in_a_table_even_in_pieces(spar
 
 
 def test_a_crawler_registers_only_its_own_tables_and_names_its_failures(spark, awkward_dir, tmp_path, database):
-    definitions, root = load_table(spark, awkward_dir, "crawlers"), write_tree(tmp_path, awkward.LAKE)
+    definitions, root = county.load(spark, awkward_dir, "crawlers"), write_tree(tmp_path, awkward.LAKE)
     outcome = start_crawler(definitions, "some", root, database).first()
     assert (outcome.status, outcome.failures) == ("partial", {"clash": "schema_clash"})
     assert {table.name for table in spark.catalog.listTables(database)} == {"permits", "permits_raw"}
@@ -106,7 +106,7 @@ def test_a_crawler_registers_only_its_own_tables_and_names_its_failures(spark, a
 
 
 def test_merging_a_crawl_twice_adds_and_drops_nothing_and_spares_other_tables(spark, awkward_dir, tmp_path):
-    entries, crawl = load_table(spark, awkward_dir, "catalog_entries"), crawl_objects(load_table(spark, awkward_dir, "lake_objects"))
+    entries, crawl = county.load(spark, awkward_dir, "catalog_entries"), crawl_objects(county.load(spark, awkward_dir, "lake_objects"))
     merge_crawl(entries, crawl, "lake", str(tmp_path / "1"), datetime(2025, 1, 1))
     updated = spark.read.parquet(str(tmp_path / "1"))
     spared = "table_name IN ('parcels', 'clash', 'cut')"

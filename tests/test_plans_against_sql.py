@@ -1,0 +1,43 @@
+"""The plans that SQL can state return its columns, types and rows."""
+
+import pytest
+
+from millrace.plans import cells, cells_sql, exports, exports_sql, feed, feed_sql, lake, lake_sql, streams
+from tests.support import assert_equals_sql
+
+STATEMENTS = {
+    cells.table_shape: cells_sql.ROW_AND_COLUMN_COUNT,
+    cells.csv_missing_values: cells_sql.ROWS_WITH_GAPS_AS_NULLS,
+    cells.csv_custom_missing_tokens: cells_sql.CUSTOM_TOKEN_EFFECTS,
+    cells.csv_infer_types: cells_sql.INFERRED_COLUMN_TYPES,
+    cells.csv_type_overrides: cells_sql.ROWS_UNDER_DECLARED_TYPES,
+    cells.column_profile: cells_sql.CELL_PROFILES,
+    cells.missing_token_census: cells_sql.GAP_SPELLINGS,
+    cells.type_blockers: cells_sql.COMMONEST_TYPE_BLOCKERS,
+    feed.csv_load_shape: feed_sql.FEED_SHAPE,
+    feed.csv_scan: feed_sql.FEED_CELLS,
+    feed.csv_validate_feed: feed_sql.FEED_VERDICTS,
+    feed.csv_to_parquet: feed_sql.TYPED_FEED_ROWS,
+    feed.csv_to_gzip_csv: feed_sql.TYPED_FEED_ROWS,
+    feed.feed_union_by_name: feed_sql.FEED_UNITED_BY_NAME,
+    feed.ingest_to_catalog: feed_sql.TOTALS_BY_STATE,
+    feed.convert_then_summarize: feed_sql.COUNTY_ROLLUP,
+    feed.convert_resume: feed_sql.FINISHING_RUNS,
+    feed.reupload_merge: feed_sql.MERGED_FEED_ROWS,
+    feed.csv_scan_lines: feed_sql.SPLIT_LINES,
+    exports.pack_records: exports_sql.PACKED_RECORDS,
+    exports.pack_records_strict: exports_sql.RECORDS_IN_AGREED_LAYOUT,
+    exports.record_layout: exports_sql.RECORD_FIELDS,
+    exports.gzip_records_sink: exports_sql.MEASURES_BACK_FROM_RECORDS,
+    exports.gzip_csv_sink: exports_sql.MEASURES_BACK_FROM_CSV,
+    lake.partition_discovery: lake_sql.PARTITION_FOLDERS,
+    lake.mislabelled_files: lake_sql.MISLABELLED_FILES,
+    streams.stream_csv_to_parquet: feed_sql.ROWS_THAT_FIT_DECLARED_TYPES,
+    streams.stream_line_quarantine: feed_sql.DAILY_LINE_COUNTS,
+    streams.stream_gzip_records: exports_sql.MONTHLY_ARCHIVE_TOTALS,
+}
+
+
+@pytest.mark.parametrize("plan", STATEMENTS)
+def test_plan_equals_its_sql(spark, data_root, plan):
+    assert_equals_sql(plan(spark, str(data_root / "sf0.01")), STATEMENTS[plan], data_root / "sf0.01")

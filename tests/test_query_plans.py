@@ -7,20 +7,21 @@ import pytest
 from millrace.feeds.feed import Feed
 from millrace.plans import cells, exports
 from millrace.plans.county import FEED_HEADER
+from millrace.plans import county
 from millrace.sources.tables import load_table
 from millrace.uploads.schemas import upload_columns
 from tests.support import plan_of
 
 
 def test_a_feed_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
-    plan = plan_of(Feed(load_table(spark, awkward_dir, "county_objects"), FEED_HEADER).typed_rows())
+    plan = plan_of(Feed(county.load(spark, awkward_dir, "county_objects"), FEED_HEADER).typed_rows())
     assert not re.search("Exchange|Python|Arrow", plan)
     assert plan.count("makeValid") == 1
     assert "uploaded_at" not in plan
 
 
 def test_uploads_are_parsed_once_and_typed_without_a_shuffle(spark, awkward_dir):
-    plan = plan_of(upload_columns(load_table(spark, awkward_dir, "upload_objects"), "upload_id"))
+    plan = plan_of(upload_columns(county.load(spark, awkward_dir, "upload_objects"), "upload_id"))
     assert "Exchange" not in plan
     assert plan.count("makeValid") == 1
 
@@ -29,8 +30,8 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(100 * cores, numPartitions=cores).write.parquet(str(tmp_path / "many.parquet"))
     spark.range(100, numPartitions=1).write.parquet(str(tmp_path / "one.parquet"))
-    assert "Exchange" not in plan_of(load_table(spark, str(tmp_path), "many", spread=True))
-    assert load_table(spark, str(tmp_path), "one", spread=True).rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(load_table(spark, str(tmp_path / "many.parquet"), "id bigint", spread=True))
+    assert load_table(spark, str(tmp_path / "one.parquet"), "id bigint", spread=True).rdd.getNumPartitions() == cores
 
 
 @pytest.mark.parametrize("plan, unread", [(cells.table_shape, "state"), (cells.csv_type_overrides, "note"), (exports.pack_records, "note")])

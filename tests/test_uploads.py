@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from millrace.frames import local_frame
-from millrace.sources.tables import load_table
+from millrace.plans import county
 from millrace.uploads.convert import convert_latest, table_location
 from millrace.uploads.suggestions import held_out_accuracy, suggest_types
 from tests.plain import basics
@@ -22,7 +22,7 @@ def versions(spark, *bodies):
 
 
 def test_each_sound_upload_is_stored_with_its_own_names_types_and_values(spark, awkward_dir, tmp_path):
-    report = convert_latest(load_table(spark, awkward_dir, "upload_objects"), str(tmp_path)).where("fault IS NULL").collect()
+    report = convert_latest(county.load(spark, awkward_dir, "upload_objects"), str(tmp_path)).where("fault IS NULL").collect()
     sources = {item["upload_id"]: file for item, file in plain_uploads.sound(awkward_dir)}
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == len(report)
     for row in report:
