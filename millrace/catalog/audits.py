@@ -17,7 +17,11 @@ def list_partitions(objects: DataFrame) -> DataFrame:
         data_files(objects)
         .where("partition_spec <> ''")
         .groupBy("table_name", "partition_spec")
-        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"), F.max("modified_at").alias("last_modified"))
+        .agg(
+            F.expr("count(*) AS n_files"),
+            F.expr("sum(n_bytes) AS n_bytes"),
+            F.expr("max(modified_at) AS last_modified"),
+        )
         .selectExpr("*", f"posexplode({keys.partition_folders('partition_spec')}) AS (depth, folder)")
         .selectExpr(
             "table_name",
@@ -40,9 +44,9 @@ def find_mislabelled(objects: DataFrame) -> DataFrame:
     files = data_files(objects)
     if is_listing(files):
         reads = deal_out(files, files.agg(F.sum("n_bytes")).first()[0])
-        sampled = open_objects(reads, _read_signs, [], "head binary, tail binary, has_nul boolean")
+        signs = open_objects(reads, _read_signs, [], "head binary, tail binary, has_nul boolean")
     else:
-        sampled = files.selectExpr(
+        signs = files.selectExpr(
             "*", "substring(body, 1, 4) AS head", "substring(body, -4) AS tail", "contains(body, X'00') AS has_nul"
         )
     found = """CASE
@@ -51,7 +55,8 @@ def find_mislabelled(objects: DataFrame) -> DataFrame:
         WHEN startswith(head, X'1F8B') THEN 'gzip'
         WHEN has_nul THEN 'binary'
         ELSE 'text' END"""
-    return sampled.selectExpr("object_key", "table_name", "claimed", f"{found} AS found", "n_bytes").where("found <> claimed")
+    contents = signs.selectExpr("object_key", "table_name", "claimed", f"{found} AS found", "n_bytes")
+    return contents.where("found <> claimed")
 
 
 def find_schema_conflicts(objects: DataFrame) -> DataFrame:

@@ -23,11 +23,14 @@ def run_crawlers(definitions: DataFrame, root: str, database: str) -> DataFrame:
     sound ones, and ``failures``, the error of each broken one. The ``status`` is ``empty`` if it found no table,
     ``failed`` if all were broken, ``partial`` if some were, else ``succeeded``.
     """
-    wanted = definitions.selectExpr("crawler_name", "explode_outer(array_distinct(array_compact(folders))) AS table_name")
+    each_folder = "explode_outer(array_distinct(array_compact(folders)))"
+    wanted = definitions.selectExpr("crawler_name", f"{each_folder} AS table_name")
     folders = wanted.agg(F.collect_set("table_name")).first()[0]
     crawl = crawl_and_register(definitions.sparkSession, root, database, folders).crawl
-    sound = crawl.partitions().groupBy("table_name").agg(F.count("*").alias("n_partitions"), F.sum("n_rows").alias("n_rows"))
+    partitions = crawl.partitions().groupBy("table_name")
+    sound = partitions.agg(F.expr("count(*) AS n_partitions"), F.expr("sum(n_rows) AS n_rows"))
     broken = local_frame(crawl.spark, crawl.broken.items(), "table_name string, error string")
+    failures = "collect_list(struct(table_name, error)) FILTER (WHERE error IS NOT NULL)"
     status = """CASE WHEN n_tables + n_failed = 0 THEN 'empty' WHEN n_tables = 0 THEN 'failed'
                      WHEN n_failed > 0 THEN 'partial' ELSE 'succeeded' END"""
     return (
@@ -39,7 +42,7 @@ def run_crawlers(definitions: DataFrame, root: str, database: str) -> DataFrame:
             F.expr("count(table_name) - count(n_partitions) - count(error) AS n_absent"),
             F.expr("coalesce(sum(n_partitions), 0) AS n_partitions"),
             F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-            F.expr("map_from_entries(collect_list(struct(table_name, error)) FILTER (WHERE error IS NOT NULL)) AS failures"),
+            F.expr(f"map_from_entries({failures}) AS failures"),
         )
         .selectExpr("crawler_name", f"{status} AS status", "* EXCEPT (crawler_name)")
     )

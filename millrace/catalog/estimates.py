@@ -9,7 +9,8 @@ from millrace.storage import materialize
 
 _STRATUM = ["table_name", "claimed"]
 
-# How many standard errors of an estimate must fit within the tolerance for it to stand.
+# An estimate stands if it rests on this many files, and this many standard errors fit within the tolerance.
+_FEWEST_DRAWS = 30
 _STANDARD_ERRORS = 5
 
 
@@ -21,7 +22,9 @@ def estimate_rows(objects: DataFrame, *, sample_files: int = 256, tolerance: flo
     lake. Where the sample varies too much to keep within ``tolerance``, all files are counted instead.
     """
     files = data_files(objects)
-    sizes = materialize(files.groupBy(*_STRATUM).agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("all_bytes")))
+    sizes = materialize(
+        files.groupBy(*_STRATUM).agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("all_bytes"))
+    )
     chance = f"least(1D, try_divide(double(n_bytes) * {sample_files}, all_bytes))"
     sample = (
         files.join(broadcast_if_small(sizes)[0], _STRATUM)
@@ -34,7 +37,9 @@ def estimate_rows(objects: DataFrame, *, sample_files: int = 256, tolerance: flo
         counted = inspect_files(files.join(unsure, _STRATUM, "left_semi")).select("table_name", "n_rows")
         estimates = estimates.unionByName(counted, allowMissingColumns=True)
     return estimates.groupBy("table_name").agg(
-        F.expr("sum(n_files) AS n_files"), F.expr("sum(all_bytes) AS n_bytes"), F.expr("coalesce(sum(n_rows), 0) AS est_rows")
+        F.expr("sum(n_files) AS n_files"),
+        F.expr("sum(all_bytes) AS n_bytes"),
+        F.expr("coalesce(sum(n_rows), 0) AS est_rows"),
     )
 
 
@@ -43,9 +48,10 @@ def _extrapolate(sample: DataFrame, tolerance: float) -> DataFrame:
     density = "IF(chance < 1, n_rows / n_bytes, NULL)"
     margin = f"{_STANDARD_ERRORS} * other_bytes * spread / sqrt(n_drawn)"
     estimate = "sure_rows + other_bytes * density"
+    is_sure = f"n_drawn >= {_FEWEST_DRAWS} AND density > 0 AND {margin} <= {tolerance} * ({estimate})"
     n_rows = f"""CASE
         WHEN other_bytes = 0 THEN sure_rows
-        WHEN n_drawn >= 30 AND density > 0 AND {margin} <= {tolerance} * ({estimate}) THEN bigint(rint({estimate})) END"""
+        WHEN {is_sure} THEN bigint(rint({estimate})) END"""
     return (
         sample.groupBy(*_STRATUM, "all_bytes", "object_key", "n_bytes", "chance")
         .agg(F.sum("n_rows").alias("n_rows"))

@@ -1,4 +1,4 @@
-"""Merge a new crawl into a stored list of catalog entries: ``table_name, partition_spec, table_path, registered_at``."""
+"""Merge a new crawl into stored catalog entries: ``table_name, partition_spec, table_path, registered_at``."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.catalog.crawl import Crawl
-from millrace.functions.sql import literal, literals
+from millrace.functions.sql import is_one_of, literal
 from millrace.sinks.tables import write_parquet
 from millrace.storage import input_files, materialize
 
@@ -22,7 +22,7 @@ def merge_crawl(entries: DataFrame, crawl: Crawl, lake_path: str, target: str, n
     foreign = entries.where(f"NOT table_path <=> {own_path}").selectExpr("table_name", "true AS is_foreign").distinct()
     action = f"""CASE
         WHEN is_foreign THEN 'foreign'
-        WHEN table_name IN ({literals([None, *crawl.broken])}) THEN 'kept'
+        WHEN {is_one_of("table_name", crawl.broken)} THEN 'kept'
         WHEN is_listed IS NULL THEN 'added'
         WHEN n_rows IS NULL THEN 'dropped'
         ELSE 'refreshed' END"""

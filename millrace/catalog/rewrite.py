@@ -1,7 +1,7 @@
 """Rewrite a lake's tables as gzip Parquet elsewhere: convert the CSV ones, compact the Parquet ones.
 
 Each new table has the partitions of its source and is registered once it is completely written. The source files
-stay as they are.
+stay as they are. Spark may spell a folder differently from the source, so reports match partitions by their values.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,8 +10,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.catalog.crawl import Crawl, LakeTable
-from millrace.catalog.register import Registration, register_parquet
+from millrace.catalog.crawl import Crawl
+from millrace.catalog.ddl import register_parquet
+from millrace.catalog.register import Registration
+from millrace.catalog.tables import LakeTable
 from millrace.feeds.feed import Feed
 from millrace.frames import local_frame, run_concurrently
 from millrace.functions import keys
@@ -24,8 +26,8 @@ from millrace.storage import refuse_overlap
 
 FILE_BYTES = 128 << 20
 
-_SPEC_VALUES = f"{keys.partition_values('partition_spec')} AS _partition"
-_PARTITION = ["table_name", "_partition"]
+_COLUMN_FIGURES = """column_name string, data_type string, n_rows bigint, n_null bigint,
+    min_value double, max_value double"""
 
 
 def convert_csv_tables(crawl: Crawl, target: str, database: str) -> DataFrame:
@@ -33,96 +35,100 @@ def convert_csv_tables(crawl: Crawl, target: str, database: str) -> DataFrame:
 
     Returns a summary of the written data: per table, partition and column its type, rows, nulls and numeric range.
     """
+
+    def convert(table: LakeTable) -> DataFrame:
+        return _column_figures(table, _store(crawl, table, _typed_rows(crawl, table), target, database))
+
     tables = crawl.stored_as("csv")
-    written = _rewrite(crawl, tables, partial(_typed_rows, crawl), target, database)
-    figures = ["data_type", "n_rows", "n_null", "min_value", "max_value"]
-    summaries = [
-        summarize_columns(rows, "_partition").selectExpr(
-            f"{literal(table.name)} AS table_name",
-            "_partition",
-            f"map_from_arrays(array({literals(table.catalog_names)}), array({literals(table.schema.names)}))[column_name]",
-            *figures,
-        )
-        for table, rows in zip(tables, written)
-    ]
-    columns = "column_name string, data_type string, n_rows bigint, n_null bigint, min_value double, max_value double"
-    specs = _partitions(crawl, tables).select(*_PARTITION, "partition_spec")
-    return _unite(crawl, summaries, columns).join(specs, _PARTITION).select("table_name", "partition_spec", "column_name", *figures)
+    specs = crawl.partitions(tables).select("table_name", "partition_values", "partition_spec")
+    figures = _for_each(crawl, tables, convert, _COLUMN_FIGURES)
+    return specs.join(figures, ["table_name", "partition_values"]).drop("partition_values")
 
 
-def compact_parquet_tables(source: Registration, target: str, database: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_parquet_tables(
+    source: Registration, target: str, database: str, *, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Rewrite every registered Parquet table with one file per started ``file_bytes`` of each partition, at most.
 
     Returns per table and partition the files and bytes before, and the rows and files after.
     """
     crawl = source.crawl
+
+    def compact(table: LakeTable) -> DataFrame:
+        written = _store(crawl, table, _sized_rows(source, table, file_bytes), target, database)
+        return written.groupBy("_partition").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
+
     tables = [table for table in crawl.stored_as("parquet") if table.name in source.names]
-    written = _rewrite(crawl, tables, partial(_sized_rows, source, file_bytes), target, database)
-    counts = [
-        rows.groupBy(F.lit(table.name), "_partition").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
-        for table, rows in zip(tables, written)
-    ]
-    after = _unite(crawl, counts, "rows_after bigint, files_after bigint")
-    return _partitions(crawl, tables).join(after, _PARTITION, "left").selectExpr(
-        "table_name",
-        "partition_spec",
-        "n_files AS files_before",
-        "n_bytes AS bytes_before",
-        "coalesce(rows_after, 0) AS n_rows",
-        "coalesce(files_after, 0) AS files_after",
+    after = _for_each(crawl, tables, compact, "rows_after bigint, files_after bigint")
+    return (
+        crawl.partitions(tables)
+        .join(after, ["table_name", "partition_values"], "left")
+        .selectExpr(
+            "table_name",
+            "partition_spec",
+            "n_files AS files_before",
+            "n_bytes AS bytes_before",
+            "coalesce(rows_after, 0) AS n_rows",
+            "coalesce(files_after, 0) AS files_after",
+        )
     )
 
 
-def _rewrite(
-    crawl: Crawl, tables: Sequence[LakeTable], rows_of: Callable[[LakeTable], DataFrame], target: str, database: str
-) -> list[DataFrame]:
-    """Write and register each table. Returns them read back by name, with the partition values in ``_partition``."""
-    refuse_overlap(crawl.spark, target, [crawl.root])
+def _for_each(
+    crawl: Crawl, tables: Sequence[LakeTable], rewrite: Callable[[LakeTable], DataFrame], figures: str
+) -> DataFrame:
+    """Rewrite the tables side by side and unite their reports: partition values, then the columns ``figures``."""
+    reports = run_concurrently(crawl.spark, [partial(rewrite, table) for table in tables])
+    named = [report.selectExpr(literal(table.name), "*") for table, report in zip(tables, reports)]
+    schema = f"table_name string, partition_values array<string>, {figures}"
+    return reduce(DataFrame.union, named, local_frame(crawl.spark, [], schema))
 
-    def rewrite(table: LakeTable) -> DataFrame:
-        rows, location = rows_of(table), f"{target}/{table.name}"
-        write_parquet(rows, location, partition_by=table.partition_names)
-        name = register_parquet(crawl.spark, database, table.name, location, rows.schema, table.partition_names)
-        return crawl.spark.table(name).selectExpr("*", _row_values(table)).drop(*table.partition_names)
 
-    return run_concurrently(crawl.spark, [partial(rewrite, table) for table in tables])
+def _store(crawl: Crawl, table: LakeTable, rows: DataFrame, target: str, database: str) -> DataFrame:
+    """Write and register a table. Returns it read back by name, with its partition values in ``_partition``."""
+    location = f"{target}/{table.name}"
+    refuse_overlap(crawl.spark, target, [crawl.root])
+    write_parquet(rows, location, partition_by=table.partition_names)
+    name = register_parquet(crawl.spark, database, table.name, location, rows.schema, table.partition_names)
+    return crawl.spark.table(name).selectExpr("*", _row_partition(table)).drop(*table.partition_names)
 
 
 def _typed_rows(crawl: Crawl, table: LakeTable) -> DataFrame:
-    files = crawl.files_of([table.name]).where("piece = 0").selectExpr("object_key", "path", "n_bytes", _SPEC_VALUES)
-    text = Feed(files, table.header).text_rows("_partition").toDF("_partition", *table.catalog_names)
-    types = {name: field.dataType.simpleString() for name, field in zip(table.catalog_names, table.schema)}
-    partition_columns = [f"_partition[{depth}] AS {identifier(name)}" for depth, name in enumerate(table.partition_names)]
-    rows = apply_types(text, types).selectExpr("*", *partition_columns).drop("_partition")
-    return cluster_by(rows, table.partition_names, table.n_rows)
+    values = f"{keys.partition_values('partition_spec')} AS _partition"
+    files = crawl.files_of([table]).where("piece = 0").selectExpr("object_key", "path", "n_bytes", values)
+    text = Feed(files, table.header).text_rows("_partition").toDF("_partition", *table.catalog_columns)
+    typed = apply_types(text, {name: column.type_name for name, column in table.catalog_columns.items()})
+    partitions = [f"_partition[{depth}] AS {identifier(name)}" for depth, name in enumerate(table.partition_names)]
+    return cluster_by(typed.selectExpr("*", *partitions).drop("_partition"), table.partition_names, table.n_rows)
 
 
-def _sized_rows(source: Registration, file_bytes: int, table: LakeTable) -> DataFrame:
+def _column_figures(table: LakeTable, written: DataFrame) -> DataFrame:
+    source_names = ", ".join(literals([name, column.name]) for name, column in table.catalog_columns.items())
+    figures = summarize_columns(written, "_partition").drop("n_true")
+    return figures.withColumn("column_name", F.expr(f"map({source_names})[column_name]"))
+
+
+def _sized_rows(source: Registration, table: LakeTable, file_bytes: int) -> DataFrame:
     """Deal each partition's rows into as many buckets as it may have files. A task writes one file per partition."""
     spark = source.crawl.spark
     rows = spark.table(source.names[table.name])
     if table.n_bytes <= file_bytes:
-        placed = rows.selectExpr("*", _row_values(table), "0 AS _bucket")
+        placed = rows.selectExpr("*", _row_partition(table), "0 AS _bucket")
     else:
-        sizes = _partitions(source.crawl, [table]).selectExpr("_partition", f"ceil(n_bytes / {file_bytes}) AS _n_files")
+        sizes = source.crawl.partitions([table]).selectExpr(
+            "partition_values AS _partition", f"ceil(n_bytes / {file_bytes}) AS _n_files"
+        )
         large, _ = broadcast_if_small(sizes.where("_n_files > 1"))
         # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
+        origin = "xxhash64(input_file_name(), input_file_block_start()) AS _origin"
         placed = (
-            rows.selectExpr("*", _row_values(table), "xxhash64(input_file_name(), input_file_block_start()) AS _hash")
+            rows.selectExpr("*", _row_partition(table), origin)
             .join(large, "_partition", "left")
-            .selectExpr("*", "pmod(_hash, coalesce(_n_files, 1)) AS _bucket")
+            .selectExpr("*", "pmod(_origin, coalesce(_n_files, 1)) AS _bucket")
         )
     n_tasks = max(spark.sparkContext.defaultParallelism, 2 * table.n_bytes // file_bytes)
     return placed.repartition(n_tasks, "_partition", "_bucket").selectExpr(*map(identifier, rows.columns))
 
 
-def _partitions(crawl: Crawl, tables: Sequence[LakeTable]) -> DataFrame:
-    return crawl.partitions([table.name for table in tables]).selectExpr("*", _SPEC_VALUES)
-
-
-def _row_values(table: LakeTable) -> str:
+def _row_partition(table: LakeTable) -> str:
     return f"CAST(array({', '.join(map(identifier, table.partition_names))}) AS array<string>) AS _partition"
-
-
-def _unite(crawl: Crawl, reports: Sequence[DataFrame], columns: str) -> DataFrame:
-    return reduce(DataFrame.union, reports, local_frame(crawl.spark, [], f"table_name string, _partition array<string>, {columns}"))

@@ -1,6 +1,6 @@
 """Convert a feed in one go: to Parquet, to uniform CSV, or to binary records.
 
-Each job reads the feed once to judge its objects and infer its types, and once more to write it, without a
+Each job reads the feed once to check its objects and infer its types, and once more to write it, without a
 shuffle. It replaces its target, refuses one that overlaps the feed, and leaves the list of rejected objects in
 ``<target>/_reports/rejected``, where readers of the table do not look.
 """
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.catalog.register import register_parquet
+from millrace.catalog.ddl import register_parquet
 from millrace.feeds.feed import Feed, union_by_name
 from millrace.records.archives import read_archive, write_archive
 from millrace.records.layout import measure_layout
@@ -26,7 +26,12 @@ from millrace.storage import refuse_overlap
 
 
 def convert_csv(
-    spark: SparkSession, source: str, target: str, *, overrides: Mapping[str, str] | None = None, level: int = BEST_LEVEL
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    overrides: Mapping[str, str] | None = None,
+    level: int = BEST_LEVEL,
 ) -> Conversion:
     """Convert the CSV file or folder at ``source``, whatever its header, to typed gzip Parquet at ``target``."""
     return to_parquet(Feed.at(spark, source), target, overrides=overrides, level=level)

@@ -13,7 +13,7 @@ from millrace.functions.headers import loose_name, unique_names
 from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.sinks.tables import TASK_ROWS
-from millrace.sources.csv_objects import column_classes, read_csv_objects, spread_records
+from millrace.sources.csv_objects import column_classes, read_csv_objects, record_blocks
 from millrace.sources.folders import list_objects
 from millrace.sources.objects import PIECE_BYTES
 from millrace.storage import input_files, materialize
@@ -119,12 +119,12 @@ class Feed:
 
     def shape(self) -> DataFrame:
         """One row: the table's rows and columns, and how many objects were accepted and rejected."""
-        totals = self._judged().selectExpr(_TOTALS)
-        return totals.selectExpr("totals.n_rows", f"{len(self.header)}L AS n_cols", "totals.n_objects", "totals.n_rejected")
+        totals = self._checked().selectExpr(_TOTALS).select("totals.*")
+        return totals.selectExpr("n_rows", f"{len(self.header)}L AS n_cols", "n_objects", "n_rejected")
 
     def rejected(self) -> DataFrame:
         """``object_key`` and ``reason`` of every rejected object."""
-        return self._judged().where("piece = 0 AND NOT accepted").selectExpr("object_key", f"{self.verdict} AS reason")
+        return self._checked().where("piece = 0 AND NOT accepted").selectExpr("object_key", f"{self.verdict} AS reason")
 
     def require_all_accepted(self) -> None:
         """Raise if any object is rejected, for loads that must be complete or not happen."""
@@ -140,16 +140,16 @@ class Feed:
             self._inventory, self._summary = materialize(self.parsed.selectExpr(*facts)), None
         return self._inventory
 
-    def _judged(self, classify: bool = False) -> DataFrame:
+    def _checked(self, classify: bool = False) -> DataFrame:
         is_accepted = f"{self.verdict} = 'accepted' AS accepted"
         return self._take_inventory(classify).selectExpr("*", is_accepted)
 
     def _summarize(self, classify: bool = False) -> Row:
-        judged = self._judged(classify)
+        checked = self._checked(classify)
         if self._summary is None:
-            places = range(len(self.header)) if "classes" in judged.columns else ()
+            places = range(len(self.header)) if "classes" in checked.columns else ()
             classes = ", ".join(f"bit_or(IF(accepted, get(classes, {place}), 0))" for place in places)
-            self._summary = judged.selectExpr(_TOTALS, f"array({classes}) AS classes").first()
+            self._summary = checked.selectExpr(_TOTALS, f"array({classes}) AS classes").first()
         return self._summary
 
     def _evened_out(self, accepted: DataFrame) -> DataFrame:
@@ -159,7 +159,8 @@ class Feed:
         totals, cores = self.totals(), self.spark.sparkContext.defaultParallelism
         if totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
             return accepted
-        return spread_records(accepted, max(cores, totals.n_rows // TASK_ROWS))
+        blocks = accepted.withColumn("records", F.expr(f"explode({record_blocks(1000)})"))
+        return blocks.repartition(max(cores, totals.n_rows // TASK_ROWS))
 
 
 def text_schema(header: Sequence[str]) -> str:

@@ -1,6 +1,6 @@
 """Quoting for values and names that go into Spark SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 
 def literal(value: str | None) -> str:
@@ -16,6 +16,11 @@ def literals(values: Iterable[str]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def is_one_of(text: str, values: Collection[str]) -> str:
+    """Whether ``text`` equals one of ``values``, of which there may be none."""
+    return f"({text} IN ({literals(values)}))" if values else "false"
+
+
 def identifier(*parts: str) -> str:
     """A quoted name, safe for headers such as ``a.1``. Several parts give a qualified name."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -25,17 +25,17 @@ class DeclaredLoad:
 
     def all_rows(self) -> DataFrame:
         """Every row with its ``bad_column``. The declared columns of a refused row are all null."""
-        return replace_columns(self._judged(), converted_unless("bad_column IS NOT NULL", self._types))
+        return replace_columns(self._checked(), converted_unless("bad_column IS NOT NULL", self._types))
 
     def refused(self) -> DataFrame:
         """The refused rows with their cells as they came, for quarantine."""
-        return self._judged().where("bad_column IS NOT NULL")
+        return self._checked().where("bad_column IS NOT NULL")
 
     def strict(self) -> DataFrame:
         """The converted table. Computing it fails on the first value that breaks its type."""
         return apply_types(null_missing(self._table), {}, self._types)
 
-    def _judged(self) -> DataFrame:
+    def _checked(self) -> DataFrame:
         return bind(self._table, "bad_column", first_bad_column(self._types))
 
 
@@ -51,7 +51,8 @@ def first_bad_column(types: Mapping[str, str]) -> str:
 
 def converted_unless(refused: str, types: Mapping[str, str]) -> dict[str, str]:
     """An expression for each declared column's value: null for a missing cell and where ``refused`` holds."""
-    return {
-        name: f"IF({refused} OR {cells.is_missing(identifier(name))}, NULL, {cells.convert(identifier(name), data_type)})"
-        for name, data_type in types.items()
-    }
+    values = {}
+    for name, data_type in types.items():
+        cell = identifier(name)
+        values[name] = f"IF({refused} OR {cells.is_missing(cell)}, NULL, {cells.convert(cell, data_type)})"
+    return values

@@ -24,9 +24,9 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         WHEN size(_fields) > {len(names)} THEN 'long_row'
         WHEN size(_fields) < {len(names)} THEN 'short'
         ELSE 'ok' END"""
-    judged = bind(bind(lines, "_fields", dialect.fields("line")), "status", status)
+    checked = bind(bind(lines, "_fields", dialect.fields("line")), "status", status)
     cells = [
         f"IF({IS_USABLE}, nullif(get(_fields, {place}), ''), NULL) AS {identifier(name)}"
         for place, name in enumerate(names)
     ]
-    return judged.selectExpr("*", *cells).drop("_fields")
+    return checked.selectExpr("*", *cells).drop("_fields")

@@ -38,7 +38,9 @@ def classify(examples: DataFrame, keys: Sequence[str], labels: Sequence[str]) ->
         .groupBy("feature")
         .agg(F.expr(f"array({', '.join(weights)}) AS weights"))
     )
-    scores = [f"{int(_UNIT * math.log(prior))} + coalesce(sum(weights[{place}]), 0)" for place, prior in enumerate(priors)]
+    scores = [
+        f"{int(_UNIT * math.log(prior))} + coalesce(sum(weights[{place}]), 0)" for place, prior in enumerate(priors)
+    ]
     return (
         examples.selectExpr(*keys, "explode(features) AS feature")
         .join(model, "feature", "left")

@@ -44,7 +44,11 @@ def profile_cells(table: DataFrame) -> DataFrame:
     )
     classified = bind(counted, "class", f"IF(cell IS NULL, 0, coalesce(long_class, {cells.value_class('cell')}))")
     figures = {name: f"sum(IF(class = {bits}, n_cells, 0))" for name, bits in _CLASS_COUNTS.items()}
-    figures |= {"n_distinct": "count(cell)", "n_padded": "sum(IF(padded, n_cells, 0))", "max_bytes": "bigint(max(n_bytes))"}
+    figures |= {
+        "n_distinct": "count(cell)",
+        "n_padded": "sum(IF(padded, n_cells, 0))",
+        "max_bytes": "bigint(max(n_bytes))",
+    }
     return _per_column(classified, columns, figures)
 
 
@@ -93,9 +97,8 @@ def find_type_blockers(table: DataFrame, row_id: str, top: int = 10) -> DataFram
     """
     columns = text_columns(table)
     is_value, is_number = f"NOT {cells.is_missing('cell')}", cells.is_number("cell")
-    shares = explode_cells(table, columns).where(is_value).groupBy("place").agg(
-        F.count("*").alias("n_values"), F.expr(f"count_if({is_number}) AS n_numbers")
-    )
+    values = explode_cells(table, columns).where(is_value)
+    shares = values.groupBy("place").agg(F.expr("count(*) AS n_values"), F.expr(f"count_if({is_number}) AS n_numbers"))
     blocked = shares.where("2 * n_numbers > n_values AND n_numbers < n_values").select("place").collect()
     columns = [columns[row.place] for row in blocked]
     most_frequent = Window.partitionBy("column_name").orderBy(F.desc("n_cells"), "cell_value")

@@ -67,4 +67,5 @@ def _verified_pairs(posted: DataFrame, threshold: Fraction, block_rows: int) ->
 
 def _is_enough(shared: str, size: str, other_size: str, threshold: Fraction) -> str:
     """Whether sets of these sizes with ``shared`` common items reach the threshold, in exact integers."""
-    return f"({shared} * {threshold.denominator + threshold.numerator} >= ({size} + {other_size}) * {threshold.numerator})"
+    both = f"{size} + {other_size}"
+    return f"({shared} * {threshold.denominator + threshold.numerator} >= ({both}) * {threshold.numerator})"

@@ -9,8 +9,8 @@ from millrace.operators.declared import DeclaredLoad
 from millrace.operators.inference import with_inferred_types
 from millrace.operators.missing import null_missing, text_columns
 from millrace.operators.shape import shape
-from millrace.sinks.tables import write_parquet
 from millrace.plans import county
+from millrace.sinks.tables import write_parquet
 from millrace.storage import scratch_folder
 
 # The senders' own marks for a gap. NA is also the name of a state.
@@ -32,7 +32,8 @@ def csv_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_custom_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the senders' own tokens change in each column's nulls and type."""
-    return profiling.compare_missing_tokens(_county_rows(spark, data_dir), SENDER_TOKENS, by_column={"state": STATE_TOKENS})
+    rows = _county_rows(spark, data_dir)
+    return profiling.compare_missing_tokens(rows, SENDER_TOKENS, by_column={"state": STATE_TOKENS})
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,13 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _county_rows(spark, data_dir)
     typed = with_inferred_types(null_missing(rows.select(*text_columns(rows))))
     return profiling.summarize_columns(typed).selectExpr(
-        "column_name", "data_type AS inferred_type", "n_rows - n_null AS n_values", "n_null", "min_value", "max_value", "n_true"
+        "column_name",
+        "data_type AS inferred_type",
+        "n_rows - n_null AS n_values",
+        "n_null",
+        "min_value",
+        "max_value",
+        "n_true",
     )
 
 

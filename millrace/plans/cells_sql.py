@@ -45,7 +45,7 @@ ROW_AND_COLUMN_COUNT = "SELECT count(*) AS n_rows, 15::BIGINT AS n_cols FROM cou
 
 ROWS_WITH_GAPS_AS_NULLS = f"SELECT row_id, {', '.join(f'{value(name)} AS {name}' for name in _NAMES)} FROM county_rows"
 
-CUSTOM_TOKEN_EFFECTS = f"""{_CELLS}, judged AS (
+CUSTOM_TOKEN_EFFECTS = f"""{_CELLS}, checked AS (
     SELECT *, (is_value OR (column_name = 'state' AND cell = 'NA'))
               AND cell NOT IN ('-', '?', 'unknown', '-999') AS is_custom_value
     FROM cells
@@ -55,7 +55,7 @@ SELECT column_name,
        count(*) FILTER (is_custom_value AND NOT is_value) AS n_rescued,
        {_type_where("is_value")} AS default_type,
        {_type_where("is_custom_value")} AS custom_type
-FROM judged GROUP BY column_name"""
+FROM checked GROUP BY column_name"""
 
 INFERRED_COLUMN_TYPES = f"""{_CELLS}
 SELECT column_name, {_type_where("is_value")} AS inferred_type,
@@ -75,7 +75,7 @@ WITH converted AS (
            if(regexp_full_match(parcel_ref, ' *[+-]?[0-9]{{1,20}} *'),
               try_cast(parcel_ref AS DECIMAL(20, 0)), NULL) AS parcel
     FROM ({ROWS_WITH_GAPS_AS_NULLS})
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN as_of IS NOT NULL AND day IS NULL THEN 'as_of'
                    WHEN budget IS NOT NULL AND money IS NULL THEN 'budget'
                    WHEN parcel_ref IS NOT NULL AND parcel IS NULL THEN 'parcel_ref' END AS bad_column
@@ -83,7 +83,7 @@ WITH converted AS (
 )
 SELECT row_id, if(bad_column IS NULL, code, NULL) AS code, if(bad_column IS NULL, day, NULL) AS as_of,
        if(bad_column IS NULL, money, NULL) AS budget, if(bad_column IS NULL, parcel, NULL) AS parcel_ref, bad_column
-FROM judged"""
+FROM checked"""
 
 CELL_PROFILES = f"""{_CELLS}
 SELECT column_name,

@@ -14,7 +14,8 @@ SCHEMAS = {
     "county_measures": """measure_id bigint, state string, county string, census_year int, population bigint,
         balance bigint, area double, water_share float, metro boolean, budget decimal(14,2), as_of date,
         recorded_at timestamp_ntz, note string""",
-    "upload_objects": "upload_id bigint, object_key string, uploaded_at timestamp_ntz, content_encoding string, body binary",
+    "upload_objects": """upload_id bigint, object_key string, uploaded_at timestamp_ntz, content_encoding string,
+        body binary""",
     "declared_types": "declaration_id bigint, upload_id bigint, col_index int, declared_type string",
     "record_objects": """object_key string, written_at timestamp_ntz,
         layout array<struct<name: string, kind: string, width: int>>, body binary""",
@@ -38,7 +39,17 @@ FEED_TYPES = {
 FEED_HEADER = tuple(FEED_TYPES)
 
 # The measurement columns that go into binary records with measured widths.
-RECORD_COLUMNS = ("measure_id", "state", "county", "census_year", "population", "balance", "area", "water_share", "metro")
+RECORD_COLUMNS = (
+    "measure_id",
+    "state",
+    "county",
+    "census_year",
+    "population",
+    "balance",
+    "area",
+    "water_share",
+    "metro",
+)
 
 # The 55-byte measurement record agreed with downstream readers.
 AGREED_COLUMNS = ("measure_id", "state", "county", "census_year", "balance", "area", "metro")

@@ -26,26 +26,26 @@ SELECT measure_id, concat(
     {_float64("area")}, {_float64("water_share")}, if(metro, '01', '00')) AS record_hex
 FROM county_measures"""
 
-_JUDGED = """
-WITH judged AS (
+_CHECKED = """
+WITH checked AS (
     SELECT *, CASE WHEN strlen(state) > 2 THEN 'state' WHEN strlen(county) > 20 THEN 'county'
                    WHEN census_year IS NULL THEN 'census_year' WHEN balance IS NULL THEN 'balance'
                    WHEN metro IS NULL THEN 'metro' END AS bad_field
     FROM county_measures
 )"""
 
-RECORDS_IN_AGREED_LAYOUT = f"""{_JUDGED}
+RECORDS_IN_AGREED_LAYOUT = f"""{_CHECKED}
 SELECT measure_id, if(bad_field IS NULL, concat(
     {_int64("measure_id")}, {_text("state", "2")}, {_text("county", "20")}, {_int64("census_year")},
     {_int64("balance")}, {_float64("area")}, if(metro, '01', '00')), NULL) AS record_hex, bad_field
-FROM judged"""
+FROM checked"""
 
-MONTHLY_ARCHIVE_TOTALS = f"""{_JUDGED}
+MONTHLY_ARCHIVE_TOTALS = f"""{_CHECKED}
 SELECT strftime(recorded_at, '%Y-%m') AS record_month, count(bad_field) AS n_refused,
        count(*) - n_refused AS n_records, 55 * n_records AS raw_bytes,
        count(*) FILTER (bad_field IS NULL AND metro) AS n_metro,
        min(measure_id) FILTER (bad_field IS NULL) AS min_id, max(measure_id) FILTER (bad_field IS NULL) AS max_id
-FROM judged GROUP BY record_month"""
+FROM checked GROUP BY record_month"""
 
 _KINDS = {
     "measure_id": "int64",

@@ -11,9 +11,9 @@ from millrace.feeds.merge import MergedFeed
 from millrace.feeds.resumable import ResumableConversion
 from millrace.feeds.validation import validate
 from millrace.operators.lines import IS_QUARANTINED, split_lines
+from millrace.plans import county
 from millrace.records.archives import read_archive
 from millrace.sinks.tables import save_rejected, write_parquet
-from millrace.plans import county
 from millrace.storage import scratch_database, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,9 @@ def csv_to_gzip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     convert.to_gzip_records(feed, target)
     log.info("Packed %d rows of %d columns into %s", feed.totals().n_rows, len(feed.columns), target)
     return read_archive(spark, target, ["report_id"], with_record=True).selectExpr(
-        "try_cast(report_id AS bigint) AS report_id", "length(record) AS record_bytes", "sha2(record, 256) AS record_sha256"
+        "try_cast(report_id AS bigint) AS report_id",
+        "length(record) AS record_bytes",
+        "sha2(record, 256) AS record_sha256",
     )
 
 
@@ -73,8 +75,8 @@ def feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a registered table partitioned by state, and the totals of each partition from it."""
-    target = scratch_folder(spark, "feed-table")
-    reports = convert.to_catalog_table(_county_feed(spark, data_dir), target, scratch_database(spark), "county_reports", ["state"])
+    feed, target = _county_feed(spark, data_dir), scratch_folder(spark, "feed-table")
+    reports = convert.to_catalog_table(feed, target, scratch_database(spark), "county_reports", ["state"])
     return reports.table.groupBy("state").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT code) AS n_codes"),
@@ -85,7 +87,8 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_then_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted feed summarised by county, by state and overall, from one scan of the Parquet."""
-    by_code = csv_to_parquet(spark, data_dir).groupBy("state", "county", "code").agg(
+    reports = csv_to_parquet(spark, data_dir)
+    by_code = reports.groupBy("state", "county", "code").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(boolean(metro)) AS n_metro"),
         F.expr("count(population) AS n_population"),
@@ -120,8 +123,12 @@ def convert_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     conversion.run(objects, run_no=2)
     conversion.run(objects, run_no=3)
     stored = conversion.rows().groupBy("object_key").count()
-    return conversion.ledger().join(stored, "object_key", "left").selectExpr(
-        "object_key", "run_no", "IF(verdict = 'accepted', 'converted', 'rejected') AS status", "coalesce(count, 0) AS n_rows"
+    finished = conversion.ledger().join(stored, "object_key", "left")
+    return finished.selectExpr(
+        "object_key",
+        "run_no",
+        "IF(verdict = 'accepted', 'converted', 'rejected') AS status",
+        "coalesce(count, 0) AS n_rows",
     )
 
 

@@ -21,7 +21,7 @@ def _fields(record: str) -> str:
 
 
 def _parsed(objects: str) -> str:
-    """The CTEs ``judged``, with each object's ``header``, ``records`` and ``verdict``, and ``accepted`` records."""
+    """The CTEs ``checked``, with each object's ``header``, ``records`` and ``verdict``, and ``accepted`` records."""
     return rf"""
 WITH decoded AS (
     SELECT *, coalesce(try(decode(body)), decode(unhex(array_to_string(
@@ -36,7 +36,7 @@ WITH decoded AS (
     SELECT *, [{_fields("r")} FOR r IN lines IF trim(r, ' ') <> ''] AS all_records FROM split
 ), headed AS (
     SELECT *, all_records[1] AS header, all_records[2:] AS records, [len(r) FOR r IN all_records] AS widths FROM parsed
-), judged AS MATERIALIZED (
+), checked AS MATERIALIZED (
     SELECT * EXCLUDE (raw, text, lines, all_records),
            CASE WHEN NOT regexp_full_match(text, '(?:{_FIELD}[,\n])*') THEN 'open_quote'
                 WHEN header IS NULL THEN 'empty'
@@ -45,7 +45,7 @@ WITH decoded AS (
                 ELSE 'accepted' END AS verdict
     FROM headed
 ), accepted AS (
-    SELECT * EXCLUDE (body, header, records, widths), unnest(records) AS cells FROM judged WHERE verdict = 'accepted'
+    SELECT * EXCLUDE (body, header, records, widths), unnest(records) AS cells FROM checked WHERE verdict = 'accepted'
 )"""
 
 
@@ -61,13 +61,13 @@ _INFERRED_TYPES = FEED_TYPES | {"code": "bigint"}
 FEED_SHAPE = f"""{_FEED}
 SELECT (SELECT count(*) FROM accepted) AS n_rows, 9::BIGINT AS n_cols,
        count(*) FILTER (verdict = 'accepted') AS n_objects, count(*) FILTER (verdict <> 'accepted') AS n_rejected
-FROM judged"""
+FROM checked"""
 
 FEED_CELLS = f"{_FEED} SELECT object_key, {_CELLS} FROM accepted"
 
 FEED_VERDICTS = f"""{_FEED}, counted AS (
     SELECT *, if(verdict IN ('empty', 'open_quote'), NULL, [sign(n - widths[1]) FOR n IN widths[2:]]) AS excess
-    FROM judged
+    FROM checked
 )
 SELECT object_key, verdict, len(excess) AS n_records,
        len([n FOR n IN excess IF n < 0]) AS n_short, len([n FOR n IN excess IF n > 0]) AS n_long,
@@ -81,7 +81,7 @@ SELECT {_columns(lambda cell, name: f"CAST({value(cell)} AS {_INFERRED_TYPES[nam
 
 FEED_UNITED_BY_NAME = f"""{_FEED}, sound AS (
     SELECT object_key, [lower(trim(name, ' ')) FOR name IN header] AS names, unnest(records) AS cells
-    FROM judged WHERE verdict IN ('accepted', 'wrong_header')
+    FROM checked WHERE verdict IN ('accepted', 'wrong_header')
 )
 SELECT object_key, {_columns(lambda cell, name: value(f"cells[list_position(names, '{name}')]"))},
        {value("cells[list_position(names, 'sender')]")} AS sender
@@ -101,10 +101,10 @@ FROM ({TYPED_FEED_ROWS}) GROUP BY ROLLUP (state, county)"""
 FINISHING_RUNS = f"""{_FEED}
 SELECT object_key, if(uploaded_at < TIMESTAMP '2024-01-01', 1, 2) AS run_no,
        if(verdict = 'accepted', 'converted', 'rejected') AS status, if(verdict = 'accepted', len(records), 0) AS n_rows
-FROM judged"""
+FROM checked"""
 
 MERGED_FEED_ROWS = f"""{_parsed("(FROM county_objects UNION BY NAME FROM county_reuploads)")}, winners AS (
-    SELECT * FROM judged WHERE deleted OR verdict = 'accepted'
+    SELECT * FROM checked WHERE deleted OR verdict = 'accepted'
     QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, change_id DESC NULLS LAST) = 1
 )
 SELECT object_key, change_id, {_columns(lambda cell, name: value(cell))}

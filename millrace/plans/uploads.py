@@ -65,7 +65,8 @@ def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_type_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learnt type for every column. The declarations of every fifth upload are held out to log the accuracy."""
     declarations = county.load(spark, data_dir, "declared_types")
-    suggestions = materialize(suggest_types(_uploads(spark, data_dir), declarations, held_out=F.expr("upload_id % 5 = 0")))
+    held_out = F.expr("upload_id % 5 = 0")
+    suggestions = materialize(suggest_types(_uploads(spark, data_dir), declarations, held_out))
     log.info("Type suggestions against held-out declarations: %s", held_out_accuracy(suggestions, declarations).first())
     return suggestions
 

@@ -58,7 +58,8 @@ class Layout:
 
     @staticmethod
     def from_json(text: str) -> "Layout":
-        return Layout(tuple(Field(field["name"], field["kind"], field["width"]) for field in json.loads(text)["fields"]))
+        fields = json.loads(text)["fields"]
+        return Layout(tuple(Field(field["name"], field["kind"], field["width"]) for field in fields))
 
 
 def field_kinds(table: DataFrame) -> dict[str, str]:

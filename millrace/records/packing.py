@@ -24,9 +24,9 @@ def pack(table: DataFrame, layout: Layout | None = None, *, keep: Sequence[str]
 
 def pack_or_refuse(table: DataFrame, layout: Layout, *, keep: Sequence[str] = ()) -> DataFrame:
     """Like :func:`pack`, but a row that does not fit gets a null ``record`` and the name of its ``bad_field``."""
-    judged = table.selectExpr("*", f"{first_misfit(layout)} AS bad_field")
+    checked = table.selectExpr("*", f"{first_misfit(layout)} AS bad_field")
     fitting = f"IF(bad_field IS NULL, {_values(layout)}, NULL) AS _values"
-    encoded = _encode(judged.selectExpr(*map(identifier, keep), "bad_field", fitting), layout)
+    encoded = _encode(checked.selectExpr(*map(identifier, keep), "bad_field", fitting), layout)
     record = F.expr("IF(bad_field IS NULL, record, NULL)").alias("record", metadata=encoded.schema["record"].metadata)
     return encoded.select(*map(identifier, keep), record, "bad_field")
 

@@ -3,10 +3,12 @@
 import io
 from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.frames import replace_columns
 from millrace.functions.compression import GZIP_ERRORS, inflate_blocks
@@ -16,12 +18,20 @@ from millrace.records.layout import FIXED_WIDTHS, Field, Layout
 from millrace.sinks.tables import Conversion, save_rejected, write_parquet
 from millrace.sources.objects import open_objects
 
-# For each column type: the field kinds that it takes, and its form between the task and the JVM.
+
+class _Reader(NamedTuple):
+    """The field kinds that a column type takes, the form in which they leave the task, and the SQL that finishes."""
+
+    kinds: tuple[str, ...]
+    arrow_type: pa.DataType
+    finish: str
+
+
 _READERS = {
-    "bigint": (("int64",), pa.int64()),
-    "double": (("float64", "int64"), pa.float64()),
-    "boolean": (("bool",), pa.bool_()),
-    "string": (("text",), pa.binary()),
+    "bigint": _Reader(("int64",), pa.int64(), "{}"),
+    "double": _Reader(("float64", "int64"), pa.float64(), "nanvl({}, NULL)"),
+    "boolean": _Reader(("bool",), pa.bool_(), "{}"),
+    "string": _Reader(("text",), pa.binary(), "nullif(make_valid_utf8(string({})), '')"),
 }
 
 _KIND_WIDTHS = " ".join(f"WHEN {literal(kind)} THEN field.width = {width}" for kind, width in FIXED_WIDTHS.items())
@@ -46,12 +56,11 @@ def decode_exports(objects: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     checked = _checked(objects.selectExpr("object_key", "layout", "body", "body AS stored"))
     intact = checked.where("status = 'ok'").select("object_key", "layout", "stored")
-    in_transit = [f"{identifier(name)} {data_type.replace('string', 'binary')}" for name, data_type in columns.items()]
-    decoded = intact.mapInArrow(partial(_decode, columns), ", ".join(["object_key string, record_no bigint", *in_transit]))
-    gaps = {"double": "nanvl({}, NULL)", "string": "nullif(make_valid_utf8(string({})), '')"}
-    return replace_columns(
-        decoded, {name: gaps[data_type].format(identifier(name)) for name, data_type in columns.items() if data_type in gaps}
-    )
+    arrow_types = {name: _READERS[data_type].arrow_type for name, data_type in columns.items()}
+    schema = pa.schema({"object_key": pa.string(), "record_no": pa.int64(), **arrow_types})
+    decoded = intact.mapInArrow(partial(_decode, columns), from_arrow_schema(schema))
+    values = {name: _READERS[data_type].finish.format(identifier(name)) for name, data_type in columns.items()}
+    return replace_columns(decoded, values)
 
 
 def exports_to_parquet(objects: DataFrame, target: str, columns: Mapping[str, str]) -> Conversion:
@@ -99,7 +108,9 @@ def _decode(columns: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> It
         yield pa.concat_batches(pending)
 
 
-def _decode_export(columns: Mapping[str, str], object_key: str, layout: list[dict], stored: bytes) -> Iterator[pa.RecordBatch]:
+def _decode_export(
+    columns: Mapping[str, str], object_key: str, layout: list[dict], stored: bytes
+) -> Iterator[pa.RecordBatch]:
     own_layout = Layout(tuple(Field(**field) for field in layout))
     placed = {field.name: (field, offset) for field, offset in own_layout.with_offsets()}
     step = codec.records_per_block(own_layout)
@@ -110,7 +121,7 @@ def _decode_export(columns: Mapping[str, str], object_key: str, layout: list[dic
             "record_no": pa.array(block_no * step + np.arange(len(records), dtype=np.int64)),
         }
         for name, data_type in columns.items():
-            kinds, arrow_type = _READERS[data_type]
+            kinds, arrow_type, _ = _READERS[data_type]
             if name in placed and placed[name][0].kind in kinds:
                 decoded[name] = codec.decode_field(records, *placed[name]).cast(arrow_type, safe=False)
             else:

@@ -20,7 +20,18 @@ BEST_LEVEL = 9
 TASK_ROWS = 500_000
 
 # Hadoop's names for the zlib levels 0 to 9.
-_ZLIB_LEVELS = ("NO_COMPRESSION", "BEST_SPEED", "TWO", "THREE", "FOUR", "FIVE", "SIX", "SEVEN", "EIGHT", "BEST_COMPRESSION")
+_ZLIB_LEVELS = (
+    "NO_COMPRESSION",
+    "BEST_SPEED",
+    "TWO",
+    "THREE",
+    "FOUR",
+    "FIVE",
+    "SIX",
+    "SEVEN",
+    "EIGHT",
+    "BEST_COMPRESSION",
+)
 
 # Spark's defaults escape quotes with a backslash, drop a NUL beside a quote, rewrite quoted line breaks, trim
 # values and cut timestamps to milliseconds.
@@ -59,7 +70,12 @@ def replacing_writer(frame: DataFrame, target: str, inputs: Iterable[str] = ())
 
 
 def write_parquet(
-    frame: DataFrame, target: str, *, partition_by: Sequence[str] = (), level: int = BEST_LEVEL, inputs: Iterable[str] = ()
+    frame: DataFrame,
+    target: str,
+    *,
+    partition_by: Sequence[str] = (),
+    level: int = BEST_LEVEL,
+    inputs: Iterable[str] = (),
 ) -> None:
     """Replace ``target`` with the rows of ``frame``. Each task writes what it holds; see :func:`cluster_by`."""
     writer = replacing_writer(frame, target, inputs).options(**gzip_options(level))

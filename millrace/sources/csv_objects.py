@@ -1,4 +1,4 @@
-"""Read CSV objects, each by its own header, and judge each one as a whole.
+"""Read CSV objects, each by its own header, and check each one as a whole.
 
 A *parsed* frame has the objects' own columns, without ``body``, and:
 
@@ -52,12 +52,12 @@ def parse_bodies(objects: DataFrame) -> DataFrame:
         WHEN header IS NULL THEN 'empty'
         WHEN {dialect.ends_inside_quotes("element_at(_all, -1)")} THEN 'open_quote'
         WHEN exists(_all, _record -> {dialect.is_longer_than("_record", "size(header)")}) THEN 'long_row' END"""
-    judged = bind(headed, "fault", fault)
-    return judged.selectExpr("*", "slice(_all, 2, size(_all)) AS records").drop("_all", "_fault")
+    checked = bind(headed, "fault", fault)
+    return checked.selectExpr("*", "slice(_all, 2, size(_all)) AS records").drop("_all", "_fault")
 
 
 def read_large_files(files: DataFrame, gzipped: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Parse listed files of any size in pieces. A first pass judges each file, so no record is ever shuffled."""
+    """Parse listed files of any size in pieces. A first pass checks each file, so no record is ever shuffled."""
     measured = materialize(
         _split_records(read_pieces(cut_into_pieces(files, gzipped, piece_bytes))).selectExpr(
             "path", "piece", "fault", "source", "start", "stop",
@@ -107,13 +107,13 @@ def column_tallies() -> str:
     return f"transform({tallies}, _tally -> struct(int(_tally % 16) AS classes, _tally DIV 16 AS n_values))"
 
 
-def spread_records(parsed: DataFrame, n_tasks: int, block_records: int = 1000) -> DataFrame:
-    """Deal the ``records`` out to ``n_tasks`` in blocks, for when one object holds far more than its share."""
+def record_blocks(block_records: int) -> str:
+    """An expression for a parsed object's records cut into arrays of at most ``block_records``; null without any."""
     # Records are picked by index because slice walks the whole array on every call.
     last = f"least(_first + {block_records}, size(records)) - 1"
     block = f"transform(sequence(_first, {last}), _place -> records[_place])"
     blocks = f"transform(sequence(0, size(records) - 1, {block_records}), _first -> {block})"
-    return parsed.where("size(records) > 0").withColumn("records", F.explode(F.expr(blocks))).repartition(n_tasks)
+    return f"IF(size(records) > 0, {blocks}, NULL)"
 
 
 def _fold_columns(step: str, start: str = "0") -> str:

@@ -42,8 +42,9 @@ def cut_into_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFra
     # Ranges are numbered in two steps, so that no array grows with the file.
     last = f"CAST(greatest(size - 1, 0) DIV {piece_bytes} AS int)"
     ranges = (
-        plain.selectExpr("*", f"explode(sequence(0, {last}, 1024)) AS first")
-        .selectExpr("path", "source", "size", "fault", f"explode(sequence(first, least(first + 1023, {last}))) AS piece")
+        plain.selectExpr("path", "source", "size", "fault", f"explode(sequence(0, {last}, 1024)) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + 1023, {last}))) AS piece")
+        .drop("first")
     )
     probed = map_objects(
         deal_out(ranges, total_bytes),
@@ -86,9 +87,7 @@ def _as_plain_file(files: TaskFiles, scratch: str, file, path: str, gzipped: boo
     if not gzipped:
         return path, file.size(), None
     copy = f"{scratch}/{uuid.uuid4().hex}.csv"
-    filesystem, copy_path = files.resolve(copy)
-    filesystem.create_dir(copy_path.rpartition("/")[0])
-    with filesystem.open_output_stream(copy_path) as stream:
+    with files.replacing(copy) as stream:
         try:
             return copy, sum(stream.write(block) for block in inflate_blocks(file)), None
         except GZIP_ERRORS:

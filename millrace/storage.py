@@ -4,10 +4,11 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,18 +76,19 @@ class TaskFiles:
         filesystem, base = self._stores[scheme, authority]
         return filesystem, base.rstrip("/") + path
 
-    def open(self, uri: str):
+    def open(self, uri: str) -> pa.NativeFile:
         filesystem, path = self.resolve(uri)
         return filesystem.open_input_file(path)
 
-    def put(self, uri: str, content: bytes) -> None:
-        """Store one whole file. Readers see the old content or the new, even if the task dies or runs twice."""
+    @contextmanager
+    def replacing(self, uri: str) -> Iterator[pa.NativeFile]:
+        """Write one whole file. Readers see the old content or the new, even if the task dies or runs twice."""
         filesystem, path = self.resolve(uri)
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            yield stream
         filesystem.move(draft, path)
 
 

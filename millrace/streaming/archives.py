@@ -41,16 +41,16 @@ class ArchiveStream:
         return self._store.read("quarantine", schema).drop("batch")
 
     def _stage(self, rows: DataFrame, store: BatchedOutput, batch: int) -> None:
-        judged = rows.selectExpr(
+        checked = rows.selectExpr(
             "*",
             f"date_format({identifier(self._time_column)}, 'yyyy-MM') AS {_MONTH}",
             f"{first_misfit(self._layout)} AS bad_field",
         )
-        fitting = cluster_by(judged.where("bad_field IS NULL"), [_MONTH], rows.count())
+        fitting = cluster_by(checked.where("bad_field IS NULL"), [_MONTH], rows.count())
         run_concurrently(
             store.spark,
             [
                 lambda: append_batch(fitting, self._archive, _MONTH, batch),
-                lambda: store.stage(batch, {"quarantine": judged.where("bad_field IS NOT NULL")}),
+                lambda: store.stage(batch, {"quarantine": checked.where("bad_field IS NOT NULL")}),
             ],
         )

@@ -36,14 +36,15 @@ class FeedStream:
 
     def quarantine(self) -> DataFrame:
         """Rejected objects with their ``reason``, and refused records with ``bad_<column>`` and their text."""
-        return self._read("quarantine").selectExpr("object_key", "upload_month", "_reason AS reason", "_record AS record")
+        quarantined = self._read("quarantine")
+        return quarantined.selectExpr("object_key", "upload_month", "_reason AS reason", "_record AS record")
 
     def _routed(self, objects: DataFrame) -> DataFrame:
         feed = Feed(objects, list(self._types))
-        judged = feed.parsed.selectExpr(
-            "object_key", "date_format(uploaded_at, 'yyyy-MM') AS upload_month", f"{feed.verdict} AS _verdict", "records"
-        )
-        records = judged.selectExpr("*", "explode(IF(_verdict = 'accepted', records, array(NULL))) AS _record").drop("records")
+        month = "date_format(uploaded_at, 'yyyy-MM') AS upload_month"
+        checked = feed.parsed.selectExpr("object_key", month, f"{feed.verdict} AS _verdict", "records")
+        # A rejected object goes on as one null record, which becomes its row in the quarantine.
+        records = checked.selectExpr("*", "explode(IF(_verdict = 'accepted', records, array(NULL))) AS _record")
         text = bind(records, "_fields", dialect.fields("_record")).selectExpr(
             "*", *(f"get(_fields, {place}) AS {identifier(name)}" for place, name in enumerate(self._types))
         )

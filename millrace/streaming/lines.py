@@ -64,7 +64,9 @@ class LineStream:
         )
         staged = store.stage_routed(batch, routed.sortWithinPartitions("output", "received_on", "line_id"))
         is_new = "int(output <> 'redelivered')"
-        counts = staged.selectExpr("received_on", "status", f"{is_new} AS n_lines", f"n_copies - {is_new} AS n_redelivered")
+        counts = staged.selectExpr(
+            "received_on", "status", f"{is_new} AS n_lines", f"n_copies - {is_new} AS n_redelivered"
+        )
         store.stage(batch, {_DAILY_COUNTS.output: _DAILY_COUNTS.upsert(store, batch, counts)})
 
 

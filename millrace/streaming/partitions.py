@@ -9,14 +9,15 @@ from millrace.streaming.runner import start_batched
 
 _PARTITIONS = RunningTotals(
     "partitions",
-    "table_name string, partition_spec string, n_files bigint, n_unreadable bigint, n_rows bigint, last_modified timestamp_ntz",
+    """table_name string, partition_spec string,
+       n_files bigint, n_unreadable bigint, n_rows bigint, last_modified timestamp_ntz""",
     keys=["table_name", "partition_spec"],
     merges={"n_files": "sum", "n_unreadable": "sum", "n_rows": "sum", "last_modified": "max"},
 )
 
 
 class PartitionStream:
-    """Stored partition entries. Each arriving data file is judged alone and counted once."""
+    """Stored partition entries. Each arriving data file is checked alone and counted once."""
 
     def __init__(self, spark: SparkSession, target: str):
         self._store = BatchedOutput(spark, target)

@@ -29,7 +29,12 @@ class SchemaStream:
     def columns(self) -> DataFrame:
         """Per key and column: the widest type, the versions and values seen, and when it first appeared."""
         return _COLUMNS.read(self._store).selectExpr(
-            "object_key", "column_name", f"{inferred_type('classes')} AS widest_type", "n_versions", "n_values", "first_seen"
+            "object_key",
+            "column_name",
+            f"{inferred_type('classes')} AS widest_type",
+            "n_versions",
+            "n_values",
+            "first_seen",
         )
 
 

@@ -25,7 +25,8 @@ def current_declarations(declarations: DataFrame) -> DataFrame:
 
 def inference_losses(uploads: DataFrame) -> DataFrame:
     """The numeric columns whose inferred type drops leading zeros or the last digits of large integers."""
-    typed = f"transform({column_classes()}, (_bits, _at) -> struct(_at AS col_index, {cells.inferred_type('_bits')} AS inferred_type))"
+    column = f"struct(_place AS col_index, {cells.inferred_type('_classes')} AS inferred_type)"
+    typed = f"transform({column_classes()}, (_classes, _place) -> {column})"
     numeric = f"filter({typed}, _column -> _column.inferred_type IN ('bigint', 'double'))"
     parsed = bind(sound_uploads(uploads, "upload_id"), "numeric", numeric)
     is_exact = cells.equals_exactly("try_cast(cell AS bigint)", "try_cast(cell AS double)")

@@ -2,24 +2,37 @@
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.frames import bind, map_objects
+from millrace.frames import bind
 from millrace.functions import cells, dialect
 from millrace.functions.headers import unique_names
 from millrace.functions.sql import literal
 from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.tables import BEST_LEVEL
-from millrace.sources.csv_objects import column_classes
+from millrace.sources.csv_objects import column_classes, record_blocks
 from millrace.storage import Location, TaskFiles, input_files, materialize, refuse_overlap
 from millrace.uploads.schemas import parse_uploads
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
+_TYPES = ("bigint", "double", "boolean", "string")
+_REPORT = pa.schema(
+    {
+        "object_key": pa.string(),
+        "upload_id": pa.int64(),
+        "fault": pa.string(),
+        "n_rows": pa.int64(),
+        "column_types": pa.string(),
+        "n_null_cells": pa.int64(),
+    }
+)
 
 
 def table_location(target: str, object_key: str) -> str:
@@ -29,48 +42,76 @@ def table_location(target: str, object_key: str) -> str:
     return f"{target}/{digest[:2]}/{digest[:32]}-{readable}"
 
 
-def convert_latest(uploads: DataFrame, target: str, *, level: int = BEST_LEVEL) -> DataFrame:
+def convert_latest(
+    uploads: DataFrame, target: str, *, level: int = BEST_LEVEL, group_records: int = 20_000
+) -> DataFrame:
     """Convert the last version of every key to gzip Parquet at its :func:`table_location`, and report on each.
 
     A faulty last version is reported and writes nothing; an older one never stands in for it.
 
     Spark's writer takes one schema per job, and a job per key would not scale. So one job parses, types and
-    converts all uploads, and each task stores its own tables. A table is one file under a fixed name that is
-    swapped in whole, which makes task retries and reruns harmless.
+    converts all uploads, ``group_records`` at a time, and each task stores its own tables. A table is one file
+    under a fixed name that is swapped in whole, which makes task retries and reruns harmless.
     """
     spark = uploads.sparkSession
     refuse_overlap(spark, target, input_files(uploads))
-    last_ids = uploads.groupBy("object_key").agg(F.expr("max(struct(uploaded_at, upload_id)).upload_id AS upload_id"))
-    last_ids, _ = broadcast_if_small(last_ids.select("upload_id"))
-    parsed = parse_uploads(uploads.join(last_ids, "upload_id", "left_semi"), "object_key", "upload_id")
-    split = bind(parsed, "_rows", f"transform(records, _record -> {dialect.fields('_record')})")
-    tables = split.selectExpr(
-        "object_key", "upload_id", "fault", "header", f"IF(fault IS NULL, {_typed_columns()}, NULL) AS columns"
+    parsed = parse_uploads(_last_versions(uploads), "object_key", "upload_id")
+    types = f"transform({column_classes()}, _classes -> {cells.inferred_type('_classes')})"
+    blocks = bind(parsed, "types", f"IF(fault IS NULL, {types}, NULL)").withColumn(
+        "records", F.expr(f"explode_outer(IF(fault IS NULL, {record_blocks(group_records)}, NULL))")
     )
-    store = partial(_store_table, TaskFiles(), Location(spark, target).uri, level)
-    report = "n_rows bigint, column_types string, n_null_cells bigint"
-    return materialize(map_objects(tables, store, ["object_key", "header", "columns"], report, drop=["header", "columns"]))
+    split = bind(blocks, "_rows", f"transform(coalesce(records, array()), _record -> {dialect.fields('_record')})")
+    row_groups = split.selectExpr("object_key", "upload_id", "fault", "header", "types", f"{_columns()} AS columns")
+    store = partial(_store_tables, Location(spark, target).uri, level)
+    return materialize(row_groups.mapInArrow(store, from_arrow_schema(_REPORT)))
 
 
-def _typed_columns() -> str:
-    """Each column as a struct with one array per type, of which only that of its inferred type is filled."""
-    cell = cells.without_missing("get(_row, _at)")
+def _last_versions(uploads: DataFrame) -> DataFrame:
+    """Versions are chosen by their times and ids alone, so the bodies of a much-uploaded key never meet."""
+    last = uploads.groupBy("object_key").agg(F.expr("max(struct(uploaded_at, upload_id)) AS version"))
+    last_ids, _ = broadcast_if_small(last.select("version.upload_id"))
+    return uploads.join(last_ids, "upload_id", "left_semi")
+
+
+def _columns() -> str:
+    """Each column as a struct with one array per type, of which only that of its own type is filled."""
+    cell = cells.without_missing("get(_row, _place)")
     slots = [
-        f"IF({cells.inferred_type('_bits')} = {literal(name)}, transform(_rows, _row -> {name}({cell})), NULL) AS {name}"
-        for name in _ARROW_TYPES
+        f"IF(_type = {literal(name)}, transform(_rows, _row -> {name}({cell})), NULL) AS {name}" for name in _TYPES
     ]
-    return f"transform({column_classes()}, (_bits, _at) -> struct({', '.join(slots)}))"
-
-
-def _store_table(files: TaskFiles, target: str, level: int, object_key: str, header: list[str], columns: list[dict] | None) -> tuple:
-    if columns is None:
-        return None, None, None
-    filled = [(name, values) for column in columns for name, values in column.items() if values is not None]
-    table = pa.table([pa.array(values, _ARROW_TYPES[name]) for name, values in filled], names=unique_names(header))
-    content, footers = pa.BufferOutputStream(), []
-    pq.write_table(table, content, compression="gzip", compression_level=level, metadata_collector=footers)
-    files.put(f"{table_location(target, object_key)}/part-0.gz.parquet", content.getvalue())
-    (written,) = footers
-    groups = [written.row_group(place) for place in range(written.num_row_groups) if written.num_rows]
-    n_null = sum(group.column(place).statistics.null_count for group in groups for place in range(group.num_columns))
-    return written.num_rows, ",".join(name for name, _ in filled), n_null
+    return f"transform(types, (_type, _place) -> struct({', '.join(slots)}))"
+
+
+def _store_tables(target: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nothing was shuffled since the uploads were cut, so the row groups of each arrive together and in order."""
+    files = TaskFiles()
+    row_groups = (group for batch in batches for group in batch.to_struct_array())
+    uploads = groupby(row_groups, key=lambda group: group["upload_id"].as_py())
+    reports = (_store_table(files, target, level, own_groups) for _, own_groups in uploads)
+    for some in batched(reports, 1000):
+        yield pa.RecordBatch.from_pylist(list(some), _REPORT)
+
+
+def _store_table(files: TaskFiles, target: str, level: int, row_groups: Iterator[pa.StructScalar]) -> dict:
+    first = next(row_groups)
+    report = {name: first[name].as_py() for name in ("object_key", "upload_id", "fault")}
+    if report["fault"]:
+        return report
+    names, types = unique_names(first["header"].as_py()), first["types"].as_py()
+
+    def as_table(group: pa.StructScalar) -> pa.Table:
+        return pa.table([column[name].values for column, name in zip(group["columns"].values, types)], names=names)
+
+    schema, footers = as_table(first).schema, []
+    options = {"compression": "gzip", "compression_level": level, "metadata_collector": footers}
+    path = f"{table_location(target, report['object_key'])}/part-0.gz.parquet"
+    with files.replacing(path) as stream, pq.ParquetWriter(stream, schema, **options) as writer:
+        for group in chain([first], row_groups):
+            writer.write_table(as_table(group))
+    (footer,) = footers
+    return report | {"n_rows": footer.num_rows, "column_types": ",".join(types), "n_null_cells": sum(_nulls(footer))}
+
+
+def _nulls(footer: pq.FileMetaData) -> Iterable[int]:
+    for group in map(footer.row_group, range(footer.num_row_groups if footer.num_rows else 0)):
+        yield from (group.column(place).statistics.null_count for place in range(group.num_columns))

@@ -16,12 +16,13 @@ def find_duplicates(uploads: DataFrame) -> DataFrame:
     fingerprint where it is read, and only fingerprints are shuffled.
     """
     padded = f"zip_with(header, {dialect.fields('_record')}, (_name, _cell) -> {cells.without_missing('_cell')})"
-    canonical = f"to_json(array_prepend(sort_array(transform(records, _record -> {padded})), header))"
+    in_order = f"sort_array(transform(records, _record -> to_json({padded})))"
+    fingerprint = f"sha2(concat_ws('', to_json(header), {in_order}), 256) AS fingerprint"
     fingerprints = materialize(
         sound_uploads(uploads, "upload_id", "uploaded_at")
         .where("size(records) > 0")
-        .selectExpr("upload_id", "uploaded_at", "bigint(size(records)) AS n_rows", f"sha2({canonical}, 256) AS fingerprint")
+        .selectExpr("upload_id", "uploaded_at", "bigint(size(records)) AS n_rows", fingerprint)
     )
     totals = {"earliest": ("min", "struct(uploaded_at, upload_id)"), "group_size": ("sum", "1")}
-    grouped = with_group_totals(fingerprints, "fingerprint", "upload_id", totals)
-    return grouped.where("group_size > 1").selectExpr("upload_id", "earliest.upload_id AS keep_id", "group_size", "n_rows")
+    twins = with_group_totals(fingerprints, "fingerprint", "upload_id", totals).where("group_size > 1")
+    return twins.selectExpr("upload_id", "earliest.upload_id AS keep_id", "group_size", "n_rows")

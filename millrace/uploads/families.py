@@ -26,11 +26,12 @@ def header_families(uploads: DataFrame, threshold: Fraction = Fraction(7, 10)) -
     )
     sets = materialize(named.where("size(items) > 0").groupBy("items").agg(F.min("upload_id").alias("set_id")))
     roots = connected_components(similarity_links(sets, threshold)).toDF("set_id", "root")
+    # Both joins are between plain shuffles, so adaptive execution splits a header that many uploads share.
     members = materialize(
         named.join(sets, "items", "left")
-        .selectExpr("upload_id", "coalesce(set_id, upload_id) AS set_id", "IF(upload_id = set_id, items, NULL) AS items")
+        .selectExpr("upload_id", "set_id", "IF(upload_id = set_id, items, NULL) AS items")
         .join(roots, "set_id", "left")
-        .selectExpr("upload_id", "coalesce(root, set_id) AS family_id", "items")
+        .selectExpr("upload_id", "coalesce(root, set_id, upload_id) AS family_id", "items")
     )
     # A family's different names are counted as extra rows beside its uploads.
     names = members.selectExpr("family_id", "explode(items) AS name").distinct()

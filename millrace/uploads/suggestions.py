@@ -35,8 +35,8 @@ def suggest_types(uploads: DataFrame, declarations: DataFrame, held_out: Column)
 
 def held_out_accuracy(suggestions: DataFrame, declarations: DataFrame) -> DataFrame:
     """One row: the held-out columns that have a declared type, and the share of them that was suggested."""
-    judged = suggestions.where("held_out").join(current_declarations(declarations), _COLUMN)
-    return judged.selectExpr("count(*) AS n_labels", "avg(int(suggested_type = declared_type)) AS accuracy")
+    checked = suggestions.where("held_out").join(current_declarations(declarations), _COLUMN)
+    return checked.selectExpr("count(*) AS n_labels", "avg(int(suggested_type = declared_type)) AS accuracy")
 
 
 def _column_features(uploads: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def _column_features(uploads: DataFrame) -> DataFrame:
             WHEN {cells.fits("cell", "timestamp")} THEN 'timestamp'
             WHEN {matches("cell", "[+-]?[0-9]+")} THEN 'digits'
             ELSE 'words' END END"""
-    values = upload_cells(sound_uploads(uploads, "upload_id"), "posexplode(header) AS (col_index, name)", "upload_id", "header")
+    parsed = sound_uploads(uploads, "upload_id")
+    values = upload_cells(parsed, "posexplode(header) AS (col_index, name)", "upload_id", "header")
     tallies = ", ".join(f"struct(count_if(look = {literal(name)}) AS n, {literal(name)} AS look)" for name in _LOOKS)
     profiles = (
         bind(values.drop("header"), "look", f"IF(cell IS NULL, NULL, {look})")

@@ -1,4 +1,4 @@
-"""A small county data set that gathers the awkward cases. All of it, the corrupt files too, is made up for the tests."""
+"""A small county data set of awkward cases. All of it, the corrupt files too, is made up for the tests."""
 
 import gzip
 import math
@@ -15,13 +15,16 @@ from tests.support import parquet_bytes
 HEADER = ",".join(FEED_HEADER).encode()
 
 INTEGERS = ["0", "-0", "+7", " 12 ", "01001", "9223372036854775807", "-9223372036854775808", "0" * 70 + "5"]
-FLOATS = ["7.", ".5", "1E+3", " -2.5e-3 ", "inf", "-Infinity", "+INF", "1e-999", "1.7976931348623157e308", "9" * 30 + ".0"]
-WORDS = [
-    "9223372036854775808", "1e999", "12d", "1f", "0x1p3", "1_000", " inf", "inf ", " true", "yes", "t", "1\n", "\t1", "١٢",
-    ".", "-", "+", "e5", "1e", "--1", "1 2", " ", "na", "Null", " NA", "NATION", "?", "unknown", "İnf", "falſe", "日本", "x" * 300,
-]
-DATES = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "2024-1-1", " 2024-01-01", "2024-01-01T00"]
-MONEY = ["1.005", "-1.005", "0.004", "999999999999.994", "999999999999.995", "1e3", " 5. ", "0e99", "1e-400", "inf", "$5"]
+FLOATS = ["7.", ".5", "1E+3", " -2.5e-3 ", "inf", "-Infinity", "+INF", "1e-999", "9" * 30 + ".0"]
+FLOATS += ["1.7976931348623157e308"]
+NEAR_NUMBERS = ["9223372036854775808", "1e999", "12d", "1f", "0x1p3", "1_000", " inf", "inf ", "1\n", "\t1", "١٢"]
+SIGNS = [".", "-", "+", "e5", "1e", "--1", "1 2"]
+NEAR_GAPS = [" ", "na", "Null", " NA", "NATION", "?", "unknown"]
+WORDS = [*NEAR_NUMBERS, *SIGNS, *NEAR_GAPS, " true", "yes", "t", "İnf", "falſe", "日本", "x" * 300]
+DATES = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10"]
+DATES += ["2024-1-1", " 2024-01-01", "2024-01-01T00"]
+MONEY = ["1.005", "-1.005", "0.004", "999999999999.994", "999999999999.995"]
+MONEY += ["1e3", " 5. ", "0e99", "1e-400", "inf", "$5"]
 PARCELS = ["9" * 20, "9" * 21, " -42 ", "+0", "1.0", "1e2"]
 
 ODD_FILES = [
@@ -31,9 +34,11 @@ ODD_FILES = [
     b" \n\r\n  ",
     b'"never closed',
     HEADER,
-    BOM + HEADER + b'\r\n1,AB,"Birch, City of",01001,+12,inf,TRUE,2024-01-01,"two\r\nlines\nhere"\r\n\r\n,,,,,,,,\r\n2,NA\r\n',
-    b'\n  \n' + HEADER + b'\n3,ab,Do\xf1a,2, 7 ,1E+3,false,x, say "hi" \\\n   \n4,AB ,"",3,-9,.5,"True","NA","a ""b"" ,#"\n  ',
-    HEADER + b'\n5,A/B=%41,#x,4,NULL,-0.0,,,"  "\n5,A/B=%41,#x,4,NULL,-0.0,,,"  "\n6,\xc3\x91,\xed\xa0\x80,5,1,2,true,",",""""',
+    BOM + HEADER + b'\r\n1,AB,"Birch, City of",01001,+12,inf,TRUE,2024-01-01,"two\r\nlines\nhere"\r\n'
+    b"\r\n,,,,,,,,\r\n2,NA\r\n",
+    b"\n  \n" + HEADER + b'\n3,ab,Do\xf1a,2, 7 ,1E+3,false,x, say "hi" \\\n   \n'
+    b'4,AB ,"",3,-9,.5,"True","NA","a ""b"" ,#"\n  ',
+    HEADER + b'\n5,A/B=%41,#x,4,NULL,-0.0,,,"  "' * 2 + b'\n6,\xc3\x91,\xed\xa0\x80,5,1,2,true,",",""""',
     HEADER + b'\n7,AB,x,1,1,1,true,d,"cut\noff ""here',
     HEADER + b"\n8,AB\n9,AB,x,1,1,1,true,d,n,\n,,,,,,,,,\n",
     b"STATE , report_id,Sender,state,other\nCD,10,me,EF,z\nGH\n",
@@ -47,8 +52,11 @@ UPLOADS = [
     ("names.csv", b"a,A\ntrue,1\n"),
     ("Names.csv", b",\n,\n"),
     ("../up.csv", b'""\n""\n'),
-    ("wide.csv", b"n,z,d,t\n9007199254740993,-007,2024-02-30,2024-01-01 24:00:00\n0.5,0,2024-02-29,2024-01-01 23:59:59\n"
-     b"9223372036854775807, 00 \n9007199254740992\n-9223372036854775808\n"),
+    (
+        "wide.csv",
+        b"n,z,d,t\n9007199254740993,-007,2024-02-30,2024-01-01 24:00:00\n0.5,0,2024-02-29,2024-01-01 23:59:59\n"
+        b"9223372036854775807, 00 \n9007199254740992\n-9223372036854775808\n",
+    ),
     ("twin1.csv", b"k,v\n1,NA\n2,x\n2,x\n"),
     ("twin2.csv", BOM + b'"k",v\r\n"2",x\r\n\r\n1\r\n2,x'),
     ("twin3.csv", b"k,v\n1,\n1,\n2,x\n"),
@@ -63,8 +71,13 @@ UPLOADS = [
 PERMITS = b"permit_no,county,code,units,fee,approved"
 POINT = pa.struct({"x": pa.float64(), "y": pa.float64()})
 LAKE = {
-    "permits/year=2024/month=01/a.csv": BOM + PERMITS + b'\r\n1,"a\r\nb",01,2,1.5,"True"\r\n  \r\n\r\n2,x,02, 3 \r\n,,,,,\r\n',
-    "permits/year=2024/month=01/b.csv.gz": gzip.compress(b"\n \n" + PERMITS + b'\n3,"say ""x""",03,NA,2,FALSE\n   \n4,y,04,+1,.25,false\r\n '),
+    "permits/year=2024/month=01/a.csv": (
+        BOM + PERMITS + b'\r\n1,"a\r\nb",01,2,1.5,"True"\r\n  \r\n\r\n2,x,02, 3 \r\n,,,,,\r\n'
+    ),
+    "permits/year=2024/month=01/b.csv.gz": gzip.compress(
+        b"\n \n" + PERMITS + b'\n3,"say ""x""",03,NA,2,FALSE\n   \n4,y,04,+1,.25,false\r\n '
+    ),
+    "permits/year=2024/month=01/_try=2.csv": PERMITS + b"\n9,hidden\n",
     "permits/year=2024/month=01/notes.txt": b"not,data\n1,2\n",
     "permits/year=2024/month=02/a.csv": PERMITS,
     "permits/year=2024/month=1/a.csv": PERMITS + b"\n5,z,05,1,1,true\n",
@@ -134,13 +147,23 @@ def _county_measures():
         [2020, -1, 2**31 - 1, 0, None],
         [2**63 - 1, -(2**63), 2**53 + 1, 2**53, 0, None, 5],
         [-(2**63), 2**63 - 1, 0, 1, 2, 3, 4, None],
-        [math.nan, math.inf, -math.inf, -0.0, 5e-324, 0.1, None, 2e23, struct.unpack("<d", b"\x01\0\0\0\0\0\xf8\xff")[0]],
+        [
+            math.nan,
+            math.inf,
+            -math.inf,
+            -0.0,
+            5e-324,
+            0.1,
+            None,
+            2e23,
+            struct.unpack("<d", b"\x01\0\0\0\0\0\xf8\xff")[0],
+        ],
         [0.1, math.nan, None, -0.0, math.inf],
         [True, False, True, None],
         [Decimal("999999999999.99"), Decimal("-0.01"), None],
         [date(2024, 2, 29), date(1, 1, 1), None],
         [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2023, 12, 31, 23, 59, 59, 999999)],
-        ['"', '""', "a\\", "\\\"", "l1\r\nl2", "\n", " ", "", "#x", "a\rb", '"a"', "NaN", None, "﻿x", "\t", "x\r"],
+        ['"', '""', "a\\", "\\\"", "l1\r\nl2", "\n", " ", "", "#x", "a\rb", '"a"', "NaN", None, "\ufeffx", "\t", "x\r"],
     ]
     rows = list(zip(range(150), *map(cycle, columns)))
     return rows + rows[:4] + [(150, *[None] * 10, datetime(2023, 1, 1), None)]
@@ -150,19 +173,30 @@ def _record_objects():
     def fields(*triples):
         return [triple and dict(zip(("name", "kind", "width"), triple)) for triple in triples]
 
-    usual = fields(("metro", "bool", 1), ("entry_id", "int64", 8), ("state", "text", 4), ("population", "int64", 8), ("area", "float64", 8))
+    usual = fields(
+        ("metro", "bool", 1),
+        ("entry_id", "int64", 8),
+        ("state", "text", 4),
+        ("population", "int64", 8),
+        ("area", "float64", 8),
+    )
     raw = struct.pack("<Bq4sqd", 7, -1, b"\0a\xf1", 2**53 + 1, math.nan) + struct.pack("<Bq4sqd", 0, 2, b"", 0, -0.0)
     good = gzip.compress(raw)
-    bad_layouts = [
-        None, [], fields(None), fields((None, "bool", 1)), fields(("a", None, 1)), fields(("a", "text", None)),
-        fields(("a", "text", 0)), fields(("a", "int64", 4)), fields(("a", "Bool", 1)), fields(("a", "bool", 1), ("a", "bool", 1)),
-    ]
+    bad_fields = [(None, "bool", 1), ("a", None, 1), ("a", "text", None), ("a", "text", 0), ("a", "int64", 4)]
+    bad_layouts = [None, [], fields(None), *map(fields, bad_fields), fields(("a", "Bool", 1))]
+    bad_layouts.append(fields(("a", "bool", 1), ("a", "bool", 1)))
     bodies = [
         good, gzip.compress(raw[:5]) + gzip.compress(raw[5:]), gzip.compress(b""), gzip.compress(raw[:-1]),
         None, b"", raw, good[:-2], good[:-8] + bytes(4) + good[-4:], good + b"junk",
     ]
     others = [
-        fields(("state", "int64", 8), ("State", "text", 2), ("county", "text", 3), ("households", "float64", 8), ("area", "int64", 8)),
+        fields(
+            ("state", "int64", 8),
+            ("State", "text", 2),
+            ("county", "text", 3),
+            ("households", "float64", 8),
+            ("area", "int64", 8),
+        ),
         fields(("a", "text", 2**31 - 1), ("b", "text", 2**31 - 1)),
     ]
     exports = [(usual, body) for body in bodies] + [(layout, good) for layout in bad_layouts + others]
@@ -188,7 +222,8 @@ def _reuploads():
 
 def tables():
     """The rows of every table, as tuples in column order."""
-    lines = [None, "", "  ", ",", "1,2,3,4,5,6,7,8,9", ",,,,,,,,,", '1,"a,b', '1,a"b,"c""d",NA,"", x ', '"', '"""', '1,2,3,4,5,6,7,8,",",']
+    lines = [None, "", "  ", ",", "1,2,3,4,5,6,7,8,9", ",,,,,,,,,"]
+    lines += ['1,"a,b', '1,a"b,"c""d",NA,"", x ', '"', '"""', '1,2,3,4,5,6,7,8,",",']
     lines = [(number, moment(number), line) for number, line in enumerate(lines * 2)]
     zipped = gzip.compress(b"k,v\n2,x\n1,null\n2,x\n")
     uploads = [(key, None, body) for key, body in UPLOADS] + [
@@ -199,11 +234,10 @@ def tables():
         ("nothing.csv", "gzip", b""),
         ("nothing.csv", "gzip", None),
     ]
-    declared = [
-        (0, 0, "boolean"), (0, 0, "bigint"), (0, 1, "bigint"), (0, 2, "double"), (0, 2, None), (0, 3, "Date"), (0, 4, "date"),
-        (0, 99, "string"), (0, -1, "string"), (1, 0, "double"), (2, 0, "string"), (3, 0, "boolean"), (3, 1, "boolean"),
-        (6, 0, "decimal"), (6, 1, "string"), (6, 2, "date"), (6, 3, "timestamp"), (999, 0, "string"),
-    ]
+    declared = [(0, 0, "boolean"), (0, 0, "bigint"), (0, 1, "bigint"), (0, 2, "double"), (0, 2, None), (0, 3, "Date")]
+    declared += [(0, 4, "date"), (0, 99, "string"), (0, -1, "string"), (1, 0, "double"), (2, 0, "string")]
+    declared += [(3, 0, "boolean"), (3, 1, "boolean"), (999, 0, "string")]
+    declared += [(6, 0, "decimal"), (6, 1, "string"), (6, 2, "date"), (6, 3, "timestamp")]
     entries = [
         ("permits", "year=2024/month=01", "lake/permits"), ("permits", "year=1999/month=01", "lake/permits"),
         ("parcels", "state=NA", "lake/parcels"), ("parcels", "state=00", "elsewhere/parcels"),
@@ -220,7 +254,10 @@ def tables():
         "lake_objects": [(key, moment(place), body) for place, (key, body) in enumerate(LAKE.items())],
         "record_objects": _record_objects(),
         "crawlers": [
-            ("none", None), ("blank", []), ("gaps", [None, "", "notes", "stray.csv", "../lake"]), ("bad", ["cut", "gone"]),
+            ("none", None),
+            ("blank", []),
+            ("gaps", [None, "", "notes", "stray.csv", "../lake"]),
+            ("bad", ["cut", "gone"]),
             ("some", ["permits", "permits", None, "PERMITS", "clash"]), ("good", ["Permits", "parcels"]),
         ],
         "catalog_entries": [(*entry, moment(0)) for entry in entries],

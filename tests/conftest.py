@@ -19,7 +19,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--data-sets").split(","), indirect=True, scope="session")
+        metafunc.parametrize(
+            "data_dir", metafunc.config.getoption("--data-sets").split(","), indirect=True, scope="session"
+        )
 
 
 @pytest.fixture(scope="session")
@@ -61,5 +63,7 @@ def data_dir(request, data_root, awkward_dir, tmp_path_factory):
 def _write_tables(tables, data_root, folder):
     for name, rows in tables.items():
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -127,7 +127,8 @@ def column_type(cells, tokens=TOKENS):
 def typed(cell, data_type):
     if value(cell) is None:
         return None
-    return {"bigint": int, "double": float, "boolean": lambda text: text.lower() == "true", "string": str}[data_type](cell)
+    converters = {"bigint": int, "double": float, "boolean": lambda text: text.lower() == "true", "string": str}
+    return converters[data_type](cell)
 
 
 def fits(cell, data_type):

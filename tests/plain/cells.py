@@ -5,7 +5,19 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from re import fullmatch
 
-from tests.plain.basics import TOKENS, column_type, fits, grouped, is_number, kind, numeric_range, present, table, typed, value
+from tests.plain.basics import (
+    TOKENS,
+    column_type,
+    fits,
+    grouped,
+    is_number,
+    kind,
+    numeric_range,
+    present,
+    table,
+    typed,
+    value,
+)
 
 COLUMNS = "state county code population density metro as_of budget households parcel_ref coastal spare note".split()
 
@@ -25,7 +37,9 @@ def csv_missing_values(data_dir):
 def csv_custom_missing_tokens(data_dir):
     for name, cells in columns(data_dir):
         custom = (TOKENS | {"-", "?", "unknown", "-999"}) - ({"NA"} if name == "state" else set())
-        newly_missing, rescued = (sum(cell in tokens for cell in cells) for tokens in (custom - TOKENS, TOKENS - custom))
+        newly_missing, rescued = (
+            sum(cell in tokens for cell in cells) for tokens in (custom - TOKENS, TOKENS - custom)
+        )
         yield name, newly_missing, rescued, column_type(cells), column_type(cells, custom)
 
 
@@ -81,6 +95,8 @@ def type_blockers(data_dir):
     for name, cells in columns(data_dir):
         if 2 * sum(map(is_number, present(cells))) > len(present(cells)):
             blocked = [row for row in table(data_dir, "county_rows") if value(row[name]) and not is_number(row[name])]
-            ranked = sorted(grouped(blocked, lambda row: row[name]).items(), key=lambda pair: (-len(pair[1]), pair[0].encode()))
+            ranked = sorted(
+                grouped(blocked, lambda row: row[name]).items(), key=lambda pair: (-len(pair[1]), pair[0].encode())
+            )
             for place, (cell, rows) in enumerate(ranked[:10], 1):
                 yield name, cell, len(rows), place, min(row["row_id"] for row in rows)

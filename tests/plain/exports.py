@@ -6,7 +6,15 @@ import struct
 from tests.plain.basics import grouped, gunzip, pack, table, text_width
 
 _PACKED = "measure_id state county census_year population balance area water_share metro".split()
-_AGREED = {"measure_id": "q", "state": "2s", "county": "20s", "census_year": "q", "balance": "q", "area": "d", "metro": "?"}
+_AGREED = {
+    "measure_id": "q",
+    "state": "2s",
+    "county": "20s",
+    "census_year": "q",
+    "balance": "q",
+    "area": "d",
+    "metro": "?",
+}
 
 
 def _formats(rows):
@@ -24,7 +32,8 @@ def pack_records(data_dir):
 
 def _bad_field(row):
     for name, form in _AGREED.items():
-        if len((row[name] or "").encode()) > int(form[:-1]) if form.endswith("s") else form != "d" and row[name] is None:
+        is_too_long = form.endswith("s") and len((row[name] or "").encode()) > struct.calcsize(form)
+        if is_too_long or (form in "q?" and row[name] is None):
             return name
 
 
@@ -75,7 +84,9 @@ def _is_nan(item):
 def _check(export):
     layout = export["layout"] or [None]
     widths = {"int64": [8], "float64": [8], "bool": [1], "text": range(1, 2**31)}
-    is_valid = all(field and None not in field.values() and field["width"] in widths.get(field["kind"], []) for field in layout)
+    is_valid = all(
+        field and None not in field.values() and field["width"] in widths.get(field["kind"], []) for field in layout
+    )
     is_valid = is_valid and len({field["name"] for field in layout}) == len(layout)
     size = sum(field["width"] for field in layout) if is_valid else None
     raw = gunzip(export["body"]) if export["body"] else None
@@ -87,7 +98,8 @@ def _check(export):
 def record_archive_check(data_dir):
     for export in table(data_dir, "record_objects"):
         status, size, raw = _check(export)
-        yield export["object_key"], status, size, None if raw is None else len(raw), len(raw) // size if status == "ok" else None
+        raw_bytes = None if raw is None else len(raw)
+        yield export["object_key"], status, size, raw_bytes, raw_bytes // size if status == "ok" else None
 
 
 def records_to_parquet(data_dir):
@@ -99,8 +111,12 @@ def records_to_parquet(data_dir):
         layout = "<" + "".join(codes.get(field["kind"], f"{field['width']}s") for field in export["layout"])
         for number, items in enumerate(struct.iter_unpack(layout, raw)):
             found = {(field["name"], field["kind"]): item for field, item in zip(export["layout"], items)}
-            texts = [found.get((name, "text"), b"").rstrip(b"\0").decode(errors="replace") for name in ("state", "county")]
-            numbers = [found.get((name, "float64"), found.get((name, "int64"), math.nan)) for name in ("population", "area")]
+            texts = [
+                found.get((name, "text"), b"").rstrip(b"\0").decode(errors="replace") for name in ("state", "county")
+            ]
+            numbers = [
+                found.get((name, "float64"), found.get((name, "int64"), math.nan)) for name in ("population", "area")
+            ]
             yield (
                 export["object_key"],
                 number,
@@ -117,4 +133,5 @@ def stream_gzip_records(data_dir):
         kept = [row for row in rows if not _bad_field(row)]
         ids = [row["measure_id"] for row in kept]
         n_metro = sum(row["metro"] for row in kept)
-        yield month, len(rows) - len(kept), len(kept), 55 * len(kept), n_metro, min(ids, default=None), max(ids, default=None)
+        extremes = min(ids, default=None), max(ids, default=None)
+        yield month, len(rows) - len(kept), len(kept), 55 * len(kept), n_metro, *extremes

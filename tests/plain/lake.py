@@ -49,7 +49,13 @@ def _spell(stored):
         return f"struct<{','.join(f'{field.name}:{_spell(field.type)}' for field in stored)}>"
     if pa.types.is_decimal(stored):
         return f"decimal({stored.precision},{stored.scale})"
-    names = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32[day]": "date", "timestamp[us]": "timestamp_ntz"}
+    names = {
+        "int32": "int",
+        "int64": "bigint",
+        "bool": "boolean",
+        "date32[day]": "date",
+        "timestamp[us]": "timestamp_ntz",
+    }
     return names.get(str(stored), str(stored))
 
 
@@ -137,8 +143,8 @@ def crawler_runs(data_dir):
         good = [sound[name] for name in wanted & set(sound)]
         n_failed = len(wanted & set(found)) - len(good)
         status = ("partial" if good else "failed") if n_failed else ("succeeded" if good else "empty")
-        n_partitions = sum(len(partitions(own)) for own in good)
-        yield crawler["crawler_name"], status, len(good), n_failed, len(wanted - set(found)), n_partitions, sum(map(n_rows, good))
+        totals = sum(len(partitions(own)) for own in good), sum(map(n_rows, good))
+        yield crawler["crawler_name"], status, len(good), n_failed, len(wanted - set(found)), *totals
 
 
 def catalog_recrawl(data_dir):
@@ -174,7 +180,8 @@ def lake_csv_to_parquet(data_dir):
         for column, data_type in column_types(own).items() if own[0].format == "csv" else ():
             for spec, part in partitions(own).items():
                 if values := [typed(row[column], data_type) for file in part for row in file.rows]:
-                    yield name, spec, column, data_type, len(values), values.count(None), *numeric_range(values, data_type)
+                    counts = len(values), values.count(None)
+                    yield name, spec, column, data_type, *counts, *numeric_range(values, data_type)
 
 
 def lake_compaction(data_dir):
@@ -219,4 +226,5 @@ def parquet_schema_conflicts(data_dir):
 
 def stream_catalog_update(data_dir):
     for key, part in grouped(files(data_dir), lambda file: (file.table, file.spec)).items():
-        yield *key, len(part), sum(file.rows is None for file in part), n_rows(part), max(file.modified_at for file in part)
+        n_unreadable = sum(file.rows is None for file in part)
+        yield *key, len(part), n_unreadable, n_rows(part), max(file.modified_at for file in part)

@@ -44,7 +44,8 @@ def csv_header_names(data_dir):
 def object_schemas(data_dir):
     for item, file in sound(data_dir):
         for place, (name, cells) in enumerate(_columns(file).items()):
-            yield item["upload_id"], place, name, column_type(cells), len(present(cells)), len(cells) - len(present(cells))
+            n_values = len(present(cells))
+            yield item["upload_id"], place, name, column_type(cells), n_values, len(cells) - n_values
 
 
 def convert_each_object(data_dir):
@@ -62,7 +63,9 @@ def inference_loss_audit(data_dir):
         for place, cells in enumerate(_columns(file).values()):
             data_type = column_type(cells)
             integers = [cell for cell in present(cells) if kind(cell) == "integer"]
-            zeros_lost = sum(len(digits) > 1 and digits[0] == "0" for digits in (cell.strip(" +-") for cell in integers))
+            zeros_lost = sum(
+                len(digits) > 1 and digits[0] == "0" for digits in (cell.strip(" +-") for cell in integers)
+            )
             inexact = sum(data_type == "double" and int(cell) != float(cell) for cell in integers)
             if data_type in ("bigint", "double") and zeros_lost + inexact:
                 yield item["upload_id"], place, data_type, len(present(cells)), zeros_lost, inexact
@@ -79,7 +82,9 @@ def override_violations(data_dir):
 
 def schema_drift(data_dir):
     for versions in _by_key(sound(data_dir)).values():
-        schemas = [(item["upload_id"], {name: column_type(c) for name, c in _columns(file).items()}) for item, file in versions]
+        schemas = [
+            (item["upload_id"], {name: column_type(c) for name, c in _columns(file).items()}) for item, file in versions
+        ]
         for (old_id, old), (new_id, new) in pairwise(schemas):
             for name in old | new:
                 if old.get(name) != new.get(name):
@@ -93,7 +98,9 @@ def duplicate_uploads(data_dir):
 
     for twins in grouped([upload for upload in sound(data_dir) if upload[1].records], content).values():
         if len(twins) > 1:
-            yield from ((item["upload_id"], twins[0][0]["upload_id"], len(twins), len(file.records)) for item, file in twins)
+            yield from (
+                (item["upload_id"], twins[0][0]["upload_id"], len(twins), len(file.records)) for item, file in twins
+            )
 
 
 def components(nodes, edges):
@@ -107,8 +114,12 @@ def components(nodes, edges):
 
 
 def schema_families(data_dir):
-    names = {item["upload_id"]: {field.strip(" ").lower() for field in file.header} - {""} for item, file in sound(data_dir)}
-    links = [(a, b) for a, b in combinations(names, 2) if 10 * len(names[a] & names[b]) >= 7 * len(names[a] | names[b]) > 0]
+    names = {
+        item["upload_id"]: {field.strip(" ").lower() for field in file.header} - {""} for item, file in sound(data_dir)
+    }
+    links = [
+        (a, b) for a, b in combinations(names, 2) if 10 * len(names[a] & names[b]) >= 7 * len(names[a] | names[b]) > 0
+    ]
     for upload_id, family in components(names, links).items():
         yield upload_id, min(family), len(family), len(set().union(*(names[member] for member in family)))
 

@@ -17,9 +17,9 @@ from millrace.catalog.register import crawl_and_register
 from millrace.catalog.rewrite import compact_parquet_tables, convert_csv_tables
 from millrace.cli import main
 from millrace.frames import local_frame
+from millrace.plans import county
 from millrace.sources.folders import list_objects
 from millrace.sources.parquet_footers import read_footer
-from millrace.plans import county
 from millrace.storage import scratch_database
 from tests import awkward
 from tests.plain import basics
@@ -38,7 +38,11 @@ def test_a_second_crawl_picks_up_new_partitions_columns_and_stray_files(spark, t
     assert_same_rows(spark.table(f"{database}.grown"), [(1, "01")])
     assert first.crawl.tables["grown"].ddl == "`a` bigint, `p` string"
 
-    files |= {"grown/p=02/a.parquet": parquet_bytes(a=[2], b=["x"]), "grown/p=02/readme.txt": b"?", "plain/b.csv": b"n\n.5\n"}
+    files |= {
+        "grown/p=02/a.parquet": parquet_bytes(a=[2], b=["x"]),
+        "grown/p=02/readme.txt": b"?",
+        "plain/b.csv": b"n\n.5\n",
+    }
     second = crawl_and_register(spark, write_tree(tmp_path / "the lake", files), database)
     assert not second.refused
     assert_same_rows(spark.table(f"{database}.grown"), [(1, None, "01"), (2, "x", "02")])
@@ -50,7 +54,10 @@ def test_a_second_crawl_picks_up_new_partitions_columns_and_stray_files(spark, t
 def test_tables_that_the_catalog_cannot_take_are_reported_and_others_go_on(spark, tmp_path, database):
     spark.range(3).write.saveAsTable(f"{database}.taken")
     spark.sql(f"CREATE VIEW {database}.viewed AS SELECT 7")
-    files = {name: b"n\n1\n" for name in ("taken/a.csv", "viewed/a.csv", "twice/p=A/a.csv", "twice/p=%41/a.csv", "free/a.csv")}
+    files = {
+        name: b"n\n1\n"
+        for name in ("taken/a.csv", "viewed/a.csv", "twice/p=A/a.csv", "twice/p=%41/a.csv", "free/a.csv")
+    }
     registration = crawl_and_register(spark, write_tree(tmp_path, files), database)
     assert set(registration.refused) == {"taken", "viewed", "twice"}
     assert {table.name for table in spark.catalog.listTables(database)} == {"taken", "viewed", "free", "free_raw"}
@@ -67,7 +74,10 @@ def test_the_typed_view_reads_untidy_files_like_the_plain_reader(spark, tmp_path
         return '"' + text.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.3 else text
 
     def file():
-        lines = [chance.choice(["", "  ", field(), f"{field()},{field()}", f"{field()},{field()},{field()}"]) for _ in range(30)]
+        lines = [
+            chance.choice(["", "  ", field(), f"{field()},{field()}", f"{field()},{field()},{field()}"])
+            for _ in range(30)
+        ]
         return chance.choice([b"", basics.BOM]) + chance.choice(["\n", "\r\n"]).join(["x,y,z", *lines]).encode()
 
     files = {f"t/p={number % 3}/{number}.csv": file() for number in range(30)}
@@ -79,7 +89,8 @@ def test_the_typed_view_reads_untidy_files_like_the_plain_reader(spark, tmp_path
 
 
 def test_footer_types_are_those_that_spark_reads(spark, tmp_path):
-    values = "1Y, 1S, 1, 1L, 1F, 1D, 1.5, 'a', X'00', current_date(), localtimestamp(), map('k', array(struct(1 AS a))), now()"
+    values = "1Y, 1S, 1, 1L, 1F, 1D, 1.5, 'a', X'00', current_date(), localtimestamp()"
+    values += ", map('k', array(struct(1 AS a))), now()"
     spark.sql(f"SELECT {values}").toDF(*"abcdefghijklm").write.parquet(str(tmp_path / "spark"))
     unsigned = {f"u{bits}": pa.array([1], f"uint{bits}") for bits in (8, 16, 32, 64)}
     write_tree(tmp_path, {"arrow/a.parquet": parquet_bytes(**unsigned, coded=pa.array(["a"]).dictionary_encode())})
@@ -88,7 +99,7 @@ def test_footer_types_are_those_that_spark_reads(spark, tmp_path):
         assert (n_rows, schema.simpleString()) == (1, spark.read.parquet(str(path)).schema.simpleString())
 
 
-def test_files_in_a_folder_are_judged_like_bodies_in_a_table_even_in_pieces(spark, awkward_dir, tmp_path):
+def test_files_in_a_folder_are_checked_like_bodies_in_a_table_even_in_pieces(spark, awkward_dir, tmp_path):
     listing = list_objects(spark, write_tree(tmp_path, awkward.LAKE))
     assert_same_rows(find_mislabelled(listing), plain_lake.mislabelled_files(awkward_dir))
     inspected = inspect_files(data_files(listing), piece_bytes=10).groupBy("object_key", "readable").sum("n_rows")
@@ -106,7 +117,8 @@ def test_a_crawler_registers_only_its_own_tables_and_names_its_failures(spark, a
 
 
 def test_merging_a_crawl_twice_adds_and_drops_nothing_and_spares_other_tables(spark, awkward_dir, tmp_path):
-    entries, crawl = county.load(spark, awkward_dir, "catalog_entries"), crawl_objects(county.load(spark, awkward_dir, "lake_objects"))
+    entries = county.load(spark, awkward_dir, "catalog_entries")
+    crawl = crawl_objects(county.load(spark, awkward_dir, "lake_objects"))
     merge_crawl(entries, crawl, "lake", str(tmp_path / "1"), datetime(2025, 1, 1))
     updated = spark.read.parquet(str(tmp_path / "1"))
     spared = "table_name IN ('parcels', 'clash', 'cut')"
@@ -128,8 +140,12 @@ def test_converted_tables_hold_what_the_views_show(spark, tmp_path, database):
 def test_a_large_partition_is_compacted_into_several_files_but_no_more_than_allowed(spark, tmp_path, database):
     files = {f"t/p={min(number, 1)}/{number}.parquet": parquet_bytes(n=[number, number]) for number in range(41)}
     file_bytes = 10 * len(files["t/p=0/0.parquet"])
-    source = crawl_and_register(spark, write_tree(tmp_path / "lake", files | {"t/p=1/notes.txt": b"?"}), scratch_database(spark))
-    small, large = sorted(compact_parquet_tables(source, str(tmp_path / "out"), database, file_bytes=file_bytes).collect())
+    source = crawl_and_register(
+        spark, write_tree(tmp_path / "lake", files | {"t/p=1/notes.txt": b"?"}), scratch_database(spark)
+    )
+    small, large = sorted(
+        compact_parquet_tables(source, str(tmp_path / "out"), database, file_bytes=file_bytes).collect()
+    )
     assert (small.n_rows, small.files_after, large.n_rows, large.files_before) == (2, 1, 80, 40)
     assert 2 <= large.files_after <= 4
     assert_same_rows(spark.table(f"{database}.t"), spark.table(source.names["t"]))

@@ -35,7 +35,9 @@ def samples():
 
 def test_every_cell_gets_the_class_and_fits_the_types_that_the_plain_rules_say(spark, samples):
     table = local_frame(spark, zip(samples), "cell string")
-    result = table.selectExpr("cell", cells.cell_class("cell"), *(cells.fits("cell", name) for name in DECLARABLE_TYPES))
+    result = table.selectExpr(
+        "cell", cells.cell_class("cell"), *(cells.fits("cell", name) for name in DECLARABLE_TYPES)
+    )
     expected = [
         (cell, CLASSES[basics.kind(cell)], *(basics.fits(cell, name) for name in DECLARABLE_TYPES)) for cell in samples
     ]

@@ -51,7 +51,14 @@ def test_a_rerun_leaves_one_copy_and_reports_what_was_rejected(spark, source, tm
 def test_a_target_that_overlaps_the_source_is_refused(spark, source, tmp_path):
     (tmp_path / "alias").symlink_to(source)
     feed = Feed.at(spark, source)
-    for target in (source, f"file://{source}/", str(tmp_path), f"{source}/2024/..", f"{source}/out", str(tmp_path / "alias")):
+    for target in (
+        source,
+        f"file://{source}/",
+        str(tmp_path),
+        f"{source}/2024/..",
+        f"{source}/out",
+        str(tmp_path / "alias"),
+    ):
         for converter in CONVERTERS:
             with pytest.raises(ValueError, match="overlaps"):
                 converter(feed, target)
@@ -76,6 +83,13 @@ def test_overrides_keep_codes_and_fail_on_bad_values(spark, source, tmp_path):
         convert.convert_csv(spark, source, str(tmp_path / "other"), overrides={"state": "date"})
 
 
+def test_an_object_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    bodies = {"huge": "\n".join(["n", *map(str, range(60_500))]).encode(), "small": b"n\n-1", "bare": b"n"}
+    feed = Feed(local_frame(spark, bodies.items(), "object_key string, body binary"))
+    assert_same_rows(convert.to_parquet(feed, str(tmp_path)).table, zip(range(-1, 60_500)))
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("part-*")) < 60_500
+
+
 def test_a_feed_without_a_sound_file_has_no_header(spark, source):
     with pytest.raises(ValueError, match="no sound CSV file"):
         Feed.at(spark, f"{source}/empty.csv").cells()
@@ -105,7 +119,7 @@ def test_the_gzip_level_takes_effect_and_is_nine_by_default(spark, tmp_path, sin
 @pytest.mark.parametrize("width", [1, 3])
 def test_any_text_survives_a_csv_export(spark, tmp_path, width):
     chance = random.Random(width)
-    letters = ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "#", "é", "\t", "\0", "﻿", "NA"]
+    letters = ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "#", "é", "\t", "\0", "\ufeff", "NA"]
     texts = [None, *("".join(chance.choices(letters, k=chance.randint(0, 4))) for _ in range(2000))]
     rows = [(text, *chance.choices(texts, k=width - 1)) for text in texts]
     table = local_frame(spark, rows, ", ".join(f"c{place} string" for place in range(width)))
@@ -125,7 +139,9 @@ def test_zoned_timestamps_keep_their_microseconds_in_csv(spark, tmp_path):
 
 
 def test_a_dominant_value_is_delivered_in_several_limited_files(spark, tmp_path):
-    table = spark.range(100).selectExpr("CASE id WHEN 0 THEN 'NA' WHEN 1 THEN '' WHEN 2 THEN '1' ELSE '01' END AS state", "id")
+    table = spark.range(100).selectExpr(
+        "CASE id WHEN 0 THEN 'NA' WHEN 1 THEN '' WHEN 2 THEN '1' ELSE '01' END AS state", "id"
+    )
     files = export_csv_by(table, "state", str(tmp_path), max_file_rows=40).groupBy("state", "_file").count()
     assert_same_rows(files.drop("_file"), [(None, 2), ("1", 1), ("01", 40), ("01", 40), ("01", 17)])
 
@@ -146,7 +162,9 @@ def test_the_command_line_converts_and_reports(spark, source, tmp_path):
         main(["convert", source, target, "--strict"])
 
 
-@pytest.mark.parametrize("command, shown", [("shape", "n_rejected"), ("validate", "wrong_header"), ("profile", "population")])
+@pytest.mark.parametrize(
+    "command, shown", [("shape", "n_rejected"), ("validate", "wrong_header"), ("profile", "population")]
+)
 def test_the_command_line_prints_reports(spark, source, capsys, command, shown):
     main([command, source, "--header", "state", "code", "population"])
     assert shown in capsys.readouterr().out

@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, settings
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, -1, id % 50) AS key")
     result = with_group_totals(rows, "key", "id", {"first": ("min", "id"), "n": ("sum", "1")})
-    assert_same_rows(result, rows.selectExpr("key", "id", "min(id) OVER (PARTITION BY key)", "count(*) OVER (PARTITION BY key)"))
+    assert_same_rows(
+        result, rows.selectExpr("key", "id", "min(id) OVER (PARTITION BY key)", "count(*) OVER (PARTITION BY key)")
+    )
 
 
 def test_previous_rows_are_found_across_the_ranges_of_a_hot_key(spark):
@@ -55,7 +57,9 @@ def links_between(spark, sets, threshold, **options):
 def test_links_connect_exactly_what_all_pairs_would(spark, threshold, vocabulary):
     chance = random.Random(vocabulary)
     sets = [set(map(str, chance.sample(range(vocabulary), chance.randint(1, 11)))) for _ in range(700)]
-    similar = {(a, b) for a, b in combinations(range(700), 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    similar = {
+        (a, b) for a, b in combinations(range(700), 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    }
     links = links_between(spark, sets, threshold, block_rows=5)
     assert {tuple(sorted(link)) for link in links} <= similar
     assert components(range(700), links) == components(range(700), similar)

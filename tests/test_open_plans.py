@@ -14,7 +14,11 @@ from tests.support import assert_same_rows
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     rows = table(data_dir, "county_rows")
     periods = grouped(rows, lambda row: f"{row['loaded_at']:%Y-%m}") | grouped(rows, lambda row: "all")
-    values = {(name, period): present(row[name] for row in own) for period, own in periods.items() for name in plain_cells.COLUMNS}
+    values = {
+        (name, period): present(row[name] for row in own)
+        for period, own in periods.items()
+        for name in plain_cells.COLUMNS
+    }
     result = cells.approx_column_distinct(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in result], [(*key, len(own)) for key, own in values.items()])
     for name, period, n_values, estimate in result:
@@ -67,7 +71,9 @@ def test_size_comparison_covers_every_format_and_level(spark, data_dir):
 
 
 def test_suggested_types_match_held_out_declarations(spark, data_dir):
-    columns = [(item["upload_id"], place) for item, file in plain_uploads.sound(data_dir) for place in range(len(file.header))]
+    columns = [
+        (item["upload_id"], place) for item, file in plain_uploads.sound(data_dir) for place in range(len(file.header))
+    ]
     result = uploads.suggest_type_overrides(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in result], [(*column, column[0] % 5 == 0) for column in columns])
     assert all(row.suggested_type and 0 <= row.confidence <= 1 for row in result)

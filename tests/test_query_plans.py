@@ -6,8 +6,8 @@ import pytest
 
 from millrace.feeds.feed import Feed
 from millrace.plans import cells, exports
-from millrace.plans.county import FEED_HEADER
 from millrace.plans import county
+from millrace.plans.county import FEED_HEADER
 from millrace.sources.tables import load_table
 from millrace.uploads.schemas import upload_columns
 from tests.support import plan_of
@@ -34,7 +34,9 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     assert load_table(spark, str(tmp_path / "one.parquet"), "id bigint", spread=True).rdd.getNumPartitions() == cores
 
 
-@pytest.mark.parametrize("plan, unread", [(cells.table_shape, "state"), (cells.csv_type_overrides, "note"), (exports.pack_records, "note")])
+@pytest.mark.parametrize(
+    "plan, unread", [(cells.table_shape, "state"), (cells.csv_type_overrides, "note"), (exports.pack_records, "note")]
+)
 def test_unused_columns_are_not_read(spark, awkward_dir, plan, unread):
     assert f"{unread}#" not in plan_of(plan(spark, awkward_dir))
 

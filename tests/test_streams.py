@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.frames import local_frame
 from millrace.plans import streams
-from millrace.plans.county import FEED_HEADER, FEED_TYPES
+from millrace.plans.county import FEED_HEADER, FEED_TYPES, SCHEMAS
 from millrace.sinks.batches import BatchedOutput
 from millrace.streaming.feed import FeedStream
 from millrace.streaming.lines import LineStream
@@ -111,7 +113,7 @@ def test_the_feed_survives_a_failed_batch_and_quarantines_with_reasons(spark, aw
 
 
 def test_a_record_that_breaks_a_declared_type_is_quarantined_alone(spark, tmp_path):
-    objects = spark.sql("SELECT 'a' AS object_key, TIMESTAMP_NTZ '2024-05-01' AS uploaded_at, binary('n,ok\n1,true\n1.5,yes') AS body")
+    objects = local_frame(spark, [("a", datetime(2024, 5, 1), b"n,ok\n1,true\n1.5,yes")], SCHEMAS["county_objects"])
     objects.write.parquet(str(tmp_path / "in"))
     job = FeedStream(spark, str(tmp_path / "out"), {"n": "bigint", "ok": "boolean"})
     job.start(spark.readStream.schema(objects.schema).parquet(str(tmp_path / "in"))).awaitTermination()

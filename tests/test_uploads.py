@@ -11,25 +11,31 @@ from millrace.uploads.convert import convert_latest, table_location
 from millrace.uploads.suggestions import held_out_accuracy, suggest_types
 from tests.plain import basics
 from tests.plain import uploads as plain_uploads
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_tree, settings
 
 UPLOADS = "upload_id bigint, object_key string, uploaded_at timestamp_ntz, content_encoding string, body binary"
 DECLARATIONS = "declaration_id bigint, upload_id bigint, col_index int, declared_type string"
 
 
 def versions(spark, *bodies):
-    return local_frame(spark, [(number, "a.csv", datetime(2024, 1, 1), None, body) for number, body in enumerate(bodies)], UPLOADS)
+    rows = [(number, "a.csv", datetime(2024, 1, 1), None, body) for number, body in enumerate(bodies)]
+    return local_frame(spark, rows, UPLOADS)
 
 
 def test_each_sound_upload_is_stored_with_its_own_names_types_and_values(spark, awkward_dir, tmp_path):
-    report = convert_latest(county.load(spark, awkward_dir, "upload_objects"), str(tmp_path)).where("fault IS NULL").collect()
+    uploads = county.load(spark, awkward_dir, "upload_objects")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        report = convert_latest(uploads, str(tmp_path), group_records=2)
+    assert_same_rows(report, plain_uploads.convert_each_object(awkward_dir))
+    converted = report.where("fault IS NULL").collect()
+    assert len(read_tree(tmp_path)) == len(converted)
     sources = {item["upload_id"]: file for item, file in plain_uploads.sound(awkward_dir)}
-    assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == len(report)
-    for row in report:
-        stored, source = pq.ParquetFile(f"{table_location(str(tmp_path), row.object_key)}/part-0.gz.parquet"), sources[row.upload_id]
+    for row in converted:
+        stored = pq.ParquetFile(f"{table_location(str(tmp_path), row.object_key)}/part-0.gz.parquet")
+        source, types = sources[row.upload_id], row.column_types.split(",")
         assert stored.schema.names == basics.column_names(source.header)
         assert stored.metadata.row_group(0).column(0).compression == "GZIP"
-        assert_same_rows(stored.read().to_pylist(), [list(map(basics.typed, cells, row.column_types.split(","))) for cells in source.rows])
+        assert_same_rows(stored.read().to_pylist(), [list(map(basics.typed, cells, types)) for cells in source.rows])
 
 
 def test_a_rerun_replaces_a_key_s_table(spark, tmp_path):
@@ -39,9 +45,13 @@ def test_a_rerun_replaces_a_key_s_table(spark, tmp_path):
 
 
 def test_suggestions_follow_the_training_labels_and_never_the_held_out_ones(spark):
-    bodies = [f"a{n}_zone,b{n}_fee,c{n}_on,d{n}_qty,e{n}_on\n0100{n % 10},{n}.50,2024-01-02,{n}\n".encode() for n in range(30)]
+    bodies = [
+        f"a{n}_zone,b{n}_fee,c{n}_on,d{n}_qty,e{n}_on\n0100{n % 10},{n}.50,2024-01-02,{n}\n".encode() for n in range(30)
+    ]
     uploads, right = versions(spark, *bodies), ["string", "decimal", "date", "bigint", "date"]
-    labels = [(n * 5 + place, n, place, name if n < 10 else "boolean") for n in range(30) for place, name in enumerate(right)]
+    labels = [
+        (n * 5 + place, n, place, name if n < 10 else "boolean") for n in range(30) for place, name in enumerate(right)
+    ]
     misleading = local_frame(spark, labels, DECLARATIONS)
     held_out = F.col("upload_id") >= 10
 
