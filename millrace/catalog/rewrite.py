@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.catalog.crawl import Crawl
-from millrace.catalog.ddl import register_parquet
+from millrace.catalog.ddl import publish_parquet
 from millrace.catalog.register import Registration
 from millrace.catalog.tables import LakeTable
 from millrace.feeds.feed import Feed
@@ -21,7 +21,7 @@ from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.operators.profiling import summarize_columns
 from millrace.operators.skew import broadcast_if_small
-from millrace.sinks.tables import cluster_by, write_parquet
+from millrace.sinks.tables import cluster_by
 from millrace.storage import refuse_overlap
 
 FILE_BYTES = 128 << 20
@@ -86,11 +86,9 @@ def _for_each(
 
 def _store(crawl: Crawl, table: LakeTable, rows: DataFrame, target: str, database: str) -> DataFrame:
     """Write and register a table. Returns it read back by name, with its partition values in ``_partition``."""
-    location = f"{target}/{table.name}"
     refuse_overlap(crawl.spark, target, [crawl.root])
-    write_parquet(rows, location, partition_by=table.partition_names)
-    name = register_parquet(crawl.spark, database, table.name, location, rows.schema, table.partition_names)
-    return crawl.spark.table(name).selectExpr("*", _row_partition(table)).drop(*table.partition_names)
+    written = publish_parquet(rows, f"{target}/{table.name}", database, table.name, table.partition_names)
+    return written.selectExpr("*", _row_partition(table)).drop(*table.partition_names)
 
 
 def _typed_rows(crawl: Crawl, table: LakeTable) -> DataFrame:

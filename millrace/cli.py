@@ -10,15 +10,13 @@ from millrace.catalog.crawl import crawl_folder
 from millrace.catalog.crawlers import start_crawler
 from millrace.catalog.register import crawl_and_register, register_tables
 from millrace.catalog.rewrite import compact_parquet_tables, convert_csv_tables
-from millrace.feeds import convert
+from millrace.feeds.convert import CONVERTERS
 from millrace.feeds.feed import Feed
 from millrace.feeds.validation import validate
 from millrace.operators.profiling import profile_cells
 from millrace.sinks.tables import BEST_LEVEL
 from millrace.storage import scratch_database
 
-_CONVERTERS = {"parquet": convert.to_parquet, "csv": convert.to_gzip_csv, "records": convert.to_gzip_records}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -51,7 +49,7 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     feed = _feed(spark, options)
     if options.strict:
         feed.require_all_accepted()
-    _CONVERTERS[options.format](feed, options.target, overrides=dict(options.type), level=options.level)
+    CONVERTERS[options.format](feed, options.target, overrides=dict(options.type), level=options.level)
     return feed.shape()
 
 
@@ -112,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, feed)
     converting = add("convert", _convert, feed)
     converting.add_argument("target")
-    converting.add_argument("--format", choices=_CONVERTERS, default="parquet")
+    converting.add_argument("--format", choices=CONVERTERS, default="parquet")
     converting.add_argument("--level", type=int, choices=range(10), default=BEST_LEVEL, help="the gzip level")
     converting.add_argument("--type", type=_column_and_type, action="append", default=[], metavar="COLUMN=TYPE")
     converting.add_argument("--strict", action="store_true", help="fail if any file is rejected")

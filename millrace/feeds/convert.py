@@ -1,15 +1,18 @@
 """Convert a feed in one go: to Parquet, to uniform CSV, or to binary records.
 
-Each job reads the feed once to check its objects and infer its types, and once more to write it, without a
-shuffle. It replaces its target, refuses one that overlaps the feed, and leaves the list of rejected objects in
+Each job reads the feed once to check its objects and infer its types, and once more to write it. It replaces its
+target, refuses one that overlaps the feed, logs the table's shape, and leaves the list of rejected objects in
 ``<target>/_reports/rejected``, where readers of the table do not look.
+
+``overrides`` declares the types of some columns; a value that breaks one fails the job.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.catalog.ddl import register_parquet
+from millrace.catalog.ddl import publish_parquet
 from millrace.feeds.feed import Feed, union_by_name
 from millrace.records.archives import read_archive, write_archive
 from millrace.records.layout import measure_layout
@@ -24,39 +27,26 @@ from millrace.sinks.tables import (
 )
 from millrace.storage import refuse_overlap
 
+log = logging.getLogger(__name__)
 
-def convert_csv(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    *,
-    overrides: Mapping[str, str] | None = None,
-    level: int = BEST_LEVEL,
-) -> Conversion:
-    """Convert the CSV file or folder at ``source``, whatever its header, to typed gzip Parquet at ``target``."""
-    return to_parquet(Feed.at(spark, source), target, overrides=overrides, level=level)
+Overrides = Mapping[str, str] | None
 
 
-def to_parquet(
-    feed: Feed, target: str, *, overrides: Mapping[str, str] | None = None, level: int = BEST_LEVEL
-) -> Conversion:
+def to_parquet(feed: Feed, target: str, *, overrides: Overrides = None, level: int = BEST_LEVEL) -> Conversion:
+    """Store the feed as typed gzip Parquet."""
     rows = _typed_rows(feed, target, overrides)
     write_parquet(rows, target, level=level)
     return Conversion(feed.spark.read.schema(rows.schema).parquet(target), save_rejected(feed.rejected(), target))
 
 
-def to_gzip_csv(
-    feed: Feed, target: str, *, overrides: Mapping[str, str] | None = None, level: int = BEST_LEVEL
-) -> Conversion:
+def to_gzip_csv(feed: Feed, target: str, *, overrides: Overrides = None, level: int = BEST_LEVEL) -> Conversion:
     """Rewrite the feed as valid UTF-8 with one header, full-length records and one spelling per value."""
     rows = _typed_rows(feed, target, overrides)
     write_csv(rows, target, level=level)
     return Conversion(read_csv_export(feed.spark, target, rows.schema), save_rejected(feed.rejected(), target))
 
 
-def to_gzip_records(
-    feed: Feed, target: str, *, overrides: Mapping[str, str] | None = None, level: int = BEST_LEVEL
-) -> Conversion:
+def to_gzip_records(feed: Feed, target: str, *, overrides: Overrides = None, level: int = BEST_LEVEL) -> Conversion:
     """Pack the feed into a record archive. Measuring the text widths takes one more pass.
 
     Integers and booleans have no spare value for a gap, so such a column with a gap is stored as doubles.
@@ -66,20 +56,31 @@ def to_gzip_records(
     return Conversion(read_archive(feed.spark, target), save_rejected(feed.rejected(), target))
 
 
-def to_catalog_table(
-    feed: Feed,
+CONVERTERS = {"parquet": to_parquet, "csv": to_gzip_csv, "records": to_gzip_records}
+
+
+def convert_csv(
+    spark: SparkSession,
+    source: str,
     target: str,
-    database: str,
-    table: str,
-    partition_by: Sequence[str],
     *,
-    overrides: Mapping[str, str] | None = None,
+    to: str = "parquet",
+    overrides: Overrides = None,
+    level: int = BEST_LEVEL,
+) -> Conversion:
+    """Convert the CSV file or folder at ``source``, whatever its header, ``to`` parquet, csv or records."""
+    if to not in CONVERTERS:
+        raise ValueError(f"The format must be one of {list(CONVERTERS)}, not {to!r}")
+    return CONVERTERS[to](Feed.at(spark, source), target, overrides=overrides, level=level)
+
+
+def to_catalog_table(
+    feed: Feed, target: str, database: str, table: str, partition_by: Sequence[str], *, overrides: Overrides = None
 ) -> Conversion:
     """Convert the feed to partitioned Parquet and register it, replacing the table of an earlier run."""
-    rows = _typed_rows(feed, target, overrides)
-    write_parquet(cluster_by(rows, partition_by, feed.totals().n_rows), target, partition_by=partition_by)
-    name = register_parquet(feed.spark, database, table, target, rows.schema, partition_by)
-    return Conversion(feed.spark.table(name), save_rejected(feed.rejected(), target))
+    rows = cluster_by(_typed_rows(feed, target, overrides), partition_by, feed.totals().n_rows)
+    registered = publish_parquet(rows, target, database, table, partition_by)
+    return Conversion(registered, save_rejected(feed.rejected(), target))
 
 
 def to_united_parquet(feed: Feed, target: str, columns: Sequence[str]) -> Conversion:
@@ -90,6 +91,10 @@ def to_united_parquet(feed: Feed, target: str, columns: Sequence[str]) -> Conver
     return Conversion(feed.spark.read.schema(rows.schema).parquet(target), save_rejected(faulty, target))
 
 
-def _typed_rows(feed: Feed, target: str, overrides: Mapping[str, str] | None) -> DataFrame:
+def _typed_rows(feed: Feed, target: str, overrides: Overrides) -> DataFrame:
     refuse_overlap(feed.spark, target, feed.inputs)
-    return feed.typed_rows(overrides)
+    rows, totals = feed.typed_rows(overrides), feed.totals()
+    log.info("Writing %d rows of %d columns to %s", totals.n_rows, len(rows.columns), target)
+    if totals.n_rejected:
+        log.warning("%d of %d objects were rejected", totals.n_rejected, totals.n_objects + totals.n_rejected)
+    return rows

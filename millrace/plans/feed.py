@@ -1,7 +1,5 @@
 """Plans over the county feed: its stored files, later uploads, and its line-by-line extract."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from millrace.records.archives import read_archive
 from millrace.sinks.tables import save_rejected, write_parquet
 from millrace.storage import scratch_database, scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def csv_load_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """How big the feed is as one table, and how many of its objects were accepted and rejected."""
@@ -57,9 +53,8 @@ def csv_to_gzip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_gzip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed packed into a record archive: the id, length and SHA-256 of each stored record."""
-    feed, target = _county_feed(spark, data_dir), scratch_folder(spark, "feed-records")
-    convert.to_gzip_records(feed, target)
-    log.info("Packed %d rows of %d columns into %s", feed.totals().n_rows, len(feed.columns), target)
+    target = scratch_folder(spark, "feed-records")
+    convert.to_gzip_records(_county_feed(spark, data_dir), target)
     return read_archive(spark, target, ["report_id"], with_record=True).selectExpr(
         "try_cast(report_id AS bigint) AS report_id",
         "length(record) AS record_bytes",

@@ -90,20 +90,30 @@ def read_large_files(files: DataFrame, gzipped: str, piece_bytes: int = PIECE_BY
     )
 
 
+def fold_columns(start: str, step: str) -> str:
+    """An expression that sums up each column of a sound, parsed object where it is read, with one value per field.
+
+    ``start`` gives the first value of the field at ``_place``. For each record in turn, ``step`` makes the next
+    value from the one ``_seen`` so far and the record's ``_cell``, which is null if the record is short.
+    """
+    return f"""aggregate(records, transform(header, (_name, _place) -> {start}),
+        (_columns, _record) -> zip_with(_columns, {dialect.fields("_record")}, (_seen, _cell) -> {step}))"""
+
+
 def column_classes() -> str:
     """An expression for the combined cell classes of each header field of a sound, parsed object.
 
     A column that has shown text is settled, so its further cells are not looked at.
     """
     widened = f"IF(_seen >= {cells.TEXT}, _seen, _seen | {cells.cell_class('_cell')})"
-    return _fold_columns(widened)
+    return fold_columns("0", widened)
 
 
 def column_tallies() -> str:
     """Like :func:`column_classes`, but a struct per field: its ``classes`` and ``n_values``, its non-missing cells."""
     # One number holds both, the count above the four class bits, so that a cell costs no struct.
     counted = f"(_seen + 16) | IF(_seen & {cells.TEXT} > 0, 0, {cells.value_class('_cell')})"
-    tallies = _fold_columns(f"IF({cells.is_missing('_cell')}, _seen, {counted})", start="0L")
+    tallies = fold_columns("0L", f"IF({cells.is_missing('_cell')}, _seen, {counted})")
     return f"transform({tallies}, _tally -> struct(int(_tally % 16) AS classes, _tally DIV 16 AS n_values))"
 
 
@@ -116,11 +126,6 @@ def record_blocks(block_records: int) -> str:
     return f"IF(size(records) > 0, {blocks}, NULL)"
 
 
-def _fold_columns(step: str, start: str = "0") -> str:
-    return f"""aggregate(records, array_repeat({start}, size(header)),
-        (_columns, _record) -> zip_with(_columns, {dialect.fields("_record")}, (_seen, _cell) -> {step}))"""
-
-
 def _split_records(pieces: DataFrame) -> DataFrame:
     flagged = pieces.selectExpr(
         "*",

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import bind
 from millrace.functions import cells
 from millrace.functions.sql import literal, literals
-from millrace.sources.csv_objects import column_classes
-from millrace.uploads.schemas import sound_uploads, upload_cells
+from millrace.sources.csv_objects import fold_columns
+from millrace.uploads.schemas import sound_uploads
 
 DECLARABLE_TYPES = ("bigint", "double", "decimal", "boolean", "date", "timestamp", "string")
 
@@ -25,23 +24,23 @@ def current_declarations(declarations: DataFrame) -> DataFrame:
 
 def inference_losses(uploads: DataFrame) -> DataFrame:
     """The numeric columns whose inferred type drops leading zeros or the last digits of large integers."""
-    column = f"struct(_place AS col_index, {cells.inferred_type('_classes')} AS inferred_type)"
-    typed = f"transform({column_classes()}, (_classes, _place) -> {column})"
-    numeric = f"filter({typed}, _column -> _column.inferred_type IN ('bigint', 'double'))"
-    parsed = bind(sound_uploads(uploads, "upload_id"), "numeric", numeric)
-    is_exact = cells.equals_exactly("try_cast(cell AS bigint)", "try_cast(cell AS double)")
+    is_exact = cells.equals_exactly("try_cast(_cell AS bigint)", "try_cast(_cell AS double)")
     # A double holds every integer of up to 15 digits.
-    is_inexact = f"""CASE WHEN inferred_type = 'bigint' OR octet_length(cell) <= 15 THEN false
-                          WHEN {cells.fits("cell", "bigint")} THEN NOT {is_exact} END"""
+    is_inexact = f"octet_length(_cell) > 15 AND {cells.fits('_cell', 'bigint')} AND NOT {is_exact}"
+    tallies = fold_columns(
+        "struct(0 AS classes, 0L AS n_values, 0L AS n_zeros_lost, 0L AS n_inexact)",
+        f"""IF(_seen.classes >= {cells.BOOLEAN} OR {cells.is_missing("_cell")}, _seen, struct(
+            _seen.classes | {cells.value_class("_cell")} AS classes,
+            _seen.n_values + 1 AS n_values,
+            _seen.n_zeros_lost + int({cells.has_leading_zero("_cell")}) AS n_zeros_lost,
+            _seen.n_inexact + int({is_inexact}) AS n_inexact))""",
+    )
     return (
-        upload_cells(parsed, "inline(numeric)", "upload_id", "numeric")
-        .groupBy("upload_id", "col_index", "inferred_type")
-        .agg(
-            F.count("cell").alias("n_values"),
-            F.expr(f"count_if({cells.has_leading_zero('cell')}) AS n_zeros_lost"),
-            F.expr(f"count_if({is_inexact}) AS n_rounded"),
-        )
-        .where("n_zeros_lost > 0 OR n_rounded > 0")
+        _per_column(sound_uploads(uploads, "upload_id"), tallies)
+        .withColumn("inferred_type", F.expr(cells.inferred_type("classes")))
+        .withColumn("n_rounded", F.expr("IF(inferred_type = 'double', n_inexact, 0)"))
+        .where("inferred_type IN ('bigint', 'double') AND n_zeros_lost + n_rounded > 0")
+        .select("upload_id", "col_index", "inferred_type", "n_values", "n_zeros_lost", "n_rounded")
     )
 
 
@@ -53,20 +52,23 @@ def declared_type_violations(uploads: DataFrame, declarations: DataFrame) -> Dat
     """
     declared = (
         current_declarations(declarations)
-        .where("col_index >= 0")
         .groupBy("upload_id")
-        .agg(F.expr("collect_list(struct(col_index, declared_type)) AS declared"))
+        .agg(F.expr("map_from_entries(collect_list(struct(col_index, declared_type))) AS declared"))
     )
-    parsed = sound_uploads(uploads.join(declared, "upload_id"), "upload_id", "declared")
-    existing = parsed.withColumn("declared", F.expr("filter(declared, _column -> _column.col_index < size(header))"))
-    fits = " ".join(f"WHEN {literal(name)} THEN {cells.fits('cell', name)}" for name in DECLARABLE_TYPES)
-    values = upload_cells(existing, "inline(declared)", "upload_id", "declared")
-    return (
-        bind(values, "bad_at", f"IF(cell IS NULL OR CASE declared_type {fits} END, NULL, record_no)")
-        .groupBy("upload_id", "col_index", "declared_type")
-        .agg(
-            F.count("cell").alias("n_values"),
-            F.count("bad_at").alias("n_bad"),
-            F.min_by("cell", "bad_at").alias("first_bad"),
-        )
+    fits = " ".join(f"WHEN {literal(name)} THEN {cells.fits('_cell', name)}" for name in DECLARABLE_TYPES)
+    counted = "_seen.declared_type AS declared_type, _seen.n_values + 1 AS n_values"
+    tallies = fold_columns(
+        "struct(declared[_place] AS declared_type, 0L AS n_values, 0L AS n_bad, string(NULL) AS first_bad)",
+        f"""CASE
+            WHEN _seen.declared_type IS NULL OR {cells.is_missing("_cell")} THEN _seen
+            WHEN CASE _seen.declared_type {fits} END
+                THEN struct({counted}, _seen.n_bad AS n_bad, _seen.first_bad AS first_bad)
+            ELSE struct({counted}, _seen.n_bad + 1 AS n_bad, coalesce(_seen.first_bad, _cell) AS first_bad) END""",
     )
+    parsed = sound_uploads(uploads.join(declared, "upload_id"), "upload_id", "declared")
+    return _per_column(parsed, tallies).where("declared_type IS NOT NULL")
+
+
+def _per_column(parsed: DataFrame, tallies: str) -> DataFrame:
+    columns = parsed.selectExpr("upload_id", f"posexplode({tallies}) AS (col_index, tally)")
+    return columns.select("upload_id", "col_index", "tally.*")

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import bind
-from millrace.functions import cells
+from millrace.functions import cells, dialect
 from millrace.functions.headers import loose_name
 from millrace.functions.sql import literal, matches
 from millrace.operators.naive_bayes import classify
 from millrace.storage import materialize
 from millrace.uploads.audits import DECLARABLE_TYPES, current_declarations
-from millrace.uploads.schemas import sound_uploads, upload_cells
+from millrace.uploads.schemas import sound_uploads
 
 _COLUMN = ["upload_id", "col_index"]
 _LOOKS = ("integer", "fraction", "boolean", "date", "timestamp", "digits", "words")
@@ -40,26 +40,14 @@ def held_out_accuracy(suggestions: DataFrame, declarations: DataFrame) -> DataFr
 
 
 def _column_features(uploads: DataFrame) -> DataFrame:
-    look = f"""CASE {cells.value_class("cell")}
-        WHEN {cells.INTEGER} THEN 'integer'
-        WHEN {cells.FLOAT} THEN 'fraction'
-        WHEN {cells.BOOLEAN} THEN 'boolean'
-        ELSE CASE
-            WHEN {cells.fits("cell", "date")} THEN 'date'
-            WHEN {cells.fits("cell", "timestamp")} THEN 'timestamp'
-            WHEN {matches("cell", "[+-]?[0-9]+")} THEN 'digits'
-            ELSE 'words' END END"""
-    parsed = sound_uploads(uploads, "upload_id")
-    values = upload_cells(parsed, "posexplode(header) AS (col_index, name)", "upload_id", "header")
+    """Per column: the last word of its name, the commonest look of its cells, and how regular its numbers are."""
     tallies = ", ".join(f"struct(count_if(look = {literal(name)}) AS n, {literal(name)} AS look)" for name in _LOOKS)
     profiles = (
-        bind(values.drop("header"), "look", f"IF(cell IS NULL, NULL, {look})")
-        .withColumn("n_digits", F.expr("IF(look = 'integer', length(cell), NULL)"))
-        .withColumn("n_places", F.expr("IF(look = 'fraction', length(cell) - instr(cell, '.'), NULL)"))
+        _cell_looks(uploads)
         .groupBy(*_COLUMN, "name")
         .agg(
-            F.expr(f"IF(count(cell) = 0, 'empty', array_max(array({tallies})).look) AS look"),
-            F.expr(f"count_if({cells.has_leading_zero('cell')}) > 0 AS zero_padded"),
+            F.expr(f"IF(count(look) = 0, 'empty', array_max(array({tallies})).look) AS look"),
+            F.expr("count_if(zero_padded) > 0 AS zero_padded"),
             F.expr(f"{_if_constant('n_digits')} AS digits"),
             F.expr(f"{_if_constant('n_places')} AS places"),
         )
@@ -73,5 +61,31 @@ def _column_features(uploads: DataFrame) -> DataFrame:
     return profiles.selectExpr(*_COLUMN, f"{features} AS features")
 
 
+def _cell_looks(uploads: DataFrame) -> DataFrame:
+    """One row per cell. An upload without records gives one missing cell per column, which keeps its columns."""
+    look = f"""CASE class
+        WHEN {cells.MISSING} THEN NULL
+        WHEN {cells.INTEGER} THEN 'integer'
+        WHEN {cells.FLOAT} THEN 'fraction'
+        WHEN {cells.BOOLEAN} THEN 'boolean'
+        ELSE CASE
+            WHEN {cells.fits("cell", "date")} THEN 'date'
+            WHEN {cells.fits("cell", "timestamp")} THEN 'timestamp'
+            WHEN {matches("cell", "[+-]?[0-9]+")} THEN 'digits'
+            ELSE 'words' END END"""
+    records = sound_uploads(uploads, "upload_id").selectExpr("upload_id", "header", "explode_outer(records) AS record")
+    fields = bind(records, "fields", dialect.fields("record"))
+    each_cell = fields.selectExpr("*", "posexplode(header) AS (col_index, name)")
+    classified = bind(bind(each_cell, "cell", "get(fields, col_index)"), "class", cells.cell_class("cell"))
+    return bind(classified, "look", look).selectExpr(
+        *_COLUMN,
+        "name",
+        "look",
+        f"IF(look = 'integer', {cells.has_leading_zero('cell')}, NULL) AS zero_padded",
+        "IF(look = 'integer', length(cell), NULL) AS n_digits",
+        "IF(look = 'fraction', length(cell) - instr(cell, '.'), NULL) AS n_places",
+    )
+
+
 def _if_constant(measure: str) -> str:
     return f"IF(min({measure}) <=> max({measure}), coalesce(string(min({measure})), 'none'), 'varies')"

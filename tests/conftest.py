@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,6 +62,18 @@ def data_dir(request, data_root, awkward_dir, tmp_path_factory):
     return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 
 
+@pytest.fixture(scope="session")
+def run_plan(spark):
+    """Starts a plan, once per data set, and returns its future. Small plans side by side keep the cores busy."""
+
+    def compute(plan, data_dir):
+        return plan(spark, data_dir).checkpoint()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield cache(partial(pool.submit, compute))
+        pool.shutdown(cancel_futures=True)
+
+
 def _write_tables(tables, data_root, folder):
     for name, rows in tables.items():
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
