@@ -19,10 +19,14 @@ from millrace.storage import scratch_database
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.builder.appName("millrace").getOrCreate()
-    report = options.command(spark, options)
+    try:
+        report = options.command(spark, options)
+    except (FileNotFoundError, LookupError, ValueError) as error:
+        parser.exit(1, f"millrace: {error}\n")
     if options.report:
         report.write.parquet(options.report)
     else:

@@ -4,11 +4,11 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import dialect
-from millrace.functions.cells import MISSING_TOKENS, type_name, without_missing
+from millrace.functions.cells import MISSING, MISSING_TOKENS, type_name, without_missing
 from millrace.functions.headers import loose_name, unique_names
 from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
@@ -21,21 +21,22 @@ from millrace.storage import input_files, materialize
 # One task gets through this many records faster than a shuffle could share them out.
 _NEVER_A_STRAGGLER = 50_000
 
-_TOTALS = """struct(
-    coalesce(sum(IF(accepted, n_records, 0)), 0) AS n_rows,
-    count_if(piece = 0 AND accepted) AS n_objects,
-    count_if(piece = 0 AND NOT accepted) AS n_rejected,
-    coalesce(max(IF(accepted, n_records, 0)), 0) AS largest_piece) AS totals"""
+_TOTALS = (
+    "coalesce(sum(IF(accepted, n_records, 0)), 0) AS n_rows",
+    "count_if(piece = 0 AND accepted) AS n_objects",
+    "count_if(piece = 0 AND NOT accepted) AS n_rejected",
+    "coalesce(max(IF(accepted, n_records, 0)), 0) AS largest_piece",
+)
 
 
 @dataclass(frozen=True)
 class Totals:
     """The accepted rows and objects of a feed, its rejected objects, and the most rows that are read as one piece."""
 
-    n_rows: int
-    n_objects: int
-    n_rejected: int
-    largest_piece: int
+    n_rows: int = 0
+    n_objects: int = 0
+    n_rejected: int = 0
+    largest_piece: int = 0
 
 
 class Feed:
@@ -63,7 +64,7 @@ class Feed:
         self._location = location
         self._given_header = header
         self._inventory: DataFrame | None = None
-        self._summary: Row | None = None
+        self._totals: Totals | None = None
 
     @classmethod
     def at(
@@ -112,14 +113,23 @@ class Feed:
         return apply_types(self.text_rows(), inferred, overrides)
 
     def inferred_types(self) -> dict[str, str]:
-        return dict(zip(self.columns, map(type_name, self._summarize(classify=True).classes)))
+        # Every object has a row at the first place, so the same job gives the totals.
+        classes = self._checked(classify=True).selectExpr(
+            "*", "posexplode(IF(accepted, classes, array(0))) AS (place, bits)"
+        )
+        places = sorted(classes.groupBy("place").agg(F.bit_or("bits"), *map(F.expr, _TOTALS)).collect())
+        self._totals = Totals(*places[0][2:]) if places else Totals()
+        found = {place: bits for place, bits, *_ in places}
+        return {name: type_name(found.get(place, MISSING)) for place, name in enumerate(self.columns)}
 
     def totals(self) -> Totals:
-        return Totals(*self._summarize().totals)
+        if self._totals is None:
+            self._totals = Totals(*self._checked().selectExpr(*_TOTALS).first())
+        return self._totals
 
     def shape(self) -> DataFrame:
         """One row: the table's rows and columns, and how many objects were accepted and rejected."""
-        totals = self._checked().selectExpr(_TOTALS).select("totals.*")
+        totals = self._checked().selectExpr(*_TOTALS)
         return totals.selectExpr("n_rows", f"{len(self.header)}L AS n_cols", "n_objects", "n_rejected")
 
     def rejected(self) -> DataFrame:
@@ -137,27 +147,17 @@ class Feed:
             facts = ["object_key", "piece", "header", "fault", "size(records) AS n_records"]
             if classify:
                 facts.append(f"IF(fault IS NULL, {column_classes()}, NULL) AS classes")
-            self._inventory, self._summary = materialize(self.parsed.selectExpr(*facts)), None
+            self._inventory = materialize(self.parsed.selectExpr(*facts))
         return self._inventory
 
     def _checked(self, classify: bool = False) -> DataFrame:
         is_accepted = f"{self.verdict} = 'accepted' AS accepted"
         return self._take_inventory(classify).selectExpr("*", is_accepted)
 
-    def _summarize(self, classify: bool = False) -> Row:
-        checked = self._checked(classify)
-        if self._summary is None:
-            places = range(len(self.header)) if "classes" in checked.columns else ()
-            classes = ", ".join(f"bit_or(IF(accepted, get(classes, {place}), 0))" for place in places)
-            self._summary = checked.selectExpr(_TOTALS, f"array({classes}) AS classes").first()
-        return self._summary
-
     def _evened_out(self, accepted: DataFrame) -> DataFrame:
         """Shuffle the records only if an inventory has shown that one object would hold up the whole job."""
-        if self._summary is None:
-            return accepted
-        totals, cores = self.totals(), self.spark.sparkContext.defaultParallelism
-        if totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
+        totals, cores = self._totals, self.spark.sparkContext.defaultParallelism
+        if totals is None or totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
             return accepted
         blocks = accepted.withColumn("records", F.expr(f"explode({record_blocks(1000)})"))
         return blocks.repartition(max(cores, totals.n_rows // TASK_ROWS))

@@ -12,10 +12,10 @@ repetition in the patterns is possessive, so matching takes linear time and cons
 from millrace.functions.sql import literal, matches
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-OPENING_QUOTE = r'(?<![^,\n])"'
-
+OPENING_QUOTE = r'"(?<![^,\n]")'
 _RECORD = rf'(?:[^"\r\n]++|{OPENING_QUOTE}{QUOTED_TEXT}"?+|"|\r(?!\n))++'
-_NEXT_RECORD = rf"\G(?: *+\r?\n)*+(?! *+\z)({_RECORD})(?:\r?\n|\z)"
+NEXT_RECORD = rf"(?: *+\r?\n)*+(?! *+\z)({_RECORD})(?:\r?\n|\z)"
+
 _BLANK_START = r"\A\x{FEFF}?+ *+\r?\n"
 _FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 _NEXT_FIELD = rf"\G({_FIELD}),"
@@ -36,7 +36,8 @@ def starts_blank(body: str) -> str:
 def records(body: str) -> str:
     """The records in some bytes, each as written. Invalid UTF-8 reads as U+FFFD."""
     text = f"make_valid_utf8(CAST({body} AS string))"
-    return f"coalesce(regexp_extract_all({text}, {literal(_NEXT_RECORD)}, 1), array())"
+    back_to_back = rf"\G{NEXT_RECORD}"
+    return f"coalesce(regexp_extract_all({text}, {literal(back_to_back)}, 1), array())"
 
 
 def fields(record: str) -> str:

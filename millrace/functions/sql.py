@@ -22,11 +22,17 @@ def is_one_of(text: str, values: Collection[str]) -> str:
 
 
 def identifier(*parts: str) -> str:
-    """A quoted name, safe for headers such as ``a.1``. Several parts give a qualified name."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    """A quoted name, safe for any header. Several parts give a qualified name."""
+    return ".".join(map(_quoted_name, parts))
 
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches a regular expression."""
     anchored = rf"\A(?:{pattern})\z"
     return f"({text} RLIKE {literal(anchored)})"
+
+
+def _quoted_name(name: str) -> str:
+    quoted = "`" + name.replace("`", "``") + "`"
+    # Spark substitutes variables even between backticks, so a header could otherwise read ${env:ANYTHING}.
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted

@@ -113,7 +113,7 @@ def cluster_by(frame: DataFrame, columns: Sequence[str], n_rows: int) -> DataFra
     A rebalance splits a value with too many rows over several tasks. It also merges small tasks, which would leave
     a small table's many files to one of them; a table that any task could hold is therefore just hashed.
     """
-    keys = [F.col(identifier(name)) for name in columns]
+    keys = [F.expr(identifier(name)) for name in columns]
     if not keys:
         return frame
     if n_rows <= TASK_ROWS:

@@ -12,14 +12,12 @@ A *parsed* frame has the objects' own columns, without ``body``, and:
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.frames import bind
 from millrace.functions import cells, dialect
 from millrace.functions.compression import inflate
-from millrace.sources.csv_pieces import cut_into_pieces, read_pieces
-from millrace.sources.objects import PIECE_BYTES, deal_out, is_listing, open_objects, split_by_size
-from millrace.storage import materialize
+from millrace.sources.csv_pieces import read_in_pieces
+from millrace.sources.objects import PIECE_BYTES, is_listing, open_objects, split_by_size
 
 
 def read_csv_objects(objects: DataFrame, gzipped: str | None = None, *, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -57,37 +55,10 @@ def parse_bodies(objects: DataFrame) -> DataFrame:
 
 
 def read_large_files(files: DataFrame, gzipped: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Parse listed files of any size in pieces. A first pass checks each file, so no record is ever shuffled."""
-    measured = materialize(
-        _split_records(read_pieces(cut_into_pieces(files, gzipped, piece_bytes))).selectExpr(
-            "path", "piece", "fault", "source", "start", "stop",
-            "get(_all, 0) AS first_record",
-            f"array_max(transform(_all, _record -> {dialect.field_count('_record')})) AS widest",
-        )
-    )
-    verdicts = (
-        measured.selectExpr("*", "IF(first_record IS NULL, NULL, piece) AS filled_piece")
-        .groupBy("path")
-        .agg(
-            F.min("filled_piece").alias("header_piece"),
-            F.min_by("first_record", "filled_piece").alias("first_record"),
-            F.max("widest").alias("widest"),
-            F.max("fault").alias("fault"),
-        )
-        .selectExpr("*", f"{dialect.fields('first_record')} AS header")
-        .selectExpr(
-            "path", "header_piece", "header",
-            """coalesce(fault, CASE WHEN header IS NULL THEN 'empty'
-                                    WHEN widest > size(header) THEN 'long_row' END) AS fault""",
-        )
-    )
-    pieces = measured.select("path", "piece", "source", "start", "stop").join(verdicts.join(files, "path"), "path")
-    total_bytes = measured.selectExpr("sum(stop - start)").first()[0]
-    return (
-        _split_records(read_pieces(deal_out(pieces, total_bytes)))
-        .selectExpr("*", "IF(piece = header_piece, slice(_all, 2, size(_all)), _all) AS records")
-        .drop("_all", "header_piece", "source", "start", "stop")
-    )
+    """Parse listed files of any size, a piece per row."""
+    pieces = _split_records(read_in_pieces(files, gzipped, piece_bytes))
+    records = "IF(piece = header_piece, slice(_all, 2, size(_all)), _all)"
+    return pieces.selectExpr("*", f"{records} AS records").drop("_all", "header_piece")
 
 
 def fold_columns(start: str, step: str) -> str:

@@ -2,7 +2,8 @@
 
 Whether a line starts inside quotes depends on every byte before it, which is why Spark reads such a file in
 one task. Here each byte range is scanned on its own under both assumptions. A window over those results, one
-row per range, then settles which assumption holds, and with it where each range's first record starts.
+row per range, then settles which assumption holds, and with it where each range's first record starts. A second
+scan finds the header and the widest record. Only offsets are shuffled, never content.
 """
 
 import io
@@ -10,54 +11,71 @@ import re
 import uuid
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.frames import map_objects
+from millrace.functions import dialect
 from millrace.functions.compression import GZIP_ERRORS, inflate_blocks
-from millrace.functions.dialect import OPENING_QUOTE, QUOTED_TEXT
 from millrace.sources.objects import deal_out, open_objects
 from millrace.storage import Location, TaskFiles, materialize, scratch_folder
 
-_CLOSED_QUOTE = rf'{OPENING_QUOTE}{QUOTED_TEXT}"|(?!{OPENING_QUOTE})"'
-_UP_TO_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{_CLOSED_QUOTE})*+'.encode())
-_FIRST_RECORD = re.compile(rf'(?:[^"\n]++|{_CLOSED_QUOTE})*+\n'.encode())
 _BOM = b"\xef\xbb\xbf"
+_QUOTED = rf'{dialect.OPENING_QUOTE}{dialect.QUOTED_TEXT}"'
+_NOT_LEFT_OPEN = rf'{_QUOTED}|(?!{dialect.OPENING_QUOTE})"'
 
+_QUOTED_FIELD = re.compile(_QUOTED.encode())
+_UP_TO_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{_NOT_LEFT_OPEN})*+'.encode())
+_UP_TO_RECORD_END = re.compile(rf'(?:[^"\n]++|{_NOT_LEFT_OPEN})*+\n'.encode())
+_FIRST_RECORD = re.compile(dialect.NEXT_RECORD.replace(r"\z", r"\Z").encode())
+_ALL_BUT_SEPARATORS = bytes(byte for byte in range(256) if byte not in b",\n")
 
-def cut_into_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFrame:
-    """One row per piece of each listed file: ``path, piece, fault`` and the range ``source, start, stop``.
 
-    Pieces are numbered upwards from 0. A file with the fault ``bad_gzip`` or ``open_quote`` gets one empty piece.
-    Gzip cannot be entered in the middle, so such a file is first streamed into a plain copy in scratch space.
+def read_in_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFrame:
+    """One row per piece of each listed file, with the file's columns, the ``piece`` number and its ``body``.
+
+    All pieces of a file carry its ``fault``, its ``header`` and ``header_piece``, the piece that holds the header.
+    Numbers rise from 0, with gaps. A file with the fault ``bad_gzip`` or ``open_quote`` gives one empty piece.
     """
-    spark = files.sparkSession
-    scratch = Location(spark, scratch_folder(spark, "inflated")).uri
-    marked = files.selectExpr("path", f"{gzipped} AS gzipped", "n_bytes")
-    marked = deal_out(marked, marked.where("gzipped").agg(F.sum("n_bytes")).first()[0])
-    as_plain = partial(_as_plain_file, TaskFiles(), scratch)
-    plain = materialize(open_objects(marked, as_plain, ["path", "gzipped"], "source string, size bigint, fault string"))
+    plain = materialize(_plain_sources(files, gzipped))
     total_bytes = plain.agg(F.sum("size")).first()[0]
-
-    # Ranges are numbered in two steps, so that no array grows with the file.
-    last = f"CAST(greatest(size - 1, 0) DIV {piece_bytes} AS int)"
-    ranges = (
-        plain.selectExpr("path", "source", "size", "fault", f"explode(sequence(0, {last}, 1024)) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + 1023, {last}))) AS piece")
-        .drop("first")
-    )
     probed = map_objects(
-        deal_out(ranges, total_bytes),
+        deal_out(_ranges(plain, piece_bytes), total_bytes),
         partial(_probe_range, TaskFiles(), piece_bytes),
         ["source", "size", "piece"],
         "start_if_outside bigint, start_if_inside bigint, open_if_outside boolean, open_if_inside boolean",
     )
-    return deal_out(_settle_boundaries(probed), total_bytes)
+    extent = ["source", "start", "stop"]
+    measured = map_objects(
+        deal_out(_settle_boundaries(probed), total_bytes),
+        partial(_measure_piece, TaskFiles()),
+        extent,
+        "first_record binary, widest int",
+    )
+    pieces = materialize(_with_verdicts(measured).join(files, "path"))
+    return map_objects(deal_out(pieces, total_bytes), partial(_read, TaskFiles()), extent, "body binary", drop=extent)
+
+
+def _plain_sources(files: DataFrame, gzipped: str) -> DataFrame:
+    """Gzip cannot be entered in the middle, so such a file is first streamed into a plain copy in scratch space."""
+    spark = files.sparkSession
+    inflate = partial(_inflate_to, TaskFiles(), Location(spark, scratch_folder(spark, "inflated")).uri)
+    marked = files.selectExpr("path", "n_bytes", f"{gzipped} AS gzipped")
+    plain = marked.where("NOT gzipped").selectExpr("path", "path AS source", "n_bytes AS size", "string(NULL) AS fault")
+    compressed = marked.where("gzipped")
+    compressed_bytes = compressed.agg(F.sum("n_bytes")).first()[0]
+    if compressed_bytes is None:
+        return plain
+    paths = deal_out(compressed.select("path"), compressed_bytes)
+    return plain.union(open_objects(paths, inflate, ["path"], "source string, size bigint, fault string"))
 
 
-def read_pieces(pieces: DataFrame) -> DataFrame:
-    """Add each piece's bytes as ``body``."""
-    return map_objects(pieces, partial(_read_range, TaskFiles()), ["source", "start", "stop"], "body binary")
+def _ranges(plain: DataFrame, piece_bytes: int) -> DataFrame:
+    """Number each file's ranges in two steps, so that no array is as long as the file has ranges."""
+    last = f"int(greatest(size - 1, 0) DIV {piece_bytes})"
+    firsts = plain.selectExpr("*", f"explode(sequence(0, {last}, 1024)) AS first")
+    return firsts.selectExpr("*", f"explode(sequence(first, least(first + 1023, {last}))) AS piece").drop("first")
 
 
 def _settle_boundaries(probed: DataFrame) -> DataFrame:
@@ -83,9 +101,24 @@ def _settle_boundaries(probed: DataFrame) -> DataFrame:
     )
 
 
-def _as_plain_file(files: TaskFiles, scratch: str, file, path: str, gzipped: bool) -> tuple:
-    if not gzipped:
-        return path, file.size(), None
+def _with_verdicts(measured: DataFrame) -> DataFrame:
+    filled_piece, over_file = "IF(first_record IS NULL, NULL, piece)", "OVER (PARTITION BY path)"
+    fault = "coalesce(fault, CASE WHEN header IS NULL THEN 'empty' WHEN widest > size(header) THEN 'long_row' END)"
+    return (
+        measured.withColumns(
+            {
+                "header_piece": F.expr(f"min({filled_piece}) {over_file}"),
+                "first_record": F.expr(f"min_by(first_record, {filled_piece}) {over_file}"),
+                "widest": F.expr(f"max(widest) {over_file}"),
+            }
+        )
+        .withColumn("header", F.expr(dialect.fields("make_valid_utf8(string(first_record))")))
+        .withColumn("fault", F.expr(fault))
+        .drop("first_record", "widest")
+    )
+
+
+def _inflate_to(files: TaskFiles, scratch: str, file: pa.NativeFile, path: str) -> tuple[str, int, str | None]:
     copy = f"{scratch}/{uuid.uuid4().hex}.csv"
     with files.replacing(copy) as stream:
         try:
@@ -104,7 +137,7 @@ def _probe_range(files: TaskFiles, piece_bytes: int, source: str, size: int, pie
         lines = reader.read(limit - start - 1) + reader.readline() if start < limit else b""
     outside = lines if piece else lines.removeprefix(_BOM)
     inside = b'"' + lines
-    continued = _FIRST_RECORD.match(inside)
+    continued = _UP_TO_RECORD_END.match(inside)
     return start, start + continued.end() - 1 if continued else None, _ends_open(outside), _ends_open(inside)
 
 
@@ -112,6 +145,15 @@ def _ends_open(text: bytes) -> bool:
     return _UP_TO_OPEN_QUOTE.match(text).end() < len(text)
 
 
-def _read_range(files: TaskFiles, source: str, start: int, stop: int) -> tuple:
+def _measure_piece(files: TaskFiles, source: str, start: int, stop: int) -> tuple[bytes | None, int]:
+    """A piece's first record, and the most fields that any of its records has."""
+    (body,) = _read(files, source, start, stop)
+    body = body if start else body.removeprefix(_BOM)
+    first = _FIRST_RECORD.match(body)
+    commas_by_record = _QUOTED_FIELD.sub(b"", body).translate(None, _ALL_BUT_SEPARATORS).split(b"\n")
+    return first and first[1], max(map(len, commas_by_record)) + 1
+
+
+def _read(files: TaskFiles, source: str, start: int, stop: int) -> tuple[bytes]:
     with files.open(source) as file:
         return (file.read_at(stop - start, start),)

@@ -33,7 +33,7 @@ def list_objects(
     """
     root = Location(spark, location)
     if not root.exists():
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"There is nothing at {location}")
     if root.is_file():
         base, _, name = root.uri.rpartition("/")
         filesystem, path = TaskFiles().resolve(root.uri)

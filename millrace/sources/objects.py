@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from millrace.frames import map_objects
 from millrace.storage import TaskFiles
 
-PIECE_BYTES = 16 << 20
+# The most CSV text to parse as one row. Parsing takes about ten times as much memory.
+PIECE_BYTES = 4 << 20
 
 # Planning figures: what one task should read, what opening a file costs in bytes, and how far gzip expands.
 _TASK_BYTES = 128 << 20

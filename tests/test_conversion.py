@@ -48,6 +48,14 @@ def test_a_rerun_leaves_one_copy_and_reports_what_was_rejected(spark, source, tm
     assert_same_rows(result.rejected, REJECTED)
 
 
+@pytest.mark.parametrize("to", convert.CONVERTERS)
+def test_header_fields_are_only_ever_names(spark, tmp_path, to):
+    header = ["a.b", "`x`", "${env:HOME}", "it's", "_fields", "records", "folder", "select"]
+    source = write_tree(tmp_path / "in", {"a.csv": f"{','.join(header)}\n1,2,3,4,5,6,7,8".encode()})
+    table = convert.convert_csv(spark, source, str(tmp_path / "out"), to=to).table
+    assert table.first().asDict() == dict(zip(header, range(1, 9)))
+
+
 def test_a_target_that_overlaps_the_source_is_refused(spark, source, tmp_path):
     (tmp_path / "alias").symlink_to(source)
     feed = Feed.at(spark, source)
@@ -153,13 +161,14 @@ def test_an_object_key_cannot_lead_out_of_the_root(spark, tmp_path):
     assert read_tree(tmp_path) == {}
 
 
-def test_the_command_line_converts_and_reports(spark, source, tmp_path):
+def test_the_command_line_converts_and_reports(spark, source, tmp_path, capsys):
     target, report = str(tmp_path / "out"), str(tmp_path / "report")
     main(["convert", source, target, "--type", "code=string", "--report", report])
     assert_same_rows(spark.read.parquet(report), [(3, 3, 2, 3)])
     assert dict(spark.read.parquet(target).dtypes)["code"] == "string"
-    with pytest.raises(ValueError, match="empty.csv cannot be loaded: empty"):
+    with pytest.raises(SystemExit, match="1"):
         main(["convert", source, target, "--strict"])
+    assert "empty.csv cannot be loaded: empty" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
