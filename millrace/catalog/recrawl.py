@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.catalog.crawl import Crawl
 from millrace.functions.sql import is_one_of, literal
 from millrace.sinks.tables import write_parquet
-from millrace.storage import input_files, materialize
+from millrace.storage import input_locations, materialize
 
 
 def merge_crawl(entries: DataFrame, crawl: Crawl, lake_path: str, target: str, now: datetime) -> DataFrame:
@@ -39,5 +39,5 @@ def merge_crawl(entries: DataFrame, crawl: Crawl, lake_path: str, target: str, n
         f"IF(is_current, {own_path}, table_path) AS table_path",
         f"IF(is_current, TIMESTAMP_NTZ {literal(now.isoformat())}, registered_at) AS registered_at",
     )
-    write_parquet(updated, target, inputs=input_files(entries))
+    write_parquet(updated, target, inputs=input_locations(entries))
     return merged.selectExpr("table_name", "partition_spec", "action", "IF(is_current, n_rows, NULL) AS n_rows")

@@ -18,6 +18,7 @@ from millrace.records.archives import read_archive, write_archive
 from millrace.records.layout import measure_layout
 from millrace.sinks.tables import (
     BEST_LEVEL,
+    USUAL_LEVEL,
     Conversion,
     cluster_by,
     read_csv_export,
@@ -86,7 +87,7 @@ def to_catalog_table(
 def to_united_parquet(feed: Feed, target: str, columns: Sequence[str]) -> Conversion:
     """Store ``columns`` as text from every sound object, matched by name. Only faulty objects are rejected."""
     rows = union_by_name(feed.parsed, columns)
-    write_parquet(rows, target, inputs=feed.inputs)
+    write_parquet(rows, target, level=USUAL_LEVEL, inputs=feed.inputs)
     faulty = feed.parsed.where("fault IS NOT NULL AND piece = 0").selectExpr("object_key", "fault AS reason")
     return Conversion(feed.spark.read.schema(rows.schema).parquet(target), save_rejected(faulty, target))
 

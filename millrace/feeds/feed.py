@@ -16,7 +16,7 @@ from millrace.sinks.tables import TASK_ROWS
 from millrace.sources.csv_objects import column_classes, read_csv_objects, record_blocks
 from millrace.sources.folders import list_objects
 from millrace.sources.objects import PIECE_BYTES
-from millrace.storage import input_files, materialize
+from millrace.storage import input_locations, materialize
 
 # One task gets through this many records faster than a shuffle could share them out.
 _NEVER_A_STRAGGLER = 50_000
@@ -33,10 +33,10 @@ _TOTALS = (
 class Totals:
     """The accepted rows and objects of a feed, its rejected objects, and the most rows that are read as one piece."""
 
-    n_rows: int = 0
-    n_objects: int = 0
-    n_rejected: int = 0
-    largest_piece: int = 0
+    n_rows: int
+    n_objects: int
+    n_rejected: int
+    largest_piece: int
 
 
 class Feed:
@@ -50,18 +50,10 @@ class Feed:
     pass over the data takes when it is first needed.
     """
 
-    def __init__(
-        self,
-        objects: DataFrame,
-        header: Sequence[str] | None = None,
-        *,
-        location: str | None = None,
-        piece_bytes: int = PIECE_BYTES,
-    ):
+    def __init__(self, objects: DataFrame, header: Sequence[str] | None = None, *, piece_bytes: int = PIECE_BYTES):
         self.spark = objects.sparkSession
         self.parsed = read_csv_objects(objects, piece_bytes=piece_bytes)
         self._objects = objects
-        self._location = location
         self._given_header = header
         self._inventory: DataFrame | None = None
         self._totals: Totals | None = None
@@ -71,12 +63,12 @@ class Feed:
         cls, spark: SparkSession, location: str, header: Sequence[str] | None = None, *, piece_bytes: int = PIECE_BYTES
     ) -> "Feed":
         """The feed in a file or folder tree. Files that end in ``.gz`` are decompressed."""
-        return cls(list_objects(spark, location), header, location=location, piece_bytes=piece_bytes)
+        return cls(list_objects(spark, location), header, piece_bytes=piece_bytes)
 
     @cached_property
     def inputs(self) -> list[str]:
         """Where the feed is read from, and hence where no job may write."""
-        return [self._location] if self._location else input_files(self._objects)
+        return input_locations(self._objects)
 
     @cached_property
     def header(self) -> list[str]:
@@ -109,18 +101,23 @@ class Feed:
 
     def typed_rows(self, overrides: Mapping[str, str] | None = None) -> DataFrame:
         """The accepted records with types inferred from all of them, or declared in ``overrides``."""
-        inferred = {} if set(self.columns) <= set(overrides or ()) else self.inferred_types()
+        overrides = overrides or {}
+        if unknown := set(overrides) - set(self.columns):
+            raise ValueError(f"The feed has no columns called {sorted(unknown)}")
+        inferred = self.inferred_types() if len(overrides) < len(self.columns) else {}
         return apply_types(self.text_rows(), inferred, overrides)
 
     def inferred_types(self) -> dict[str, str]:
+        """The type of each column, from all accepted records."""
         # Every object has a row at the first place, so the same job gives the totals.
-        classes = self._checked(classify=True).selectExpr(
-            "*", "posexplode(IF(accepted, classes, array(0))) AS (place, bits)"
-        )
-        places = sorted(classes.groupBy("place").agg(F.bit_or("bits"), *map(F.expr, _TOTALS)).collect())
-        self._totals = Totals(*places[0][2:]) if places else Totals()
-        found = {place: bits for place, bits, *_ in places}
-        return {name: type_name(found.get(place, MISSING)) for place, name in enumerate(self.columns)}
+        each_place = "posexplode(IF(accepted, classes, array(0))) AS (place, bits)"
+        by_place = self._checked(classify=True).selectExpr("*", each_place).groupBy("place")
+        classes = [MISSING] * len(self.columns)
+        for place, bits, *totals in by_place.agg(F.bit_or("bits"), *map(F.expr, _TOTALS)).collect():
+            classes[place] = bits
+            if place == 0:
+                self._totals = Totals(*totals)
+        return dict(zip(self.columns, map(type_name, classes)))
 
     def totals(self) -> Totals:
         if self._totals is None:

@@ -10,6 +10,7 @@ from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.batches import BatchedOutput
 from millrace.storage import materialize
 
+_VERSION = "struct(uploaded_at, change_id)"
 _VERSIONS = "object_key string, uploaded_at timestamp_ntz, change_id bigint"
 _RETIRED = "object_key string, written_in bigint"
 _IGNORED = "object_key string, change_id bigint, reason string"
@@ -31,8 +32,7 @@ class MergedFeed:
 
     def load(self, objects: DataFrame) -> None:
         """Write the first load from objects with an ``uploaded_at`` and a unique ``object_key``."""
-        if self._store.committed():
-            raise ValueError(f"{self._store.target} already has its first load")
+        self._require_empty()
         feed = Feed(objects.selectExpr("*", "bigint(NULL) AS change_id"), self._header)
         verdicts = _verdicts(feed, feed.verdict)
         self._commit(
@@ -70,12 +70,24 @@ class MergedFeed:
         """Every upload that was not accepted, with its reason."""
         return self._store.read("ignored", _IGNORED).drop("batch")
 
+    def compact_into(self, target: str) -> "MergedFeed":
+        """Copy the current table to a new ``target`` without its retired rows. Later merges can go on there."""
+        compacted = MergedFeed(self._store.spark, target, self._header)
+        compacted._require_empty()
+        versions = self._store.read("versions", _VERSIONS)
+        newest = versions.groupBy("object_key").agg(F.expr(f"max({_VERSION}) AS version"))
+        compacted._commit(rows=self.rows(), versions=newest.select("object_key", "version.*"), ignored=self.ignored())
+        return compacted
+
+    def _require_empty(self) -> None:
+        if self._store.committed():
+            raise ValueError(f"{self._store.target} already has its first load")
+
     def _newer_than_stored(self, candidates: DataFrame) -> DataFrame:
         """Each key's newest candidate if it beats the stored version, with the batch that wrote the latter."""
-        version = "struct(uploaded_at, change_id)"
-        stored = self._store.read("versions", _VERSIONS).selectExpr("object_key", f"{version} AS stored", "batch")
+        stored = self._store.read("versions", _VERSIONS).selectExpr("object_key", f"{_VERSION} AS stored", "batch")
         return (
-            candidates.selectExpr("object_key", f"{version} AS offered")
+            candidates.selectExpr("object_key", f"{_VERSION} AS offered")
             .unionByName(stored, allowMissingColumns=True)
             .groupBy("object_key")
             .agg(F.max("offered").alias("offered"), F.max("stored").alias("stored"), F.max("batch").alias("written_in"))

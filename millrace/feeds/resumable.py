@@ -37,9 +37,8 @@ class ResumableConversion:
             return None
         batch = self._store.next_batch()
         feed = Feed(objects.join(keys, "object_key", "left_semi") if batch else objects, self._header)
-        entries = feed.parsed.where("piece = 0").selectExpr(
-            "object_key", f"{run_no} AS run_no", f"{feed.verdict} AS verdict"
-        )
+        each_object = feed.parsed.where("piece = 0")
+        entries = each_object.selectExpr("object_key", f"{run_no} AS run_no", f"{feed.verdict} AS verdict")
         self._store.stage(batch, {"rows": feed.cells("object_key"), "ledger": entries})
         return batch
 

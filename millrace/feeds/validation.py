@@ -14,17 +14,14 @@ def validate(feed: Feed) -> DataFrame:
     counts are null for an object whose records cannot be told apart.
     """
     widths = f"transform(records, _record -> {dialect.field_count('_record')})"
-    pieces = feed.parsed.selectExpr(
-        "object_key", "piece", "has_bom", "bad_utf8",
+    measured = feed.parsed.selectExpr("*", f"IF(fault IS NULL OR fault = 'long_row', {widths}, NULL) AS widths")
+    pieces = measured.selectExpr(
+        "*",
         f"{feed.verdict} AS verdict",
-        "size(header) AS width",
-        f"IF(fault IS NULL OR fault = 'long_row', {widths}, NULL) AS widths",
-    ).selectExpr(
-        "object_key", "piece", "has_bom", "bad_utf8", "verdict",
         "array_size(widths) AS n_records",
-        "array_size(filter(widths, n -> n < width)) AS n_short",
-        "array_size(filter(widths, n -> n > width)) AS n_long",
-        "array_position(transform(widths, n -> n > width), true) AS first_long",
+        "array_size(filter(widths, n -> n < size(header))) AS n_short",
+        "array_size(filter(widths, n -> n > size(header))) AS n_long",
+        "array_position(transform(widths, n -> n > size(header)), true) AS first_long",
     )
     records_before = "sum(n_records) OVER (PARTITION BY object_key ORDER BY piece) - n_records"
     return (

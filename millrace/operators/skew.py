@@ -51,7 +51,10 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Measure a cheap or materialized frame. Returns it, marked for broadcast only if it is small, and its count."""
+    """Measure a cheap or materialized frame, and return it with its count.
+
+    It is marked for broadcast if it is small, and otherwise for a shuffle join, whatever Spark would have guessed.
+    """
     n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     is_small = n_bytes + n_rows * _ROW_OVERHEAD <= _BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows, n_rows
+    return F.broadcast(rows) if is_small else rows.hint("merge"), n_rows

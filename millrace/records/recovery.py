@@ -15,7 +15,7 @@ from millrace.functions.compression import GZIP_ERRORS, inflate_blocks
 from millrace.functions.sql import identifier, literal
 from millrace.records import codec
 from millrace.records.layout import FIXED_WIDTHS, Field, Layout
-from millrace.sinks.tables import Conversion, save_rejected, write_parquet
+from millrace.sinks.tables import USUAL_LEVEL, Conversion, save_rejected, write_parquet
 from millrace.sources.objects import open_objects
 
 
@@ -66,7 +66,7 @@ def decode_exports(objects: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def exports_to_parquet(objects: DataFrame, target: str, columns: Mapping[str, str]) -> Conversion:
     """Replace ``target`` with one gzip Parquet table of all intact exports, and report the others."""
     rows = decode_exports(objects, columns)
-    write_parquet(rows, target)
+    write_parquet(rows, target, level=USUAL_LEVEL)
     rejected = check_exports(objects).where("status <> 'ok'").selectExpr("object_key", "status AS reason")
     return Conversion(objects.sparkSession.read.schema(rows.schema).parquet(target), save_rejected(rejected, target))
 

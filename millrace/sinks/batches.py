@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import local_frame, run_concurrently
-from millrace.sinks.tables import gzip_options
+from millrace.sinks.tables import USUAL_LEVEL, gzip_options
 from millrace.storage import Location
 
 
@@ -103,4 +103,4 @@ class RunningTotals:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **gzip_options())
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **gzip_options(USUAL_LEVEL))

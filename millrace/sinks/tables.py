@@ -1,7 +1,8 @@
 """Write a DataFrame as gzip Parquet or gzip CSV.
 
 Both go through Spark's own writer in overwrite mode, so the cluster's commit protocol keeps failed and repeated
-task attempts out of the result, and a rerun leaves one copy.
+task attempts out of the result, and a rerun leaves one copy. A target that overlaps the files which the frame
+scans is refused. Spark does not know the files behind rows that came from a listing, so name those in ``inputs``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,26 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql import identifier
-from millrace.storage import input_files, refuse_overlap
+from millrace.storage import input_locations, refuse_overlap
 
+# Exports get the best gzip level. Working tables get zlib's usual one, which writes them in about two thirds of
+# the time for about 1% more bytes.
 BEST_LEVEL = 9
+USUAL_LEVEL = 6
 
 # About how many rows one task should have to write.
 TASK_ROWS = 500_000
 
 # Hadoop's names for the zlib levels 0 to 9.
-_ZLIB_LEVELS = (
-    "NO_COMPRESSION",
-    "BEST_SPEED",
-    "TWO",
-    "THREE",
-    "FOUR",
-    "FIVE",
-    "SIX",
-    "SEVEN",
-    "EIGHT",
-    "BEST_COMPRESSION",
-)
+_ZLIB_LEVELS = "NO_COMPRESSION BEST_SPEED TWO THREE FOUR FIVE SIX SEVEN EIGHT BEST_COMPRESSION".split()
 
 # Spark's defaults escape quotes with a backslash, drop a NUL beside a quote, rewrite quoted line breaks, trim
 # values and cut timestamps to milliseconds.
@@ -56,7 +49,7 @@ class Conversion:
     rejected: DataFrame
 
 
-def gzip_options(level: int = BEST_LEVEL) -> dict[str, str]:
+def gzip_options(level: int) -> dict[str, str]:
     """The writer options for gzip at a level from 0 to 9."""
     if level not in range(len(_ZLIB_LEVELS)):
         raise ValueError(f"The gzip level must be 0 to 9, not {level!r}")
@@ -65,7 +58,7 @@ def gzip_options(level: int = BEST_LEVEL) -> dict[str, str]:
 
 def replacing_writer(frame: DataFrame, target: str, inputs: Iterable[str] = ()) -> DataFrameWriter:
     """A writer that replaces ``target``, once that is known to overlap neither the frame's files nor ``inputs``."""
-    refuse_overlap(frame.sparkSession, target, [*inputs, *input_files(frame)])
+    refuse_overlap(frame.sparkSession, target, [*inputs, *input_locations(frame)])
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -11,10 +11,10 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.frames import local_frame
 from millrace.functions.sql import literal
-from millrace.storage import Location, TaskFiles, materialize
+from millrace.storage import LISTED_LOCATION, Location, TaskFiles, materialize
 
 _ENTRY_DDL = "object_key string, is_folder boolean, n_bytes bigint, modified_at timestamp_ntz"
 _ENTRY_SCHEMA = pa.schema(
@@ -36,17 +36,30 @@ def list_objects(
         raise FileNotFoundError(f"There is nothing at {location}")
     if root.is_file():
         base, _, name = root.uri.rpartition("/")
-        filesystem, path = TaskFiles().resolve(root.uri)
-        files = local_frame(spark, [_entry(name, filesystem.get_file_info(path))], _ENTRY_DDL)
+        files = materialize(_of_unknown_size(spark, [name]).mapInArrow(partial(_describe_files, base), _ENTRY_DDL))
     else:
         base = root.uri.rstrip("/")
         starts = [""] if folders is None else sorted(filter(_is_visible_name, set(folders)))
-        files = _walk_tree(spark, base, starts, folders_per_task)
-    return files.selectExpr("object_key", f"concat({literal(base)}, '/', object_key) AS path", "n_bytes", "modified_at")
+        files = _walk_tree(_of_unknown_size(spark, starts), base, folders_per_task)
+    path = F.expr(f"{literal(base)} || '/' || object_key").alias("path", metadata={LISTED_LOCATION: root.uri})
+    return files.select("object_key", path, "n_bytes", "modified_at")
 
 
-def _walk_tree(spark: SparkSession, base: str, starts: Sequence[str], folders_per_task: int) -> DataFrame:
-    unvisited = local_frame(spark, [(start,) for start in starts], "object_key string")
+def _of_unknown_size(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+    """Keys to start from, as an RDD, of whose size Spark assumes nothing.
+
+    Were they a local table, Spark would take all that is read from them to be as small, and broadcast it in joins.
+    """
+    return spark.createDataFrame(spark.sparkContext.parallelize(list(zip(keys)), 1), "object_key string")
+
+
+def _describe_files(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = TaskFiles().resolve(base)
+    for batch in batches:
+        yield _batch([_entry(key, filesystem.get_file_info(f"{root}/{key}")) for key in batch[0].to_pylist()])
+
+
+def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFrame:
     found = []
     while True:
         entries = materialize(unvisited.mapInArrow(partial(_walk, base, folders_per_task), _ENTRY_DDL))
@@ -54,7 +67,7 @@ def _walk_tree(spark: SparkSession, base: str, starts: Sequence[str], folders_pe
         unvisited = entries.where("is_folder").select("object_key")
         if unvisited.isEmpty():
             return reduce(DataFrame.union, found)
-        unvisited = unvisited.repartition(spark.sparkContext.defaultParallelism)
+        unvisited = unvisited.repartition(unvisited.sparkSession.sparkContext.defaultParallelism)
 
 
 def _walk(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

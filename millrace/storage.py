@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import literal
 
+# The key under which the metadata of a listing's ``path`` column says what was listed.
+LISTED_LOCATION = "listed_location"
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _URI = re.compile(r"(?s)([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)")
 
@@ -92,9 +95,10 @@ class TaskFiles:
         filesystem.move(draft, path)
 
 
-def input_files(frame: DataFrame) -> list[str]:
-    """The files that Spark's own readers scan for ``frame``."""
-    return [unquote(uri) for uri in frame.inputFiles()]
+def input_locations(frame: DataFrame) -> list[str]:
+    """The files that Spark's own readers scan for ``frame``, and the place it lists if it is a listing."""
+    listed = [field.metadata[LISTED_LOCATION] for field in frame.schema if LISTED_LOCATION in field.metadata]
+    return listed + [unquote(uri) for uri in frame.inputFiles()]
 
 
 def refuse_overlap(spark: SparkSession, target: str, inputs: Iterable[str]) -> None:

@@ -10,7 +10,7 @@ from millrace.frames import bind, replace_columns
 from millrace.functions import cells, dialect
 from millrace.functions.sql import identifier
 from millrace.operators.declared import converted_unless, first_bad_column
-from millrace.sinks.tables import gzip_options
+from millrace.sinks.tables import USUAL_LEVEL, gzip_options
 from millrace.streaming import runner
 
 
@@ -28,8 +28,8 @@ class FeedStream:
 
     def start(self, objects: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in a stream of ``object_key, uploaded_at, body``. There is no watermark, so nothing is too late."""
-        writer = self._routed(objects).writeStream.format("parquet").options(path=self._target, **gzip_options())
-        return runner.start(writer.partitionBy("route", "upload_month"), self._target, interval)
+        writer = self._routed(objects).writeStream.format("parquet").partitionBy("route", "upload_month")
+        return runner.start(writer.options(path=self._target, **gzip_options(USUAL_LEVEL)), self._target, interval)
 
     def rows(self) -> DataFrame:
         return self._read("rows").selectExpr("object_key", "upload_month", *map(identifier, self._types))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.feeds.feed import text_schema
 from millrace.functions.sql import identifier
 from millrace.operators.lines import IS_QUARANTINED, IS_USABLE, split_lines
+from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.batches import BatchedOutput, RunningTotals
 from millrace.streaming.runner import start_batched
 
@@ -51,7 +52,7 @@ class LineStream:
 
     def _stage(self, arrivals: DataFrame, store: BatchedOutput, batch: int) -> None:
         distinct = arrivals.groupBy("line_id", "received_at", "line").agg(F.count("*").alias("n_copies"))
-        marked = distinct.join(_known_ids(arrivals, store, batch), "line_id", "left")
+        marked = _mark_known(distinct, arrivals, store, batch)
         routed = split_lines(marked, self._names).selectExpr(
             "line_id",
             "received_at",
@@ -70,7 +71,12 @@ class LineStream:
         store.stage(batch, {_DAILY_COUNTS.output: _DAILY_COUNTS.upsert(store, batch, counts)})
 
 
-def _known_ids(arrivals: DataFrame, store: BatchedOutput, batch: int) -> DataFrame:
-    days = arrivals.selectExpr("collect_set(date(received_at))").first()[0] if batch else []
+def _mark_known(lines: DataFrame, arrivals: DataFrame, store: BatchedOutput, batch: int) -> DataFrame:
+    """Add ``_is_known`` to ``lines``: true for an id that an earlier batch stored, else null."""
+    if batch == 0:
+        return lines.selectExpr("*", "boolean(NULL) AS _is_known")
+    days = arrivals.selectExpr("collect_set(date(received_at))").first()[0]
     stored = store.read(["rows", "quarantine", "blank"], "line_id bigint, received_on date")
-    return stored.where(F.col("received_on").isin(days)).selectExpr("line_id", "true AS _is_known")
+    arriving_ids, _ = broadcast_if_small(arrivals.select("line_id").distinct())
+    known = stored.where(F.col("received_on").isin(days)).join(arriving_ids, "line_id", "left_semi")
+    return lines.join(known.selectExpr("line_id", "true AS _is_known"), "line_id", "left")

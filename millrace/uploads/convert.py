@@ -19,7 +19,7 @@ from millrace.functions.sql import literal
 from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.tables import BEST_LEVEL
 from millrace.sources.csv_objects import column_classes, record_blocks
-from millrace.storage import Location, TaskFiles, input_files, materialize, refuse_overlap
+from millrace.storage import Location, TaskFiles, input_locations, materialize, refuse_overlap
 from millrace.uploads.schemas import parse_uploads
 
 _TYPES = ("bigint", "double", "boolean", "string")
@@ -54,7 +54,7 @@ def convert_latest(
     under a fixed name that is swapped in whole, which makes task retries and reruns harmless.
     """
     spark = uploads.sparkSession
-    refuse_overlap(spark, target, input_files(uploads))
+    refuse_overlap(spark, target, input_locations(uploads))
     parsed = parse_uploads(_last_versions(uploads), "object_key", "upload_id")
     types = f"transform({column_classes()}, _classes -> {cells.inferred_type('_classes')})"
     blocks = bind(parsed, "types", f"IF(fault IS NULL, {types}, NULL)").withColumn(

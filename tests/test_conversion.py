@@ -17,6 +17,7 @@ from millrace.frames import local_frame
 from millrace.records.archives import write_archive
 from millrace.sinks.objects import write_objects
 from millrace.sinks.tables import read_csv_export, write_csv, write_parquet
+from millrace.sources.folders import list_objects
 from millrace.storage import scratch_database
 from tests.plain import basics
 from tests.support import assert_same_rows, read_tree, write_tree
@@ -58,7 +59,7 @@ def test_header_fields_are_only_ever_names(spark, tmp_path, to):
 
 def test_a_target_that_overlaps_the_source_is_refused(spark, source, tmp_path):
     (tmp_path / "alias").symlink_to(source)
-    feed = Feed.at(spark, source)
+    feed = Feed(list_objects(spark, source).where("n_bytes > 0"))
     for target in (
         source,
         f"file://{source}/",

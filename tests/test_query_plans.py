@@ -10,7 +10,7 @@ from millrace.plans import county
 from millrace.plans.county import FEED_HEADER
 from millrace.sources.tables import load_table
 from millrace.uploads.schemas import upload_columns
-from tests.support import plan_of
+from tests.support import plan_of, write_tree
 
 
 def test_a_feed_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
@@ -26,6 +26,13 @@ def test_uploads_are_parsed_once_and_typed_without_a_shuffle(spark, awkward_dir)
     assert plan.count("makeValid") == 1
 
 
+def test_rows_read_from_a_listing_are_never_broadcast_on_a_guess(spark, tmp_path):
+    folder = write_tree(tmp_path, {"a.csv": b"n\n1\n"})
+    for location in (folder, f"{folder}/a.csv"):
+        rows = Feed.at(spark, location, ["n"]).cells()
+        assert "Broadcast" not in plan_of(rows.join(rows, "n"))
+
+
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(100 * cores, numPartitions=cores).write.parquet(str(tmp_path / "many.parquet"))
