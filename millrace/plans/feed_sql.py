@@ -56,6 +56,8 @@ def _columns(convert: Callable[[str, str], str]) -> str:
 
 _FEED = _parsed("county_objects")
 _CELLS = _columns(lambda cell, name: f"nullif({cell}, '')")
+
+# SQL cannot infer types. These hold for a feed whose codes are all digits; on any other, the casts fail.
 _INFERRED_TYPES = FEED_TYPES | {"code": "bigint"}
 
 FEED_SHAPE = f"""{_FEED}

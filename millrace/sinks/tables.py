@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql import identifier
-from millrace.storage import input_locations, refuse_overlap
+from millrace.storage import input_locations, refuse_foreign_content, refuse_overlap
 
 # Exports get the best gzip level. Working tables get zlib's usual one, which writes them in about two thirds of
 # the time for about 1% more bytes.
@@ -57,8 +57,9 @@ def gzip_options(level: int) -> dict[str, str]:
 
 
 def replacing_writer(frame: DataFrame, target: str, inputs: Iterable[str] = ()) -> DataFrameWriter:
-    """A writer that replaces ``target``, once that is known to overlap neither the frame's files nor ``inputs``."""
+    """A writer that replaces ``target``, once that is known to hold only earlier output and none of the input."""
     refuse_overlap(frame.sparkSession, target, [*inputs, *input_locations(frame)])
+    refuse_foreign_content(frame.sparkSession, target)
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

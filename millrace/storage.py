@@ -20,6 +20,9 @@ LISTED_LOCATION = "listed_location"
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _URI = re.compile(r"(?s)([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)")
 
+# Parts, partition folders, markers and reports, and checksums.
+_WRITTEN_NAME = re.compile(r"(?s)part-.*|[^=]+=.*|_.*|\..*\.crc")
+
 
 class Location:
     """A path or URI, resolved through the session's Hadoop file systems."""
@@ -110,6 +113,18 @@ def refuse_overlap(spark: SparkSession, target: str, inputs: Iterable[str]) -> N
             raise ValueError(f"The target {target} overlaps the input {source}")
 
 
+def refuse_foreign_content(spark: SparkSession, target: str) -> None:
+    """Raise unless ``target`` is new or holds only what a writer leaves, so that a mistyped path costs no files."""
+    location = Location(spark, target)
+    if not location.exists():
+        return
+    if location.is_file():
+        raise ValueError(f"The target {target} is a file")
+    for entry in location.find("*"):
+        if not _WRITTEN_NAME.fullmatch(entry.rpartition("/")[2]):
+            raise ValueError(f"The target {target} holds {entry}, which is not earlier output")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new location in the cluster's shared checkpoint folder."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -84,6 +84,16 @@ def test_a_sink_refuses_the_files_that_its_frame_reads(spark, tmp_path, sink):
     assert spark.read.parquet(stored).count() == 3
 
 
+@pytest.mark.parametrize("sink", [write_parquet, write_csv, write_archive])
+def test_a_sink_replaces_nothing_but_earlier_output(spark, tmp_path, sink):
+    files = {"papers/thesis.txt": b"mine", "project/.git/HEAD": b"mine"}
+    write_tree(tmp_path, files)
+    for target in ("papers", "papers/thesis.txt", "project", ""):
+        with pytest.raises(ValueError, match="is a file|not earlier output"):
+            sink(spark.range(1), str(tmp_path / target))
+    assert read_tree(tmp_path) == files
+
+
 def test_overrides_keep_codes_and_fail_on_bad_values(spark, source, tmp_path):
     table = convert.convert_csv(spark, source, str(tmp_path / "out"), overrides={"code": "string"}).table
     assert table.dtypes == [("state", "string"), ("code", "string"), ("population", "bigint")]
