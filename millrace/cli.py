@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.catalog.crawl import crawl_folder
+from millrace.catalog.crawl import crawl_folder, crawl_parquet_tables
 from millrace.catalog.crawlers import start_crawler
 from millrace.catalog.register import crawl_and_register, register_tables
 from millrace.catalog.rewrite import compact_parquet_tables, convert_csv_tables
@@ -74,7 +74,7 @@ def _convert_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _compact_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite a lake's Parquet tables as registered tables of few large files."""
-    crawl = crawl_folder(spark, options.root)
+    crawl = crawl_parquet_tables(spark, options.root)
     source = register_tables(crawl, crawl.stored_as("parquet"), scratch_database(spark))
     return compact_parquet_tables(source, options.target, options.database)
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.catalog.ddl import publish_parquet
-from millrace.feeds.feed import Feed, union_by_name
+from millrace.feeds.feed import Feed
 from millrace.records.archives import read_archive, write_archive
 from millrace.records.layout import measure_layout
 from millrace.sinks.tables import (
@@ -86,9 +86,9 @@ def to_catalog_table(
 
 def to_united_parquet(feed: Feed, target: str, columns: Sequence[str]) -> Conversion:
     """Store ``columns`` as text from every sound object, matched by name. Only faulty objects are rejected."""
-    rows = union_by_name(feed.parsed, columns)
+    faulty = feed.rejected().where("reason <> 'wrong_header'")
+    rows = feed.rows_by_name(columns)
     write_parquet(rows, target, level=USUAL_LEVEL, inputs=feed.inputs)
-    faulty = feed.parsed.where("fault IS NOT NULL AND piece = 0").selectExpr("object_key", "fault AS reason")
     return Conversion(feed.spark.read.schema(rows.schema).parquet(target), save_rejected(faulty, target))
 
 

@@ -25,7 +25,7 @@ _TOTALS = (
     "coalesce(sum(IF(accepted, n_records, 0)), 0) AS n_rows",
     "count_if(piece = 0 AND accepted) AS n_objects",
     "count_if(piece = 0 AND NOT accepted) AS n_rejected",
-    "coalesce(max(IF(accepted, n_records, 0)), 0) AS largest_piece",
+    "coalesce(max(IF(fault IS NULL, n_records, 0)), 0) AS largest_piece",
 )
 
 
@@ -99,6 +99,21 @@ class Feed:
         places = {name: str(place) for place, name in enumerate(self.columns)}
         return _split(self._evened_out(accepted), keep).selectExpr(*keep, *_values_at(places, tokens))
 
+    def rows_by_name(self, columns: Sequence[str]) -> DataFrame:
+        """The records of all sound objects, accepted or not, as ``object_key`` and the text ``columns``.
+
+        Names match with outer spaces and ASCII case ignored, and the leftmost of two counts. Columns that an object
+        lacks and missing cells are null. The places are looked up once per object.
+        """
+        wanted = ", ".join(f"int(array_position(_names, {loose_name(literal(name))})) - 1" for name in columns)
+        located = (
+            self.parsed.where("fault IS NULL")
+            .selectExpr("object_key", "records", f"transform(header, _name -> {loose_name('_name')}) AS _names")
+            .selectExpr("object_key", "records", f"array({wanted}) AS _places")
+        )
+        values = _values_at({name: f"_places[{place}]" for place, name in enumerate(columns)})
+        return _split(self._evened_out(located), ["object_key", "_places"]).selectExpr("object_key", *values)
+
     def typed_rows(self, overrides: Mapping[str, str] | None = None) -> DataFrame:
         """The accepted records with types inferred from all of them, or declared in ``overrides``."""
         overrides = overrides or {}
@@ -151,12 +166,14 @@ class Feed:
         is_accepted = f"{self.verdict} = 'accepted' AS accepted"
         return self._take_inventory(classify).selectExpr("*", is_accepted)
 
-    def _evened_out(self, accepted: DataFrame) -> DataFrame:
+    def _evened_out(self, objects: DataFrame) -> DataFrame:
         """Shuffle the records only if an inventory has shown that one object would hold up the whole job."""
-        totals, cores = self._totals, self.spark.sparkContext.defaultParallelism
-        if totals is None or totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
-            return accepted
-        blocks = accepted.withColumn("records", F.expr(f"explode({record_blocks(1000)})"))
+        if self._inventory is None:
+            return objects
+        totals, cores = self.totals(), self.spark.sparkContext.defaultParallelism
+        if totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
+            return objects
+        blocks = objects.withColumn("records", F.expr(f"explode({record_blocks(1000)})"))
         return blocks.repartition(max(cores, totals.n_rows // TASK_ROWS))
 
 
@@ -165,22 +182,6 @@ def text_schema(header: Sequence[str]) -> str:
     return ", ".join(f"{identifier(name)} string" for name in unique_names(header))
 
 
-def union_by_name(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of all sound objects as ``object_key`` and ``columns``, whatever each object's header.
-
-    Names match with outer spaces and ASCII case ignored, and the leftmost of two counts. Columns that an object
-    lacks and missing cells are null. The places are looked up once per object.
-    """
-    wanted = ", ".join(f"int(array_position(_names, {loose_name(literal(name))})) - 1" for name in columns)
-    located = (
-        parsed.where("fault IS NULL")
-        .selectExpr("object_key", "records", f"transform(header, _name -> {loose_name('_name')}) AS _names")
-        .selectExpr("object_key", "records", f"array({wanted}) AS _places")
-    )
-    places = {name: f"_places[{place}]" for place, name in enumerate(columns)}
-    return _split(located, ["object_key", "_places"]).selectExpr("object_key", *_values_at(places))
-
-
 def _split(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     records = parsed.selectExpr(*keep, "explode(records) AS _record")
     return records.selectExpr(*keep, f"{dialect.fields('_record')} AS _fields")
