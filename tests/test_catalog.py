@@ -177,3 +177,11 @@ def test_the_command_line_registers_tables(spark, tmp_path, database, command, t
     root = write_tree(tmp_path / "lake", {"text/a.csv": b"n\n1\n", "stored/a.parquet": parquet_bytes(n=[1])})
     main([command, root, database, *([] if command == "crawl" else [str(tmp_path / "out")])])
     assert_same_rows(spark.table(f"{database}.{table}"), [(1,)])
+
+
+def test_the_command_line_starts_a_crawler_by_name(spark, awkward_dir, tmp_path, database, capsys):
+    arguments = ["start-crawler", write_tree(tmp_path, awkward.LAKE), database, f"{awkward_dir}/crawlers.parquet"]
+    main([*arguments, "bad"])
+    assert "cut -> bad_file" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="1"):
+        main([*arguments, "unknown"])

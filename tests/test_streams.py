@@ -12,14 +12,16 @@ from millrace.frames import local_frame
 from millrace.plans import streams
 from millrace.plans.county import FEED_HEADER, FEED_TYPES, SCHEMAS
 from millrace.sinks.batches import BatchedOutput
+from millrace.sources.folders import list_objects
 from millrace.streaming.feed import FeedStream
 from millrace.streaming.lines import LineStream
+from millrace.streaming.partitions import PartitionStream
 from tests.plain import basics
 from tests.plain import exports as plain_exports
 from tests.plain import feed as plain_feed
 from tests.plain import lake as plain_lake
 from tests.plain import uploads as plain_uploads
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tree
 
 
 @pytest.fixture
@@ -119,3 +121,17 @@ def test_a_record_that_breaks_a_declared_type_is_quarantined_alone(spark, tmp_pa
     job.start(spark.readStream.schema(objects.schema).parquet(str(tmp_path / "in"))).awaitTermination()
     assert_same_rows(job.rows(), [("a", "2024-05", 1, True)])
     assert_same_rows(job.quarantine(), [("a", "2024-05", "bad_n", "1.5,yes")])
+
+
+def test_a_running_stream_counts_the_files_that_notifications_point_at(spark, tmp_path):
+    root, notices = write_tree(tmp_path / "lake", {"t/a.csv": b"n\n1\n2\n", "t/b.csv": b""}), tmp_path / "notices"
+    notices.mkdir()
+    listing, job = list_objects(spark, root), PartitionStream(spark, str(tmp_path / "out"))
+    query = job.start(spark.readStream.schema(listing.schema).parquet(str(notices)), interval="100 milliseconds")
+    try:
+        for key, expected in (("t/a.csv", (1, 0, 2)), ("t/b.csv", (2, 1, 2))):
+            listing.where(f"object_key = '{key}'").write.mode("append").parquet(str(notices))
+            query.processAllAvailable()
+            assert_same_rows(job.partitions().select("n_files", "n_unreadable", "n_rows"), [expected])
+    finally:
+        query.stop()
