@@ -38,8 +38,7 @@ def read_in_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFram
     All pieces of a file carry its ``fault``, its ``header`` and ``header_piece``, the piece that holds the header.
     Numbers rise from 0, with gaps. A file with the fault ``bad_gzip`` or ``open_quote`` gives one empty piece.
     """
-    plain = materialize(_plain_sources(files, gzipped))
-    total_bytes = plain.agg(F.sum("size")).first()[0]
+    plain, total_bytes = _plain_sources(files, gzipped)
     probed = map_objects(
         deal_out(_ranges(plain, piece_bytes), total_bytes),
         partial(_probe_range, TaskFiles(), piece_bytes),
@@ -57,18 +56,21 @@ def read_in_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFram
     return map_objects(deal_out(pieces, total_bytes), partial(_read, TaskFiles()), extent, "body binary", drop=extent)
 
 
-def _plain_sources(files: DataFrame, gzipped: str) -> DataFrame:
-    """Gzip cannot be entered in the middle, so such a file is first streamed into a plain copy in scratch space."""
+def _plain_sources(files: DataFrame, gzipped: str) -> tuple[DataFrame, int]:
+    """Where each file can be read uncompressed, and their bytes in total.
+
+    Gzip cannot be entered in the middle, so such a file is first streamed into a plain copy in scratch space.
+    """
+    marked = files.selectExpr("path", "n_bytes AS size", f"{gzipped} AS gzipped")
+    plain_bytes, compressed_bytes = marked.selectExpr("sum(IF(gzipped, 0, size))", "sum(IF(gzipped, size, 0))").first()
+    plain = marked.where("NOT gzipped").selectExpr("path", "path AS source", "size", "string(NULL) AS fault")
+    if not compressed_bytes:
+        return plain, plain_bytes
     spark = files.sparkSession
     inflate = partial(_inflate_to, TaskFiles(), Location(spark, scratch_folder(spark, "inflated")).uri)
-    marked = files.selectExpr("path", "n_bytes", f"{gzipped} AS gzipped")
-    plain = marked.where("NOT gzipped").selectExpr("path", "path AS source", "n_bytes AS size", "string(NULL) AS fault")
-    compressed = marked.where("gzipped")
-    compressed_bytes = compressed.agg(F.sum("n_bytes")).first()[0]
-    if compressed_bytes is None:
-        return plain
-    paths = deal_out(compressed.select("path"), compressed_bytes)
-    return plain.union(open_objects(paths, inflate, ["path"], "source string, size bigint, fault string"))
+    paths = deal_out(marked.where("gzipped").select("path"), compressed_bytes)
+    copies = materialize(open_objects(paths, inflate, ["path"], "source string, size bigint, fault string"))
+    return plain.union(copies), plain_bytes + copies.agg(F.sum("size")).first()[0]
 
 
 def _ranges(plain: DataFrame, piece_bytes: int) -> DataFrame:

@@ -72,6 +72,9 @@ def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFr
 
 def _walk(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = TaskFiles().resolve(base)
+    if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
+        # Going on would list nothing, and a conversion would then replace its target with an empty table.
+        raise FileNotFoundError(f"This executor cannot reach {base}")
     queue = deque(key for batch in batches for key in batch["object_key"].to_pylist())
     budget += len(queue)
     while queue and budget:
