@@ -38,22 +38,23 @@ def read_in_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFram
     All pieces of a file carry its ``fault``, its ``header`` and ``header_piece``, the piece that holds the header.
     Numbers rise from 0, with gaps. A file with the fault ``bad_gzip`` or ``open_quote`` gives one empty piece.
     """
+    store = TaskFiles(files.sparkSession)
     plain, total_bytes = _plain_sources(files, gzipped)
     probed = map_objects(
         deal_out(_ranges(plain, piece_bytes), total_bytes),
-        partial(_probe_range, TaskFiles(), piece_bytes),
+        partial(_probe_range, store, piece_bytes),
         ["source", "size", "piece"],
         "start_if_outside bigint, start_if_inside bigint, open_if_outside boolean, open_if_inside boolean",
     )
     extent = ["source", "start", "stop"]
     measured = map_objects(
         deal_out(_settle_boundaries(probed), total_bytes),
-        partial(_measure_piece, TaskFiles()),
+        partial(_measure_piece, store),
         extent,
         "first_record binary, widest int",
     )
     pieces = materialize(_with_verdicts(measured).join(files, "path"))
-    return map_objects(deal_out(pieces, total_bytes), partial(_read, TaskFiles()), extent, "body binary", drop=extent)
+    return map_objects(deal_out(pieces, total_bytes), partial(_read, store), extent, "body binary", drop=extent)
 
 
 def _plain_sources(files: DataFrame, gzipped: str) -> tuple[DataFrame, int]:
@@ -67,7 +68,7 @@ def _plain_sources(files: DataFrame, gzipped: str) -> tuple[DataFrame, int]:
     if not compressed_bytes:
         return plain, plain_bytes
     spark = files.sparkSession
-    inflate = partial(_inflate_to, TaskFiles(), Location(spark, scratch_folder(spark, "inflated")).uri)
+    inflate = partial(_inflate_to, TaskFiles(spark), Location(spark, scratch_folder(spark, "inflated")).uri)
     paths = deal_out(marked.where("gzipped").select("path"), compressed_bytes)
     copies = materialize(open_objects(paths, inflate, ["path"], "source string, size bigint, fault string"))
     return plain.union(copies), plain_bytes + copies.agg(F.sum("size")).first()[0]

@@ -36,7 +36,7 @@ def list_objects(
         raise FileNotFoundError(f"There is nothing at {location}")
     if root.is_file():
         base, _, name = root.uri.rpartition("/")
-        files = materialize(_of_unknown_size(spark, [name]).mapInArrow(partial(_describe_files, base), _ENTRY_DDL))
+        files = materialize(_of_unknown_size(spark, [name]).mapInArrow(partial(_describe_files, TaskFiles(spark), base), _ENTRY_DDL))
     else:
         base = root.uri.rstrip("/")
         starts = [""] if folders is None else sorted(filter(_is_visible_name, set(folders)))
@@ -53,8 +53,8 @@ def _of_unknown_size(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(list(zip(keys)), 1), "object_key string")
 
 
-def _describe_files(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = TaskFiles().resolve(base)
+def _describe_files(store: TaskFiles, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = store.resolve(base)
     for batch in batches:
         yield _batch([_entry(key, filesystem.get_file_info(f"{root}/{key}")) for key in batch[0].to_pylist()])
 
@@ -62,7 +62,7 @@ def _describe_files(base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFrame:
     found = []
     while True:
-        entries = materialize(unvisited.mapInArrow(partial(_walk, base, folders_per_task), _ENTRY_DDL))
+        entries = materialize(unvisited.mapInArrow(partial(_walk, TaskFiles(unvisited.sparkSession), base, folders_per_task), _ENTRY_DDL))
         found.append(entries.where("NOT is_folder"))
         unvisited = entries.where("is_folder").select("object_key")
         if unvisited.isEmpty():
@@ -70,8 +70,8 @@ def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFr
         unvisited = unvisited.repartition(unvisited.sparkSession.sparkContext.defaultParallelism)
 
 
-def _walk(base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = TaskFiles().resolve(base)
+def _walk(store: TaskFiles, base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = store.resolve(base)
     if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
         # Going on would list nothing, and a conversion would then replace its target with an empty table.
         raise FileNotFoundError(f"This executor cannot reach {base}")

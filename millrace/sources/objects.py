@@ -29,7 +29,7 @@ def is_listing(objects: DataFrame) -> bool:
 def open_objects(objects: DataFrame, function: Callable[..., tuple], inputs: Sequence[str], outputs: str) -> DataFrame:
     """Add the columns ``outputs`` from ``function(file, *inputs)``. A null body opens as an empty file."""
     listed = is_listing(objects)
-    files = TaskFiles()
+    files = TaskFiles(objects.sparkSession)
 
     def visit(source, *arguments):
         with files.open(source) if listed else pa.BufferReader(source or b"") as file:

@@ -33,12 +33,13 @@ def stream_table(
 
 
 def _spread(table: DataFrame, location: Location) -> DataFrame:
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     n_files, n_bytes = location.usage()
-    is_narrow = n_files < cores and (n_bytes < cores * _SMALLEST_SPLIT or _row_groups(location) < cores)
+    is_narrow = n_files < cores and (n_bytes < cores * _SMALLEST_SPLIT or _row_groups(spark, location) < cores)
     return table.repartition(cores) if is_narrow else table
 
 
-def _row_groups(location: Location) -> int:
-    filesystem, path = TaskFiles().resolve(location.uri)
+def _row_groups(spark: SparkSession, location: Location) -> int:
+    filesystem, path = TaskFiles(spark).resolve(location.uri)
     return sum(file.num_row_groups for file in ds.dataset(path, filesystem=filesystem).get_fragments())

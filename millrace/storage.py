@@ -1,5 +1,6 @@
 """Locations on shared storage: their metadata, scratch space, and access from inside tasks."""
 
+import json
 import os
 import re
 import tempfile
@@ -20,6 +21,15 @@ LISTED_LOCATION = "listed_location"
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _URI = re.compile(r"(?s)([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)")
 
+# Hadoop's fs.s3a settings, and what PyArrow's client calls them.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 # Parts, partition folders, markers and reports, and checksums.
 _WRITTEN_NAME = re.compile(r"(?s)part-.*|[^=]+=.*|_.*|\..*\.crc")
 
@@ -30,7 +40,7 @@ class Location:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = path.getFileSystem(_hadoop_settings(spark))
         self._path = self._fs.makeQualified(path)
         self.uri: str = self._path.toString()
 
@@ -70,18 +80,41 @@ class Location:
 
 
 class TaskFiles:
-    """Opens qualified URIs inside a Python task, where Hadoop is out of reach, with one client per store."""
+    """Opens qualified URIs inside a Python task, where Hadoop is out of reach, with one client per store.
+
+    It is made from the session and sent along with the task's function, so tasks reach an S3 store with the same
+    endpoint and credentials as Spark itself.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        self._s3_settings = _s3_settings(spark)
         self._stores: dict[tuple[str, str], tuple[arrow_fs.FileSystem, str]] = {}
 
     def resolve(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
         scheme, authority, path = _split(uri)
         if (scheme, authority) not in self._stores:
-            self._stores[scheme, authority] = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+            self._stores[scheme, authority] = (
+                (arrow_fs.S3FileSystem(**self.s3_options(authority)), authority)
+                if scheme == "s3"
+                else arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+            )
         filesystem, base = self._stores[scheme, authority]
         return filesystem, base.rstrip("/") + path
 
+    def s3_options(self, bucket: str) -> dict[str, str | bool]:
+        """The arguments of a bucket's client. Settings for that bucket come before the general ones."""
+
+        def setting(name: str) -> str:
+            return self._s3_settings.get(f"bucket.{bucket}.{name}", self._s3_settings.get(name, "")).strip()
+
+        options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+        options["scheme"] = "http" if setting("connection.ssl.enabled").lower() == "false" else "https"
+        if "endpoint_override" in options:
+            options["force_virtual_addressing"] = setting("path.style.access").lower() != "true"
+        if setting("aws.credentials.provider").endswith("AnonymousAWSCredentialsProvider"):
+            options["anonymous"] = "access_key" not in options
+        return options
+
     def open(self, uri: str) -> pa.NativeFile:
         filesystem, path = self.resolve(uri)
         return filesystem.open_input_file(path)
@@ -157,6 +190,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _hadoop_settings(spark: SparkSession):
+    """Hadoop's configuration as Spark's readers see it, with what was set on the running session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _s3_settings(spark: SparkSession) -> dict[str, str]:
+    settings = _hadoop_settings(spark).getPropsWithPrefix("fs.s3a.")
+    # One JSON text instead of a call into the JVM for each entry.
+    return json.loads(spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(settings))
+
+
 def _split(uri: str) -> tuple[str, str, str]:
     scheme, authority, path = _URI.fullmatch(uri).groups("")
     return ("s3" if scheme in ("s3a", "s3n") else scheme), authority, path

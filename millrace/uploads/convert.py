@@ -62,7 +62,7 @@ def convert_latest(
     )
     split = bind(blocks, "_rows", f"transform(coalesce(records, array()), _record -> {dialect.fields('_record')})")
     row_groups = split.selectExpr("object_key", "upload_id", "fault", "header", "types", f"{_columns()} AS columns")
-    store = partial(_store_tables, Location(spark, target).uri, level)
+    store = partial(_store_tables, TaskFiles(spark), Location(spark, target).uri, level)
     return materialize(row_groups.mapInArrow(store, from_arrow_schema(_REPORT)))
 
 
@@ -82,9 +82,10 @@ def _columns() -> str:
     return f"transform(types, (_type, _place) -> struct({', '.join(slots)}))"
 
 
-def _store_tables(target: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_tables(
+    files: TaskFiles, target: str, level: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Nothing was shuffled since the uploads were cut, so the row groups of each arrive together and in order."""
-    files = TaskFiles()
     row_groups = (group for batch in batches for group in batch.to_struct_array())
     uploads = groupby(row_groups, key=lambda group: group["upload_id"].as_py())
     reports = (_store_table(files, target, level, own_groups) for _, own_groups in uploads)
