@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import one_row_per_id, stored, with_offsets
+from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
 from millrace.llm.words import words_of
 from millrace.operators.skew import broadcast_if_small
 
@@ -54,7 +54,7 @@ class Mixture:
         )
         words = F.transform("_parts", lambda part: F.slice("_words", part["start"] + 1, part["n_words"]))
         return (
-            self.docs.join(passes, "doc_id")
+            self.docs.join(growing(passes), "doc_id")
             .select("*", F.explode(F.array(F.when(~F.col("_is_whole"), words_of("text")))).alias("_words"))
             .withColumn("text", F.when(F.col("_is_whole"), F.col("text")).otherwise(F.concat_ws(" ", F.flatten(words))))
             .select(*self.docs.columns, "epoch")
@@ -68,7 +68,7 @@ class Mixture:
         piece = F.struct("slot_start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words"))
         return (
             self.docs.select("doc_id", "source", "text")
-            .join(parts, "doc_id")
+            .join(growing(parts), "doc_id")
             .select("source", "parts", words_of("text").alias("words"))
             .select("source", "words", F.inline("parts"))
             .select("shard", "slot", "source", piece.alias("piece"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, changes, covered, gram_hashes, items_of, rows_at, text_slices, true_runs
-from millrace.llm.tables import stored
+from millrace.llm.tables import growing, stored
 
 # Gives the units of some texts end to end, and the offsets that divide them.
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -56,7 +56,7 @@ def shared_seeds(docs: DataFrame, units_of: Units, gram: int, window: int) -> Da
         .groupBy("anchor", F.col("doc_id").alias("source_id"))
         .agg(F.min("at").alias("source_at"))
     )
-    return shared.join(stored(earliest, "earliest-seeds"), "anchor").drop("anchor")
+    return shared.join(growing(stored(earliest, "earliest-seeds")), "anchor").drop("anchor")
 
 
 def chained(seeds: DataFrame, *alike: str) -> DataFrame:
@@ -73,7 +73,7 @@ def chained(seeds: DataFrame, *alike: str) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``spans``, the list of a document's rows among ``doc_id, start, end``, or null if it has none."""
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(stored(lists, "spans"), "doc_id", "left")
+    return docs.join(growing(stored(lists, "spans")), "doc_id", "left")
 
 
 def units_in_spans(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, covered, items_of, offsets_of, places_in, rows_at, text_slices, true_runs
 from millrace.llm.seeds import chained, shared_seeds, span_lists, units_in_spans, with_spans
-from millrace.llm.tables import one_row_per_id, stored
+from millrace.llm.tables import growing, one_row_per_id, stored
 from millrace.llm.words import Words, split_words, words_of
 
 _FINDINGS = "doc_id long, start int, end int, fingerprint binary"
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50, anchor_words:
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     seeds = shared_seeds(docs, _word_hashes, min(anchor_words, window), window)
-    chains = stored(_with_source_words(stored(_chains(seeds), "chains"), docs, window), "chains")
+    chains = growing(stored(_with_source_words(stored(_chains(seeds), "chains"), docs, window), "chains"))
     findings = stored(docs.join(chains, "doc_id").mapInArrow(partial(_extend, window), _FINDINGS), "repeats")
 
     unsettled = findings.where("fingerprint IS NOT NULL")
@@ -81,7 +81,7 @@ def _with_source_words(chains: DataFrame, docs: DataFrame, window: int) -> DataF
     wanted = chains.groupBy("source_id").agg(F.collect_set("page").alias("pages"))
     pages = (
         docs.withColumnRenamed("doc_id", "source_id")
-        .join(wanted, "source_id")
+        .join(growing(wanted), "source_id")
         .select("source_id", "pages", words_of("text").alias("words"))
         .select("source_id", "words", F.explode("pages").alias("page"))
         .withColumn("words", F.concat_ws(" ", F.slice("words", page_start + 1, _PAGE_WORDS + 2 * window)))
@@ -89,7 +89,7 @@ def _with_source_words(chains: DataFrame, docs: DataFrame, window: int) -> DataF
     start, end = F.greatest("source_first", F.lit(0)), F.col("source_first") + F.col("n_windows") + window - 1
     opposite = F.concat_ws(" ", F.slice(F.split("words", " "), start - page_start + 1, end - start))
     return (
-        chains.join(pages, ["source_id", "page"])
+        chains.join(growing(pages), ["source_id", "page"])
         .withColumns({"source_words": opposite, "overhang": start - F.col("source_first")})
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("starts", "n_windows", "overhang", "source_words")).alias("chains"))

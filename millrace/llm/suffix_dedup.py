@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, bytes_of, offsets_of, rows_at, text_slices, true_runs
 from millrace.llm.bwt import Merge, transform
 from millrace.llm.seeds import chained, shared_seeds, span_lists, units_in_spans, with_spans
-from millrace.llm.tables import one_row_per_id, stored, with_offsets
+from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
 
 _SHARDS = "bucket long, symbols binary, stretches array<struct<digest:binary,n_copies:long,is_split:boolean>>"
 _INTERVALS = "digest binary, skip int, n_windows int, fingerprint binary"
@@ -85,7 +85,7 @@ def _stretches(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
     runs = chained(paged, "family", "page").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
     return (
         docs.select("doc_id", F.col("text").cast("binary"))
-        .join(stored(runs, "runs"), "doc_id")
+        .join(growing(stored(runs, "runs")), "doc_id")
         .select("doc_id", "text", F.inline("runs"))
         .selectExpr("doc_id", "family", "first", f"substring(text, first + 1, n_windows + {window - 1}) AS content")
         .withColumn("digest", F.unhex(F.sha2("content", 256)))

@@ -32,6 +32,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that Spark never broadcasts it on a guess from its
+    compressed size."""
+    return rows.hint("merge")
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str | Column], size: Column) -> DataFrame:
     """Add ``offset``: the sum of ``size`` over all rows before this one in a unique ``order``.
 
