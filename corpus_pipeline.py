@@ -14,7 +14,7 @@ from millrace.llm.decontamination import flag_contaminated
 from millrace.llm.importance import select_by_labels
 from millrace.llm.minhash import MinHash, near_duplicates
 from millrace.llm.mixing import mix_sources
-from millrace.llm.tables import one_row_per_id, stored
+from millrace.llm.tables import growing, one_row_per_id, stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,4 +63,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return one_row_per_id(docs, *DOCUMENT_COLUMNS).join(stored(kept.select("doc_id"), "kept"), "doc_id", "left_semi")
+    kept_ids = growing(stored(kept.select("doc_id"), "kept"))
+    return one_row_per_id(docs, *DOCUMENT_COLUMNS).join(kept_ids, "doc_id", "left_semi")
