@@ -1,48 +1,46 @@
 """Record archives: a folder of ``part-*.bin.gz`` files with the layout beside them in ``_layout.json``.
 
-Decompressed, a part is whole records back to back. Tasks compress blocks of records into gzip members and hand
-them to Spark's text writer, so an archive goes through the cluster's own file systems and commit protocol like
-any table. That writer insists on a separator after each value. A member ends with its size, whose last byte is
-zero, so each is passed on without that byte and NUL is the separator.
+Decompressed, a part is whole records back to back. Each task streams its rows into one part, which it writes under a
+temporary name and renames when it is whole, so a failed or repeated attempt adds nothing.
 """
 
 import gzip
-import io
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
-from millrace.frames import replace_columns, run_concurrently
+from millrace.frames import replace_columns
 from millrace.functions import keys
 from millrace.functions.compression import inflate_blocks
 from millrace.functions.sql import identifier
 from millrace.records import codec
 from millrace.records.layout import SPARK_TYPES, Layout, measure_layout
 from millrace.records.packing import values_or_failure
-from millrace.sinks.tables import BEST_LEVEL, replacing_writer
-from millrace.storage import Location
+from millrace.sinks.publishing import publishing
+from millrace.sinks.tables import BEST_LEVEL
+from millrace.storage import Location, TaskFiles, input_locations
 
 _LAYOUT_FILE = "_layout.json"
 _PART_ENDING = ".bin.gz"
-_MEMBERS_PER_PART = 128
 
 
 def write_archive(
     table: DataFrame, target: str, layout: Layout | None = None, *, level: int = BEST_LEVEL, inputs: Iterable[str] = ()
 ) -> Layout:
-    """Replace ``target`` with an archive of ``table``. The layout is stored last and marks it as complete."""
+    """Replace ``target`` with an archive of ``table``. The records and their layout are published together."""
     spark, layout = table.sparkSession, layout or measure_layout(table)
-    _write_parts(replacing_writer(_members(table, layout, level), target, inputs), target)
-    # Spark writes the first part even if it has no rows, and a file without bytes is not gzip.
-    for first_part in Location(spark, target).find("part-00000-*-c000.txt"):
-        if Location(spark, first_part).usage() == (1, 0):
-            Location(spark, first_part).write(_gzip(b"", level))
-    _name_parts(spark, target, "")
-    start_archive(spark, target, layout)
+    no_records = _gzip(b"", level)
+    with publishing(spark, target, [*inputs, *input_locations(table)]) as draft:
+        if not _write_parts(table, draft, layout, level):
+            Location(spark, f"{draft}/{_part_name(0)}").write(no_records)
+        start_archive(spark, draft, layout)
     return layout
 
 
@@ -56,12 +54,18 @@ def start_archive(spark: SparkSession, target: str, layout: Layout) -> None:
 
 
 def append_batch(table: DataFrame, target: str, folder_by: str, batch: int, *, level: int = BEST_LEVEL) -> None:
-    """Add rows under ``<folder_by>=<value>/batch=<batch>``. Writing a batch again replaces it, so retries are safe."""
+    """Add rows under ``<folder_by>=<value>/batch=<batch>``.
+
+    Each such folder appears whole. One that exists is left as it is, so writing the same batch again is safe.
+    """
     spark = table.sparkSession
-    members = _members(table.sortWithinPartitions(folder_by), read_layout(spark, target), level, folder_by)
-    writer = members.selectExpr("*", f"{batch} AS batch").write.partitionBy(folder_by, "batch")
-    _write_parts(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"), target)
-    _name_parts(spark, target, f"{folder_by}=*/batch={batch}/")
+    archive, layout = Location(spark, target), read_layout(spark, target)
+    with archive.draft_folder("batch") as draft:
+        for value in _write_parts(table.sortWithinPartitions(folder_by), draft, layout, level, folder_by):
+            folder = f"{archive.uri}/{folder_by}={_escaped(value)}"
+            if not Location(spark, f"{folder}/batch={batch}").exists():
+                Location(spark, folder).make_folder()
+                archive.rename(f"{draft}/{folder_by}={_escaped(value)}", f"{folder}/batch={batch}")
 
 
 def read_layout(spark: SparkSession, location: str) -> Layout:
@@ -85,64 +89,72 @@ def read_archive(
     columns = [f"{identifier(name)} {'binary' if name in texts else SPARK_TYPES[kinds[name]]}" for name in fields]
     files = spark.read.load(location, "binaryFile", pathGlobFilter=f"*{_PART_ENDING}", recursiveFileLookup=True)
     folder_value = keys.partition_value("split_part(path, '/', -3)") if folder_by else "string(NULL)"
-    parts = files.selectExpr("content", f"{folder_value} AS folder")
+    parts = files.selectExpr("path", f"{folder_value} AS folder")
     decoded = parts.mapInArrow(
-        partial(_decode_parts, layout, fields, with_record, folder_by),
+        partial(_decode_parts, TaskFiles(spark), layout, fields, with_record, folder_by),
         ", ".join(columns + ["record binary"] * with_record + folder),
     )
     return replace_columns(decoded, {name: f"make_valid_utf8(string({identifier(name)}))" for name in texts})
 
 
-def _members(table: DataFrame, layout: Layout, level: int, folder_by: str | None = None) -> DataFrame:
-    folder = identifier(folder_by) if folder_by else "NULL"
-    rows = table.selectExpr(values_or_failure(layout), f"string({folder}) AS folder")
-    members = rows.mapInArrow(partial(_compress, layout, level), "member binary, folder string")
-    return members.selectExpr("string(member) AS member", *([f"folder AS {folder}"] if folder_by else []))
+def _write_parts(
+    table: DataFrame, root: str, layout: Layout, level: int, folder_by: str | None = None
+) -> list[str | None]:
+    """Have each task write a part per value of ``folder_by``, by which its rows are sorted. Returns the values."""
+    store = TaskFiles(table.sparkSession)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = _part_name(TaskContext.get().partitionId())
+        for value, runs in groupby(_encoded_runs(layout, batches), itemgetter(0)):
+            folder = f"{root}/{folder_by}={_escaped(value)}" if folder_by else root
+            with store.replacing(f"{folder}/{name}") as part:
+                for _, records in runs:
+                    part.write(_gzip(records, level))
+            yield pa.record_batch({"folder": pa.array([value], pa.string())})
+
+    folder_value = f"string({identifier(folder_by) if folder_by else 'NULL'}) AS folder"
+    written = table.selectExpr(values_or_failure(layout), folder_value).mapInArrow(write, "folder string")
+    return [row.folder for row in written.distinct().collect()]
 
 
-def _compress(layout: Layout, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded_runs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, bytes]]:
     for block in codec.in_blocks(batches, layout):
         records = codec.encode(block["_values"], layout)
         runs = pc.run_end_encode(block["folder"])
         ends = runs.run_ends.to_pylist()
-        members = [_member_without_last_nul(records[start:end], level) for start, end in zip([0, *ends], ends)]
-        yield pa.record_batch({"member": pa.array(members, pa.binary()), "folder": runs.values})
+        for value, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield value, records[start:end].tobytes()
 
 
-def _member_without_last_nul(records: np.ndarray, level: int) -> bytes:
-    member = _gzip(records.tobytes(), level)
-    if member[-1]:
-        # Only a record of 16 MiB or more gets here. An empty member after it ends in NUL and adds no data.
-        member += _gzip(b"", level)
-    return member[:-1]
+def _part_name(number: int) -> str:
+    return f"part-{number:05d}{_PART_ENDING}"
 
 
-def _gzip(data: bytes, level: int) -> bytes:
-    return gzip.compress(data, level, mtime=0)
+def _escaped(value: str | None) -> str:
+    return keys.NULL_PARTITION if value is None else quote(value, safe="")
 
 
-def _write_parts(writer: DataFrameWriter, target: str) -> None:
-    writer.option("maxRecordsPerFile", _MEMBERS_PER_PART).text(target, compression="none", lineSep="\0")
-
-
-def _name_parts(spark: SparkSession, target: str, folders: str) -> None:
-    """Give the committed parts their proper ending in place of the text writer's."""
-    archive = Location(spark, target)
-    parts = archive.find(f"{folders}part-*.txt")
-    run_concurrently(spark, [partial(archive.rename, part, part.removesuffix(".txt") + _PART_ENDING) for part in parts])
+def _gzip(data: bytes, level: int) -> bytes:
+    return gzip.compress(data, level, mtime=0)
 
 
 def _decode_parts(
-    layout: Layout, fields: Sequence[str], with_record: bool, folder_by: str | None, batches: Iterator[pa.RecordBatch]
+    store: TaskFiles,
+    layout: Layout,
+    fields: Sequence[str],
+    with_record: bool,
+    folder_by: str | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     placed = {field.name: (field, offset) for field, offset in layout.with_offsets()}
     block_bytes = codec.records_per_block(layout) * layout.record_bytes
     for part in (part for batch in batches for part in batch.to_pylist()):
-        for block in inflate_blocks(io.BytesIO(part["content"]), block_bytes):
-            records = codec.as_matrix(block, layout)
-            columns = {name: codec.decode_field(records, *placed[name]) for name in fields}
-            if with_record:
-                columns["record"] = codec.as_binary(records)
-            if folder_by:
-                columns[folder_by] = pa.repeat(pa.scalar(part["folder"], pa.string()), len(records))
-            yield pa.record_batch(columns)
+        with store.open(part["path"]) as file:
+            for block in inflate_blocks(file, block_bytes):
+                records = codec.as_matrix(block, layout)
+                columns = {name: codec.decode_field(records, *placed[name]) for name in fields}
+                if with_record:
+                    columns["record"] = codec.as_binary(records)
+                if folder_by:
+                    columns[folder_by] = pa.repeat(pa.scalar(part["folder"], pa.string()), len(records))
+                yield pa.record_batch(columns)

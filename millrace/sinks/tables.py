@@ -1,19 +1,20 @@
 """Write a DataFrame as gzip Parquet or gzip CSV.
 
-Both go through Spark's own writer in overwrite mode, so the cluster's commit protocol keeps failed and repeated
-task attempts out of the result, and a rerun leaves one copy. A target that overlaps the files which the frame
-scans is refused. Spark does not know the files behind rows that came from a listing, so name those in ``inputs``.
+Both go through Spark's own writer, so the cluster's commit protocol keeps failed and repeated task attempts out of
+the result, and replace their target as :mod:`millrace.sinks.publishing` describes. A target that overlaps what the
+frame scans is refused. Spark does not know the files behind rows from a listing, so name those in ``inputs``.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql import identifier
-from millrace.storage import input_locations, refuse_foreign_content, refuse_overlap
+from millrace.sinks.publishing import publishing
+from millrace.storage import input_locations
 
 # Exports get the best gzip level. Working tables get zlib's usual one, which writes them in about two thirds of
 # the time for about 1% more bytes.
@@ -56,13 +57,6 @@ def gzip_options(level: int) -> dict[str, str]:
     return {"compression": "gzip", "zlib.compress.level": _ZLIB_LEVELS[level]}
 
 
-def replacing_writer(frame: DataFrame, target: str, inputs: Iterable[str] = ()) -> DataFrameWriter:
-    """A writer that replaces ``target``, once that is known to hold only earlier output and none of the input."""
-    refuse_overlap(frame.sparkSession, target, [*inputs, *input_locations(frame)])
-    refuse_foreign_content(frame.sparkSession, target)
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def write_parquet(
     frame: DataFrame,
     target: str,
@@ -72,8 +66,7 @@ def write_parquet(
     inputs: Iterable[str] = (),
 ) -> None:
     """Replace ``target`` with the rows of ``frame``. Each task writes what it holds; see :func:`cluster_by`."""
-    writer = replacing_writer(frame, target, inputs).options(**gzip_options(level))
-    writer.partitionBy(*partition_by).parquet(target)
+    _write(frame, target, inputs, "parquet", partition_by, gzip_options(level))
 
 
 def write_csv(
@@ -89,11 +82,11 @@ def write_csv(
 
     :func:`read_csv_export` brings every value back, except that an empty string becomes null.
     """
-    writer = replacing_writer(frame, target, inputs).options(**CSV_OPTIONS, **gzip_options(level))
+    options = CSV_OPTIONS | gzip_options(level) | {"maxRecordsPerFile": str(max_file_rows)}
     if len(frame.columns) - len(partition_by) == 1:
         # Unquoted, a null or all-space value alone on its line would be skipped as a blank line.
-        writer = writer.option("quoteAll", True)
-    writer.option("maxRecordsPerFile", max_file_rows).partitionBy(*partition_by).csv(target)
+        options["quoteAll"] = "true"
+    _write(frame, target, inputs, "csv", partition_by, options)
 
 
 def read_csv_export(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -120,3 +113,10 @@ def save_rejected(rejected: DataFrame, target: str) -> DataFrame:
     folder = f"{target}/_reports/rejected"
     write_parquet(rejected.hint("rebalance"), folder)
     return rejected.sparkSession.read.schema(rejected.schema).parquet(folder)
+
+
+def _write(
+    frame: DataFrame, target: str, inputs: Iterable[str], format_name: str, partition_by: Sequence[str], options: dict
+) -> None:
+    with publishing(frame.sparkSession, target, [*inputs, *input_locations(frame)], commits_itself=True) as folder:
+        frame.write.mode("append").format(format_name).options(**options).partitionBy(*partition_by).save(folder)

@@ -30,9 +30,6 @@ _S3_OPTIONS = {
     "session.token": "session_token",
 }
 
-# Parts, partition folders, markers and reports, and checksums.
-_WRITTEN_NAME = re.compile(r"(?s)part-.*|[^=]+=.*|_.*|\..*\.crc")
-
 
 class Location:
     """A path or URI, resolved through the session's Hadoop file systems."""
@@ -50,6 +47,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def is_empty(self) -> bool:
+        return not self._fs.listStatusIterator(self._path).hasNext()
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this location, and their bytes."""
         summary = self._fs.getContentSummary(self._path)
@@ -57,8 +57,7 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The URIs below this folder that match a glob."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
-        found = self._fs.globStatus(self._hadoop_path(f"{folder}/{pattern}"))
+        found = self._fs.globStatus(self._hadoop_path(f"{without_globs(self.uri)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
     def rename(self, source: str, destination: str) -> None:
@@ -67,6 +66,19 @@ class Location:
         if self._fs.exists(new_path) or not self._fs.rename(self._hadoop_path(source), new_path):
             raise OSError(f"Could not rename {source} to {destination}")
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    @contextmanager
+    def draft_folder(self, label: str) -> Iterator[str]:
+        """Make a new hidden folder in this one. It is removed in the end, unless it has been renamed into place."""
+        draft = f"{self.uri.rstrip('/')}/.{label}.draft-{uuid.uuid4().hex[:12]}"
+        self._fs.mkdirs(self._hadoop_path(draft))
+        try:
+            yield draft
+        finally:
+            self._fs.delete(self._hadoop_path(draft), True)
+
     def read(self) -> bytes:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
@@ -126,15 +138,31 @@ class TaskFiles:
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            yield stream
+        stream = filesystem.open_output_stream(draft, compression=None)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            filesystem.delete_file(draft)
+            raise
         filesystem.move(draft, path)
 
 
 def input_locations(frame: DataFrame) -> list[str]:
-    """The files that Spark's own readers scan for ``frame``, and the place it lists if it is a listing."""
-    listed = [field.metadata[LISTED_LOCATION] for field in frame.schema if LISTED_LOCATION in field.metadata]
-    return listed + [unquote(uri) for uri in frame.inputFiles()]
+    """The roots that Spark's own readers scan for ``frame``, and the place it lists if it is a listing."""
+    roots = [field.metadata[LISTED_LOCATION] for field in frame.schema if LISTED_LOCATION in field.metadata]
+    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for leaf in as_list(frame._jdf.queryExecution().analyzed().collectLeaves()):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots += [path.toString() for path in as_list(leaf.relation().location().rootPaths())]
+        elif leaf.nodeName() in ("HiveTableRelation", "DataSourceV2Relation"):
+            roots += map(unquote, frame.inputFiles())
+    return roots
+
+
+def without_globs(uri: str) -> str:
+    """The glob that matches just this location, whatever characters its name has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri)
 
 
 def refuse_overlap(spark: SparkSession, target: str, inputs: Iterable[str]) -> None:
@@ -146,18 +174,6 @@ def refuse_overlap(spark: SparkSession, target: str, inputs: Iterable[str]) -> N
             raise ValueError(f"The target {target} overlaps the input {source}")
 
 
-def refuse_foreign_content(spark: SparkSession, target: str) -> None:
-    """Raise unless ``target`` is new or holds only what a writer leaves, so that a mistyped path costs no files."""
-    location = Location(spark, target)
-    if not location.exists():
-        return
-    if location.is_file():
-        raise ValueError(f"The target {target} is a file")
-    for entry in location.find("*"):
-        if not _WRITTEN_NAME.fullmatch(entry.rpartition("/")[2]):
-            raise ValueError(f"The target {target} holds {entry}, which is not earlier output")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new location in the cluster's shared checkpoint folder."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
