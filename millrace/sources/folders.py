@@ -1,12 +1,16 @@
-"""List a folder tree as a DataFrame.
+"""List a file, a folder tree or a glob as a DataFrame.
 
 Spark's own file index keeps the whole listing in one process and hides empty files, which a validator has to
 report. Here tasks walk the tree and the listing stays distributed.
 """
 
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -20,31 +24,77 @@ _ENTRY_DDL = "object_key string, is_folder boolean, n_bytes bigint, modified_at
 _ENTRY_SCHEMA = pa.schema(
     {"object_key": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
+_ENTRIES_PER_BATCH = 10_000
+
+_GLOB = re.compile(r"(?s)([^*?\[{]*)/([^/]*[*?\[{].*)")
+_ALTERNATIVES = re.compile(r"(?s)(.*)\{([^{}]*)\}(.*)")
 
 
 def list_objects(
-    spark: SparkSession, location: str, *, folders: Sequence[str] | None = None, folders_per_task: int = 1000
+    spark: SparkSession, location: str, *, folders: Sequence[str] | None = None, folders_per_task: int = 64
 ) -> DataFrame:
     """One row per file at or below ``location``: ``object_key, path, n_bytes, modified_at`` (UTC).
 
-    Keys are relative to ``location``. Names that start with ``_`` or ``.`` are skipped with all below them.
-    ``folders`` limits the walk to those children. A task opens at most ``folders_per_task`` folders beyond those
-    it was given and hands the rest back to be shared out, so one huge subtree is not left to one task.
+    Keys are relative to ``location``. If nothing has that name, it is taken for a glob with ``*``, ``?``, ``[a-z]`` and
+    ``{a,b}``, and keys start at its first segment that has one of these. Names that start with ``_`` or ``.`` are
+    skipped with all below them. ``folders`` limits the walk to those children. A task that has found more than
+    ``folders_per_task`` folders hands back those it has not opened, and they are shared out.
     """
-    root = Location(spark, location)
-    if not root.exists():
+    root, patterns = Location(spark, location), []
+    if not root.exists() and (glob := _GLOB.fullmatch(root.uri)):
+        root, patterns = Location(spark, f"{glob[1]}/"), glob[2].split("/")
+    if not root.exists() or (patterns and root.is_file()):
         raise FileNotFoundError(f"There is nothing at {location}")
     if root.is_file():
         base, _, name = root.uri.rpartition("/")
-        files = materialize(_of_unknown_size(spark, [name]).mapInArrow(partial(_describe_files, TaskFiles(spark), base), _ENTRY_DDL))
+        describe = _Walk(TaskFiles(spark), base).describe
+        files = materialize(_of_unknown_size(spark, [name]).mapInArrow(describe, _ENTRY_DDL))
     else:
         base = root.uri.rstrip("/")
         starts = [""] if folders is None else sorted(filter(_is_visible_name, set(folders)))
-        files = _walk_tree(_of_unknown_size(spark, starts), base, folders_per_task)
+        files = _walk_tree(_of_unknown_size(spark, starts), _Walk(TaskFiles(spark), base, patterns, folders_per_task))
+    if patterns and files.isEmpty():
+        raise FileNotFoundError(f"No file matches {location}")
     path = F.expr(f"{literal(base)} || '/' || object_key").alias("path", metadata={LISTED_LOCATION: root.uri})
     return files.select("object_key", path, "n_bytes", "modified_at")
 
 
+@dataclass(frozen=True)
+class _Walk:
+    """What a task does with the keys that it is given. Each of the ``patterns`` limits the names at one depth."""
+
+    store: TaskFiles
+    base: str
+    patterns: Sequence[str] = ()
+    budget: int = 0
+
+    def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = self.store.resolve(self.base)
+        return _in_batches(_entry(key, filesystem.get_file_info(f"{root}/{key}")) for key in _keys(batches))
+
+    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(self._entries(deque(_keys(batches))))
+
+    def _entries(self, queue: deque[str]) -> Iterator[tuple]:
+        filesystem, root = self.store.resolve(self.base)
+        if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
+            # Going on would list nothing, and a conversion would then replace its target with an empty table.
+            raise FileNotFoundError(f"This executor cannot reach {self.base}")
+        n_owed, n_found = len(queue), 0
+        while queue and (n_owed > 0 or n_found <= self.budget):
+            folder, n_owed = queue.popleft(), n_owed - 1
+            for child in _children(filesystem, f"{root}/{folder}"):
+                key = f"{folder}/{child.base_name}" if folder else child.base_name
+                if not all(map(_fits, key.split("/"), self.patterns)):
+                    continue
+                if child.is_file:
+                    yield _entry(key, child)
+                else:
+                    queue.append(key)
+                    n_found += 1
+        yield from ((folder, True, None, None) for folder in queue)
+
+
 def _of_unknown_size(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
     """Keys to start from, as an RDD, of whose size Spark assumes nothing.
 
@@ -53,16 +103,10 @@ def _of_unknown_size(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(spark.sparkContext.parallelize(list(zip(keys)), 1), "object_key string")
 
 
-def _describe_files(store: TaskFiles, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = store.resolve(base)
-    for batch in batches:
-        yield _batch([_entry(key, filesystem.get_file_info(f"{root}/{key}")) for key in batch[0].to_pylist()])
-
-
-def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFrame:
+def _walk_tree(unvisited: DataFrame, walk: _Walk) -> DataFrame:
     found = []
     while True:
-        entries = materialize(unvisited.mapInArrow(partial(_walk, TaskFiles(unvisited.sparkSession), base, folders_per_task), _ENTRY_DDL))
+        entries = materialize(unvisited.mapInArrow(walk.descend, _ENTRY_DDL))
         found.append(entries.where("NOT is_folder"))
         unvisited = entries.where("is_folder").select("object_key")
         if unvisited.isEmpty():
@@ -70,43 +114,32 @@ def _walk_tree(unvisited: DataFrame, base: str, folders_per_task: int) -> DataFr
         unvisited = unvisited.repartition(unvisited.sparkSession.sparkContext.defaultParallelism)
 
 
-def _walk(store: TaskFiles, base: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = store.resolve(base)
-    if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
-        # Going on would list nothing, and a conversion would then replace its target with an empty table.
-        raise FileNotFoundError(f"This executor cannot reach {base}")
-    queue = deque(key for batch in batches for key in batch["object_key"].to_pylist())
-    budget += len(queue)
-    while queue and budget:
-        folder, budget = queue.popleft(), budget - 1
-        files = []
-        for child in _children(filesystem, f"{root}/{folder}"):
-            key = f"{folder}/{child.base_name}" if folder else child.base_name
-            if child.is_file:
-                files.append(_entry(key, child))
-            else:
-                queue.append(key)
-        if files:
-            yield _batch(files)
-    if queue:
-        yield _batch([(folder, True, None, None) for folder in queue])
-
-
-def _children(filesystem: arrow_fs.FileSystem, path: str) -> list[arrow_fs.FileInfo]:
+def _children(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[arrow_fs.FileInfo]:
     try:
         children = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
     except NotADirectoryError:
-        return []
-    return [child for child in children if _is_visible_name(child.base_name)]
+        children = []
+    return (child for child in children if _is_visible_name(child.base_name))
 
 
 def _is_visible_name(name: str) -> bool:
     return bool(name) and "/" not in name and not name.startswith(("_", "."))
 
 
+def _fits(name: str, pattern: str) -> bool:
+    if choice := _ALTERNATIVES.fullmatch(pattern):
+        return any(_fits(name, choice[1] + option + choice[3]) for option in choice[2].split(","))
+    return fnmatchcase(name, pattern.replace("[^", "[!"))
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (key for batch in batches for key in batch["object_key"].to_pylist())
+
+
 def _entry(key: str, file: arrow_fs.FileInfo) -> tuple:
     return key, False, file.size, file.mtime
 
 
-def _batch(entries: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*entries)], schema=_ENTRY_SCHEMA)
+def _in_batches(entries: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=_ENTRY_SCHEMA)
