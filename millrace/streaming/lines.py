@@ -11,8 +11,11 @@ from millrace.functions.sql import identifier
 from millrace.operators.lines import IS_QUARANTINED, IS_USABLE, split_lines
 from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.batches import BatchedOutput, RunningTotals
+from millrace.sinks.tables import cluster_by
+from millrace.storage import Location
 from millrace.streaming.runner import start_batched
 
+_IDS = "line_ids"
 _LINE = "line_id bigint, received_at timestamp_ntz, status string"
 _OUTPUT = f"""CASE WHEN _is_known THEN 'redelivered' WHEN {IS_USABLE} THEN 'rows'
                    WHEN {IS_QUARANTINED} THEN 'quarantine' ELSE 'blank' END"""
@@ -28,8 +31,8 @@ class LineStream:
     """The usable lines as cells, the quarantined ones as text, each ``line_id`` once.
 
     A redelivery is a copy of an earlier row and may come at any later time, so no watermark could expire an id.
-    Instead of holding every id in streaming state, a batch looks up its own days in the stored lines, which are
-    sorted by day.
+    Instead of holding every id in streaming state, batches append their ids to a folder per day, and a batch opens
+    the folders of its own days alone.
     """
 
     def __init__(self, spark: SparkSession, target: str, names: Sequence[str]):
@@ -64,6 +67,7 @@ class LineStream:
             f"{_OUTPUT} AS output",
         )
         staged = store.stage_routed(batch, routed.sortWithinPartitions("output", "received_on", "line_id"))
+        _remember(staged.where("output <> 'redelivered'"), store, batch)
         is_new = "int(output <> 'redelivered')"
         counts = staged.selectExpr(
             "received_on", "status", f"{is_new} AS n_lines", f"n_copies - {is_new} AS n_redelivered"
@@ -72,11 +76,22 @@ class LineStream:
 
 
 def _mark_known(lines: DataFrame, arrivals: DataFrame, store: BatchedOutput, batch: int) -> DataFrame:
-    """Add ``_is_known`` to ``lines``: true for an id that an earlier batch stored, else null."""
-    if batch == 0:
+    """Add ``_is_known`` to ``lines``: true for an id that an earlier batch stored, else null.
+
+    Ids are stored ahead of their batch's commit, so a replayed batch must pass over those of its first attempt.
+    """
+    days = arrivals.selectExpr("collect_set(string(date(received_at)))").first()[0] if batch else []
+    folders = [f"{store.target}/{_IDS}/received_on={day}" for day in days]
+    folders = [folder for folder in folders if Location(store.spark, folder).exists()]
+    if not folders:
         return lines.selectExpr("*", "boolean(NULL) AS _is_known")
-    days = arrivals.selectExpr("collect_set(date(received_at))").first()[0]
-    stored = store.read(["rows", "quarantine", "blank"], "line_id bigint, received_on date")
+    stored = store.spark.read.schema("line_id bigint, batch bigint").parquet(*folders).where(f"batch < {batch}")
     arriving_ids, _ = broadcast_if_small(arrivals.select("line_id").distinct())
-    known = stored.where(F.col("received_on").isin(days)).join(arriving_ids, "line_id", "left_semi")
-    return lines.join(known.selectExpr("line_id", "true AS _is_known"), "line_id", "left")
+    known = stored.join(arriving_ids, "line_id", "left_semi").selectExpr("line_id", "true AS _is_known").distinct()
+    return lines.join(known, "line_id", "left")
+
+
+def _remember(lines: DataFrame, store: BatchedOutput, batch: int) -> None:
+    ids = lines.selectExpr("line_id", f"{batch}L AS batch", "received_on")
+    by_day = cluster_by(ids, ["received_on"], ids.count()).write.partitionBy("received_on")
+    by_day.mode("append").parquet(f"{store.target}/{_IDS}")

@@ -82,6 +82,20 @@ def test_lines_are_stored_once_although_copies_arrive_in_later_batches(spark, aw
     assert_same_rows(stored.quarantine().drop("received_at"), bad_lines)
 
 
+def test_a_late_batch_opens_only_the_stored_ids_of_its_own_days(spark, tmp_path, target):
+    def deliver_lines(*days):
+        lines = local_frame(spark, [(day, datetime(2024, 1, day), "x") for day in days], SCHEMAS["county_lines"])
+        lines.write.mode("append").parquet(str(tmp_path / "county_lines.parquet"))
+        return streams.stream_line_quarantine(spark, str(tmp_path))
+
+    deliver_lines(1, 2)
+    # Everything that the next batch has no need of is deliberately ruined.
+    for part in [*target.glob("batch=0/output=rows/part-*"), *target.glob("line_ids/*=2024-01-02/part-*")]:
+        part.write_bytes(b"ruined")
+    counts = deliver_lines(1, 3).selectExpr("day(received_on)", "n_lines", "n_redelivered")
+    assert_same_rows(counts, [(1, 1, 1), (2, 1, 0), (3, 1, 0)])
+
+
 def test_schemas_count_each_upload_once(awkward_dir, run_with_crashes):
     columns = run_with_crashes(streams.stream_type_widening, "upload_objects")
     assert_same_rows(columns, plain_uploads.stream_type_widening(awkward_dir))
