@@ -8,6 +8,7 @@ from millrace.feeds.feed import Feed
 from millrace.feeds.merge import MergedFeed
 from millrace.feeds.resumable import ResumableConversion
 from millrace.feeds.validation import validate
+from millrace.functions import cells
 from millrace.operators.lines import IS_QUARANTINED, split_lines
 from millrace.plans import county
 from millrace.records.archives import read_archive
@@ -72,7 +73,8 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a registered table partitioned by state, and the totals of each partition from it."""
     feed, target = _county_feed(spark, data_dir), scratch_folder(spark, "feed-table")
     reports = convert.to_catalog_table(feed, target, scratch_database(spark), "county_reports", ["state"])
-    return reports.table.groupBy("state").agg(
+    whole = _whole_number("population", reports.table.schema["population"].dataType.simpleString())
+    return reports.table.withColumn("population", F.expr(whole)).groupBy("state").agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT code) AS n_codes"),
         F.expr("count(population) AS n_population"),
@@ -83,11 +85,12 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_then_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted feed summarised by county, by state and overall, from one scan of the Parquet."""
     reports = csv_to_parquet(spark, data_dir)
-    by_code = reports.groupBy("state", "county", "code").agg(
+    finite = _finite_number("population", reports.schema["population"].dataType.simpleString())
+    by_code = reports.withColumn("population", F.expr(finite)).groupBy("state", "county", "code").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count_if(boolean(metro)) AS n_metro"),
+        F.expr("count_if(lower(string(metro)) = 'true') AS n_metro"),
         F.expr("count(population) AS n_population"),
-        F.expr("sum(CAST(population AS decimal(20,0))) AS population"),
+        F.expr("sum(population) AS population"),
     )
     # A rollup over no rows has no grand total, so an all-null row goes in; its own groups are dropped again.
     return (
@@ -137,3 +140,21 @@ def reupload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _county_feed(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(county.load(spark, data_dir, "county_objects", spread=True), county.FEED_HEADER)
+
+
+def _finite_number(column: str, data_type: str) -> str:
+    """The finite numbers of a column of any inferred type, in a type that can sum them. Other values are null."""
+    if data_type == "bigint":
+        return f"CAST({column} AS decimal(20,0))"
+    number = column if data_type == "double" else cells.convert(f"string({column})", "double")
+    return f"IF({cells.is_finite(number)}, {number}, NULL)"
+
+
+def _whole_number(column: str, data_type: str) -> str:
+    """The whole numbers within 64 bits of a column of any inferred type. Other values are null."""
+    if data_type == "bigint":
+        return column
+    number = _finite_number(column, data_type)
+    integer = f"try_cast({number} AS bigint)"
+    from_double = f"IF({cells.equals_exactly(integer, number)}, {integer}, NULL)"
+    return f"coalesce({cells.convert(column, 'bigint')}, {from_double})" if data_type == "string" else from_double
