@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.catalog.files import data_files, inspect_files
+from millrace.catalog.files import data_files, inspect_parquet
 from millrace.functions import keys
 from millrace.functions.compression import GZIP_MAGIC
-from millrace.sources.objects import deal_out, is_listing, open_objects
+from millrace.sources.objects import deal_out_whole, is_listing, open_objects
 
 _SCAN_BYTES = 4 << 20
 
@@ -43,8 +43,7 @@ def find_mislabelled(objects: DataFrame) -> DataFrame:
     """
     files = data_files(objects)
     if is_listing(files):
-        reads = deal_out(files, files.agg(F.sum("n_bytes")).first()[0])
-        signs = open_objects(reads, _read_signs, [], "head binary, tail binary, has_nul boolean")
+        signs = open_objects(deal_out_whole(files), _read_signs, [], "head binary, tail binary, has_nul boolean")
     else:
         signs = files.selectExpr(
             "*", "substring(body, 1, 4) AS head", "substring(body, -4) AS tail", "contains(body, X'00') AS has_nul"
@@ -65,7 +64,7 @@ def find_schema_conflicts(objects: DataFrame) -> DataFrame:
     The ``issue`` is ``clash`` for several types, else ``partial`` if some files lack the column. ``first_key`` is the
     earliest file with that type, which is where to start looking.
     """
-    footers = inspect_files(data_files(objects).where("claimed = 'parquet'")).where("readable")
+    footers = inspect_parquet(data_files(objects)).where("readable")
     # A nameless extra column in every file counts the table's files in the same aggregate.
     columns = footers.selectExpr("*", "inline(array_append(array_distinct(footer_columns), NULL))")
     return (

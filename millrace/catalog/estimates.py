@@ -1,5 +1,7 @@
 """Estimate the row counts of a lake's tables from a sample of their files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def estimate_rows(objects: DataFrame, *, sample_files: int = 256, tolerance: flo
 
     For each table and file ending, about ``sample_files`` files are opened, chosen by a hash of their key with a
     chance in proportion to their size. Their rows per byte give the estimate, so the parsing does not grow with the
-    lake. Where the sample varies too much to keep within ``tolerance``, all files are counted instead.
+    lake. Where the sample varies too much to keep within ``tolerance``, all files are counted instead. A Parquet file
+    is taken at its footer's word.
     """
     files = data_files(objects)
     sizes = materialize(
@@ -31,10 +34,11 @@ def estimate_rows(objects: DataFrame, *, sample_files: int = 256, tolerance: flo
         .withColumn("chance", F.expr(f"IF(n_files <= {sample_files}, 1D, {chance})"))
         .where("pmod(xxhash64(object_key), 1000000007) / 1000000007D < chance")
     )
-    estimates = materialize(sizes.join(_extrapolate(inspect_files(sample), tolerance), _STRATUM, "left"))
+    count_rows = partial(inspect_files, check_pages=False)
+    estimates = materialize(sizes.join(_extrapolate(count_rows(sample), tolerance), _STRATUM, "left"))
     unsure, n_unsure = broadcast_if_small(estimates.where("n_rows IS NULL AND all_bytes > 0").select(*_STRATUM))
     if n_unsure:
-        counted = inspect_files(files.join(unsure, _STRATUM, "left_semi")).select("table_name", "n_rows")
+        counted = count_rows(files.join(unsure, _STRATUM, "left_semi")).select("table_name", "n_rows")
         estimates = estimates.unionByName(counted, allowMissingColumns=True)
     return estimates.groupBy("table_name").agg(
         F.expr("sum(n_files) AS n_files"),

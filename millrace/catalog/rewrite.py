@@ -1,7 +1,8 @@
 """Rewrite a lake's tables as gzip Parquet elsewhere: convert the CSV ones, compact the Parquet ones.
 
-Each new table has the partitions of its source and is registered once it is completely written. The source files
-stay as they are. Spark may spell a folder differently from the source, so reports match partitions by their values.
+Each new table has a partition for each of its source's and is registered once it is completely written. The source
+files stay as they are. Where the catalog could not tell the source's folders apart by their values, the values become
+ordinary columns, and the table is partitioned by ``source_folder``, the folders as the source spells them.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,20 +11,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.catalog import views
 from millrace.catalog.crawl import Crawl
-from millrace.catalog.ddl import publish_parquet
-from millrace.catalog.register import Registration
+from millrace.catalog.ddl import PARQUET_OPTIONS, publish_parquet
 from millrace.catalog.tables import LakeTable
 from millrace.feeds.feed import Feed
 from millrace.frames import local_frame, run_concurrently
 from millrace.functions import keys
-from millrace.functions.sql import identifier, literal, literals
+from millrace.functions.sql import identifier, is_one_of, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.operators.profiling import summarize_columns
 from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.tables import cluster_by
-from millrace.storage import refuse_overlap
+from millrace.storage import materialize, refuse_overlap, without_globs
 
+SOURCE_FOLDER = "source_folder"
 FILE_BYTES = 128 << 20
 
 _COLUMN_FIGURES = """column_name string, data_type string, n_rows bigint, n_null bigint,
@@ -40,29 +42,26 @@ def convert_csv_tables(crawl: Crawl, target: str, database: str) -> DataFrame:
         return _column_figures(table, _store(crawl, table, _typed_rows(crawl, table), target, database))
 
     tables = crawl.stored_as("csv")
-    specs = crawl.partitions(tables).select("table_name", "partition_values", "partition_spec")
+    specs = _partitions(crawl, tables).select("table_name", "_partition", "partition_spec")
     figures = _for_each(crawl, tables, convert, _COLUMN_FIGURES)
-    return specs.join(figures, ["table_name", "partition_values"]).drop("partition_values")
+    return specs.join(figures, ["table_name", "_partition"]).drop("_partition")
 
 
-def compact_parquet_tables(
-    source: Registration, target: str, database: str, *, file_bytes: int = FILE_BYTES
-) -> DataFrame:
-    """Rewrite every registered Parquet table with one file per started ``file_bytes`` of each partition, at most.
+def compact_parquet_tables(crawl: Crawl, target: str, database: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite every sound Parquet table with one file per started ``file_bytes`` of each partition, at most.
 
     Returns per table and partition the files and bytes before, and the rows and files after.
     """
-    crawl = source.crawl
 
     def compact(table: LakeTable) -> DataFrame:
-        written = _store(crawl, table, _sized_rows(source, table, file_bytes), target, database)
+        written = _store(crawl, table, _sized_rows(crawl, table, file_bytes), target, database)
         return written.groupBy("_partition").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
 
-    tables = [table for table in crawl.stored_as("parquet") if table.name in source.names]
+    tables = crawl.stored_as("parquet")
     after = _for_each(crawl, tables, compact, "rows_after bigint, files_after bigint")
     return (
-        crawl.partitions(tables)
-        .join(after, ["table_name", "partition_values"], "left")
+        _partitions(crawl, tables)
+        .join(after, ["table_name", "_partition"], "left")
         .selectExpr(
             "table_name",
             "partition_spec",
@@ -80,24 +79,44 @@ def _for_each(
     """Rewrite the tables side by side and unite their reports: partition values, then the columns ``figures``."""
     reports = run_concurrently(crawl.spark, [partial(rewrite, table) for table in tables])
     named = [report.selectExpr(literal(table.name), "*") for table, report in zip(tables, reports)]
-    schema = f"table_name string, partition_values array<string>, {figures}"
+    schema = f"table_name string, _partition array<string>, {figures}"
     return reduce(DataFrame.union, named, local_frame(crawl.spark, [], schema))
 
 
 def _store(crawl: Crawl, table: LakeTable, rows: DataFrame, target: str, database: str) -> DataFrame:
     """Write and register a table. Returns it read back by name, with its partition values in ``_partition``."""
     refuse_overlap(crawl.spark, target, [crawl.root])
-    written = publish_parquet(rows, f"{target}/{table.name}", database, table.name, table.partition_names)
-    return written.selectExpr("*", _row_partition(table)).drop(*table.partition_names)
+    partition_by = _written_partitions(table)
+    written = publish_parquet(rows, f"{target}/{table.name}", database, table.name, partition_by)
+    values = f"CAST(array({', '.join(map(identifier, partition_by))}) AS array<string>) AS _partition"
+    return written.selectExpr("*", values).drop(*table.partition_columns, *partition_by)
+
+
+def _written_partitions(table: LakeTable) -> list[str]:
+    return table.partition_names if table.has_regular_partitions else [SOURCE_FOLDER]
+
+
+def _partitions(crawl: Crawl, tables: Sequence[LakeTable]) -> DataFrame:
+    """The source's partitions, each with the values that it has in the written table as ``_partition``."""
+    is_regular = is_one_of("table_name", [table.name for table in tables if table.has_regular_partitions])
+    values = f"IF({is_regular}, partition_values, array(partition_spec)) AS _partition"
+    return crawl.partitions(tables).selectExpr("*", values)
+
+
+def _partition_columns(table: LakeTable) -> str:
+    """A struct of what a row gets from its ``partition_spec``."""
+    columns = views.partitions_from(table, "partition_spec")
+    if not table.has_regular_partitions:
+        columns.append(f"partition_spec AS {SOURCE_FOLDER}")
+    return f"struct({', '.join(columns)})"
 
 
 def _typed_rows(crawl: Crawl, table: LakeTable) -> DataFrame:
-    values = f"{keys.partition_values('partition_spec')} AS _partition"
-    files = crawl.files_of([table]).where("piece = 0").selectExpr("object_key", "path", "n_bytes", values)
-    text = Feed(files, table.header).text_rows("_partition").toDF("_partition", *table.catalog_columns)
+    placed = f"{_partition_columns(table)} AS _placed"
+    files = crawl.files_of([table]).where("piece = 0").selectExpr("object_key", "path", "n_bytes", placed)
+    text = Feed(files, table.header).text_rows("_placed").toDF("_placed", *table.catalog_columns)
     typed = apply_types(text, {name: column.type_name for name, column in table.catalog_columns.items()})
-    partitions = [f"_partition[{depth}] AS {identifier(name)}" for depth, name in enumerate(table.partition_names)]
-    return cluster_by(typed.selectExpr("*", *partitions).drop("_partition"), table.partition_names, table.n_rows)
+    return cluster_by(typed.select("*", "_placed.*").drop("_placed"), _written_partitions(table), table.n_rows)
 
 
 def _column_figures(table: LakeTable, written: DataFrame) -> DataFrame:
@@ -106,27 +125,26 @@ def _column_figures(table: LakeTable, written: DataFrame) -> DataFrame:
     return figures.withColumn("column_name", F.expr(f"map({source_names})[column_name]"))
 
 
-def _sized_rows(source: Registration, table: LakeTable, file_bytes: int) -> DataFrame:
+def _sized_rows(crawl: Crawl, table: LakeTable, file_bytes: int) -> DataFrame:
     """Deal each partition's rows into as many buckets as it may have files. A task writes one file per partition."""
-    spark = source.crawl.spark
-    rows = spark.table(source.names[table.name])
-    if table.n_bytes <= file_bytes:
-        placed = rows.selectExpr("*", _row_partition(table), "0 AS _bucket")
-    else:
-        sizes = source.crawl.partitions([table]).selectExpr(
-            "partition_values AS _partition", f"ceil(n_bytes / {file_bytes}) AS _n_files"
-        )
-        large, _ = broadcast_if_small(sizes.where("_n_files > 1"))
-        # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
-        origin = "xxhash64(input_file_name(), input_file_block_start()) AS _origin"
-        placed = (
-            rows.selectExpr("*", _row_partition(table), origin)
-            .join(large, "_partition", "left")
-            .selectExpr("*", "pmod(_origin, coalesce(_n_files, 1)) AS _bucket")
-        )
-    n_tasks = max(spark.sparkContext.defaultParallelism, 2 * table.n_bytes // file_bytes)
-    return placed.repartition(n_tasks, "_partition", "_bucket").selectExpr(*map(identifier, rows.columns))
-
-
-def _row_partition(table: LakeTable) -> str:
-    return f"CAST(array({', '.join(map(identifier, table.partition_names))}) AS array<string>) AS _partition"
+    location, schema = f"{crawl.root}/{table.name}", views.data_schema(table)
+    key = keys.key_of_scanned_file(location)
+    reader = crawl.spark.read.schema(schema).options(**PARQUET_OPTIONS, recursiveFileLookup=True)
+    # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
+    origin = "xxhash64(_metadata.file_name, _metadata.file_block_start) AS _origin"
+    folder = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name)) AS _folder"
+    scanned = reader.parquet(without_globs(location)).where(f"NOT {keys.is_hidden(key)}")
+    rows = scanned.selectExpr("*", origin, folder)
+
+    # Folders are decoded once each, not once per row. Finding them reads no column.
+    spec = keys.partition_spec(keys.key_of_scanned_file(location, "_folder"))
+    folders = rows.select("_folder").distinct().selectExpr("_folder", f"{spec} AS partition_spec")
+    described = folders.join(crawl.partitions([table]), "partition_spec").selectExpr(
+        "_folder", f"{_partition_columns(table)} AS _placed", f"ceil(n_bytes / {file_bytes}) AS _n_files"
+    )
+    n_tasks = max(crawl.spark.sparkContext.defaultParallelism, 2 * table.n_bytes // file_bytes)
+    return (
+        rows.join(broadcast_if_small(materialize(described))[0], "_folder")
+        .repartition(n_tasks, "_folder", F.expr("pmod(_origin, _n_files)"))
+        .selectExpr(*map(identifier, schema.names), "_placed.*")
+    )

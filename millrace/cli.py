@@ -6,16 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.catalog.crawl import crawl_folder, crawl_parquet_tables
+from millrace.catalog.crawl import crawl_format
 from millrace.catalog.crawlers import start_crawler
-from millrace.catalog.register import crawl_and_register, register_tables
+from millrace.catalog.register import crawl_and_register
 from millrace.catalog.rewrite import compact_parquet_tables, convert_csv_tables
 from millrace.feeds.convert import CONVERTERS
 from millrace.feeds.feed import Feed
 from millrace.feeds.validation import validate
 from millrace.operators.profiling import profile_cells
 from millrace.sinks.tables import BEST_LEVEL
-from millrace.storage import scratch_database
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,14 +68,12 @@ def _start_crawler(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _convert_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Convert a lake's CSV tables to registered Parquet tables."""
-    return convert_csv_tables(crawl_folder(spark, options.root), options.target, options.database)
+    return convert_csv_tables(crawl_format(spark, options.root, "csv"), options.target, options.database)
 
 
 def _compact_lake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite a lake's Parquet tables as registered tables of few large files."""
-    crawl = crawl_parquet_tables(spark, options.root)
-    source = register_tables(crawl, crawl.stored_as("parquet"), scratch_database(spark))
-    return compact_parquet_tables(source, options.target, options.database)
+    return compact_parquet_tables(crawl_format(spark, options.root, "parquet"), options.target, options.database)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
@@ -95,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--report", metavar="PATH", help="store the whole report as Parquet in this new folder")
     output.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the report to print")
     feed = argparse.ArgumentParser(add_help=False)
-    feed.add_argument("source", help="a CSV file or a folder of them; .gz files are decompressed")
+    feed.add_argument("source", help="a CSV file, a folder of them or a glob; .gz files are decompressed")
     feed.add_argument("--header", nargs="+", metavar="NAME", help="the expected header; by default the most common")
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("root", help="a folder with one subfolder per table")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.catalog.ddl import publish_parquet
 from millrace.feeds.feed import Feed
 from millrace.records.archives import read_archive, write_archive
-from millrace.records.layout import measure_layout
+from millrace.records.layout import fitted_layout
 from millrace.sinks.tables import (
     BEST_LEVEL,
     USUAL_LEVEL,
@@ -48,12 +48,14 @@ def to_gzip_csv(feed: Feed, target: str, *, overrides: Overrides = None, level:
 
 
 def to_gzip_records(feed: Feed, target: str, *, overrides: Overrides = None, level: int = BEST_LEVEL) -> Conversion:
-    """Pack the feed into a record archive. Measuring the text widths takes one more pass.
+    """Pack the feed into a record archive, with each text field as wide as its longest value.
 
     Integers and booleans have no spare value for a gap, so such a column with a gap is stored as doubles.
     """
     rows = _typed_rows(feed, target, overrides)
-    write_archive(rows, target, measure_layout(rows, gaps_as_doubles=True), level=level)
+    widths = {name: max(column.most_bytes, 1) for name, column in feed.column_facts.items()}
+    with_gaps = {name for name, column in feed.column_facts.items() if column.has_gap}
+    write_archive(rows, target, fitted_layout(rows, widths, with_gaps), level=level)
     return Conversion(read_archive(feed.spark, target), save_rejected(feed.rejected(), target))
 
 
@@ -69,7 +71,7 @@ def convert_csv(
     overrides: Overrides = None,
     level: int = BEST_LEVEL,
 ) -> Conversion:
-    """Convert the CSV file or folder at ``source``, whatever its header, ``to`` parquet, csv or records."""
+    """Convert the CSV file, folder or glob at ``source``, whatever its header, ``to`` parquet, csv or records."""
     if to not in CONVERTERS:
         raise ValueError(f"The format must be one of {list(CONVERTERS)}, not {to!r}")
     return CONVERTERS[to](Feed.at(spark, source), target, overrides=overrides, level=level)

@@ -13,9 +13,9 @@ from millrace.functions.headers import loose_name, unique_names
 from millrace.functions.sql import identifier, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.sinks.tables import TASK_ROWS
-from millrace.sources.csv_objects import column_classes, read_csv_objects, record_blocks
+from millrace.sources.csv_objects import column_measures, read_csv_objects, record_blocks
 from millrace.sources.folders import list_objects
-from millrace.sources.objects import PIECE_BYTES
+from millrace.sources.objects import PIECE_BYTES, is_listing
 from millrace.storage import input_locations, materialize
 
 # One task gets through this many records faster than a shuffle could share them out.
@@ -25,18 +25,27 @@ _TOTALS = (
     "coalesce(sum(IF(accepted, n_records, 0)), 0) AS n_rows",
     "count_if(piece = 0 AND accepted) AS n_objects",
     "count_if(piece = 0 AND NOT accepted) AS n_rejected",
-    "coalesce(max(IF(fault IS NULL, n_records, 0)), 0) AS largest_piece",
+    "coalesce(max(IF(fault IS NULL, n_in_task, 0)), 0) AS most_in_task",
 )
 
 
 @dataclass(frozen=True)
 class Totals:
-    """The accepted rows and objects of a feed, its rejected objects, and the most rows that are read as one piece."""
+    """The accepted rows and objects of a feed, its rejected objects, and about the most rows in one unshared object."""
 
     n_rows: int
     n_objects: int
     n_rejected: int
-    largest_piece: int
+    most_in_task: int
+
+
+@dataclass(frozen=True)
+class ColumnFacts:
+    """A column's combined cell classes, whether any cell is missing, and the UTF-8 length of its longest value."""
+
+    classes: int = MISSING
+    has_gap: bool = False
+    most_bytes: int = 0
 
 
 class Feed:
@@ -62,7 +71,7 @@ class Feed:
     def at(
         cls, spark: SparkSession, location: str, header: Sequence[str] | None = None, *, piece_bytes: int = PIECE_BYTES
     ) -> "Feed":
-        """The feed in a file or folder tree. Files that end in ``.gz`` are decompressed."""
+        """The feed in a file, a folder tree or a glob. Files that end in ``.gz`` are decompressed."""
         return cls(list_objects(spark, location), header, piece_bytes=piece_bytes)
 
     @cached_property
@@ -99,6 +108,14 @@ class Feed:
         places = {name: str(place) for place, name in enumerate(self.columns)}
         return _split(self._evened_out(accepted), keep).selectExpr(*keep, *_values_at(places, tokens))
 
+    def rows_and_verdicts(self, *keep: str, tokens: Collection[str] = MISSING_TOKENS) -> DataFrame:
+        """From one pass, :meth:`text_rows` with a null ``_verdict``, and per object a row with only its verdict."""
+        judged = self.parsed.selectExpr(*keep, "piece", f"{self.verdict} AS _verdict", "records")
+        records = "concat(IF(piece = 0, array(string(NULL)), array()), IF(_verdict = 'accepted', records, array()))"
+        values = _values_at({name: str(place) for place, name in enumerate(self.columns)}, tokens)
+        split = _split(judged.withColumn("records", F.expr(records)), [*keep, "_verdict"])
+        return split.selectExpr(*keep, "IF(_fields IS NULL, _verdict, NULL) AS _verdict", *values)
+
     def rows_by_name(self, columns: Sequence[str]) -> DataFrame:
         """The records of all sound objects, accepted or not, as ``object_key`` and the text ``columns``.
 
@@ -124,15 +141,22 @@ class Feed:
 
     def inferred_types(self) -> dict[str, str]:
         """The type of each column, from all accepted records."""
+        return {name: type_name(column.classes) for name, column in self.column_facts.items()}
+
+    @cached_property
+    def column_facts(self) -> dict[str, ColumnFacts]:
+        """What all accepted records show of each column."""
         # Every object has a row at the first place, so the same job gives the totals.
-        each_place = "posexplode(IF(accepted, classes, array(0))) AS (place, bits)"
+        each_place = "posexplode(IF(accepted, measures, array(NULL))) AS (place, seen)"
         by_place = self._checked(classify=True).selectExpr("*", each_place).groupBy("place")
-        classes = [MISSING] * len(self.columns)
-        for place, bits, *totals in by_place.agg(F.bit_or("bits"), *map(F.expr, _TOTALS)).collect():
-            classes[place] = bits
+        facts = "bit_or(seen.classes)", "bool_or(seen.has_gap)", "max(seen.most_bytes)"
+        columns = [ColumnFacts()] * len(self.columns)
+        for place, classes, has_gap, most_bytes, *totals in by_place.agg(*map(F.expr, facts + _TOTALS)).collect():
+            if classes is not None:
+                columns[place] = ColumnFacts(classes, has_gap, most_bytes)
             if place == 0:
                 self._totals = Totals(*totals)
-        return dict(zip(self.columns, map(type_name, classes)))
+        return dict(zip(self.columns, columns))
 
     def totals(self) -> Totals:
         if self._totals is None:
@@ -155,10 +179,12 @@ class Feed:
             raise ValueError(f"{first.object_key} cannot be loaded: {first.reason}")
 
     def _take_inventory(self, classify: bool) -> DataFrame:
-        if self._inventory is None or (classify and "classes" not in self._inventory.columns):
-            facts = ["object_key", "piece", "header", "fault", "size(records) AS n_records"]
+        if self._inventory is None or (classify and "measures" not in self._inventory.columns):
+            # The pieces of a body are equally long and stay in one task. Those of a large file are shared out.
+            n_in_task = f"size(records) * {'1L' if is_listing(self._objects) else '(piece + 1L)'} AS n_in_task"
+            facts = ["object_key", "piece", "header", "fault", "size(records) AS n_records", n_in_task]
             if classify:
-                facts.append(f"IF(fault IS NULL, {column_classes()}, NULL) AS classes")
+                facts.append(f"IF(fault IS NULL, {column_measures()}, NULL) AS measures")
             self._inventory = materialize(self.parsed.selectExpr(*facts))
         return self._inventory
 
@@ -171,7 +197,7 @@ class Feed:
         if self._inventory is None:
             return objects
         totals, cores = self.totals(), self.spark.sparkContext.defaultParallelism
-        if totals.largest_piece <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
+        if totals.most_in_task <= max(_NEVER_A_STRAGGLER, 2 * totals.n_rows // cores):
             return objects
         blocks = objects.withColumn("records", F.expr(f"explode({record_blocks(1000)})"))
         return blocks.repartition(max(cores, totals.n_rows // TASK_ROWS))

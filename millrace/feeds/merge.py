@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feeds.feed import Feed, text_schema
-from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.batches import BatchedOutput
+from millrace.sources.objects import pick_objects
 from millrace.storage import materialize
 
 _VERSION = "struct(uploaded_at, change_id)"
@@ -34,24 +34,23 @@ class MergedFeed:
         """Write the first load from objects with an ``uploaded_at`` and a unique ``object_key``."""
         self._require_empty()
         feed = Feed(objects.selectExpr("*", "bigint(NULL) AS change_id"), self._header)
-        verdicts = _verdicts(feed, feed.verdict)
-        self._commit(
-            rows=feed.text_rows("object_key", "change_id"),
-            versions=verdicts.where("reason = 'accepted'").drop("reason"),
-            ignored=verdicts.where("reason <> 'accepted'").drop("uploaded_at"),
-        )
+        output = "CASE WHEN _verdict IS NULL THEN 'rows' WHEN _verdict = 'accepted' THEN 'versions' ELSE 'rejected' END"
+        rows = feed.rows_and_verdicts("object_key", "uploaded_at", "change_id")
+        staged = self._store.stage_routed(0, rows.selectExpr("*", f"{output} AS output"))
+        ignored = staged.where("output = 'rejected'").selectExpr("object_key", "change_id", "_verdict AS reason")
+        self._commit(ignored=ignored)
 
     def merge(self, notices: DataFrame) -> bool:
         """Apply notices: ``change_id, object_key, uploaded_at, deleted, body``. Returns whether any was news."""
         feed = Feed(notices, self._header)
         verdicts = _verdicts(feed, f"IF(deleted, 'accepted', {feed.verdict})")
         winners = materialize(self._newer_than_stored(verdicts.where("reason = 'accepted'")))
-        winning_ids, n_winners = broadcast_if_small(winners.select("change_id"))
+        winning, n_winners = pick_objects(notices, winners.select("change_id"), "change_id")
         faulty = verdicts.where("reason <> 'accepted'").drop("uploaded_at").distinct()
         ignored = faulty.join(self.ignored(), "change_id", "left_anti")
         if n_winners == 0 and ignored.isEmpty():
             return False
-        uploads = notices.where("NOT deleted").join(winning_ids, "change_id", "left_semi").dropDuplicates(["change_id"])
+        uploads = winning.where("NOT deleted").dropDuplicates(["change_id"])
         self._commit(
             rows=Feed(uploads, self._header).text_rows("object_key", "change_id"),
             versions=winners.drop("written_in"),

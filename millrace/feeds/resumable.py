@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.feeds.feed import Feed, text_schema
-from millrace.operators.skew import broadcast_if_small
 from millrace.sinks.batches import BatchedOutput
+from millrace.sources.objects import pick_objects
+from millrace.storage import materialize
 
-_LEDGER = "object_key string, run_no int, verdict string"
+_LEDGER = "object_key string, _run_no int, _verdict string"
 
 
 class ResumableConversion:
@@ -32,14 +33,13 @@ class ResumableConversion:
     def stage(self, objects: DataFrame, run_no: int) -> int | None:
         """All of :meth:`run` up to the commit. Returns the staged batch, or None if nothing is left to do."""
         unfinished = objects.select("object_key").join(self.ledger(), "object_key", "left_anti")
-        keys, n_keys = broadcast_if_small(unfinished)
-        if n_keys == 0:
+        remaining, n_remaining = pick_objects(objects, materialize(unfinished), "object_key")
+        if n_remaining == 0:
             return None
         batch = self._store.next_batch()
-        feed = Feed(objects.join(keys, "object_key", "left_semi") if batch else objects, self._header)
-        each_object = feed.parsed.where("piece = 0")
-        entries = each_object.selectExpr("object_key", f"{run_no} AS run_no", f"{feed.verdict} AS verdict")
-        self._store.stage(batch, {"rows": feed.cells("object_key"), "ledger": entries})
+        rows = Feed(remaining if batch else objects, self._header).rows_and_verdicts("object_key", tokens=())
+        output = "IF(_verdict IS NULL, 'rows', 'ledger') AS output"
+        self._store.stage_routed(batch, rows.selectExpr("*", f"{run_no} AS _run_no", output))
         return batch
 
     def rows(self) -> DataFrame:
@@ -48,4 +48,4 @@ class ResumableConversion:
 
     def ledger(self) -> DataFrame:
         """Each finished object with the run that finished it and its verdict."""
-        return self._store.read("ledger", _LEDGER).drop("batch")
+        return self._store.read("ledger", _LEDGER).drop("batch").toDF("object_key", "run_no", "verdict")

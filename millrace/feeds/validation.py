@@ -18,6 +18,7 @@ def validate(feed: Feed) -> DataFrame:
     pieces = measured.selectExpr(
         "*",
         f"{feed.verdict} AS verdict",
+        f"{dialect.has_bom('first_bytes')} AS has_bom",
         "array_size(widths) AS n_records",
         "array_size(filter(widths, n -> n < size(header))) AS n_short",
         "array_size(filter(widths, n -> n > size(header))) AS n_long",

@@ -40,17 +40,26 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def map_objects(
+    frame: DataFrame, function: Callable[..., tuple], inputs: Sequence[str], outputs: str, *, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Add the columns ``outputs`` (DDL) by calling ``function`` on the ``inputs`` of each stored object.
+
+    This is for the per-file steps that the JVM has no expression for, such as opening or inflating one.
+    """
+    return flat_map_objects(frame, lambda *arguments: [function(*arguments)], inputs, outputs, drop=drop)
+
+
+def flat_map_objects(
     frame: DataFrame,
-    function: Callable[..., tuple],
+    function: Callable[..., Iterable[tuple]],
     inputs: Sequence[str],
     outputs: str,
     *,
     drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns ``outputs`` (DDL) by calling ``function`` on the ``inputs`` of each stored object.
+    """Like :func:`map_objects`, with a row for each tuple that ``function`` yields.
 
-    This is for the per-file steps that the JVM has no expression for, such as opening or inflating one. Results
-    leave the task in Arrow batches of bounded size, however many bytes the calls return in total.
+    Results leave the task in Arrow batches of bounded size, however many bytes the calls yield in total.
     """
     added = StructType.fromDDL(outputs)
     kept = [field for field in frame.schema if field.name not in {*drop, *added.names}]
@@ -58,18 +67,21 @@ def map_objects(
     added_types = to_arrow_schema(added).types
 
     def attach(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, arrow_type) for values, arrow_type in zip(zip(*results), added_types)]
-        return pa.record_batch([batch[field.name] for field in kept] + columns, names=schema.names)
+        rows, *columns = (pa.array(values, kind) for values, kind in zip(zip(*results), [pa.int32(), *added_types]))
+        return pa.record_batch([batch[field.name].take(rows) for field in kept] + columns, names=schema.names)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, size = [], 0
-            for end, arguments in enumerate(zip(*(batch[name] for name in inputs)), start=1):
-                results.append(function(*(argument.as_py() for argument in arguments)))
-                size += sum(len(value) for value in results[-1] if isinstance(value, bytes))
-                if size >= _BATCH_BYTES or end == batch.num_rows:
-                    yield attach(batch.slice(end - len(results), len(results)), results)
-                    results, size = [], 0
+            for row, arguments in enumerate(zip(*(batch[name] for name in inputs))):
+                for result in function(*(argument.as_py() for argument in arguments)):
+                    results.append((row, *result))
+                    size += sum(len(value) for value in result if isinstance(value, bytes))
+                    if size >= _BATCH_BYTES:
+                        yield attach(batch, results)
+                        results, size = [], 0
+            if results:
+                yield attach(batch, results)
 
     return frame.mapInArrow(apply, schema)
 

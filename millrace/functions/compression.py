@@ -9,14 +9,6 @@ GZIP_MAGIC = b"\x1f\x8b"
 GZIP_ERRORS = (gzip.BadGzipFile, EOFError, zlib.error)
 
 
-def inflate(body: bytes) -> bytes | None:
-    """The decompressed bytes, or None unless all of ``body`` decompresses."""
-    try:
-        return gzip.decompress(body)
-    except GZIP_ERRORS:
-        return None
-
-
 def inflate_blocks(stream: BinaryIO, block_bytes: int = 4 << 20) -> Iterator[bytes]:
     """The decompressed stream in blocks of exactly ``block_bytes``, but for the last. Raises GZIP_ERRORS."""
     with gzip.GzipFile(fileobj=stream, mode="rb") as inflated:

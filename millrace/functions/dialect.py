@@ -33,13 +33,23 @@ def starts_blank(body: str) -> str:
     return f"((string({body}) RLIKE {literal(_BLANK_START)}) <=> true)"
 
 
-def records(body: str) -> str:
-    """The records in some bytes, each as written. Invalid UTF-8 reads as U+FFFD."""
-    text = f"make_valid_utf8(CAST({body} AS string))"
+def text(body: str) -> str:
+    """Some bytes as text. Invalid UTF-8 reads as U+FFFD."""
+    return f"make_valid_utf8(CAST({body} AS string))"
+
+
+def records(text: str) -> str:
+    """The records in a text, each as written."""
     back_to_back = rf"\G{NEXT_RECORD}"
     return f"coalesce(regexp_extract_all({text}, {literal(back_to_back)}, 1), array())"
 
 
+def header_and_blocks(text: str, block_records: int) -> str:
+    """A text cut after its first record, if it has one, and then after every ``block_records`` more."""
+    blocks = rf"\A(?:{NEXT_RECORD})?+|\G(?:{NEXT_RECORD}){{1,{block_records}}}+"
+    return f"regexp_extract_all({text}, {literal(blocks)}, 0)"
+
+
 def fields(record: str) -> str:
     """The unquoted fields of a record. Most records have no quote and need no pattern."""
     unquoted = f"transform({_written_fields(record)}, _field -> {_unquoted('_field')})"

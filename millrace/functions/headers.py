@@ -25,9 +25,9 @@ def unique_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def name_set(header: Sequence[str]) -> list[str]:
-    """The different non-empty names in a header, sorted, with case and outer spaces ignored."""
-    return sorted({field.strip(" ").lower() for field in header} - {""})
+def name_set(header: str) -> str:
+    """An expression for the different non-empty names in a header, sorted, with case and outer spaces ignored."""
+    return f"array_sort(array_remove(array_distinct(transform({header}, _name -> lower(trim(_name)))), ''))"
 
 
 def loose_name(field: str) -> str:

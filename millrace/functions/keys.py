@@ -1,5 +1,7 @@
 """What an object key such as ``permits/year=2024/month=01/a.csv`` says about a file in a lake."""
 
+import re
+
 from millrace.functions.sql import literal
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -18,6 +20,13 @@ def claimed_content(key: str) -> str:
         WHEN endswith({key}, '.parquet') THEN 'parquet' END"""
 
 
+def key_of_scanned_file(table_location: str, uri: str = "_metadata.file_path") -> str:
+    """The key of the file that a row was read from, in a scan of the table at this qualified location."""
+    depth = len(re.findall(r"/+", table_location))
+    path = f"url_decode(replace({uri}, '+', '%2B'))"
+    return f"regexp_replace({path}, '^(?:[^/]*/+){{{depth}}}', '')"
+
+
 def table_name(key: str) -> str:
     return f"substring_index({key}, '/', 1)"
 

@@ -50,11 +50,17 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
+def measure(rows: DataFrame) -> tuple[int, bool]:
+    """The count of a cheap or materialized frame, and whether it is small and the session allows broadcasts."""
+    n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    is_allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return n_rows, is_allowed and n_bytes + n_rows * _ROW_OVERHEAD <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, int]:
     """Measure a cheap or materialized frame, and return it with its count.
 
     It is marked for broadcast if it is small, and otherwise for a shuffle join, whatever Spark would have guessed.
     """
-    n_rows, n_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    is_small = n_bytes + n_rows * _ROW_OVERHEAD <= _BROADCAST_BYTES
+    n_rows, is_small = measure(rows)
     return F.broadcast(rows) if is_small else rows.hint("merge"), n_rows

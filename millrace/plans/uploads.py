@@ -29,7 +29,7 @@ def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, inferred type, values and gaps of every column of every sound upload."""
-    return schemas.upload_columns(_uploads(spark, data_dir), "upload_id").drop("classes")
+    return schemas.upload_columns(_uploads(spark, data_dir)).drop("classes")
 
 
 def convert_each_object(spark: SparkSession, data_dir: str) -> DataFrame:

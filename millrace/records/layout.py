@@ -11,7 +11,7 @@ text       1 up   UTF-8, padded with NULs at the end; null is stored like the em
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -79,18 +79,17 @@ def declare_layout(table: DataFrame, text_widths: Mapping[str, int]) -> Layout:
     return _layout(kinds, text_widths)
 
 
-def measure_layout(table: DataFrame, *, gaps_as_doubles: bool = False) -> Layout:
-    """The layout in which every text of ``table`` just fits, from one aggregate.
+def measure_layout(table: DataFrame) -> Layout:
+    """The layout in which every text of ``table`` just fits, from one aggregate."""
+    texts = [name for name, kind in field_kinds(table).items() if kind == "text"]
+    widths = table.selectExpr(*map(_text_width, texts)).first() if texts else ()
+    return fitted_layout(table, dict(zip(texts, widths)))
 
-    With ``gaps_as_doubles``, an integer or boolean column that has a null becomes a float64 field.
-    """
+
+def fitted_layout(table: DataFrame, widths: Mapping[str, int], with_gaps: Collection[str] = ()) -> Layout:
+    """The layout for known text ``widths``. Integer and boolean columns ``with_gaps`` become float64 fields."""
     kinds = field_kinds(table)
-    measures = {name: _text_width(name) for name, kind in kinds.items() if kind == "text"}
-    if gaps_as_doubles:
-        measures |= {name: _null_count(name) for name, kind in kinds.items() if kind in ("int64", "bool")}
-    measured = dict(zip(measures, table.selectExpr(*measures.values()).first())) if measures else {}
-    widened = {name: "float64" for name, n_null in measured.items() if kinds[name] != "text" and n_null}
-    return _layout(kinds | widened, measured)
+    return _layout(kinds | {name: "float64" for name in with_gaps if kinds[name] != "text"}, widths)
 
 
 def describe_layout(table: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from millrace.functions.sql import identifier, literal
 from millrace.records import codec
 from millrace.records.layout import FIXED_WIDTHS, Field, Layout
 from millrace.sinks.tables import USUAL_LEVEL, Conversion, save_rejected, write_parquet
-from millrace.sources.objects import open_objects
+from millrace.sources.objects import open_objects, pick_objects
+from millrace.storage import materialize
 
 
 class _Reader(NamedTuple):
@@ -54,23 +55,27 @@ def decode_exports(objects: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``columns`` maps field names to bigint, double, boolean or string. A field that an export lacks or stores as
     another kind is null, and so are NaN and empty text.
     """
-    checked = _checked(objects.selectExpr("object_key", "layout", "body", "body AS stored"))
-    intact = checked.where("status = 'ok'").select("object_key", "layout", "stored")
-    arrow_types = {name: _READERS[data_type].arrow_type for name, data_type in columns.items()}
-    schema = pa.schema({"object_key": pa.string(), "record_no": pa.int64(), **arrow_types})
-    decoded = intact.mapInArrow(partial(_decode, columns), from_arrow_schema(schema))
-    values = {name: _READERS[data_type].finish.format(identifier(name)) for name, data_type in columns.items()}
-    return replace_columns(decoded, values)
+    return _decode_intact(objects, materialize(check_exports(objects)), columns)
 
 
 def exports_to_parquet(objects: DataFrame, target: str, columns: Mapping[str, str]) -> Conversion:
     """Replace ``target`` with one gzip Parquet table of all intact exports, and report the others."""
-    rows = decode_exports(objects, columns)
+    checks = materialize(check_exports(objects))
+    rows = _decode_intact(objects, checks, columns)
     write_parquet(rows, target, level=USUAL_LEVEL)
-    rejected = check_exports(objects).where("status <> 'ok'").selectExpr("object_key", "status AS reason")
+    rejected = checks.where("status <> 'ok'").selectExpr("object_key", "status AS reason")
     return Conversion(objects.sparkSession.read.schema(rows.schema).parquet(target), save_rejected(rejected, target))
 
 
+def _decode_intact(objects: DataFrame, checks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    intact, _ = pick_objects(objects, checks.where("status = 'ok'").select("object_key"), "object_key")
+    arrow_types = {name: _READERS[data_type].arrow_type for name, data_type in columns.items()}
+    schema = from_arrow_schema(pa.schema({"object_key": pa.string(), "record_no": pa.int64(), **arrow_types}))
+    decoded = intact.selectExpr("object_key", "layout", "body AS stored").mapInArrow(partial(_decode, columns), schema)
+    values = {name: _READERS[data_type].finish.format(identifier(name)) for name, data_type in columns.items()}
+    return replace_columns(decoded, values)
+
+
 def _checked(objects: DataFrame) -> DataFrame:
     record_bytes = f"IF({_IS_VALID_LAYOUT}, aggregate(layout, 0L, (total, field) -> total + field.width), NULL)"
     status = """CASE

@@ -5,60 +5,51 @@ A *parsed* frame has the objects' own columns, without ``body``, and:
 ``header``        the unquoted fields of the first record
 ``records``       the data records as written; :func:`millrace.functions.dialect.fields` splits one
 ``fault``         the first of ``bad_gzip``, ``empty``, ``open_quote`` and ``long_row``; null for a sound file
-``has_bom``       whether the bytes start with a byte order mark
+``first_bytes``   up to three, which is enough to tell a byte order mark or gzip
 ``starts_blank``  whether a blank line comes before the header
 ``bad_utf8``      whether the bytes hold invalid UTF-8
-``piece``         0, unless a large file was read as several rows; all of them carry its header and fault
+``is_whole``      whether the row has all records of its object; if not, the other columns are still the object's
+``piece``         0, and rising for the further rows of an object
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from millrace.frames import bind
 from millrace.functions import cells, dialect
-from millrace.functions.compression import inflate
-from millrace.sources.csv_pieces import read_in_pieces
-from millrace.sources.objects import PIECE_BYTES, is_listing, open_objects, split_by_size
+from millrace.sources.csv_pieces import FILE_TYPE, PIECE_COLUMNS, ranged_pieces, stream_pieces
+from millrace.sources.objects import PIECE_BYTES, explode_objects, is_listing, split_by_size
+
+# A body that is already in memory is cut by records instead of bytes, as if each had this many.
+_RECORD_BYTES = 128
 
 
 def read_csv_objects(objects: DataFrame, gzipped: str | None = None, *, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Parse a table of bodies or a listing. A faulty object gets a fault; it never fails the job.
 
     ``gzipped`` is a SQL condition that marks the compressed objects. By default those are the listed files that
-    end in ``.gz``, and none of a table's bodies. Listed files above ``piece_bytes`` are read by several tasks.
+    end in ``.gz``, and none of a table's bodies. Any object with more than ``piece_bytes`` of text is parsed in
+    pieces, and a listed file of that size by several tasks. Plain bodies never leave the JVM and are not shuffled.
     """
-    if gzipped is None and not is_listing(objects):
-        return parse_bodies(objects.selectExpr("*", "CAST(NULL AS string) AS fault"))
-    gzipped = gzipped or "endswith(object_key, '.gz')"
-    whole, large = split_by_size(objects, gzipped, piece_bytes=piece_bytes)
-    marked = whole.selectExpr("*", f"{gzipped} AS _gzipped")
-    parsed = parse_bodies(open_objects(marked, read_body, ["_gzipped"], "body binary, fault string").drop("_gzipped"))
-    return parsed if large is None else parsed.unionByName(read_large_files(large, gzipped, piece_bytes))
-
-
-def read_body(file, gzipped: bool) -> tuple[bytes | None, str | None]:
-    """The uncompressed bytes of an open file and its fault so far."""
-    body = inflate(file.read()) if gzipped else file.read()
-    return body, "bad_gzip" if body is None else None
-
 
-def parse_bodies(objects: DataFrame) -> DataFrame:
-    """Parse whole, uncompressed bodies. A ``fault`` that is already set stays. Nothing is shuffled."""
-    split = _split_records(objects.selectExpr("*", "0 AS piece").withColumnRenamed("fault", "_fault"))
-    headed = split.selectExpr("*", f"{dialect.fields('get(_all, 0)')} AS header")
-    fault = f"""CASE
-        WHEN _fault IS NOT NULL THEN _fault
-        WHEN header IS NULL THEN 'empty'
-        WHEN {dialect.ends_inside_quotes("element_at(_all, -1)")} THEN 'open_quote'
-        WHEN exists(_all, _record -> {dialect.is_longer_than("_record", "size(header)")}) THEN 'long_row' END"""
-    checked = bind(headed, "fault", fault)
-    return checked.selectExpr("*", "slice(_all, 2, size(_all)) AS records").drop("_all", "_fault")
-
-
-def read_large_files(files: DataFrame, gzipped: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Parse listed files of any size, a piece per row."""
-    pieces = _split_records(read_in_pieces(files, gzipped, piece_bytes))
-    records = "IF(piece = header_piece, slice(_all, 2, size(_all)), _all)"
-    return pieces.selectExpr("*", f"{records} AS records").drop("_all", "header_piece")
+    def streamed(some: DataFrame) -> DataFrame:
+        marked = some.selectExpr("*", f"{gzipped} AS _gzipped")
+        read = partial(stream_pieces, piece_bytes)
+        return explode_objects(marked, read, ["_gzipped"], PIECE_COLUMNS).drop("_gzipped")
+
+    if is_listing(objects):
+        gzipped = gzipped or "endswith(object_key, '.gz')"
+        small, large = split_by_size(objects, piece_bytes)
+        pieces = streamed(small)
+        if large is not None:
+            pieces = pieces.unionByName(ranged_pieces(large, gzipped, piece_bytes))
+        return _parsed(_decoded(pieces))
+    plain = objects.where(f"NOT ({gzipped})") if gzipped else objects
+    pieces = plain.selectExpr("*", "0 AS piece", f"CAST(NULL AS {FILE_TYPE}) AS _file")
+    if gzipped:
+        pieces = pieces.unionByName(streamed(objects.where(gzipped)))
+    return _parsed(_with_long_texts_cut(_decoded(pieces), piece_bytes))
 
 
 def fold_columns(start: str, step: str) -> str:
@@ -88,6 +79,16 @@ def column_tallies() -> str:
     return f"transform({tallies}, _tally -> struct(int(_tally % 16) AS classes, _tally DIV 16 AS n_values))"
 
 
+def column_measures() -> str:
+    """Like :func:`column_classes`, but a struct per field: its ``classes``, ``has_gap`` and ``most_bytes``."""
+    # One number holds all three: the class bits, then a bit for a gap, and the length above these.
+    classified = f"_seen % 32 | IF(_seen & {cells.TEXT} > 0, 0, {cells.value_class('_cell')})"
+    measured = f"greatest(_seen DIV 32, octet_length(_cell)) * 32 + ({classified})"
+    measures = fold_columns("0L", f"IF({cells.is_missing('_cell')}, _seen | 16, {measured})")
+    unpacked = "struct(int(_seen % 16) AS classes, _seen & 16 > 0 AS has_gap, int(_seen DIV 32) AS most_bytes)"
+    return f"transform({measures}, _seen -> {unpacked})"
+
+
 def record_blocks(block_records: int) -> str:
     """An expression for a parsed object's records cut into arrays of at most ``block_records``; null without any."""
     # Records are picked by index because slice walks the whole array on every call.
@@ -97,11 +98,45 @@ def record_blocks(block_records: int) -> str:
     return f"IF(size(records) > 0, {blocks}, NULL)"
 
 
-def _split_records(pieces: DataFrame) -> DataFrame:
+def _decoded(pieces: DataFrame) -> DataFrame:
+    """Replace ``body`` with its ``_text``, and ``_file`` with the ``_verdict`` on an object of several pieces."""
+    verdict = "IF(_file IS NULL, NULL, struct(_file.first_record, _file.fault, _file.most_fields))"
     flagged = pieces.selectExpr(
-        "*",
-        f"piece = 0 AND {dialect.has_bom('body')} AS has_bom",
-        f"piece = 0 AND {dialect.starts_blank('body')} AS starts_blank",
-        "is_valid_utf8(string(body)) <=> false AS bad_utf8",
+        "* EXCEPT (_file)",
+        "coalesce(_file.first_bytes, substring(body, 1, 3)) AS first_bytes",
+        f"coalesce(_file.starts_blank, {dialect.starts_blank('body')}) AS starts_blank",
+        "coalesce(_file.bad_utf8, NOT is_valid_utf8(string(body)), false) AS bad_utf8",
+        f"{verdict} AS _verdict",
     )
-    return bind(flagged, "_all", dialect.records("IF(has_bom, substring(body, 4), body)")).drop("body")
+    unmarked = f"IF(_verdict IS NULL AND {dialect.has_bom('body')}, substring(body, 4), body)"
+    return bind(flagged, "_text", dialect.text(unmarked)).drop("body")
+
+
+def _with_long_texts_cut(texts: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut whole texts above ``piece_bytes``, and judge each a block at a time. Lambdas bind what is used twice."""
+    blocks = dialect.header_and_blocks("_text", max(piece_bytes // _RECORD_BYTES, 1))
+    last_records = dialect.records("element_at(_blocks, -1)")
+    ends_open = f"exists({last_records}, _record -> {dialect.ends_inside_quotes('_record')})"
+    most_in_block = f"array_max(transform({dialect.records('_block')}, _record -> {dialect.field_count('_record')}))"
+    verdict = f"""struct(
+        get({dialect.records("_blocks[0]")}, 0) AS first_record,
+        IF({ends_open}, 'open_quote', NULL) AS fault,
+        array_max(transform(_blocks, _block -> {most_in_block})) AS most_fields)"""
+    piece = "struct(_number AS piece, IF(_number = 0, '', _block) AS _text, _judged AS _verdict)"
+    pieces = f"transform(array({verdict}), _judged -> transform(_blocks, (_block, _number) -> {piece}))[0]"
+    cut = f"""IF(_verdict IS NULL AND octet_length(_text) > {piece_bytes},
+        transform(array({blocks}), _blocks -> {pieces})[0], array(struct(piece, _text, _verdict)))"""
+    return texts.selectExpr("* EXCEPT (piece, _text, _verdict)", f"inline({cut})")
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    split = bind(texts, "_all", dialect.records("_text")).selectExpr("* EXCEPT (_text)", "_verdict IS NULL AS is_whole")
+    headed = bind(split, "header", dialect.fields("IF(is_whole, get(_all, 0), _verdict.first_record)"))
+    fault = f"""CASE
+        WHEN _verdict.fault IS NOT NULL THEN _verdict.fault
+        WHEN header IS NULL THEN 'empty'
+        WHEN NOT is_whole THEN IF(_verdict.most_fields > size(header), 'long_row', NULL)
+        WHEN {dialect.ends_inside_quotes("element_at(_all, -1)")} THEN 'open_quote'
+        WHEN exists(_all, _record -> {dialect.is_longer_than("_record", "size(header)")}) THEN 'long_row' END"""
+    records = "IF(is_whole, slice(_all, 2, size(_all)), _all) AS records"
+    return bind(headed, "fault", fault).selectExpr("* EXCEPT (_all, _verdict)", records)

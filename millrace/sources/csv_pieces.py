@@ -1,60 +1,87 @@
-"""Cut large CSV files into pieces of whole records, although quoted fields may hold line breaks.
+"""Cut large CSV objects into pieces of whole records, although quoted fields may hold line breaks.
 
-Whether a line starts inside quotes depends on every byte before it, which is why Spark reads such a file in
-one task. Here each byte range is scanned on its own under both assumptions. A window over those results, one
-row per range, then settles which assumption holds, and with it where each range's first record starts. A second
-scan finds the header and the widest record. Only offsets are shuffled, never content.
+A piece is a row with its ``piece`` number and its ``body``. Numbers rise from 0, with gaps. A small object is its own
+only piece and has no ``_file``. Pieces of any other hold only data records, and all carry in ``_file`` what is true of
+the object as a whole. An object with the fault ``bad_gzip`` or ``open_quote`` gives one empty piece.
+
+Whether a line starts inside quotes depends on every byte before it, which is why Spark reads such a file in one task.
+Here each byte range of a listed file is scanned on its own under both assumptions. A window over those results, one
+row per range, then settles which assumption holds. Only offsets are shuffled, never content.
 """
 
+import gzip
 import io
-import re
 import uuid
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.frames import map_objects
-from millrace.functions import dialect
 from millrace.functions.compression import GZIP_ERRORS, inflate_blocks
+from millrace.sources import csv_lines
+from millrace.sources.csv_lines import SCAN_TYPE, Opening
 from millrace.sources.objects import deal_out, open_objects
 from millrace.storage import Location, TaskFiles, materialize, scratch_folder
 
-_BOM = b"\xef\xbb\xbf"
-_QUOTED = rf'{dialect.OPENING_QUOTE}{dialect.QUOTED_TEXT}"'
-_NOT_LEFT_OPEN = rf'{_QUOTED}|(?!{dialect.OPENING_QUOTE})"'
+FILE_TYPE = """struct<first_bytes: binary, first_record: string, starts_blank: boolean,
+    fault: string, most_fields: int, bad_utf8: boolean>"""
+PIECE_COLUMNS = f"piece int, body binary, _file {FILE_TYPE}"
 
-_QUOTED_FIELD = re.compile(_QUOTED.encode())
-_UP_TO_OPEN_QUOTE = re.compile(rf'(?:[^"]++|{_NOT_LEFT_OPEN})*+'.encode())
-_UP_TO_RECORD_END = re.compile(rf'(?:[^"\n]++|{_NOT_LEFT_OPEN})*+\n'.encode())
-_FIRST_RECORD = re.compile(dialect.NEXT_RECORD.replace(r"\z", r"\Z").encode())
-_ALL_BUT_SEPARATORS = bytes(byte for byte in range(256) if byte not in b",\n")
+_BUFFER_BYTES = 64 << 10
 
 
-def read_in_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFrame:
-    """One row per piece of each listed file, with the file's columns, the ``piece`` number and its ``body``.
+def stream_pieces(piece_bytes: int, file: pa.NativeFile, gzipped: bool) -> Iterator[tuple]:
+    """The ``PIECE_COLUMNS`` of one open object, in bounded memory however far it inflates.
 
-    All pieces of a file carry its ``fault``, its ``header`` and ``header_piece``, the piece that holds the header.
-    Numbers rise from 0, with gaps. A file with the fault ``bad_gzip`` or ``open_quote`` gives one empty piece.
+    An object of several pieces is inflated twice, since it must be judged to its end before any piece goes out.
     """
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if gzipped else io.BufferedReader(file, _BUFFER_BYTES)
+    try:
+        body = stream.read(piece_bytes + 1)
+        verdict = _judge(stream, piece_bytes) if len(body) > piece_bytes else None
+    except GZIP_ERRORS:
+        yield 0, None, (*Opening(b""), "bad_gzip", 0, False)
+        return
+    if verdict is None:
+        yield 0, body, None
+    elif verdict[0] is not None:
+        yield 0, None, (*csv_lines.rewind(stream), *verdict)
+    else:
+        facts = (*csv_lines.skip_header(stream), *verdict)
+        blocks = csv_lines.record_blocks(stream, piece_bytes)
+        yield from ((piece, block, facts) for piece, block in enumerate(chain([next(blocks, None)], blocks)))
+
+
+def ranged_pieces(files: DataFrame, gzipped: str, piece_bytes: int) -> DataFrame:
+    """The columns of listed files and their ``PIECE_COLUMNS``, with each file shared among many tasks."""
     store = TaskFiles(files.sparkSession)
     plain, total_bytes = _plain_sources(files, gzipped)
     probed = map_objects(
         deal_out(_ranges(plain, piece_bytes), total_bytes),
         partial(_probe_range, store, piece_bytes),
         ["source", "size", "piece"],
-        "start_if_outside bigint, start_if_inside bigint, open_if_outside boolean, open_if_inside boolean",
-    )
-    extent = ["source", "start", "stop"]
-    measured = map_objects(
-        deal_out(_settle_boundaries(probed), total_bytes),
-        partial(_measure_piece, store),
-        extent,
-        "first_record binary, widest int",
+        f"first_line bigint, if_outside {SCAN_TYPE}, if_inside {SCAN_TYPE}, bad_utf8 boolean",
     )
-    pieces = materialize(_with_verdicts(measured).join(files, "path"))
-    return map_objects(deal_out(pieces, total_bytes), partial(_read, store), extent, "body binary", drop=extent)
+    pieces = deal_out(materialize(_settle_boundaries(probed).join(files, "path")), total_bytes)
+    extent = ["source", "start", "stop", "fault", "most_fields", "bad_utf8"]
+    return map_objects(pieces, partial(_read_piece, store), extent, f"body binary, _file {FILE_TYPE}", drop=extent)
+
+
+def _judge(stream: BinaryIO, block_bytes: int) -> tuple[str | None, int, bool]:
+    """Read a file through for its ``fault``, the ``most_fields`` in a record, and ``bad_utf8``."""
+    csv_lines.rewind(stream)
+    inside, widest, open_commas, bad_utf8 = False, 0, 0, False
+    for lines in csv_lines.line_blocks(stream, block_bytes):
+        found = csv_lines.scan(lines, inside)
+        widest = max(widest, found.widest, open_commas + found.head)
+        open_commas = open_commas + found.head if found.skip is None else found.tail
+        inside, bad_utf8 = found.ends_inside, bad_utf8 or not csv_lines.is_utf8(lines)
+    return "open_quote" if inside else None, widest + 1, bad_utf8
 
 
 def _plain_sources(files: DataFrame, gzipped: str) -> tuple[DataFrame, int]:
@@ -82,81 +109,70 @@ def _ranges(plain: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def _settle_boundaries(probed: DataFrame) -> DataFrame:
-    """Chain the ranges of each file.
+    """Chain the ranges of each file, and keep those in which a record starts.
 
     A range either ends in the same state however it began, or keeps the state, or flips it. The state after a
-    range is thus that of the last range of the first kind, flipped once for each flipping range since.
+    range is thus that of the last range of the first kind, flipped once for each flipping range since. A record that
+    a range leaves open has the commas of that tail and of the heads of all ranges up to the next piece.
     """
     in_order = Window.partitionBy("path").orderBy("piece")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    odd_flips = F.expr("count_if(open_if_outside AND NOT open_if_inside)").over(in_order) % 2 == 1
-    anchor = F.expr("IF(open_if_outside = open_if_inside, open_if_outside <> odd_flips, NULL)")
+    odd_flips = F.expr("count_if(if_outside.ends_inside AND NOT if_inside.ends_inside)").over(in_order) % 2 == 1
+    anchor = F.expr("IF(if_outside.ends_inside = if_inside.ends_inside, if_outside.ends_inside <> odd_flips, NULL)")
     ends_inside = F.coalesce(F.last(anchor, ignorenulls=True).over(in_order), F.lit(False)) != F.col("odd_flips")
+    heads_to_next_piece = F.col("later_heads") - F.lead("later_heads", default=0).over(in_order)
     return (
         probed.withColumn("odd_flips", odd_flips)
         .withColumn("ends_inside", ends_inside)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
-        .withColumn("fault", F.coalesce("fault", F.when(F.last("ends_inside").over(whole_file), "open_quote")))
-        .withColumn("start", F.expr("IF(starts_inside, start_if_inside, start_if_outside)"))
-        .where("start IS NOT NULL AND (fault IS NULL OR piece = 0)")
-        .withColumn("stop", F.coalesce(F.lead("start").over(in_order), F.expr("IF(fault IS NULL, size, 0)")))
-        .select("path", "piece", "fault", "source", "start", "stop")
-    )
-
-
-def _with_verdicts(measured: DataFrame) -> DataFrame:
-    filled_piece, over_file = "IF(first_record IS NULL, NULL, piece)", "OVER (PARTITION BY path)"
-    fault = "coalesce(fault, CASE WHEN header IS NULL THEN 'empty' WHEN widest > size(header) THEN 'long_row' END)"
-    return (
-        measured.withColumns(
+        .withColumn("found", F.expr("IF(starts_inside, if_inside, if_outside)"))
+        .withColumns(
             {
-                "header_piece": F.expr(f"min({filled_piece}) {over_file}"),
-                "first_record": F.expr(f"min_by(first_record, {filled_piece}) {over_file}"),
-                "widest": F.expr(f"max(widest) {over_file}"),
+                "fault": F.coalesce("fault", F.when(F.last("ends_inside").over(whole_file), "open_quote")),
+                "bad_utf8": F.bool_or("bad_utf8").over(whole_file),
+                "later_heads": F.sum("found.head").over(whole_file) - F.sum("found.head").over(in_order),
+                "start": F.expr("first_line + found.skip"),
             }
         )
-        .withColumn("header", F.expr(dialect.fields("make_valid_utf8(string(first_record))")))
-        .withColumn("fault", F.expr(fault))
-        .drop("first_record", "widest")
+        .where("start IS NOT NULL AND (fault IS NULL OR piece = 0)")
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_order), "size"))
+        .withColumn("n_commas", F.greatest("found.widest", F.col("found.tail") + heads_to_next_piece))
+        .withColumn("most_fields", F.max("n_commas").over(whole_file) + 1)
+        .select("path", "piece", "source", "start", "stop", "fault", "most_fields", "bad_utf8")
     )
 
 
 def _inflate_to(files: TaskFiles, scratch: str, file: pa.NativeFile, path: str) -> tuple[str, int, str | None]:
     copy = f"{scratch}/{uuid.uuid4().hex}.csv"
-    with files.replacing(copy) as stream:
-        try:
+    try:
+        with files.replacing(copy) as stream:
             return copy, sum(stream.write(block) for block in inflate_blocks(file)), None
-        except GZIP_ERRORS:
-            return path, 0, "bad_gzip"
+    except GZIP_ERRORS:
+        return path, 0, "bad_gzip"
 
 
 def _probe_range(files: TaskFiles, piece_bytes: int, source: str, size: int, piece: int) -> tuple:
     """Scan the lines that start in one range, as if they began outside quotes and as if they began inside."""
     offset, limit = piece * piece_bytes, min((piece + 1) * piece_bytes, size)
-    with files.open(source) as file:
-        file.seek(max(offset - 1, 0))
-        reader = io.BufferedReader(file, 64 << 10)
-        start = offset - 1 + len(reader.readline()) if offset else 0
-        lines = reader.read(limit - start - 1) + reader.readline() if start < limit else b""
-    outside = lines if piece else lines.removeprefix(_BOM)
-    inside = b'"' + lines
-    continued = _UP_TO_RECORD_END.match(inside)
-    return start, start + continued.end() - 1 if continued else None, _ends_open(outside), _ends_open(inside)
-
-
-def _ends_open(text: bytes) -> bool:
-    return _UP_TO_OPEN_QUOTE.match(text).end() < len(text)
-
-
-def _measure_piece(files: TaskFiles, source: str, start: int, stop: int) -> tuple[bytes | None, int]:
-    """A piece's first record, and the most fields that any of its records has."""
-    (body,) = _read(files, source, start, stop)
-    body = body if start else body.removeprefix(_BOM)
-    first = _FIRST_RECORD.match(body)
-    commas_by_record = _QUOTED_FIELD.sub(b"", body).translate(None, _ALL_BUT_SEPARATORS).split(b"\n")
-    return first and first[1], max(map(len, commas_by_record)) + 1
-
-
-def _read(files: TaskFiles, source: str, start: int, stop: int) -> tuple[bytes]:
-    with files.open(source) as file:
-        return (file.read_at(stop - start, start),)
+    with io.BufferedReader(files.open(source), _BUFFER_BYTES) as stream:
+        stream.seek(max(offset - 1, 0))
+        start = offset - 1 + len(stream.readline(piece_bytes + 1)) if offset else 0
+        lines = stream.read(limit - start - 1) + stream.readline() if start < limit else b""
+    outside = csv_lines.scan(lines if piece else lines.removeprefix(csv_lines.BOM), inside=False)
+    if piece and not lines:
+        outside = outside._replace(skip=None)
+    return start, outside, csv_lines.scan(lines, inside=True), not csv_lines.is_utf8(lines)
+
+
+def _read_piece(
+    files: TaskFiles, source: str, start: int, stop: int, fault: str | None, most_fields: int, bad_utf8: bool
+) -> tuple[bytes | None, tuple]:
+    body, opening = None, Opening(b"")
+    with io.BufferedReader(files.open(source), _BUFFER_BYTES) as stream:
+        if fault == "open_quote":
+            opening = csv_lines.rewind(stream)
+        elif fault is None:
+            opening = csv_lines.skip_header(stream)
+            start = stream.seek(max(start, stream.tell()))
+            body = stream.read(max(stop - start, 0))
+    return body, (*opening, fault, most_fields, bad_utf8)

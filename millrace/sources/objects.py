@@ -5,21 +5,23 @@ or a listing from :func:`millrace.sources.folders.list_objects`, whose ``path``
 it. Filters and joins on a listing therefore never move any content.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.frames import map_objects
+from millrace.frames import flat_map_objects
+from millrace.operators.skew import measure
 from millrace.storage import TaskFiles
 
 # The most CSV text to parse as one row. Parsing takes about ten times as much memory.
 PIECE_BYTES = 4 << 20
 
-# Planning figures: what one task should read, what opening a file costs in bytes, and how far gzip expands.
-_TASK_BYTES = 128 << 20
+# Planning figures: what one task should read, and what opening a file costs in bytes.
+_TASK_BYTES = 64 << 20
 _OPEN_COST = 64 << 10
-_GZIP_RATIO = 8
 
 
 def is_listing(objects: DataFrame) -> bool:
@@ -28,31 +30,62 @@ def is_listing(objects: DataFrame) -> bool:
 
 def open_objects(objects: DataFrame, function: Callable[..., tuple], inputs: Sequence[str], outputs: str) -> DataFrame:
     """Add the columns ``outputs`` from ``function(file, *inputs)``. A null body opens as an empty file."""
+    return explode_objects(objects, lambda *arguments: [function(*arguments)], inputs, outputs)
+
+
+def explode_objects(
+    objects: DataFrame, function: Callable[..., Iterable[tuple]], inputs: Sequence[str], outputs: str
+) -> DataFrame:
+    """Like :func:`open_objects`, with a row for each tuple that ``function`` yields."""
     listed = is_listing(objects)
     files = TaskFiles(objects.sparkSession)
 
     def visit(source, *arguments):
         with files.open(source) if listed else pa.BufferReader(source or b"") as file:
-            return function(file, *arguments)
+            yield from function(file, *arguments)
 
-    return map_objects(objects, visit, ["path" if listed else "body", *inputs], outputs, drop=["body"])
+    return flat_map_objects(objects, visit, ["path" if listed else "body", *inputs], outputs, drop=["body"])
 
 
-def split_by_size(
-    objects: DataFrame, gzipped: str, *, is_csv: str = "true", piece_bytes: int = PIECE_BYTES
-) -> tuple[DataFrame, DataFrame | None]:
-    """The objects to read whole, dealt out to tasks, and the CSV files too large for that (None without any)."""
-    if not is_listing(objects):
-        return objects, None
-    text_bytes = f"IF({is_csv}, n_bytes * IF({gzipped}, {_GZIP_RATIO}, 1), 0)"
-    is_large = f"({text_bytes} > {piece_bytes})"
-    n_large, work = objects.selectExpr(
-        f"count_if({is_large})", f"sum(IF({is_large}, 0, {text_bytes} + {_OPEN_COST}))"
-    ).first()
-    return deal_out(objects.where(f"NOT {is_large}"), work), objects.where(is_large) if n_large else None
+def split_by_size(listing: DataFrame, most_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The files of at most ``most_bytes``, dealt out to tasks, and the larger ones (None without any)."""
+    is_large = f"(n_bytes > {most_bytes})"
+    cost = f"IF({is_large}, 0, n_bytes + {_OPEN_COST})"
+    n_large, work = listing.selectExpr(f"count_if({is_large})", f"sum({cost})").first()
+    return deal_out(listing.where(f"NOT {is_large}"), work), listing.where(is_large) if n_large else None
 
 
 def deal_out(reads: DataFrame, total_bytes: int | None) -> DataFrame:
     """Spread rows that each stand for a read over enough tasks for ``total_bytes`` of reading."""
     cores = reads.sparkSession.sparkContext.defaultParallelism
     return reads.repartition(max(cores, (total_bytes or 0) // _TASK_BYTES))
+
+
+def deal_out_whole(objects: DataFrame) -> DataFrame:
+    """Spread a listing over enough tasks to read all of it. Bodies stay where they are."""
+    if not is_listing(objects):
+        return objects
+    return deal_out(objects, objects.selectExpr(f"sum(n_bytes + {_OPEN_COST})").first()[0])
+
+
+def pick_objects(objects: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Join objects with the cheap or materialized rows ``wanted``, one per ``key``, moving as few bodies as possible.
+
+    Returns the count of ``wanted`` too. A few rows are broadcast. Otherwise the keys alone show which source files of
+    a table hold wanted objects. The other files are not scanned, and those that are wanted whole are not shuffled,
+    unless ``wanted`` has columns to add.
+    """
+    n_wanted, is_small = measure(wanted)
+    if is_small:
+        return objects.join(F.broadcast(wanted), key), n_wanted
+    try:
+        file = objects.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return objects.join(wanted.hint("merge"), key), n_wanted
+    marked = objects.select(key, file.alias("file")).join(wanted.selectExpr(key, "true AS is_wanted"), key, "left")
+    files = marked.groupBy("file").agg(F.expr("count(is_wanted) AS n_wanted"), F.expr("count(*) AS n_objects"))
+    whole, mixed = [], []
+    for row in files.where("n_wanted > 0").collect():
+        (whole if row.n_wanted == row.n_objects and wanted.columns == [key] else mixed).append(row.file)
+    joined = objects.where(file.isin(mixed)).join(wanted.hint("merge"), key)
+    return joined.unionByName(objects.where(file.isin(whole)), allowMissingColumns=True), n_wanted

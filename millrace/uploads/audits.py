@@ -1,11 +1,13 @@
 """Find out what typing would do to an upload before it is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import cells
 from millrace.functions.sql import literal, literals
 from millrace.sources.csv_objects import fold_columns
+from millrace.sources.objects import pick_objects
+from millrace.storage import materialize
 from millrace.uploads.schemas import sound_uploads
 
 DECLARABLE_TYPES = ("bigint", "double", "decimal", "boolean", "date", "timestamp", "string")
@@ -37,6 +39,8 @@ def inference_losses(uploads: DataFrame) -> DataFrame:
     )
     return (
         _per_column(sound_uploads(uploads, "upload_id"), tallies)
+        .groupBy("upload_id", "col_index")
+        .agg(F.expr("bit_or(classes) AS classes"), *_sums("n_values", "n_zeros_lost", "n_inexact"))
         .withColumn("inferred_type", F.expr(cells.inferred_type("classes")))
         .withColumn("n_rounded", F.expr("IF(inferred_type = 'double', n_inexact, 0)"))
         .where("inferred_type IN ('bigint', 'double') AND n_zeros_lost + n_rounded > 0")
@@ -50,7 +54,7 @@ def declared_type_violations(uploads: DataFrame, declarations: DataFrame) -> Dat
     Each upload meets its declarations as one row, so only uploads that have any are parsed, and each cell is
     tested against one type.
     """
-    declared = (
+    declared = materialize(
         current_declarations(declarations)
         .groupBy("upload_id")
         .agg(F.expr("map_from_entries(collect_list(struct(col_index, declared_type))) AS declared"))
@@ -65,10 +69,19 @@ def declared_type_violations(uploads: DataFrame, declarations: DataFrame) -> Dat
                 THEN struct({counted}, _seen.n_bad AS n_bad, _seen.first_bad AS first_bad)
             ELSE struct({counted}, _seen.n_bad + 1 AS n_bad, coalesce(_seen.first_bad, _cell) AS first_bad) END""",
     )
-    parsed = sound_uploads(uploads.join(declared, "upload_id"), "upload_id", "declared")
-    return _per_column(parsed, tallies).where("declared_type IS NOT NULL")
+    with_declarations, _ = pick_objects(uploads, declared, "upload_id")
+    return (
+        _per_column(sound_uploads(with_declarations, "upload_id", "declared"), tallies)
+        .where("declared_type IS NOT NULL")
+        .groupBy("upload_id", "col_index", "declared_type")
+        .agg(*_sums("n_values", "n_bad"), F.expr("min_by(first_bad, IF(n_bad > 0, piece, NULL)) AS first_bad"))
+    )
 
 
 def _per_column(parsed: DataFrame, tallies: str) -> DataFrame:
-    columns = parsed.selectExpr("upload_id", f"posexplode({tallies}) AS (col_index, tally)")
-    return columns.select("upload_id", "col_index", "tally.*")
+    columns = parsed.selectExpr("upload_id", "piece", f"posexplode({tallies}) AS (col_index, tally)")
+    return columns.select("upload_id", "piece", "col_index", "tally.*")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -17,10 +17,12 @@ from millrace.functions import cells, dialect
 from millrace.functions.headers import unique_names
 from millrace.functions.sql import literal
 from millrace.operators.skew import broadcast_if_small
+from millrace.sinks.publishing import publishing
 from millrace.sinks.tables import BEST_LEVEL
 from millrace.sources.csv_objects import column_classes, record_blocks
-from millrace.storage import Location, TaskFiles, input_locations, materialize, refuse_overlap
-from millrace.uploads.schemas import parse_uploads
+from millrace.sources.objects import pick_objects
+from millrace.storage import TaskFiles, input_locations, materialize
+from millrace.uploads.schemas import parse_uploads, upload_types
 
 _TYPES = ("bigint", "double", "boolean", "string")
 _REPORT = pa.schema(
@@ -47,30 +49,39 @@ def convert_latest(
 ) -> DataFrame:
     """Convert the last version of every key to gzip Parquet at its :func:`table_location`, and report on each.
 
-    A faulty last version is reported and writes nothing; an older one never stands in for it.
+    A faulty last version is reported and writes nothing. A run replaces the whole ``target``, so neither an older
+    version nor the table of an earlier run ever stands in for it.
 
     Spark's writer takes one schema per job, and a job per key would not scale. So one job parses, types and
     converts all uploads, ``group_records`` at a time, and each task stores its own tables. A table is one file
-    under a fixed name that is swapped in whole, which makes task retries and reruns harmless.
+    under a fixed name that is swapped in whole, which makes task retries harmless.
     """
     spark = uploads.sparkSession
-    refuse_overlap(spark, target, input_locations(uploads))
-    parsed = parse_uploads(_last_versions(uploads), "object_key", "upload_id")
-    types = f"transform({column_classes()}, _classes -> {cells.inferred_type('_classes')})"
-    blocks = bind(parsed, "types", f"IF(fault IS NULL, {types}, NULL)").withColumn(
-        "records", F.expr(f"explode_outer(IF(fault IS NULL, {record_blocks(group_records)}, NULL))")
-    )
-    split = bind(blocks, "_rows", f"transform(coalesce(records, array()), _record -> {dialect.fields('_record')})")
-    row_groups = split.selectExpr("object_key", "upload_id", "fault", "header", "types", f"{_columns()} AS columns")
-    store = partial(_store_tables, TaskFiles(spark), Location(spark, target).uri, level)
-    return materialize(row_groups.mapInArrow(store, from_arrow_schema(_REPORT)))
+    with publishing(spark, target, input_locations(uploads)) as draft:
+        typed = _with_types(parse_uploads(_last_versions(uploads), "object_key", "upload_id"))
+        blocks = f"explode_outer(IF(fault IS NULL, {record_blocks(group_records)}, NULL))"
+        rows = f"transform(coalesce(records, array()), _record -> {dialect.fields('_record')})"
+        row_groups = bind(typed.withColumn("records", F.expr(blocks)), "_rows", rows).selectExpr(
+            "object_key", "upload_id", "fault", "header", "types", f"{_columns()} AS columns"
+        )
+        store = partial(_store_tables, TaskFiles(spark), draft, level)
+        return materialize(row_groups.mapInArrow(store, from_arrow_schema(_REPORT)))
 
 
 def _last_versions(uploads: DataFrame) -> DataFrame:
     """Versions are chosen by their times and ids alone, so the bodies of a much-uploaded key never meet."""
     last = uploads.groupBy("object_key").agg(F.expr("max(struct(uploaded_at, upload_id)) AS version"))
-    last_ids, _ = broadcast_if_small(last.select("version.upload_id"))
-    return uploads.join(last_ids, "upload_id", "left_semi")
+    return pick_objects(uploads, materialize(last.select("version.upload_id")), "upload_id")[0]
+
+
+def _with_types(pieces: DataFrame) -> DataFrame:
+    """Add ``types``. A whole upload is typed on the spot; those in several pieces take a pass of their own first."""
+    large = upload_types(pieces.where("NOT is_whole AND fault IS NULL"), "upload_id")
+    known, n_large = broadcast_if_small(materialize(large.selectExpr("upload_id", "types AS _types")))
+    own_types = f"transform({column_classes()}, _classes -> {cells.inferred_type('_classes')})"
+    if n_large:
+        pieces, own_types = pieces.join(known, "upload_id", "left"), f"coalesce(_types, {own_types})"
+    return bind(pieces, "types", f"IF(fault IS NULL, {own_types}, NULL)")
 
 
 def _columns() -> str:
@@ -85,7 +96,7 @@ def _columns() -> str:
 def _store_tables(
     files: TaskFiles, target: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Nothing was shuffled since the uploads were cut, so the row groups of each arrive together and in order."""
+    """An upload's pieces are never parted by a shuffle, so its row groups arrive together."""
     row_groups = (group for batch in batches for group in batch.to_struct_array())
     uploads = groupby(row_groups, key=lambda group: group["upload_id"].as_py())
     reports = (_store_table(files, target, level, own_groups) for _, own_groups in uploads)
@@ -114,5 +125,6 @@ def _store_table(files: TaskFiles, target: str, level: int, row_groups: Iterator
 
 
 def _nulls(footer: pq.FileMetaData) -> Iterable[int]:
-    for group in map(footer.row_group, range(footer.num_row_groups if footer.num_rows else 0)):
-        yield from (group.column(place).statistics.null_count for place in range(group.num_columns))
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        if group.num_rows:
+            yield from (group.column(place).statistics.null_count for place in range(group.num_columns))

@@ -9,7 +9,7 @@ from millrace.uploads.schemas import upload_schemas
 
 def schema_changes(uploads: DataFrame) -> DataFrame:
     """The columns that were ``added``, ``dropped`` or ``retyped`` since the previous sound upload of the same key."""
-    schemas = materialize(upload_schemas(uploads, "object_key", "uploaded_at", "upload_id"))
+    schemas = materialize(upload_schemas(uploads, "object_key", "uploaded_at"))
     return (
         with_previous(schemas, "object_key", ["uploaded_at", "upload_id"])
         .selectExpr("*", "explode(array_union(map_keys(types), map_keys(previous.types))) AS column_name")

@@ -1,7 +1,9 @@
 """Find uploads that hold the same table, however it was saved."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millrace.frames import bind
 from millrace.functions import cells, dialect
 from millrace.operators.skew import with_group_totals
 from millrace.storage import materialize
@@ -12,16 +14,19 @@ def find_duplicates(uploads: DataFrame) -> DataFrame:
     """One row per upload that has a twin: the group's earliest upload as ``keep_id``, its size, and their rows.
 
     Two uploads are twins if their headers are equal and their records are equal in any order. Compression,
-    quoting, line endings and the spelling of missing cells do not count. Each upload is reduced to a SHA-256
-    fingerprint where it is read, and only fingerprints are shuffled.
+    quoting, line endings and the spelling of missing cells do not count. Each record is hashed with SHA-256 where it
+    is read, and an upload's fingerprint rests on sums of those hashes, so its records are never sorted or gathered.
     """
-    padded = f"zip_with(header, {dialect.fields('_record')}, (_name, _cell) -> {cells.without_missing('_cell')})"
-    in_order = f"sort_array(transform(records, _record -> to_json({padded})))"
-    fingerprint = f"sha2(concat_ws('', to_json(header), {in_order}), 256) AS fingerprint"
+    padded = f"zip_with(header, {dialect.fields('record')}, (_name, _cell) -> {cells.without_missing('_cell')})"
+    sums = ", ".join(f"sum(bigint(conv(substr(digest, {start}, 7), 16, 10)))" for start in range(1, 36, 7))
+    records = sound_uploads(uploads, "upload_id", "uploaded_at").selectExpr(
+        "upload_id", "uploaded_at", "header", "sha2(to_json(header), 256) AS header_digest", "records"
+    )
     fingerprints = materialize(
-        sound_uploads(uploads, "upload_id", "uploaded_at")
-        .where("size(records) > 0")
-        .selectExpr("upload_id", "uploaded_at", "bigint(size(records)) AS n_rows", fingerprint)
+        bind(records.selectExpr("*", "explode(records) AS record"), "digest", f"sha2(to_json({padded}), 256)")
+        .groupBy("upload_id", "uploaded_at", "header_digest")
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"concat_ws(' ', header_digest, count(*), {sums}) AS fingerprint"))
+        .drop("header_digest")
     )
     totals = {"earliest": ("min", "struct(uploaded_at, upload_id)"), "group_size": ("sum", "1")}
     twins = with_group_totals(fingerprints, "fingerprint", "upload_id", totals).where("group_size > 1")

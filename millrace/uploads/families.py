@@ -5,13 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import map_objects
 from millrace.functions.headers import name_set
 from millrace.operators.components import connected_components
 from millrace.operators.similarity import similarity_links
 from millrace.operators.skew import with_group_totals
 from millrace.storage import materialize
-from millrace.uploads.schemas import sound_uploads
+from millrace.uploads.schemas import sound_headers
 
 
 def header_families(uploads: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
@@ -20,10 +19,7 @@ def header_families(uploads: DataFrame, threshold: Fraction = Fraction(7, 10)) -
     Two uploads are linked if the names they share are at least ``threshold`` of the names in either, and a family
     is whatever links connect. Uploads with the same names take part in the search as one set.
     """
-    headers = sound_uploads(uploads, "upload_id").select("upload_id", "header")
-    named = materialize(
-        map_objects(headers, lambda header: (name_set(header),), ["header"], "items array<string>", drop=["header"])
-    )
+    named = materialize(sound_headers(uploads).selectExpr("upload_id", f"{name_set('header')} AS items"))
     sets = materialize(named.where("size(items) > 0").groupBy("items").agg(F.min("upload_id").alias("set_id")))
     roots = connected_components(similarity_links(sets, threshold)).toDF("set_id", "root")
     # Both joins are between plain shuffles, so adaptive execution splits a header that many uploads share.

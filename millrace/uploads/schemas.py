@@ -1,60 +1,84 @@
-"""The shape and schema of each upload on its own. All of it happens where the upload is read, without a shuffle.
+"""The shape and schema of each upload on its own. Cells are summed up where they are read; only sums are shuffled.
 
 Uploads are rows with an ``upload_id``, an ``object_key``, an ``uploaded_at``, a ``content_encoding`` and a ``body``.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.frames import map_objects
 from millrace.functions import cells
 from millrace.functions.headers import unique_names
 from millrace.sources.csv_objects import column_classes, column_tallies, read_csv_objects
+from millrace.sources.objects import PIECE_BYTES
 
 
 def parse_uploads(uploads: DataFrame, *keep: str) -> DataFrame:
-    """Parse each upload, keeping the ``keep`` columns. Only the encoding ``gzip`` marks a body as compressed."""
-    return read_csv_objects(uploads.select(*keep, "content_encoding", "body"), "content_encoding <=> 'gzip'")
+    """Parse each upload, a large one as several rows. Only the encoding ``gzip`` marks a body as compressed."""
+    bodies = uploads.select(*keep, "content_encoding", "body")
+    return read_csv_objects(bodies, "content_encoding <=> 'gzip'", piece_bytes=PIECE_BYTES)
 
 
 def sound_uploads(uploads: DataFrame, *keep: str) -> DataFrame:
     return parse_uploads(uploads, *keep).where("fault IS NULL")
 
 
+def sound_headers(uploads: DataFrame) -> DataFrame:
+    """``upload_id`` and ``header`` of each sound upload."""
+    return sound_uploads(uploads, "upload_id").where("piece = 0").select("upload_id", "header")
+
+
 def upload_shapes(uploads: DataFrame) -> DataFrame:
     """Each upload's rows and columns, or the fault that keeps it from loading."""
-    return parse_uploads(uploads, "upload_id", "object_key").selectExpr(
-        "upload_id",
-        "object_key",
-        "IF(fault IS NULL, bigint(size(records)), NULL) AS n_rows",
-        "IF(fault IS NULL, bigint(size(header)), NULL) AS n_cols",
-        "fault",
+    return (
+        parse_uploads(uploads, "upload_id", "object_key")
+        .groupBy("upload_id", "object_key", "fault")
+        .agg(
+            F.expr("sum(IF(fault IS NULL, size(records), NULL)) AS n_rows"),
+            F.expr("max(IF(fault IS NULL, bigint(size(header)), NULL)) AS n_cols"),
+        )
+        .select("upload_id", "object_key", "n_rows", "n_cols", "fault")
     )
 
 
 def header_names(uploads: DataFrame) -> DataFrame:
     """One row per header field of each sound upload: the field as written and the column name it gets."""
-    named = _with_names(sound_uploads(uploads, "upload_id").select("upload_id", "header"))
-    fields = named.selectExpr("upload_id", "names", "posexplode(header) AS (col_index, raw_name)")
+    fields = _with_names(sound_headers(uploads)).selectExpr("*", "posexplode(header) AS (col_index, raw_name)")
     return fields.selectExpr("upload_id", "col_index", "raw_name", "names[col_index] AS column_name")
 
 
+def upload_types(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Per sound upload among parsed ``pieces``: its ``keys``, its ``header`` and its inferred ``types``."""
+    classes = _merged("classes", "_one | _other")
+    return (
+        pieces.selectExpr(*keys, "header", f"{column_classes()} AS classes")
+        .groupBy(*keys, "header")
+        .agg(F.collect_set("classes").alias("classes"))
+        .selectExpr(*keys, "header", f"transform({classes}, _classes -> {cells.inferred_type('_classes')}) AS types")
+    )
+
+
 def upload_schemas(uploads: DataFrame, *keep: str) -> DataFrame:
-    """One row per sound upload: the ``keep`` columns and ``types``, a map from column name to inferred type."""
-    described = sound_uploads(uploads, *keep).selectExpr(*keep, "header", f"{column_classes()} AS classes")
-    types = f"map_from_arrays(names, transform(classes, _classes -> {cells.inferred_type('_classes')}))"
-    return _with_names(described).selectExpr(*keep, f"{types} AS types")
+    """One row per sound upload: its id, the ``keep`` columns and ``types``, a map from column name to inferred type."""
+    typed = upload_types(sound_uploads(uploads, "upload_id", *keep), "upload_id", *keep)
+    return _with_names(typed).selectExpr("upload_id", *keep, "map_from_arrays(names, types) AS types")
 
 
 def upload_columns(uploads: DataFrame, *keep: str) -> DataFrame:
     """One row per column of each sound upload: its place, name, combined cell ``classes``, type and counts."""
-    described = sound_uploads(uploads, *keep).selectExpr(
-        *keep, "header", "size(records) AS n_rows", f"{column_tallies()} AS tallies"
+    keys = ["upload_id", *keep]
+    both = "struct(_one.classes | _other.classes AS classes, _one.n_values + _other.n_values AS n_values)"
+    described = (
+        sound_uploads(uploads, *keys)
+        .selectExpr(*keys, "header", "size(records) AS n_rows", f"{column_tallies()} AS tallies")
+        .groupBy(*keys, "header")
+        .agg(F.sum("n_rows").alias("n_rows"), F.collect_list("tallies").alias("tallies"))
     )
     return (
-        _with_names(described)
+        _with_names(described.withColumn("tallies", F.expr(_merged("tallies", both))))
         .selectExpr("*", "posexplode(tallies) AS (col_index, tally)")
         .selectExpr(
-            *keep,
+            *keys,
             "col_index",
             "names[col_index] AS column_name",
             "tally.classes",
@@ -65,5 +89,11 @@ def upload_columns(uploads: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _merged(by_piece: str, both: str) -> str:
+    """Merge the per-column arrays of an upload's pieces. ``both`` combines ``_one`` value with an ``_other``."""
+    rest = f"slice({by_piece}, 2, size({by_piece}))"
+    return f"aggregate({rest}, {by_piece}[0], (_so_far, _next) -> zip_with(_so_far, _next, (_one, _other) -> {both}))"
+
+
 def _with_names(headed: DataFrame) -> DataFrame:
     return map_objects(headed, lambda header: (unique_names(header),), ["header"], "names array<string>")

@@ -10,7 +10,7 @@ from itertools import cycle
 import pyarrow as pa
 
 from tests.plain.basics import BOM, FEED_HEADER, TOKENS
-from tests.support import parquet_bytes
+from tests.support import parquet_bytes, with_ruined_pages
 
 HEADER = ",".join(FEED_HEADER).encode()
 
@@ -93,6 +93,16 @@ LAKE = {
     "Permits/a.csv": b"name,name,,Name,land share\n1,x,,true,inf\n",
     "one column/d=a%2Fb%3D5%25/a.csv": b'n\n1\n""\n \nNA\n',
     "same_name/code=07/a.csv": b"code,n\n1,2\n",
+    "parcels/state=/a.parquet": parquet_bytes(parcel_id=[5]),
+    "parcels/state=%4EA/a.parquet": parquet_bytes(parcel_id=[6, 7, 8]),
+    "spelled/d=/a.csv": b"n\n1\n2\n",
+    "spelled/d=a b/a.csv": b"n\n3\n4\n",
+    "spelled/d=a%20b/a.csv": b"\nn\n5\n",
+    "spelled/d=__HIVE_DEFAULT_PARTITION__/a.csv": b"n\n6\n",
+    "spelled/_d=hidden/a.csv": b"n\n7\n",
+    "named twice/d=1/D=2/a.parquet": parquet_bytes(n=[1]),
+    "ruined/a.parquet": with_ruined_pages(parquet_bytes(a=range(1000), b=range(1000))),
+    "ruined/b.parquet": parquet_bytes(a=[1]),
     "mixed/a.csv": b"a\n1\n",
     "mixed/x/b.parquet": b"PAR1",
     "uneven/a=1/b=2/a.csv": b"a\n1\n",

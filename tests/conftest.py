@@ -14,7 +14,7 @@ from tests import awkward
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
-        default="sf0.01,awkward,empty",
+        default="sf0.01,odd,awkward,empty",
         help="what the plans are checked on: folders of TEST_DATA_DIR, and the built sets 'awkward' and 'empty'",
     )
 
@@ -59,6 +59,8 @@ def awkward_dir(data_root, tmp_path_factory):
 def data_dir(request, data_root, awkward_dir, tmp_path_factory):
     if request.param == "empty":
         return _write_tables(dict.fromkeys(awkward.tables(), []), data_root, tmp_path_factory.mktemp("empty"))
+    if request.param == "odd" and not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
     return awkward_dir if request.param == "awkward" else str(data_root / request.param)
 
 

@@ -61,6 +61,11 @@ def parquet_bytes(**columns) -> bytes:
     return content.getvalue()
 
 
+def with_ruined_pages(parquet: bytes) -> bytes:
+    """The same file and footer with its first page deliberately overwritten."""
+    return parquet[:4] + b"\xff" * 24 + parquet[28:]
+
+
 def write_tree(root: Path, files: dict[str, bytes]) -> str:
     for key, body in files.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)

@@ -7,6 +7,7 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
+from millrace.catalog import crawl as crawling
 from millrace.catalog.audits import find_mislabelled
 from millrace.catalog.crawl import crawl_folder, crawl_objects
 from millrace.catalog.crawlers import start_crawler
@@ -14,17 +15,17 @@ from millrace.catalog.estimates import estimate_rows
 from millrace.catalog.files import data_files, inspect_files
 from millrace.catalog.recrawl import merge_crawl
 from millrace.catalog.register import crawl_and_register
-from millrace.catalog.rewrite import compact_parquet_tables, convert_csv_tables
+from millrace.catalog.rewrite import SOURCE_FOLDER, compact_parquet_tables, convert_csv_tables
 from millrace.cli import main
 from millrace.frames import local_frame
 from millrace.plans import county
 from millrace.sources.folders import list_objects
-from millrace.sources.parquet_footers import read_footer
+from millrace.sources.parquet_files import pages_decode, read_footer
 from millrace.storage import scratch_database
 from tests import awkward
 from tests.plain import basics
 from tests.plain import lake as plain_lake
-from tests.support import assert_same_rows, parquet_bytes, read_tree, write_tree
+from tests.support import assert_same_rows, parquet_bytes, read_tree, settings, with_ruined_pages, write_tree
 
 
 @pytest.fixture
@@ -59,17 +60,24 @@ def test_tables_that_the_catalog_cannot_take_are_reported_and_others_go_on(spark
         for name in ("taken/a.csv", "viewed/a.csv", "twice/p=A/a.csv", "twice/p=%41/a.csv", "free/a.csv")
     }
     registration = crawl_and_register(spark, write_tree(tmp_path, files), database)
-    assert set(registration.refused) == {"taken", "viewed", "twice"}
-    assert {table.name for table in spark.catalog.listTables(database)} == {"taken", "viewed", "free", "free_raw"}
+    assert set(registration.refused) == {"taken", "viewed"}
+    listed = {table.name for table in spark.catalog.listTables(database)}
+    assert listed == {"taken", "viewed", "free", "free_raw", "twice", "twice_raw"}
+    errors = registration.crawl.report().where("error IS NOT NULL").select("table_name", "error")
+    assert_same_rows(errors, [("taken", "not_registered"), ("viewed", "not_registered")])
+    definitions = local_frame(spark, [("both", ["taken", "free"])], county.SCHEMAS["crawlers"])
+    outcome = start_crawler(definitions, "both", str(tmp_path), database).first()
+    assert (outcome.status, outcome.failures) == ("partial", {"taken": "not_registered"})
     assert spark.table(f"{database}.taken").count() == 3
     assert_same_rows(spark.table(f"{database}.viewed"), [(7,)])
 
 
-def test_the_typed_view_reads_untidy_files_like_the_plain_reader(spark, tmp_path, database):
+@pytest.mark.parametrize("breaks", [[], ["\n", "\r\n"]])
+def test_the_typed_view_reads_untidy_files_like_the_plain_reader(spark, tmp_path, database, breaks):
     chance = random.Random(3)
 
     def field():
-        text = "".join(chance.choices(["a", " ", '"', ",", "\n", "\r\n", "\\", "#", "é", "NA"], k=chance.randint(0, 3)))
+        text = "".join(chance.choices(["a", " ", '"', ",", *breaks, "\\", "#", "é", "NA"], k=chance.randint(0, 3)))
         needs_quotes = text.startswith('"') or "," in text or "\n" in text
         return '"' + text.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.3 else text
 
@@ -85,7 +93,55 @@ def test_the_typed_view_reads_untidy_files_like_the_plain_reader(spark, tmp_path
     expected = [(*map(basics.value, row), key[4]) for key, body in files.items() for row in basics.parse(body).rows]
     assert_same_rows(view, expected)
     assert view.count() == len(expected)
-    assert len(view.where("p = '1'").inputFiles()) == 10
+    assert len(spark.table(f"{database}.t_raw").where("p = '1'").inputFiles()) == 10
+    assert_same_rows(view.where("p = '1'"), [row for row in expected if row[-1] == "1"])
+
+
+@pytest.mark.parametrize("most_named", [0, 1000])
+def test_the_typed_view_loses_nothing_where_spark_s_reader_would(spark, tmp_path, database, monkeypatch, most_named):
+    monkeypatch.setattr(crawling, "_MOST_NAMED_FILES", most_named)
+    files = {
+        "late/p=1 +%25/a b.csv": b"\nx,y\na,b\n",
+        "late/p=2/b.csv": b"x,y\nx,y\nc,d\n",
+        "late/p=2/c.csv.gz": gzip.compress(b" \nx,y\nx,y\n"),
+        "blank/a.csv": b'x\n" "\na\n\t\n""\n',
+        "returns/a.csv": b'x,y\r\n"a\r","b\r"\r\nc,d\r\n',
+        "returns/b.csv": b"x,y\r\ne,f\r\n",
+    }
+    registration = crawl_and_register(spark, write_tree(tmp_path, files), database)
+    for name, table in registration.crawl.tables.items():
+        own = [basics.parse(body, key.endswith(".gz")) for key, body in files.items() if key.startswith(name)]
+        view = spark.table(registration.names[name])
+        assert_same_rows(view.drop("p"), [list(map(basics.value, row)) for file in own for row in file.rows])
+        assert view.count() == table.n_rows
+
+
+def test_a_large_file_without_quoted_line_breaks_is_queried_by_several_tasks(spark, tmp_path, database):
+    body = b"n,m\r\n" + b"".join(b'%d,"a,b"\r\n' % number for number in range(5000))
+    view = spark.table(crawl_and_register(spark, write_tree(tmp_path, {"t/a.csv": body}), database).names["t"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert view.rdd.getNumPartitions() > 1
+        assert_same_rows(view, [(number, "a,b") for number in range(5000)])
+
+
+def test_every_sound_table_can_be_queried_by_name_whatever_its_folders(spark, awkward_dir, tmp_path, database):
+    registration = crawl_and_register(spark, write_tree(tmp_path, awkward.LAKE), database)
+    assert not registration.refused
+    for name, own in plain_lake.sound_tables(awkward_dir).items():
+        assert spark.table(registration.names[name]).count() == plain_lake.n_rows(own)
+    expected = [(1, ""), (2, ""), (3, "a b"), (4, "a b"), (5, "a b"), (6, None)]
+    assert_same_rows(spark.table(f"{database}.spelled"), expected)
+
+
+def test_a_storage_error_is_not_taken_for_damaged_pages():
+    class Unreachable(pa.BufferReader):
+        def read(self, size=None):
+            raise OSError("made-up loss of the connection")
+
+    sound = parquet_bytes(a=range(1000))
+    assert pages_decode(pa.BufferReader(sound)) and not pages_decode(pa.BufferReader(with_ruined_pages(sound)))
+    with pytest.raises(OSError, match="made-up loss"):
+        pages_decode(Unreachable(sound))
 
 
 def test_footer_types_are_those_that_spark_reads(spark, tmp_path):
@@ -111,7 +167,8 @@ def test_a_crawler_registers_only_its_own_tables_and_names_its_failures(spark, a
     definitions, root = county.load(spark, awkward_dir, "crawlers"), write_tree(tmp_path, awkward.LAKE)
     outcome = start_crawler(definitions, "some", root, database).first()
     assert (outcome.status, outcome.failures) == ("partial", {"clash": "schema_clash"})
-    assert {table.name for table in spark.catalog.listTables(database)} == {"permits", "permits_raw"}
+    listed = {table.name for table in spark.catalog.listTables(database)}
+    assert listed == {"permits", "permits_raw", "permits_raw_text"}
     with pytest.raises(LookupError, match="no crawler called 'Some'"):
         start_crawler(definitions, "Some", root, database)
 
@@ -133,7 +190,9 @@ def test_converted_tables_hold_what_the_views_show(spark, tmp_path, database):
     convert_csv_tables(source.crawl, str(tmp_path / "out"), database)
     for table in source.crawl.stored_as("csv"):
         view = source.names[table.name]
-        assert_same_rows(spark.table(f"{database}.{view.partition('.')[2]}"), spark.table(view))
+        converted = spark.table(f"{database}.{view.partition('.')[2]}")
+        assert (SOURCE_FOLDER in converted.columns) == (table.name == "spelled")
+        assert_same_rows(converted.drop(SOURCE_FOLDER), spark.table(view))
     assert read_tree(tmp_path / "lake") == awkward.LAKE
 
 
@@ -144,7 +203,7 @@ def test_a_large_partition_is_compacted_into_several_files_but_no_more_than_allo
         spark, write_tree(tmp_path / "lake", files | {"t/p=1/notes.txt": b"?"}), scratch_database(spark)
     )
     small, large = sorted(
-        compact_parquet_tables(source, str(tmp_path / "out"), database, file_bytes=file_bytes).collect()
+        compact_parquet_tables(source.crawl, str(tmp_path / "out"), database, file_bytes=file_bytes).collect()
     )
     assert (small.n_rows, small.files_after, large.n_rows, large.files_before) == (2, 1, 80, 40)
     assert 2 <= large.files_after <= 4

@@ -14,6 +14,8 @@ from millrace.exports.delivery import export_csv_by
 from millrace.feeds import convert
 from millrace.feeds.feed import Feed
 from millrace.frames import local_frame
+from millrace.plans import feed as feed_plans
+from millrace.plans.county import SCHEMAS
 from millrace.records.archives import write_archive
 from millrace.sinks.objects import write_objects
 from millrace.sinks.tables import read_csv_export, write_csv, write_parquet
@@ -86,9 +88,9 @@ def test_a_sink_refuses_the_files_that_its_frame_reads(spark, tmp_path, sink):
 
 @pytest.mark.parametrize("sink", [write_parquet, write_csv, write_archive])
 def test_a_sink_replaces_nothing_but_earlier_output(spark, tmp_path, sink):
-    files = {"papers/thesis.txt": b"mine", "project/.git/HEAD": b"mine"}
+    files = {"papers/thesis.txt": b"mine", "project/.git/HEAD": b"mine", "table/year=2020/part-0.csv": b"mine"}
     write_tree(tmp_path, files)
-    for target in ("papers", "papers/thesis.txt", "project", ""):
+    for target in ("papers", "papers/thesis.txt", "project", "table", "table/year=2020", ""):
         with pytest.raises(ValueError, match="is a file|not earlier output"):
             sink(spark.range(1), str(tmp_path / target))
     assert read_tree(tmp_path) == files
@@ -102,6 +104,39 @@ def test_overrides_keep_codes_and_fail_on_bad_values(spark, source, tmp_path):
         convert.convert_csv(spark, source, str(tmp_path / "other"), overrides={"state": "date"})
 
 
+@pytest.mark.parametrize("converter", CONVERTERS)
+def test_a_failed_rerun_leaves_the_earlier_output(spark, source, tmp_path, converter):
+    feed = Feed.at(spark, source)
+    earlier = converter(feed, str(tmp_path / "out"))
+    stored = read_tree(tmp_path)
+    with pytest.raises(PySparkException, match="state is declared as double"):
+        converter(feed, str(tmp_path / "out"), overrides={"state": "double"})
+    assert {key: body for key, body in read_tree(tmp_path).items() if key.startswith(("in put", "out"))} == stored
+    assert earlier.table.count() == len(ROWS)
+
+
+def test_a_failed_ingest_leaves_the_earlier_table_registered(spark, source, tmp_path):
+    arguments = Feed.at(spark, source), str(tmp_path / "out"), scratch_database(spark), "reports", ["code"]
+    convert.to_catalog_table(*arguments)
+    with pytest.raises(PySparkException, match="state is declared as double"):
+        convert.to_catalog_table(*arguments, overrides={"state": "double"})
+    assert spark.table(f"{arguments[2]}.reports").count() == len(ROWS)
+
+
+def test_a_feed_is_packed_into_records_from_two_passes(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    objects = local_frame(spark, [("a", b"n,name\n1,Pe\xc3\xb1a\nNA,NULL")], "object_key string, body binary")
+    result = convert.to_gzip_records(Feed(objects.mapInArrow(counted, objects.schema)), str(tmp_path))
+    assert_same_rows(result.table, [(1.0, "Peña"), (math.nan, "")])
+    assert passes.value == 2
+
+
 def test_an_object_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
     bodies = {"huge": "\n".join(["n", *map(str, range(60_500))]).encode(), "small": b"n\n-1", "bare": b"n"}
     feed = Feed(local_frame(spark, bodies.items(), "object_key string, body binary"))
@@ -109,6 +144,17 @@ def test_an_object_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_
     assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("part-*")) < 60_500
 
 
+@pytest.mark.parametrize("last, totals", [(b"0.5", (3, 1013, 253.375)), (b"many", (3, 1013, 1013 / 3))])
+def test_summaries_count_numbers_and_flags_whatever_their_columns_types(spark, tmp_path, last, totals):
+    pairs = [(b" 6 ", b"TRUE"), (b"7.0", b"yes"), (b"1e3", b"1"), (b"inf", b"true"), (last, b"false")]
+    body = b"\n".join([",".join(basics.FEED_HEADER).encode(), *(b"1,AL,x,01,%s,,%s" % pair for pair in pairs)])
+    objects = local_frame(spark, [("a", datetime(2024, 1, 1), body)], SCHEMAS["county_objects"])
+    objects.write.parquet(str(tmp_path / "county_objects.parquet"))
+    assert_same_rows(feed_plans.ingest_to_catalog(spark, str(tmp_path)), [("AL", 5, 1, *totals[:2])])
+    overall = feed_plans.convert_then_summarize(spark, str(tmp_path)).where("level = 'all'")
+    assert_same_rows(overall.select("n_metro", "avg_population"), [(2, totals[2])])
+
+
 def test_a_feed_without_a_sound_file_has_no_header(spark, source):
     with pytest.raises(ValueError, match="no sound CSV file"):
         Feed.at(spark, f"{source}/empty.csv").cells()

@@ -3,14 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.catalog.files import data_files, inspect_files
 from millrace.feeds.feed import Feed
-from millrace.plans import cells, exports
-from millrace.plans import county
+from millrace.plans import cells, county, exports
 from millrace.plans.county import FEED_HEADER
+from millrace.sources.objects import pick_objects
 from millrace.sources.tables import load_table
-from millrace.uploads.schemas import upload_columns
-from tests.support import plan_of, write_tree
+from millrace.uploads.schemas import upload_columns, upload_shapes
+from tests.support import assert_same_rows, parquet_bytes, plan_of, settings, write_tree
+
+
+def inputs_of(frame, operator):
+    """The names of the columns that go into each such operator of the physical plan."""
+    explained = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", line)) for line in re.findall(rf"\) {operator}\nInput.*", explained)]
 
 
 def test_a_feed_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
@@ -20,10 +28,33 @@ def test_a_feed_is_parsed_once_in_the_jvm_without_a_shuffle(spark, awkward_dir):
     assert "uploaded_at" not in plan
 
 
-def test_uploads_are_parsed_once_and_typed_without_a_shuffle(spark, awkward_dir):
-    plan = plan_of(upload_columns(county.load(spark, awkward_dir, "upload_objects"), "upload_id"))
-    assert "Exchange" not in plan
-    assert plan.count("makeValid") == 1
+def test_uploads_are_parsed_once_and_only_their_tallies_are_shuffled(spark, awkward_dir):
+    columns = upload_columns(county.load(spark, awkward_dir, "upload_objects"))
+    assert plan_of(columns).count("makeValid") == 1
+    (shuffled,) = inputs_of(columns, "Exchange")
+    assert not {"body", "_text", "_all", "records"} & shuffled
+
+
+def test_plain_bodies_never_reach_python(spark, awkward_dir):
+    uploads = upload_shapes(county.load(spark, awkward_dir, "upload_objects").withColumn("content_encoding", F.lit("")))
+    files = data_files(county.load(spark, awkward_dir, "lake_objects")).withColumn("claimed", F.lit("text"))
+    for frame in (uploads, inspect_files(files)):
+        python_inputs = re.findall(r"(?:Python|Arrow).*\n(.*)", plan_of(frame))
+        assert python_inputs and all("<empty>" in child for child in python_inputs)
+
+
+def test_without_broadcasts_only_partly_wanted_source_files_are_shuffled(spark, tmp_path):
+    for name, start in {"finished": 0, "begun": 10, "new": 20}.items():
+        write_tree(tmp_path, {f"{name}.parquet": parquet_bytes(key=range(start, start + 10), body=[b"x"] * 10)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked, n_picked = pick_objects(spark.read.parquet(str(tmp_path)), spark.range(15, 30).toDF("key"), "key")
+        # Deliberately ruined, to show that it is not opened again.
+        write_tree(tmp_path, {"finished.parquet": b"ruined"})
+        assert n_picked == 15
+        assert_same_rows(picked.select("key"), zip(range(15, 30)))
+        joined, passed_on = (picked._jdf.queryExecution().optimizedPlan().children().apply(side) for side in (0, 1))
+        assert "begun.parquet" in joined.toString() and "new.parquet" not in joined.toString()
+        assert "Join" not in passed_on.toString()
 
 
 def test_rows_read_from_a_listing_are_never_broadcast_on_a_guess(spark, tmp_path):

@@ -3,16 +3,21 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.frames import local_frame
 from millrace.plans import county
+from millrace.plans import uploads as plans
+from millrace.sinks.publishing import MARKER
+from millrace.uploads import schemas
 from millrace.uploads.convert import convert_latest, table_location
 from millrace.uploads.suggestions import held_out_accuracy, suggest_types
 from tests.plain import basics
 from tests.plain import uploads as plain_uploads
 from tests.support import assert_same_rows, read_tree, settings
 
+MARKER_FILES = {MARKER, f".{MARKER}.crc"}
 UPLOADS = "upload_id bigint, object_key string, uploaded_at timestamp_ntz, content_encoding string, body binary"
 DECLARATIONS = "declaration_id bigint, upload_id bigint, col_index int, declared_type string"
 
@@ -28,7 +33,7 @@ def test_each_sound_upload_is_stored_with_its_own_names_types_and_values(spark,
         report = convert_latest(uploads, str(tmp_path), group_records=2)
     assert_same_rows(report, plain_uploads.convert_each_object(awkward_dir))
     converted = report.where("fault IS NULL").collect()
-    assert len(read_tree(tmp_path)) == len(converted)
+    assert len(read_tree(tmp_path).keys() - MARKER_FILES) == len(converted)
     sources = {item["upload_id"]: file for item, file in plain_uploads.sound(awkward_dir)}
     for row in converted:
         stored = pq.ParquetFile(f"{table_location(str(tmp_path), row.object_key)}/part-0.gz.parquet")
@@ -44,6 +49,18 @@ def test_a_rerun_replaces_a_key_s_table(spark, tmp_path):
     assert_same_rows(spark.read.parquet(table_location(str(tmp_path), "a.csv")), [(True, "x")])
 
 
+def test_a_faulty_new_version_leaves_no_table_of_an_earlier_run(spark, tmp_path):
+    convert_latest(versions(spark, b"n\n1\n"), str(tmp_path))
+    assert convert_latest(versions(spark, b"n\n1\n", b'n\n"2'), str(tmp_path)).first().fault == "open_quote"
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name", [name for name in vars(plain_uploads) if callable(getattr(plans, name, None))])
+def test_uploads_give_the_same_answers_when_they_are_read_in_pieces(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(schemas, "PIECE_BYTES", 12)
+    assert_same_rows(getattr(plans, name)(spark, awkward_dir), getattr(plain_uploads, name)(awkward_dir))
+
+
 def test_suggestions_follow_the_training_labels_and_never_the_held_out_ones(spark):
     bodies = [
         f"a{n}_zone,b{n}_fee,c{n}_on,d{n}_qty,e{n}_on\n0100{n % 10},{n}.50,2024-01-02,{n}\n".encode() for n in range(30)
