@@ -59,12 +59,13 @@ def awkward_texts():
 def awkward_tables():
     texts = awkward_texts()
     sources, languages = ["big", "big", None, "", "Zed", "émile", "😀", "￿"], ["en", "en", None]
+    urls = [None, "", "http://a.example/x y\r\nB: é"]
     htmls = [None, "", "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "WARC/1.1\r\n\r\n" * 20, *texts.values()]
     return {
         "documents": [(key, text, languages[key % 3], sources[key % 8], None) for key, text in texts.items()],
         "labels": [(key, [1, 1, 1, 0, None][key % 5]) for key in range(-9, 40)],
         "benchmark": [(1, prose("longer", 30)), (1, prose("longer", 30)), (2, None), (3, ""), (None, "Too short")],
-        "pages": [(9 - key, [None, "", "http://a.example/x y\r\nB: é"][key % 3], html) for key, html in enumerate(htmls)],
+        "pages": [(9 - key, urls[key % 3], html) for key, html in enumerate(htmls)],
     }
 
 
