@@ -16,59 +16,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bytes_of, changes, gram_hashes, text_slices
-from millrace.llm.tables import one_row_per_id, stored, with_offsets
+from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
 from millrace.llm.words import string_hashes
 
 _SLICE_BYTES = 1 << 20
 _SPACE, _PUNCTUATION, _LETTER = range(3)
 # Stands for a token that equals the one before it. Hashing would scatter such stutter over all buckets.
 _DITTO = np.uint64(1)
+# A count within this many standard deviations of its expectation is taken for chance. Words come in bursts, hence many.
+_NOISE_DEVIATIONS = 5
 
 
-def select_by_labels(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def select_by_labels(docs: DataFrame, labels: DataFrame, *, seed: int = 0, **options) -> DataFrame:
     """Resample towards the documents that ``labels`` (``doc_id, quality``) gives a quality of 1.
 
-    As large a share of the corpus is kept as those make up of the labelled documents. Null labels and labels of
-    absent or blank documents are ignored, of two labels the better counts, and without any labels no text is
-    rejected. See ``resample`` for the options and the result.
+    Returns ``doc_id, n_tokens, log_weight, rank, kept``. As many documents are drawn as the corpus is estimated to have
+    good ones. The good share is taken from the labels separately for weights above and below 1, which is far more
+    exact than the labels' overall share. See ``importance_weights`` for the options.
+
+    A null, empty or blank text is never kept, equal texts are drawn independently, and long texts count whole. Null
+    labels and labels of absent or blank documents are ignored, of two labels the better counts, and without any labels
+    no text is rejected. Rows without an id are left out, and rows that share one are one document. Other columns are
+    ignored. An empty table gives no rows.
     """
-    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = stored(known.join(docs.where(F.col("text").rlike(r"\S")).select("doc_id"), "doc_id", "left_semi"), "labels")
-    share = known.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()[0]
-    return resample(docs, known.where("quality = 1"), share, **options)
-
-
-def resample(
-    docs: DataFrame,
-    target: DataFrame,
-    share: float,
-    *,
-    n_buckets: int = 10_000,
-    max_examples: int = 200_000,
-    seed: int = 0,
-) -> DataFrame:
-    """Keep ``share`` of the documents, favouring those like the ones whose ``doc_id`` is in ``target``.
+    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(quality = 1)) AS is_good"))
+    weighed = importance_weights(docs, known.where("is_good = 1"), **options)
+    strata = (
+        weighed.where("n_tokens > 0")
+        .join(growing(known), "doc_id", "left")
+        .groupBy(F.col("log_weight") > 0)
+        .agg(F.expr("count(*) * coalesce(avg(is_good), 1) AS n_good"))
+    )
+    return gumbel_top_k(weighed, round(sum(stratum.n_good for stratum in strata.collect())), seed)
 
-    Returns ``doc_id, n_tokens, log_weight, rank`` (the order of drawing, from 1) and ``kept``. The corpus's model
-    covers every text. The target's is fitted on up to ``max_examples`` documents, picked by a hash of their id. Only
-    that many ids are broadcast, and no text is shuffled. The result depends on the rows and ``seed`` alone.
 
-    A null, empty or blank text has weight 0, is ranked last and never kept, and does not count towards the share.
-    Equal texts are drawn independently, and ties go to the smaller id. Long texts count whole. With an empty target
-    the draw is uniform. Rows without an id are left out, and rows that share one are one document. Other columns
-    are ignored. An empty table gives no rows.
+def importance_weights(
+    docs: DataFrame, target: DataFrame, *, n_buckets: int = 10_000, max_examples: int = 200_000
+) -> DataFrame:
+    """Each document's ``n_tokens`` and ``log_weight`` towards the documents whose ``doc_id`` is in ``target``.
+
+    The corpus's model covers every text. The target's is fitted on up to ``max_examples`` documents, picked by a hash
+    of their id. Only that many ids are broadcast, and no text is shuffled. A text without tokens has a log weight of
+    0, and so has every text if the target is empty.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("The share to keep must be between 0 and 1")
     docs = one_row_per_id(docs, "doc_id", "text")
     examples = target.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     marked = docs.join(F.broadcast(examples.withColumn("is_target", F.lit(True))), "doc_id", "left")
-    weighed = stored(_weighed(docs, _log_ratios(marked, n_buckets)), "importance")
-    n_kept = round(share * weighed.where("n_tokens > 0").count())
+    return stored(_weighed(docs, _log_ratios(marked, n_buckets)), "importance")
+
 
+def gumbel_top_k(weighed: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Add ``rank``, the order in which the weighed documents are drawn, and ``kept``, true for the first ``k``.
+
+    Texts without tokens come last, and ties go to the smaller id. The result depends on the rows and ``seed`` alone.
+    """
     drawn = weighed.withColumn("key", F.when(F.col("n_tokens") > 0, F.col("log_weight") + _gumbel_noise(seed)))
     return with_offsets(drawn, [F.desc_nulls_last("key"), "doc_id"], F.lit(1)).selectExpr(
-        "doc_id", "n_tokens", "log_weight", "offset + 1 AS rank", f"offset < {n_kept} AS kept"
+        "doc_id", "n_tokens", "log_weight", "offset + 1 AS rank", f"offset < {k} AS kept"
     )
 
 
@@ -110,11 +114,20 @@ def _log_ratios(marked: DataFrame, n_buckets: int) -> np.ndarray:
 
     partial_counts = marked.select("text", "is_target").mapInArrow(count, "bucket long, raw long, target long")
     buckets, *totals = (column.to_numpy() for column in partial_counts.groupBy("bucket").sum("raw", "target").toArrow())
-    raw, target = (np.bincount(buckets, counts, n_buckets) for counts in totals)
-    raw_model = (raw + 1) / (raw.sum() + n_buckets)
-    # Smoothing towards the corpus, not towards the uniform, keeps rare n-grams from looking like the target.
-    target_model = (target + n_buckets * raw_model) / (target.sum() + n_buckets)
-    return np.log(target_model / raw_model)
+    return _compare_models(*(np.bincount(buckets, counts, n_buckets) for counts in totals))
+
+
+def _compare_models(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Shrink each target count towards what the corpus predicts, all the way if chance can explain the difference.
+
+    Without this, a small target would be learned by heart, and good texts outside it would lose weight with length.
+    """
+    expected = (raw + 1) / (raw + 1).sum() * target.sum()
+    if not expected.any():
+        return np.zeros(len(raw))
+    excess, noise = target - expected, _NOISE_DEVIATIONS**2 * np.maximum(expected, 1)
+    smoothed = expected + excess * (1 - noise / np.maximum(excess**2, noise))
+    return np.log(smoothed / smoothed.sum()) - np.log(expected / expected.sum())
 
 
 def _weighed(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from millrace.frames import local_frame
 from millrace.llm.decontamination import find_matches, flag_contaminated
-from millrace.llm.importance import resample, select_by_labels
+from millrace.llm.importance import gumbel_top_k, importance_weights, select_by_labels
 from millrace.llm.language import fit_languages, identify_languages, viterbi
 from millrace.llm.quality_rules import Rule, apply_rules
 from tests.llm.corpora import prose, text_frame
@@ -66,7 +66,7 @@ def test_resampling_keeps_unlabelled_good_documents_and_drops_junk(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'even', 'odd') AS text")
-    drawn = resample(docs, docs.where("doc_id % 4 = 0"), 0.05).where("kept")
+    drawn = gumbel_top_k(importance_weights(docs, docs.where("doc_id % 4 = 0")), 2000).where("kept")
     (light, n_light), (heavy, n_heavy) = sorted(drawn.groupBy("log_weight").count().collect())
     assert n_light + n_heavy == 2000
     assert n_heavy / n_light == pytest.approx(math.exp(heavy - light), rel=0.15)

@@ -132,3 +132,9 @@ def test_filters_keep_good_documents_and_drop_junk(sample, query):
     judged = [row for row in sample.result(query) if len(plain.words(sample.texts[row.doc_id])) >= 50]
     assert mean(row.kept for row in judged if quality.get(row.doc_id) == 1) > 0.97
     assert mean(row.kept for row in judged if quality.get(row.doc_id) == 0) < 0.1
+
+
+def test_resampling_keeps_the_unlabelled_documents_that_pass_the_rules(sample):
+    labelled = sample.column("labels", "quality")
+    passing = {row.doc_id for row in sample.result(queries.quality_verdicts) if row.kept and row.doc_id not in labelled}
+    assert mean(row.kept for row in sample.result(queries.quality_sample) if row.doc_id in passing) > 0.99
