@@ -66,9 +66,10 @@ def test_resampling_keeps_unlabelled_good_documents_and_drops_junk(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'even', 'odd') AS text")
-    drawn = gumbel_top_k(importance_weights(docs, docs.where("doc_id % 4 = 0")), 2000).where("kept")
+    mostly_even = docs.where("doc_id % 2 = 0 OR doc_id % 6 = 1")
+    drawn = gumbel_top_k(importance_weights(docs, mostly_even), 2000).where("kept")
     (light, n_light), (heavy, n_heavy) = sorted(drawn.groupBy("log_weight").count().collect())
-    assert n_light + n_heavy == 2000
+    assert n_light + n_heavy == 2000 and math.exp(heavy - light) == pytest.approx(3, rel=0.02)
     assert n_heavy / n_light == pytest.approx(math.exp(heavy - light), rel=0.15)
 
 

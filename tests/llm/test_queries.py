@@ -3,14 +3,15 @@
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, queries_sql
 from tests.llm import plain
-from tests.support import assert_same_rows
+from tests.support import assert_equals_sql, assert_same_rows
 
 COLUMNS = {
     queries.near_duplicate_groups: "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
@@ -26,6 +27,11 @@ COLUMNS = {
     queries.archived_pages: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,"
     "refers_to:bigint",
 }
+STATEMENTS = {
+    queries.near_duplicate_groups: queries_sql.GROUPS_BY_SHARED_WORD_PAIRS,
+    queries.archived_pages: queries_sql.RESPONSES_AND_REVISITS,
+    queries.repeated_passages: queries_sql.TEXTS_WITHOUT_EARLIER_PASSAGES,
+}
 
 
 class Corpus:
@@ -58,6 +64,11 @@ def test_each_example_has_its_columns_and_one_row_per_id(corpus, query):
     assert sorted(row[0] for row in corpus.result(query)) == sorted(ids)
 
 
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_an_example_equals_its_sql(corpus, query):
+    assert_equals_sql(corpus.running[query].result(), STATEMENTS[query], Path(corpus.folder))
+
+
 def test_source_mix(corpus):
     sources, sizes, taken = corpus.column("documents", "source"), Counter(), Counter()
     for doc_id, text in corpus.texts.items():
