@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
+from millrace.llm.tables import evaluated_once, growing, one_row_per_id, stored, with_offsets
 from millrace.llm.words import words_of
 from millrace.operators.skew import broadcast_if_small
 
@@ -55,7 +55,7 @@ class Mixture:
         words = F.transform("_parts", lambda part: F.slice("_words", part["start"] + 1, part["n_words"]))
         return (
             self.docs.join(growing(passes), "doc_id")
-            .select("*", F.explode(F.array(F.when(~F.col("_is_whole"), words_of("text")))).alias("_words"))
+            .select("*", evaluated_once(F.when(~F.col("_is_whole"), words_of("text"))).alias("_words"))
             .withColumn("text", F.when(F.col("_is_whole"), F.col("text")).otherwise(F.concat_ws(" ", F.flatten(words))))
             .select(*self.docs.columns, "epoch")
         )
@@ -69,7 +69,7 @@ class Mixture:
         return (
             self.docs.select("doc_id", "source", "text")
             .join(growing(parts), "doc_id")
-            .select("source", "parts", words_of("text").alias("words"))
+            .select("source", "parts", evaluated_once(words_of("text")).alias("words"))
             .select("source", "words", F.inline("parts"))
             .select("shard", "slot", "source", piece.alias("piece"))
             .groupBy("shard", "slot", "source")
@@ -154,9 +154,9 @@ def _with_targets(sources: DataFrame, total_ratio: float, max_epochs: float) ->
     """Reshare without iterating. Sources reach their cap in order of cap over weight; suppose that all before some
     source have, and share the rest. The greatest of the resulting words per unit of weight is the true one."""
     cap = F.col("source_size") * float(max_epochs)
-    by_fullness = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_no")
-    capped = F.sum(cap).over(by_fullness.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - cap
-    open_weight = F.sum("weight").over(by_fullness.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    room = F.try_divide(cap, "weight")
+    capped = F.sum(cap).over(Window.orderBy(room.asc_nulls_last(), F.asc("source_no"))) - cap
+    open_weight = F.sum("weight").over(Window.orderBy(room.desc_nulls_first(), F.desc("source_no")))
     budget = F.sum("source_size").over(Window.partitionBy()) * float(total_ratio)
     return (
         sources.withColumn("level", F.coalesce(F.try_divide(budget - capped, open_weight), F.lit(0.0)))

@@ -99,4 +99,4 @@ def read_manifest(spark: SparkSession, folder: str, entry: str) -> DataFrame:
 
 def spread_files(manifest: DataFrame) -> DataFrame:
     """About one file to a task. A manifest is so small that Spark would otherwise give it to very few."""
-    return manifest.repartition(min(max(manifest.count(), 1), MAX_SHARDS))
+    return manifest.repartitionByRange(min(max(manifest.count(), 1), MAX_SHARDS), "name")

@@ -7,7 +7,7 @@ shuffle and a join whose hot keys adaptive execution splits, so no node's neighb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import stored
+from millrace.llm.tables import join_totals, stored
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def star_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     return (
-        links.join(_smallest_neighbours(links).withColumnRenamed("doc_id", "root"), "root", "left")
+        join_totals(links, _smallest_neighbours(links).withColumnRenamed("doc_id", "root"), "root", "left")
         .select("doc_id", F.coalesce("smallest", "root").alias("root"))
         .distinct()
     )
@@ -33,7 +33,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     return (
-        links.join(_smallest_neighbours(links), "doc_id")
+        join_totals(links, _smallest_neighbours(links), "doc_id")
         .selectExpr("IF(root = smallest, doc_id, root) AS doc_id", "smallest AS root")
         .distinct()
     )

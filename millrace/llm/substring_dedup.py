@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, covered, items_of, offsets_of, places_in, rows_at, text_slices, true_runs
 from millrace.llm.seeds import chained, shared_seeds, span_lists, units_in_spans, with_spans
-from millrace.llm.tables import growing, one_row_per_id, stored
+from millrace.llm.tables import evaluated_once, growing, join_totals, one_row_per_id, stored
 from millrace.llm.words import Words, split_words, words_of
 
 _FINDINGS = "doc_id long, start int, end int, fingerprint binary"
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50, anchor_words:
 
     unsettled = findings.where("fingerprint IS NOT NULL")
     earliest = unsettled.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    later = unsettled.join(earliest, "fingerprint").where(F.struct("doc_id", "start") != F.col("earliest"))
+    later = join_totals(unsettled, earliest, "fingerprint").where(F.struct("doc_id", "start") != F.col("earliest"))
     repeats = findings.where("fingerprint IS NULL").unionByName(later.drop("earliest"))
     return with_spans(docs, repeats).mapInArrow(_cut, _RESULT)
 
@@ -82,7 +82,7 @@ def _with_source_words(chains: DataFrame, docs: DataFrame, window: int) -> DataF
     pages = (
         docs.withColumnRenamed("doc_id", "source_id")
         .join(growing(wanted), "source_id")
-        .select("source_id", "pages", words_of("text").alias("words"))
+        .select("source_id", "pages", evaluated_once(words_of("text")).alias("words"))
         .select("source_id", "words", F.explode("pages").alias("page"))
         .withColumn("words", F.concat_ws(" ", F.slice("words", page_start + 1, _PAGE_WORDS + 2 * window)))
     )

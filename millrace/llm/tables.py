@@ -38,6 +38,19 @@ def growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by their ``key`` in such a way that adaptive execution can split a hot key.
+
+    It does so only between two plain shuffles. Passing the key through a generator gives the aggregate one.
+    """
+    return rows.join(growing(totals.withColumn(key, evaluated_once(F.col(key)))), key, how)
+
+
+def evaluated_once(value: Column) -> Column:
+    """A column that Spark neither inlines elsewhere nor computes again for each row of a later ``explode``."""
+    return F.explode(F.array(value))
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str | Column], size: Column) -> DataFrame:
     """Add ``offset``: the sum of ``size`` over all rows before this one in a unique ``order``.
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.llm.shards import IdRanges, new_export, read_manifest, spread_files, write_shards
-from millrace.llm.tables import one_row_per_id, stored
+from millrace.llm.tables import join_totals, one_row_per_id, stored
 from millrace.storage import Location, TaskFiles
 
 _MANIFEST = "name string, first_page_id long, last_page_id long, n_pages long, n_bytes long, sha256 string"
@@ -136,7 +136,7 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
     eligible = digests.where(F.col("size") >= min_bytes)
     originals = eligible.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n_pages"))
     return (
-        eligible.join(originals.where("n_pages > 1"), "digest")
+        join_totals(eligible, originals.where("n_pages > 1"), "digest")
         .where("page_id <> refers_to")
         .select("page_id", "refers_to")
     )
