@@ -47,8 +47,10 @@ def shared_seeds(docs: DataFrame, units_of: Units, gram: int, window: int) -> Da
             yield _with_delegates(pa.concat_batches(found))
 
     # One delegate per batch is enough to learn whether an anchor is shared, so a hot anchor's other seeds stay apart.
-    seeds = docs.mapInArrow(find_seeds, _SEEDS).withColumn("salt", F.when(~F.col("is_delegate"), F.col("doc_id")))
-    met = seeds.withColumn("n_met", F.count("*").over(Window.partitionBy("anchor", "salt")))
+    # The sort makes a repeated task pick the same delegates, even if its input comes out of a shuffle.
+    seeds = docs.sortWithinPartitions("doc_id").mapInArrow(find_seeds, _SEEDS)
+    salted = seeds.withColumn("salt", F.when(~F.col("is_delegate"), F.col("doc_id")))
+    met = salted.withColumn("n_met", F.count("*").over(Window.partitionBy("anchor", "salt")))
     shared = stored(met.where("recurs OR n_met > 1").select("doc_id", "anchor", "at", "first", "n_windows"), "seeds")
     first_doc = shared.groupBy("anchor").agg(F.min("doc_id").alias("doc_id"))
     earliest = (
