@@ -19,9 +19,7 @@ def find_duplicates(uploads: DataFrame) -> DataFrame:
     """
     padded = f"zip_with(header, {dialect.fields('record')}, (_name, _cell) -> {cells.without_missing('_cell')})"
     sums = ", ".join(f"sum(bigint(conv(substr(digest, {start}, 7), 16, 10)))" for start in range(1, 36, 7))
-    records = sound_uploads(uploads, "upload_id", "uploaded_at").selectExpr(
-        "upload_id", "uploaded_at", "header", "sha2(to_json(header), 256) AS header_digest", "records"
-    )
+    records = bind(sound_uploads(uploads, "upload_id", "uploaded_at"), "header_digest", "sha2(to_json(header), 256)")
     fingerprints = materialize(
         bind(records.selectExpr("*", "explode(records) AS record"), "digest", f"sha2(to_json({padded}), 256)")
         .groupBy("upload_id", "uploaded_at", "header_digest")
