@@ -1,30 +1,32 @@
 """Finding which members of candidate groups have similar sets, without listing a group's pairs.
 
 Every member is compared with its group's smallest, the pivot. In a group of copies that settles all of them. Members
-that are unlike the pivot may still be like another member, so they meet the rest in tiles of bounded size, where one
-matrix product gives all overlaps and only a spanning forest is kept. Two members that the pivot has connected need
-never meet. No group is capped, and the links connect exactly what all similar pairs within the groups would.
+that are unlike the pivot, the loose ones, may still be like another member. They meet the rest in tiles of bounded
+size, where one matrix product gives all overlaps and only a spanning forest is kept. Two settled members never need
+to meet. No group is capped, and the links connect exactly what all similar pairs within the groups would.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import changes
-from millrace.llm.tables import stored
+from millrace.llm.stars import star_components
+from millrace.llm.tables import growing, join_totals, stored
 
 # A tile is two blocks. A block has about this many members, or fewer if their sets are large.
 BLOCK_MEMBERS = 256
 _BLOCK_ELEMENTS = 1 << 18
 _MATRIX_COLUMNS = 4096
-_LINKS_PER_BATCH = 1 << 14
+_BATCH_LINKS = 1 << 14
+_MEMBER = ("pivot", "doc_id", "size", "is_loose")
 
 
 @dataclass(frozen=True)
@@ -34,41 +36,63 @@ class Likeness:
     min_jaccard: Fraction
     min_shared: Fraction
 
-    def holds(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        unions = sizes[:, None] + sizes - overlaps
-        return overlaps * self.min_jaccard.denominator >= unions * self.min_jaccard.numerator
+    def holds(self, overlap: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
+        return overlap * self.min_jaccard.denominator >= (both_sizes - overlap) * self.min_jaccard.numerator
 
 
 def link_groups(
     members: DataFrame, sets: DataFrame, likeness: Likeness, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """Links from a ``doc_id`` to a smaller ``root`` that it is connected with by similar pairs.
+    """Per ``pivot``, links from a ``doc_id`` of its group to a smaller ``root`` that similar pairs connect it with.
 
-    ``members`` has ``group, pivot, doc_id`` for all members but the pivots, and ``sets`` has ``doc_id``, its distinct
-    ``elements`` and their ``size``. Both are read several times, so pass stored frames.
+    ``members`` has a distinct ``pivot, doc_id`` for all members but the pivots, and ``sets`` has ``doc_id``, its
+    distinct ``elements`` and their ``size``. It is read several times, so pass a stored frame.
     """
-    spokes = members.select(F.array("pivot", "doc_id").alias("doc_ids"))
-    to_pivots = stored(_links_in_tiles(spokes, sets, likeness), "pivot-links")
-    settled = to_pivots.selectExpr("doc_id", "root AS pivot", "false AS is_loose")
-    judged = stored(members.join(settled, ["doc_id", "pivot"], "left").fillna({"is_loose": True}), "members")
-    unfinished = judged.groupBy("group").agg(F.count("*").alias("n_members"), F.bool_or("is_loose").alias("has_loose"))
-    rest = stored(judged.join(unfinished.where("has_loose AND n_members > 1"), "group"), "members")
-    if rest.isEmpty():
-        return to_pivots
-    crowds = rest.where(F.col("n_members") > block_members)
-    if not crowds.isEmpty():
-        hopeful = crowds.join(_loners(crowds, sets, likeness), "doc_id", "left_anti")
-        rest = rest.where(F.col("n_members") <= block_members).unionByName(hopeful)
-    sized = stored(rest.join(sets.select("doc_id", "size"), "doc_id"), "members")
-    return to_pivots.union(_links_in_tiles(_tiles(sized, block_members), sets, likeness))
+    overlap = F.size(F.array_intersect("elements", "pivot_elements")).cast("long")
+    judged = stored(
+        members.join(growing(sets), "doc_id")
+        .join(growing(sets.selectExpr("doc_id AS pivot", "elements AS pivot_elements", "size AS pivot_size")), "pivot")
+        .withColumn("is_loose", ~likeness.holds(overlap, F.col("size") + F.col("pivot_size")))
+        .select(*_MEMBER),
+        "members",
+    )
+    links = judged.where("NOT is_loose").selectExpr("pivot", "doc_id", "pivot AS root")
+    n_loose = judged.where("is_loose").groupBy("pivot").count()
+    most_loose = n_loose.agg(F.max("count")).first()[0]
+    if most_loose is None:
+        return links
+    if most_loose > block_members:
+        crowded = n_loose.where(F.col("count") > block_members)
+        crowds = _thinned(stored(join_totals(judged, crowded, "pivot", "left_semi"), "crowds"), links, sets, likeness)
+        links = links.union(crowds.where("doc_id <> root").select("pivot", "doc_id", "root"))
+        judged = stored(join_totals(judged, crowded, "pivot", "left_anti").union(crowds.select(*_MEMBER)), "members")
+    return links.union(_links_in_tiles(_tiles(judged, block_members), sets, likeness))
+
+
+def _thinned(crowds: DataFrame, links: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Spare groups with many loose members most of their tiles.
+
+    Loners leave. Of the others, those with the commonest ``root`` under the links so far count as settled, which
+    takes care of copies that happen to share a bucket with an unlike pivot.
+    """
+    rooted = stored(
+        crowds.join(growing(_loners(crowds, sets, likeness)), "doc_id", "left_anti")
+        .join(growing(star_components(links)), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id")),
+        "crowds",
+    )
+    by_root = rooted.groupBy("pivot", "root").count()
+    commonest = by_root.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
+    return stored(join_totals(rooted, commonest, "pivot").withColumn("is_loose", F.expr("root <> commonest")), "crowds")
 
 
 def _loners(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Members of large groups with too many elements that no other such member has to be like any of them.
+    """The members that have too many elements all to themselves to be like any other.
 
     This empties, in linear time, the groups that form around boilerplate in otherwise unrelated texts.
     """
-    elements = sets.join(crowds, "doc_id", "left_semi").select("doc_id", "size", F.explode("elements").alias("element"))
+    crowded = sets.join(growing(crowds), "doc_id", "left_semi")
+    elements = crowded.select("doc_id", "size", F.explode("elements").alias("element"))
     holders = elements.groupBy("element").agg(
         F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
@@ -80,53 +104,48 @@ def _loners(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame
 def _tiles(members: DataFrame, block_members: int) -> DataFrame:
     """Deal each group's loose and settled members to blocks, and pair every loose block with every other block."""
     load = f"greatest(size, {_BLOCK_ELEMENTS // block_members})"
-    blocks = members.groupBy("group").agg(
+    blocks = members.groupBy("pivot").agg(
+        F.expr("count(*) AS n_members"),
         F.expr(f"ceil(sum(IF(is_loose, {load}, 0)) / {_BLOCK_ELEMENTS}) AS n_loose"),
         F.expr(f"ceil(sum(IF(is_loose, 0, {load})) / {_BLOCK_ELEMENTS}) AS n_settled"),
     )
     block = "IF(is_loose, pmod(xxhash64(doc_id), n_loose), n_loose + pmod(xxhash64(doc_id), n_settled))"
     return (
-        members.join(blocks.where("n_loose > 0"), "group")
+        join_totals(members, blocks.where("n_loose > 0 AND n_members > 1"), "pivot")
         .selectExpr("*", f"{block} AS block", "explode(sequence(0, n_loose + IF(is_loose, n_settled, 0) - 1)) AS other")
         .where("block <> other OR n_loose + n_settled = 1")
-        .groupBy("group", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
-        .where("size(doc_ids) > 1")
+        .selectExpr("pivot", "greatest(block, other) * n_loose + least(block, other) AS tile", "doc_id")
     )
 
 
 def _links_in_tiles(tiles: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """A spanning forest of the similar pairs within each distinct list of ``doc_ids``."""
-    schema = pa.schema({"doc_id": pa.int64(), "root": pa.int64()})
+    """A spanning forest of the similar pairs within each tile."""
+    schema = pa.schema(dict.fromkeys(["pivot", "doc_id", "root"], pa.int64()))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
-        for _, members in groupby(_rows(batches), itemgetter(0)):
-            _, doc_ids, elements = zip(*members)
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (pivot, _), members in groupby(_rows(batches), itemgetter(0, 1)):
+            _, _, doc_ids, elements = zip(*members)
             sizes = np.array([len(own) for own in elements])
-            is_linked = likeness.holds(_overlaps(np.concatenate(elements), sizes), sizes)
-            roots = (doc_ids[root] for root in _roots(is_linked))
-            links += [{"doc_id": doc_id, "root": root} for doc_id, root in zip(doc_ids, roots) if doc_id != root]
-            if len(links) >= _LINKS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(links, schema)
-                links = []
-        yield pa.RecordBatch.from_pylist(links, schema)
+            is_linked = likeness.holds(_overlaps(np.concatenate(elements), sizes), sizes[:, None] + sizes)
+            for member, root in enumerate(_roots(is_linked)):
+                if member != root:
+                    yield {"pivot": pivot, "doc_id": doc_ids[member], "root": doc_ids[root]}
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(links), schema) for links in batched(forests(batches), _BATCH_LINKS))
 
     return (
-        tiles.select("doc_ids")
-        .distinct()
-        .select(F.unhex(F.md5(F.concat_ws(",", "doc_ids"))).alias("tile"), F.explode("doc_ids").alias("doc_id"))
-        .join(sets.select("doc_id", "elements"), "doc_id")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(link, "doc_id long, root long")
+        tiles.join(growing(sets.select("doc_id", "elements")), "doc_id")
+        .repartition("pivot", "tile")
+        .sortWithinPartitions("pivot", "tile", "doc_id")
+        .mapInArrow(link, "pivot long, doc_id long, root long")
     )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int, np.ndarray]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, np.ndarray]]:
     for batch in batches:
         elements = (own.values.to_numpy() for own in batch["elements"])
-        yield from zip(batch["tile"].to_pylist(), batch["doc_id"].to_pylist(), elements)
+        yield from zip(*(batch[name].to_pylist() for name in ("pivot", "tile", "doc_id")), elements)
 
 
 def _overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -2,10 +2,10 @@
 
 1. One pass gives each text the minima of its shingles under many universal hash functions, its signature.
 2. Texts with the same set of shingles are represented by one of them.
-3. Representatives that agree in a whole band of the signature share a bucket. Within buckets, those whose whole
-   signatures agree well enough are linked, and the components of these links are the suspected groups.
-4. Only the suspects are shingled again. Within their groups, links are confirmed on the full sets, and the components
-   of the confirmed links are the result.
+3. Representatives that agree in a whole band of the signature share a bucket. They stay in it only if their whole
+   signature agrees well enough with that of another member.
+4. Only those that stay are shingled again. Their links are confirmed on the full sets, and the components of the
+   confirmed links are the result.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, changes, gram_hashes, offsets_of, text_slices
 from millrace.llm.linking import BLOCK_MEMBERS, Likeness, link_groups
 from millrace.llm.stars import star_components
-from millrace.llm.tables import one_row_per_id, stored
+from millrace.llm.tables import join_totals, one_row_per_id, stored
 from millrace.llm.words import Words
 
 _SLICE_BYTES = 1 << 20
@@ -92,7 +92,8 @@ def near_duplicates(
     signatures = signed.selectExpr("doc_id", "signature AS elements", f"{minhash.n_hashes}L AS size")
     signatures = stored(_of_members(signatures, buckets), "signatures")
     likely = link_groups(buckets, signatures, _lenient(threshold, minhash), block_members)
-    suspects = star_components(likely).selectExpr("root AS group", "root AS pivot", "doc_id")
+    ends = likely.select("pivot", F.explode(F.array("doc_id", "root")).alias("doc_id"))
+    suspects = stored(ends.where("doc_id > pivot").distinct(), "buckets")
 
     exact = Fraction(threshold).limit_denominator()
     sets = stored(_shingled(_of_members(docs, suspects), minhash), "shingles")
@@ -132,12 +133,16 @@ def _shingled(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
-    """``group, pivot, doc_id`` for each band in which a document agrees with one of smaller id."""
+    """Each ``doc_id`` with the smallest id, the ``pivot``, of every bucket that it shares with smaller ones.
+
+    Buckets with one pivot become one group. Near copies meet in most bands, and would else be compared in each.
+    """
     bands = signed.selectExpr("*", f"explode(sequence(1, {minhash.n_hashes}, {minhash.band_rows})) AS start").select(
-        "doc_id", F.xxhash64(F.slice("signature", F.col("start"), minhash.band_rows)).alias("group")
+        "doc_id", F.xxhash64(F.slice("signature", F.col("start"), minhash.band_rows)).alias("band")
     )
-    pivots = bands.groupBy("group").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
-    return bands.join(pivots.where("n_members > 1"), "group").where("doc_id <> pivot").drop("n_members")
+    pivots = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
+    members = join_totals(bands, pivots.where("n_members > 1"), "band").where("doc_id <> pivot")
+    return members.select("pivot", "doc_id").distinct()
 
 
 def _of_members(rows: DataFrame, groups: DataFrame) -> DataFrame:
