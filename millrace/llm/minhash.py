@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, changes, gram_hashes, offsets_of, text_slices
 from millrace.llm.linking import BLOCK_MEMBERS, Likeness, link_groups
 from millrace.llm.stars import star_components
-from millrace.llm.tables import join_totals, one_row_per_id, stored
+from millrace.llm.tables import growing, join_totals, one_row_per_id, stored
 from millrace.llm.words import Words
 
 _SLICE_BYTES = 1 << 20
@@ -88,7 +88,7 @@ def near_duplicates(
     worded = signed.where("n_shingles > 0")
     firsts = stored(worded.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")), "representatives")
 
-    buckets = stored(_buckets(worded.join(firsts, "doc_id", "left_semi"), minhash), "buckets")
+    buckets = stored(_buckets(worded.join(growing(firsts), "doc_id", "left_semi"), minhash), "buckets")
     signatures = signed.selectExpr("doc_id", "signature AS elements", f"{minhash.n_hashes}L AS size")
     signatures = stored(_of_members(signatures, buckets), "signatures")
     likely = link_groups(buckets, signatures, _lenient(threshold, minhash), block_members)
@@ -147,7 +147,7 @@ def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _of_members(rows: DataFrame, groups: DataFrame) -> DataFrame:
     members = groups.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    return rows.join(members, "doc_id", "left_semi")
+    return rows.join(growing(members), "doc_id", "left_semi")
 
 
 def _lenient(threshold: float, minhash: MinHash) -> Likeness:
