@@ -1,9 +1,10 @@
 """Turning batches of texts into token ids with a ready-made vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from array import array
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +16,17 @@ from millrace.llm.words import Words
 
 _CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 64
-_STRINGS_PER_CALL = 1024
-_PROBE = " It's 12\tred,\n\nripe  apples.\r\n"
+_STRINGS_PER_CALL = 64
+_PROBE = f" It's 12\tred,\n\nripe  McIntosh apples...\r\n{'a'.join(string.punctuation)} {string.ascii_letters}"
 
 
 class TextEncoder:
     """A tokenizer that is read where the job starts and broadcast, so executors need no copy of its file.
 
-    With ``by_word``, each distinct word is encoded once and remembered, up to a fixed number of words in each Python
-    worker. That is several times faster and gives the same ids, provided that the tokenizer drops white space and
-    never merges across it. Tokenizers that visibly do otherwise are refused.
+    ``by_word`` is for tokenizers that fold case, drop white space, and part a word from the punctuation after it.
+    Texts are then cut at those places, and each distinct word is encoded once and remembered, up to a fixed number
+    in each Python worker. A word of ASCII letters needs no more preparing and goes straight to the subword model.
+    That is several times faster and gives the same ids. A tokenizer for which it visibly does not is refused.
     """
 
     def __init__(self, path: str, *, by_word: bool = False):
@@ -33,44 +35,69 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         tokenizer = self._load()
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
-        if by_word and whole != [token for word in words for token in word]:
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(mark for mark in string.punctuation if mark not in added)
+        probe = f"{_PROBE} {added}"
+        words = _with_marks_parted(pa.array([probe]), self._marks)[0].as_py().split()
+        if by_word and _encode_texts(tokenizer, [probe]) != [b"".join(_encode_words(tokenizer, words))]:
+            raise ValueError(f"{path} cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole text, with no special tokens added. A null has none."""
         if self._by_word:
-            words = Words.of(texts)
+            words = Words.of(_with_marks_parted(texts, self._marks))
             content, offsets = bytes_of(self._encode_vocabulary(words.vocabulary).take(words.ids))
             return [content[start:end].view(np.uint32) for start, end in pairwise(offsets[words.offsets])]
-        return [np.frombuffer(ids, np.uint32) for ids in self._packed_ids(texts.fill_null("").to_pylist())]
+        encoded = _encode_texts(self._tokenizer, texts.fill_null("").to_pylist())
+        return [np.frombuffer(ids, np.uint32) for ids in encoded]
 
     def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
         words = vocabulary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, word, ids in zip(new, words[new], self._packed_ids(words[new].tolist())):
+        for place, word, ids in zip(new, words[new], _encode_words(self._tokenizer, words[new].tolist())):
             encoded[place] = ids
             if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
                 self._known[word] = ids
         return pa.array(encoded, pa.large_binary())
 
-    def _packed_ids(self, strings: list[str]) -> list[bytes]:
-        calls = (strings[start : start + _STRINGS_PER_CALL] for start in range(0, len(strings), _STRINGS_PER_CALL))
-        return [
-            array("I", encoding.ids).tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
     def _load(self) -> Tokenizer:
+        # A task has one core, whatever the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of each text, packed as uint32."""
+    return [
+        array("I", encoding.ids).tobytes()
+        for some in batched(texts, _STRINGS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    ]
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    is_plain, subwords = [word.isascii() and word.isalpha() for word in words], tokenizer.model.tokenize
+    others = iter(_encode_texts(tokenizer, [word for word, plain in zip(words, is_plain) if not plain]))
+    return [
+        array("I", [token.id for token in subwords(word.lower())]).tobytes() if plain else next(others)
+        for word, plain in zip(words, is_plain)
+    ]
+
+
+def _with_marks_parted(texts: pa.Array, marks: str) -> pa.Array:
+    """The texts with a space between each ASCII letter and any of the ASCII ``marks`` right after it."""
+    content, offsets = bytes_of(texts)
+    is_letter, is_mark = np.zeros((2, 256), bool)
+    is_letter[list(string.ascii_letters.encode())] = is_mark[list(marks.encode())] = True
+    before_marks = np.flatnonzero(is_mark.take(content[1:]))
+    cuts = before_marks[is_letter[content[before_marks]]] + 1
+    buffers = offsets + np.searchsorted(cuts, offsets), np.insert(content, cuts, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
