@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bytes_of, changes, gram_hashes, text_slices
 from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
-from millrace.llm.words import string_hashes
+from millrace.llm.word_arrays import string_hashes
 
 _SLICE_BYTES = 1 << 20
 _SPACE, _PUNCTUATION, _LETTER = range(3)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, changes, gram_hashes, offsets_of, text_slices
 from millrace.llm.scripts import NO_LETTER, SCRIPTS, scripts_of
-from millrace.llm.words import Words
+from millrace.llm.word_arrays import Words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256

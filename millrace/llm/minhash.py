@@ -24,7 +24,7 @@ from millrace.llm.arrays import as_lists, changes, gram_hashes, offsets_of, text
 from millrace.llm.linking import BLOCK_MEMBERS, Likeness, link_groups
 from millrace.llm.stars import star_components
 from millrace.llm.tables import growing, join_totals, one_row_per_id, stored
-from millrace.llm.words import Words
+from millrace.llm.word_arrays import Words
 
 _SLICE_BYTES = 1 << 20
 _SHINGLES_PER_STEP = 512

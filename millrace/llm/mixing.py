@@ -17,7 +17,7 @@ from millrace.llm.words import words_of
 from millrace.operators.skew import broadcast_if_small
 
 _DRAWS_PER_ROW = 1 << 16
-_PERMUTATION_ROUNDS = 48
+_SWAP_STEPS = 48
 
 
 @dataclass(frozen=True)
@@ -133,7 +133,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - place, size)
         return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), index.cast("long"), swap_or_not)
 
 
 def _weighted_sources(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, covered, items_of, offsets_of, places_in, rows_at, text_slices, true_runs
 from millrace.llm.seeds import chained, shared_seeds, span_lists, units_in_spans, with_spans
 from millrace.llm.tables import evaluated_once, growing, join_totals, one_row_per_id, stored
-from millrace.llm.words import Words, split_words, words_of
+from millrace.llm.word_arrays import Words, split_words
+from millrace.llm.words import words_of
 
 _FINDINGS = "doc_id long, start int, end int, fingerprint binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>"

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.frames import local_frame
 from millrace.storage import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,17 +53,15 @@ def evaluated_once(value: Column) -> Column:
 def with_offsets(rows: DataFrame, order: Sequence[str | Column], size: Column) -> DataFrame:
     """Add ``offset``: the sum of ``size`` over all rows before this one in a unique ``order``.
 
-    The rows are cut into even ranges, which splits any hot key, and only one subtotal per range is collected.
+    The rows are cut into even ranges, which splits any hot key, and only one subtotal per range is broadcast.
     ``rows`` is read twice, so pass a stored frame if it is costly.
     """
     ranged = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    starts, total = [], 0
-    for number, subtotal in sorted(ranged.groupBy("_range").agg(F.sum(size)).collect()):
-        starts.append((number, total))
-        total += subtotal
+    subtotals = ranged.groupBy("_range").agg(F.sum(size).alias("subtotal"))
+    starts = subtotals.selectExpr("_range", "sum(subtotal) OVER (ORDER BY _range) - subtotal AS _start")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.join(F.broadcast(local_frame(rows.sparkSession, starts, "_range int, _start long")), "_range")
+        ranged.join(F.broadcast(starts), "_range")
         .withColumn("offset", F.col("_start") + F.sum(size).over(so_far) - size)
         .drop("_range", "_start")
     )

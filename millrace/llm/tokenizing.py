@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from millrace.llm.arrays import bytes_of
-from millrace.llm.words import Words
+from millrace.llm.word_arrays import Words
 
 _CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 64
