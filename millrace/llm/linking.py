@@ -24,6 +24,8 @@ from millrace.llm.tables import growing, join_totals, stored
 # A tile is two blocks. A block has about this many members, or fewer if their sets are large.
 BLOCK_MEMBERS = 256
 _BLOCK_ELEMENTS = 1 << 18
+# Tiles send each set once per loose block. From about this many on, that costs more than thinning the group first.
+_CROWD_BLOCKS = 16
 _MATRIX_COLUMNS = 4096
 _BATCH_LINKS = 1 << 14
 _MEMBER = ("pivot", "doc_id", "size", "is_loose")
@@ -61,8 +63,8 @@ def link_groups(
     most_loose = n_loose.agg(F.max("count")).first()[0]
     if most_loose is None:
         return links
-    if most_loose > block_members:
-        crowded = n_loose.where(F.col("count") > block_members)
+    if most_loose > _CROWD_BLOCKS * block_members:
+        crowded = n_loose.where(F.col("count") > _CROWD_BLOCKS * block_members)
         crowds = _thinned(stored(join_totals(judged, crowded, "pivot", "left_semi"), "crowds"), links, sets, likeness)
         links = links.union(crowds.where("doc_id <> root").select("pivot", "doc_id", "root"))
         judged = stored(join_totals(judged, crowded, "pivot", "left_anti").union(crowds.select(*_MEMBER)), "members")

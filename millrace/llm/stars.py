@@ -17,17 +17,14 @@ def star_components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.select("doc_id", "root").distinct(), "links")
     while not _are_stars(links):
-        links = stored(_small_star(stored(_large_star(links), "links")), "links")
+        links = stored(_small_star(_large_star(links)), "links")
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    return (
-        join_totals(links, _smallest_neighbours(links).withColumnRenamed("doc_id", "root"), "root", "left")
-        .select("doc_id", F.coalesce("smallest", "root").alias("root"))
-        .distinct()
-    )
+    smallest = _smallest_neighbours(links).withColumnRenamed("doc_id", "root")
+    return join_totals(links, smallest, "root", "left").select("doc_id", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def test_near_duplicates_around_the_threshold_equal_brute_force(spark):
         texts[key] = edited(texts.get(key - 1, prose(3, 120)), key, 2)
     texts |= {300: "a b c d e f g h", 301: "A b c d e f g h i", 302: "É", 303: "é", 304: "", 305: None, 306: " "}
     docs = text_frame(spark, with_odd_rows(texts))
-    runs = [lambda size=size: near_duplicates(docs, block_members=size).collect() for size in (4, 256)]
+    runs = [lambda size=size: near_duplicates(docs, block_members=size).collect() for size in (1, 4, 256)]
     for result in run_concurrently(spark, runs):
         assert_same_rows(result, plain.near_duplicates(texts, 5))
 
@@ -108,7 +108,7 @@ def test_copies_under_an_unlike_pivot_and_texts_around_boilerplate_need_no_tiles
         local_frame(spark, members, "pivot long, doc_id long"),
         local_frame(spark, rows, "doc_id long, elements array<long>, size long"),
         Likeness(Fraction(4, 5), Fraction(4, 5)),
-        block_members=16,
+        block_members=4,
     )
     assert_same_rows(links.drop("pivot").distinct(), [(key, 1) for key in range(2, 100)])
 
