@@ -16,6 +16,8 @@ import numpy as np
 
 from millrace.llm.arrays import changes, offsets_of
 
+_LOW_HALF = 0xFFFFFFFF
+
 
 def transform(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The transform of the byte strings that ``offsets`` divide ``content`` into."""
@@ -53,33 +55,35 @@ class Merge:
             # The keys of each transform are in order already, so this stable sort only merges their runs.
             interleave = np.argsort(keys, kind="stable")
             block = np.empty(len(keys), np.int32)
-            block[interleave] = np.cumsum(changes(keys[interleave]), dtype=np.int32)
+            block[interleave] = np.cumsum(changes(keys.take(interleave)), dtype=np.int32)
             blocks.append(block)
-            jumps.append(jump.astype(np.int32))
+            jumps.append(jump)
             if 1 << (len(blocks) - 1) >= depth:
                 return cls(depth, interleave, blocks, jumps)
-            keys = block.astype(np.int64) << 32 | block[jump]
-            jump = jump[jump]
+            keys = block.astype(np.int64) << 32 | block.take(jump)
+            jump = jump.take(jump)
 
     def common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many symbols, up to ``depth``, the suffixes of each two different rows start with alike."""
-        left, right, lengths = left.copy(), right.copy(), np.zeros(len(left), np.int32)
-        for level in reversed(range(len(self.blocks))):
+        lengths = np.full(len(left), self.depth)
+        parted = np.flatnonzero(self.blocks[-1].take(left) != self.blocks[-1].take(right))
+        left, right, agreed = left.take(parted), right.take(parted), np.zeros(len(parted), np.int64)
+        for level in reversed(range(len(self.blocks) - 1)):
             block, jump = self.blocks[level], self.jumps[level]
-            pending = np.flatnonzero(lengths < self.depth)
-            alike = pending[block[left[pending]] == block[right[pending]]]
-            lengths[alike] += 1 << level
-            left[alike], right[alike] = jump[left[alike]], jump[right[alike]]
-        return np.minimum(lengths, self.depth)
+            alike = np.flatnonzero(block.take(left) == block.take(right))
+            agreed[alike] += 1 << level
+            left[alike], right[alike] = jump.take(left.take(alike)), jump.take(right.take(alike))
+        lengths[parted] = np.minimum(agreed, self.depth)
+        return lengths
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
         """The string, numbered through all transforms, that each row's suffix belongs to, and the suffix's length."""
-        jump = self.jumps[0].astype(np.int64)
-        is_end = jump == np.arange(len(jump))
-        lengths, reach = (~is_end).astype(np.int32), 1
-        while lengths.max() >= reach:
-            lengths, jump, reach = lengths + lengths[jump], jump[jump], 2 * reach
-        return (np.cumsum(is_end) - 1)[jump], lengths
+        is_end = self.jumps[0] == np.arange(len(self.interleave))
+        # Each row holds in one number how far it has got towards its string's end, and in how many steps.
+        progress, reach = self.jumps[0] << 32 | ~is_end, 1
+        while (progress & reach).any():
+            progress, reach = progress.take(progress >> 32) + (progress & _LOW_HALF), 2 * reach
+        return (np.cumsum(is_end) - 1).take(progress >> 32), progress & _LOW_HALF
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:

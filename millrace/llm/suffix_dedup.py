@@ -7,7 +7,7 @@
 3. Each shard's suffixes are sorted once, into a transform.
 4. A bucket's transforms, and nothing else of its texts, meet in one task. Their merge gives the common prefixes of
    neighbouring suffixes, and an interval of suffixes that share a whole window is a repeat.
-5. A family may run on into further buckets, as a hot one must. Its intervals are then matched up by fingerprint.
+5. A large family runs on into further buckets, as a hot one must. Its intervals are then matched up by fingerprint.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, bytes_of, offsets_of, rows_at, text_slices, true_runs
 from millrace.llm.bwt import Merge, transform
 from millrace.llm.seeds import chained, shared_seeds, span_lists, units_in_spans, with_spans
-from millrace.llm.tables import growing, one_row_per_id, stored, with_offsets
+from millrace.llm.tables import dealt_by, evaluated_once, growing, join_totals, one_row_per_id, stored, with_offsets
 
 _SHARDS = "bucket long, symbols binary, stretches array<struct<digest:binary,n_copies:long,is_split:boolean>>"
 _INTERVALS = "digest binary, skip int, n_windows int, fingerprint binary"
@@ -33,14 +33,14 @@ _SLICE_BYTES = 1 << 20
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, *, window: int = 200, anchor_bytes: int = 64, bucket_bytes: int = 1 << 19, n_shards: int = 4
+    docs: DataFrame, *, window: int = 200, anchor_bytes: int = 64, bucket_bytes: int = 1 << 18, n_shards: int = 4
 ) -> DataFrame:
     """Remove each byte of UTF-8 that lies in ``window`` consecutive bytes which also start anywhere else.
 
     All occurrences go, also overlapping ones within one text, and all are judged on the input. Returns ``doc_id``,
     ``kept`` (bytes, since a cut may fall inside a character), ``n_bytes``, ``n_removed`` and ``spans``, the maximal
     removed runs as half-open ranges. The other options affect the cost alone: a merge of ``n_shards`` transforms
-    works in about 200 times ``bucket_bytes`` of memory.
+    works in at most about 400 times ``bucket_bytes`` of memory.
 
     Null and empty texts keep nothing, texts shorter than a window keep everything, and longer equal texts all go.
     Long texts are searched whole. Rows without an id are left out, and rows that share one are one document, not
@@ -49,34 +49,22 @@ def remove_repeated_bytes(
     docs = one_row_per_id(docs, "doc_id", "text")
     seeds = shared_seeds(docs, bytes_of, min(anchor_bytes, window), window)
     stretches = stored(_stretches(docs, seeds, window), "stretches")
-    shards = (
-        _in_buckets(stretches, bucket_bytes)
-        .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
-        .repartition(_n_tasks(docs), "bucket", "shard")
-        .groupBy("bucket", "shard")
-        .applyInArrow(_transform_shard, _SHARDS)
-    )
-    merged = shards.repartition(_n_tasks(docs), "bucket").groupBy("bucket")
+    sharded = _in_buckets(stretches, bucket_bytes).withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
+    shards = dealt_by(sharded, "bucket", "shard").groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARDS)
+    merged = dealt_by(shards, "bucket").groupBy("bucket")
     intervals = stored(merged.applyInArrow(lambda bucket: _merge_bucket(bucket, window), _INTERVALS), "intervals")
 
     unsettled = intervals.where("fingerprint IS NOT NULL")
     in_several_buckets = unsettled.groupBy("fingerprint").count().where("count > 1")
     repeats = intervals.where("fingerprint IS NULL").unionByName(
-        unsettled.join(in_several_buckets, "fingerprint", "left_semi")
+        join_totals(unsettled, in_several_buckets, "fingerprint", "left_semi")
     )
-    spans = (
-        stretches.select("doc_id", "first", "digest")
-        .join(_joined_up(repeats), "digest")
-        .selectExpr("doc_id", "first + skip AS start", f"first + skip + n_windows + {window - 1} AS end")
+    spans = join_totals(stretches.select("doc_id", "first", "digest"), _joined_up(repeats), "digest").selectExpr(
+        "doc_id", "first + skip AS start", f"first + skip + n_windows + {window - 1} AS end"
     )
     return with_spans(docs, spans).mapInArrow(_cut, _RESULT)
 
 
-def _n_tasks(rows: DataFrame) -> int:
-    """Naming the number keeps Spark from joining partitions that are small in bytes but take long."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _stretches(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
     paged = seeds.selectExpr(
         "*", f"xxhash64(source_id, source_at div {_PAGE_BYTES}) AS family", f"first div {_PAGE_BYTES} AS page"
@@ -84,8 +72,8 @@ def _stretches(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
     run = F.struct("family", "first", "n_windows")
     runs = chained(paged, "family", "page").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
     return (
-        docs.select("doc_id", F.col("text").cast("binary"))
-        .join(growing(stored(runs, "runs")), "doc_id")
+        docs.join(growing(stored(runs, "runs")), "doc_id")
+        .select("doc_id", "runs", evaluated_once(F.col("text").cast("binary")).alias("text"))
         .select("doc_id", "text", F.inline("runs"))
         .selectExpr("doc_id", "family", "first", f"substring(text, first + 1, n_windows + {window - 1}) AS content")
         .withColumn("digest", F.unhex(F.sha2("content", 256)))
@@ -96,10 +84,15 @@ def _in_buckets(stretches: DataFrame, bucket_bytes: int) -> DataFrame:
     """The distinct stretches with ``n_copies``, their ``bucket``, and whether their family ``is_split``."""
     distinct = stretches.groupBy("family", "digest", "content").agg(F.count("*").alias("n_copies"))
     distinct = stored(distinct.withColumn("n_bytes", F.length("content")), "distinct-stretches")
-    laid_out = with_offsets(distinct.select("family", "digest", "n_bytes"), ["family", "digest"], F.col("n_bytes"))
-    buckets = stored(laid_out.selectExpr("family", "digest", f"offset div {bucket_bytes} AS bucket"), "buckets")
-    families = buckets.groupBy("family").agg((F.min("bucket") < F.max("bucket")).alias("is_split"))
-    return distinct.join(buckets.join(families, "family").drop("family"), "digest")
+    sizes = distinct.select("family", "digest", "n_bytes")
+    laid_out = stored(with_offsets(sizes, ["family", "digest"], F.col("n_bytes")), "offsets")
+    families = laid_out.groupBy("family").agg(
+        F.min("offset").alias("family_offset"), (F.sum("n_bytes") > bucket_bytes // 2).alias("is_split")
+    )
+    buckets = join_totals(laid_out, families, "family").selectExpr(
+        "digest", "is_split", f"IF(is_split, offset, family_offset) div {bucket_bytes} AS bucket"
+    )
+    return distinct.join(growing(buckets), "digest")
 
 
 def _transform_shard(stretches: pa.Table) -> pa.Table:

@@ -45,6 +45,11 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     return rows.join(growing(totals.withColumn(key, evaluated_once(F.col(key)))), key, how)
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few in bytes but cause much work. Naming the number keeps Spark from merging them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def evaluated_once(value: Column) -> Column:
     """A column that Spark neither inlines elsewhere nor computes again for each row of a later ``explode``."""
     return F.explode(F.array(value))
