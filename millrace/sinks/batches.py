@@ -3,13 +3,14 @@
 A batch has several named outputs, such as rows and the ledger that accounts for them. They are staged in a
 hidden folder and published together by one rename::
 
-    target/_staged/7/output=rows/...      being written; a restart writes over it
-    target/batch=6/output=rows/...        committed
+    target/_staged/7-<id>/output=rows/...   being written, or left by a run that stopped
+    target/batch=6/output=rows/...          committed
 
 Like a Structured Streaming checkpoint, this needs a file system that renames a folder atomically, and one writer
 at a time.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -26,6 +27,7 @@ class BatchedOutput:
         self.spark = spark
         self._location = Location(spark, target)
         self.target = self._location.uri
+        self._writer_id = uuid.uuid4().hex[:12]
 
     def committed(self) -> list[int]:
         """The numbers of the committed batches, in order."""
@@ -65,7 +67,7 @@ class BatchedOutput:
         return f"{self.target}/batch={batch}"
 
     def _staging_folder(self, batch: int) -> str:
-        return f"{self.target}/_staged/{batch}"
+        return f"{self.target}/_staged/{batch}-{self._writer_id}"
 
 
 class RunningTotals:
