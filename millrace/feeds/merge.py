@@ -45,12 +45,12 @@ class MergedFeed:
         feed = Feed(notices, self._header)
         verdicts = _verdicts(feed, f"IF(deleted, 'accepted', {feed.verdict})")
         winners = materialize(self._newer_than_stored(verdicts.where("reason = 'accepted'")))
-        winning, n_winners = pick_objects(notices, winners.select("change_id"), "change_id")
         faulty = verdicts.where("reason <> 'accepted'").drop("uploaded_at").distinct()
         ignored = faulty.join(self.ignored(), "change_id", "left_anti")
-        if n_winners == 0 and ignored.isEmpty():
+        if winners.isEmpty() and ignored.isEmpty():
             return False
-        uploads = winning.where("NOT deleted").dropDuplicates(["change_id"])
+        deliveries = verdicts.join(winners, "change_id", "left_semi").groupBy("change_id").count()
+        uploads = _once_each(notices, materialize(deliveries)).where("NOT deleted")
         self._commit(
             rows=Feed(uploads, self._header).text_rows("object_key", "change_id"),
             versions=winners.drop("written_in"),
@@ -103,3 +103,10 @@ class MergedFeed:
 def _verdicts(feed: Feed, verdict: str) -> DataFrame:
     objects = feed.parsed.where("piece = 0")
     return materialize(objects.selectExpr("object_key", "uploaded_at", "change_id", f"{verdict} AS reason"))
+
+
+def _once_each(notices: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One notice per ``change_id`` of ``deliveries``. Only those whose ``count`` is above 1 are shuffled for that."""
+    single, _ = pick_objects(notices, deliveries.where("count = 1").drop("count"), "change_id")
+    repeated, n_repeated = pick_objects(notices, deliveries.where("count > 1").drop("count"), "change_id")
+    return single.unionByName(repeated.dropDuplicates(["change_id"])) if n_repeated else single
