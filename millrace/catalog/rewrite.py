@@ -8,7 +8,7 @@ ordinary columns, and the table is partitioned by ``source_folder``, the folders
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import views
@@ -18,6 +18,7 @@ from millrace.catalog.tables import LakeTable
 from millrace.feeds.feed import Feed
 from millrace.frames import local_frame, run_concurrently
 from millrace.functions import keys
+from millrace.functions.headers import unique_names
 from millrace.functions.sql import identifier, is_one_of, literal, literals
 from millrace.operators.inference import apply_types
 from millrace.operators.profiling import summarize_columns
@@ -50,6 +51,7 @@ def convert_csv_tables(crawl: Crawl, target: str, database: str) -> DataFrame:
 def compact_parquet_tables(crawl: Crawl, target: str, database: str, *, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite every sound Parquet table with one file per started ``file_bytes`` of each partition, at most.
 
+    Of columns that differ only in case, the later gets a suffix.
     Returns per table and partition the files and bytes before, and the rows and files after.
     """
 
@@ -129,12 +131,14 @@ def _sized_rows(crawl: Crawl, table: LakeTable, file_bytes: int) -> DataFrame:
     """Deal each partition's rows into as many buckets as it may have files. A task writes one file per partition."""
     location, schema = f"{crawl.root}/{table.name}", views.data_schema(table)
     key = keys.key_of_scanned_file(location)
-    reader = crawl.spark.read.schema(schema).options(**PARQUET_OPTIONS, recursiveFileLookup=True)
+    names = unique_names(schema.names)
+    spark = crawl.spark if names == schema.names else _case_sensitive(crawl.spark)
+    reader = spark.read.schema(schema).options(**PARQUET_OPTIONS, recursiveFileLookup=True)
     # Hashing where a row was read, unlike drawing a random number, gives a retried task the same answer.
     origin = "xxhash64(_metadata.file_name, _metadata.file_block_start) AS _origin"
     folder = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name)) AS _folder"
     scanned = reader.parquet(without_globs(location)).where(f"NOT {keys.is_hidden(key)}")
-    rows = scanned.selectExpr("*", origin, folder)
+    rows = scanned.selectExpr("*", origin, folder).toDF(*names, "_origin", "_folder")
 
     # Folders are decoded once each, not once per row. Finding them reads no column.
     spec = keys.partition_spec(keys.key_of_scanned_file(location, "_folder"))
@@ -146,5 +150,14 @@ def _sized_rows(crawl: Crawl, table: LakeTable, file_bytes: int) -> DataFrame:
     return (
         rows.join(broadcast_if_small(materialize(described))[0], "_folder")
         .repartition(n_tasks, "_folder", F.expr("pmod(_origin, _n_files)"))
-        .selectExpr(*map(identifier, schema.names), "_placed.*")
+        .selectExpr(*map(identifier, names), "_placed.*")
     )
+
+
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that tells ``a`` from ``A``."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session

@@ -210,6 +210,16 @@ def test_a_large_partition_is_compacted_into_several_files_but_no_more_than_allo
     assert_same_rows(spark.table(f"{database}.t"), spark.table(source.names["t"]))
 
 
+def test_columns_that_differ_only_in_case_are_reported_by_a_crawl_and_kept_by_compaction(spark, tmp_path, database):
+    files = {"t/a.parquet": parquet_bytes(n=[1], N=["x"]), "t/b.parquet": parquet_bytes(m=[True], N=["y"])}
+    root = write_tree(tmp_path / "lake", files)
+    assert crawl_and_register(spark, root, scratch_database(spark)).crawl.broken == {"t": "not_registered"}
+    assert compact_parquet_tables(crawl_folder(spark, root), str(tmp_path / "out"), database).first().n_rows == 2
+    compacted = spark.table(f"{database}.t")
+    assert compacted.columns == ["m", "n", "N.1"]
+    assert_same_rows(compacted, [(None, 1, "x"), (True, None, "y")])
+
+
 def test_a_lake_is_never_rewritten_into_itself(spark, tmp_path, database):
     crawl = crawl_folder(spark, write_tree(tmp_path, {"t/a.csv": b"n\n1\n"}))
     with pytest.raises(ValueError, match="overlaps"):
