@@ -1,7 +1,8 @@
-"""A small gzip object that inflates to millions of records loads in the tests' default heap, in every form."""
+"""Objects with far more text than one piece holds."""
 
 import gzip
 from datetime import datetime
+from operator import itemgetter
 
 import pytest
 
@@ -10,7 +11,8 @@ from millrace.feeds.feed import Feed
 from millrace.frames import local_frame, run_concurrently
 from millrace.plans.county import SCHEMAS
 from millrace.uploads.schemas import upload_shapes
-from tests.support import write_tree
+from tests.plain import basics
+from tests.support import assert_same_rows, write_tree
 
 N_RECORDS = 20_000_000
 
@@ -20,7 +22,7 @@ def body():
     return gzip.compress(b"name\n" + b"some row\n" * N_RECORDS)
 
 
-def test_it_loads_as_a_file_as_an_upload_and_as_a_lake_object(spark, tmp_path, body):
+def test_a_small_gzip_of_millions_of_records_loads_in_the_default_heap_in_every_form(spark, tmp_path, body):
     assert len(body) < 400_000
     now = datetime(2024, 1, 1)
     feed = Feed.at(spark, write_tree(tmp_path, {"a.csv.gz": body}), ["name"])
@@ -32,3 +34,20 @@ def test_it_loads_as_a_file_as_an_upload_and_as_a_lake_object(spark, tmp_path, b
         lambda: crawl_objects(lake, infer_types=False).tables["t"].n_rows,
     ]
     assert run_concurrently(spark, counts) == [N_RECORDS] * 3
+
+
+@pytest.mark.parametrize("piece_bytes", [5000, 300_000])
+def test_the_sample_extracts_give_the_plain_reader_s_verdicts_and_cells(spark, data_root, tmp_path, piece_bytes):
+    blocks = sorted(basics.table(str(data_root / "sf0.001"), "extract_blocks"), key=itemgetter("block_id"))
+    by_key = basics.grouped(blocks, itemgetter("object_key"))
+    files = {key: b"".join(block["body"] for block in own) for key, own in by_key.items()}
+    feed = Feed.at(spark, write_tree(tmp_path, files), basics.FEED_HEADER, piece_bytes=piece_bytes)
+    rejected, rows = [], []
+    for key, content in files.items():
+        file = basics.parse(content, key.endswith(".gz"))
+        if file.fault or file.header != list(basics.FEED_HEADER):
+            rejected.append((key, file.fault or "wrong_header"))
+        else:
+            rows += [(key, *(cell or None for cell in row)) for row in file.rows]
+    assert_same_rows(feed.rejected(), rejected)
+    assert_same_rows(feed.cells("object_key"), rows)
