@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import evaluated_once, growing, one_row_per_id, stored, with_offsets
+from millrace.llm.tables import dealt_by, evaluated_once, growing, one_row_per_id, stored, with_offsets
 from millrace.llm.words import words_of
 from millrace.operators.skew import broadcast_if_small
 
@@ -196,10 +196,9 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     shard's expected shares those of the targets, and yet no chance enters a source's total.
     """
     n_shards = max(1, math.ceil((sources.agg(F.sum("n_slots")).first()[0] or 0) / shard_blocks))
+    firsts = f"explode(sequence(0L, n_slots - 1, {_DRAWS_PER_ROW}L)) AS first"
     return (
-        sources.where("n_slots > 0")
-        .selectExpr("source_no", "n_slots", f"explode(sequence(0L, n_slots - 1, {_DRAWS_PER_ROW}L)) AS first")
-        .repartition("source_no", "first")
+        dealt_by(sources.where("n_slots > 0").selectExpr("source_no", "n_slots", firsts), "source_no", "first")
         .selectExpr("source_no", f"explode(sequence(first, least(first + {_DRAWS_PER_ROW}, n_slots) - 1)) AS trial")
         .groupBy("source_no", F.pmod(F.xxhash64(F.lit(seed), "source_no", "trial"), F.lit(n_shards)).alias("shard"))
         .count()
@@ -211,7 +210,8 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
 
     Every pass over a source has a permutation of its own. A short block at the source's end comes last in each.
     """
-    numbered = with_offsets(counts, ["source_no", "shard"], F.col("count")).join(sources, "source_no")
+    by_shard = dealt_by(with_offsets(counts, ["source_no", "shard"], F.col("count")), "shard")
+    numbered = by_shard.join(sources, "source_no")
     turn, n_full = F.col("turn"), F.expr(f"source_size div {block_words}")
     key = F.xxhash64(F.lit(seed), "source_no", "epoch")
     words_left = F.least("source_size", F.col("quota") - F.col("epoch") * F.col("source_size")) - turn * block_words
@@ -219,7 +219,7 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     return (
         numbered.selectExpr("*", "explode(sequence(offset - slots_before, offset - slots_before + count - 1)) AS draw")
         .withColumns({"epoch": F.expr("int(draw div n_blocks)"), "turn": F.col("draw") % F.col("n_blocks")})
-        .withColumn("block", F.when(turn < n_full, permuted(turn, n_full, key)).otherwise(turn))
+        .withColumn("block", evaluated_once(F.when(turn < n_full, permuted(turn, n_full, key)).otherwise(turn)))
         .withColumn("block_start", F.col("block") * block_words)
         .withColumn("block_end", F.col("block_start") + F.least(F.lit(block_words), words_left))
         .withColumn("slot", F.row_number().over(in_shard) - 1)
