@@ -52,11 +52,13 @@ class Mixture:
             F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("_parts"),
             (F.sum("n_words") == F.max("size")).alias("_is_whole"),
         )
-        words = F.transform("_parts", lambda part: F.slice("_words", part["start"] + 1, part["n_words"]))
+        # Words are picked by index because, inside a lambda, slice walks the whole array on every call.
+        places = F.transform("_parts", lambda part: F.sequence(part["start"], part["start"] + part["n_words"] - 1))
+        words = F.transform(F.flatten(places), lambda place: F.col("_words")[place])
         return (
             self.docs.join(growing(passes), "doc_id")
             .select("*", evaluated_once(F.when(~F.col("_is_whole"), words_of("text"))).alias("_words"))
-            .withColumn("text", F.when(F.col("_is_whole"), F.col("text")).otherwise(F.concat_ws(" ", F.flatten(words))))
+            .withColumn("text", F.when(F.col("_is_whole"), F.col("text")).otherwise(F.concat_ws(" ", words)))
             .select(*self.docs.columns, "epoch")
         )
 
