@@ -133,6 +133,19 @@ def test_every_sound_table_can_be_queried_by_name_whatever_its_folders(spark, aw
     assert_same_rows(spark.table(f"{database}.spelled"), expected)
 
 
+def test_the_views_of_the_sample_lake_hold_the_plain_reader_s_values(spark, data_root, tmp_path, database):
+    sample = str(data_root / "sf0.01")
+    root = write_tree(tmp_path, {file.key: file.body for file in plain_lake.files(sample)})
+    registration = crawl_and_register(spark, root, database)
+    for table in registration.crawl.stored_as("csv"):
+        own = plain_lake.sound_tables(sample)[table.name]
+        types = plain_lake.column_types(own).values()
+        rows = [
+            (*map(basics.typed, row.values(), types), *file.partition.values()) for file in own for row in file.rows
+        ]
+        assert_same_rows(spark.table(registration.names[table.name]), rows)
+
+
 def test_a_storage_error_is_not_taken_for_damaged_pages():
     class Unreachable(pa.BufferReader):
         def read(self, size=None):
