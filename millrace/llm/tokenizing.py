@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from millrace.llm.arrays import bytes_of
 from millrace.llm.word_arrays import Words
 
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 1 << 19
 _LONGEST_CACHED_WORD = 64
 _STRINGS_PER_CALL = 64
 _PROBE = f" It's 12\tred,\n\nripe  McIntosh apples...\r\n{'a'.join(string.punctuation)} {string.ascii_letters}"
