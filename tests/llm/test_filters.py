@@ -128,3 +128,34 @@ def test_questions_are_caught_with_other_values_but_not_with_muddled_ones(spark,
     assert not re.search("Python|Arrow", plan_of(flagged))
     inconsistent = find_matches(text_frame(spark, texts), benchmark).where("NOT is_consistent")
     assert_same_rows(inconsistent.select("doc_id"), [(4,), (5,)])
+
+
+def leaking_ids(spark, texts, items, **options):
+    benchmark = text_frame(spark, list(enumerate(items)), "item_id long, text string")
+    flagged = flag_contaminated(text_frame(spark, texts), benchmark, **options)
+    return {row.doc_id for row in flagged.where("contaminated").collect()}
+
+
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_items_that_are_mostly_slots_are_caught_word_for_word_only(spark, broadcast_windows):
+    figures = "Sort 12, 45, 3, 78, 23, 9, 56, 34, 67, 1, 90, 15, 42"
+    cities = "Order Lima, Oslo, Cairo, Quito, Hanoi, Accra, Sofia, Dakar, Riga by size"
+    texts = {
+        1: f"{prose(1, 30)} {figures} {prose(2, 30)}",
+        2: f"{prose(3, 30)} {cities}",
+        3: "Sort 5, 8, 13, 21, 34, 55, 89, 144, 233, 377, 610, 987, 1597",
+        4: "Order Bern, Doha, Kyiv, Male, Apia, Suva, Rome, Baku, Juba by size",
+    }
+    assert leaking_ids(spark, texts, [figures, cities], broadcast_windows=broadcast_windows) == {1, 2}
+
+
+def test_a_slot_may_be_filled_with_several_words(spark):
+    wordy = QUESTION.format("Mary Jane", "Jean-Luc Okafor", "two hundred fifty", "meters", "twenty-five")
+    assert leaking_ids(spark, {1: wordy, 2: f"If {wordy}", 3: prose(1, 99)}, [ORIGINAL]) == {1, 2}
+    assert leaking_ids(spark, {1: ORIGINAL, 2: wordy.lower(), 3: wordy.upper()}, [wordy]) == {1, 2, 3}
+
+
+def test_a_headline_is_caught_but_its_capitals_open_no_slots(spark):
+    short = "What is the length of the river?"
+    texts = {1: ORIGINAL.title(), 2: short.title(), 3: "What is the Bank of the West?"}
+    assert leaking_ids(spark, texts, [ORIGINAL, short]) == {1, 2}
