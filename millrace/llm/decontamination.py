@@ -2,7 +2,8 @@
 
 Texts become templates: lower-case tokens, with a typed placeholder for each number, name and unit. Windows of the
 corpus's templates are hash-joined with those of the benchmark, and windows that line up form a match. A match counts
-if its slots are filled consistently, as they are when a question is asked again with new values.
+if its slots are filled consistently, as they are when a question is asked again with new values. A window that is
+mostly slots says too little as a template, and has to match word for word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,6 @@ from pyspark.sql import functions as F
 from millrace.llm.tables import one_row_per_id, stored
 from millrace.llm.words import STOP_WORDS
 
-# A token is a number or a run of letters, so spacing, punctuation and currency signs never hide a match.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
-_NAME = r"\A\p{Lu}\p{M}*\p{Ll}"
-
 # Numbers written as words.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -34,6 +31,19 @@ _OPENERS = """
     how what when where which who why if an he she they we you his her their there then each after before
     find solve compute calculate suppose given let does do did can will
     """.split()
+_NO_NAMES = sorted({*STOP_WORDS, *_OPENERS, *_NUMBER_WORDS, *_UNITS})
+
+# A token is a name of up to four words, a number in figures or words, or any other run of letters.
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
+_WORD_END = r"(?![\p{L}\p{M}])"
+_CAPITALISED = r"\p{Lu}\p{M}*+\p{Ll}[\p{L}\p{M}]*+"
+_NAME_PART = rf"(?!(?iu:{'|'.join(_NO_NAMES)}){_WORD_END}){_CAPITALISED}"
+_LONG_NAME = rf"(?={_CAPITALISED} \p{{Lu}}){_NAME_PART}(?: {_NAME_PART}){{1,3}}+"
+_NUMBER_WORD = rf"(?i:{'|'.join(_NUMBER_WORDS)}){_WORD_END}"
+_NUMBER = rf"(?:[0-9]++(?:[.,][0-9]++)*+|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,7}}+"
+_TOKEN = rf"(?=[\p{{L}}0-9])(?:{_LONG_NAME}|{_NUMBER}|{_WORD})"
+# White space and hyphens other than a single space.
+_ODD_GAP = r"[\s-]{2,}+|[\x09-\x0D-]"
 
 # Up to this many distinct window hashes, of eight bytes each, are broadcast. More are joined by a shuffle.
 _BROADCAST_WINDOWS = 4_000_000
@@ -86,15 +96,22 @@ def find_matches(
 
     Slots are consistent if each of the item's values is replaced by one value throughout, and different names stay
     different. A leak covers ``min_tokens`` tokens or half the item, either consistently or word for word.
-    An item shorter than ``window`` is matched whole. A window needs ``min_literals`` tokens that are no placeholders,
-    or any table of figures would match it. Repeated items count once, and items without text match nothing.
+    A name or a number of several words is one token. An item shorter than ``window`` is matched whole. A window with
+    fewer than ``min_literals`` tokens that are no placeholders matches only word for word, or any table of figures
+    would match it. Repeated items count once, and items of fewer than ``min_literals`` tokens match nothing.
     """
     items = stored(_item_windows(benchmark, window, min_literals), "benchmark-windows")
-    lengths, n_hashes = items.agg(F.collect_set(F.size("item_values")), F.count_distinct("hash")).first()
-    hashes = items.select("hash").distinct()
+    wanted = items.select(F.size("item_values").alias("length"), F.explode(F.array("hash", "shape")).alias("hash"))
+    lengths, n_hashes = wanted.agg(F.collect_set("length"), F.count_distinct("hash")).first()
+    hashes = wanted.select("hash").distinct()
     known = F.broadcast(hashes) if n_hashes <= broadcast_windows else hashes.hint("merge")
-    hits = _document_windows(docs, sorted(lengths) or [window]).join(known, "hash", "left_semi")
-    hits = hits.select("doc_id", "at", "hash", _lowered(F.col("tokens")).alias("values"))
+    hits = (
+        _document_windows(docs, sorted(lengths) or [window])
+        .join(known, "hash", "left_semi")
+        .withColumn("values", _lowered(F.col("tokens")))
+        .select("doc_id", "at", "values", F.explode(F.array("hash", F.xxhash64("values"))).alias("hash"))
+        .join(known, "hash", "left_semi")
+    )
     return _judged(hits.join(items, "hash"), min_tokens)
 
 
@@ -104,21 +121,22 @@ def _templated(rows: DataFrame, *columns: str) -> DataFrame:
     Both come out of a generator, so that no later step has Catalyst compute them again.
     """
 
+    def hashed(token: Column, lower: Column) -> Column:
+        return F.xxhash64(F.coalesce(_placeholder(token, lower), lower).cast("binary"))
+
     def with_template(tokens: Column) -> Column:
-        template = F.transform(tokens, lambda token: F.xxhash64(F.coalesce(_placeholder(token), F.lower(token))))
-        return F.struct(tokens.alias("tokens"), template.alias("template"))
+        return F.struct(tokens.alias("tokens"), F.zip_with(tokens, _lowered(tokens), hashed).alias("template"))
 
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(F.regexp_replace(F.coalesce("text", F.lit("")), _ODD_GAP, " "), F.lit(_TOKEN), 0)
     return rows.select(*columns, F.inline(F.transform(F.array(tokens), with_template)))
 
 
-def _placeholder(token: Column) -> Column:
+def _placeholder(token: Column, lower: Column) -> Column:
     """The type of slot that a token fills, or null for a literal."""
-    lower = F.lower(token)
     return (
-        F.when((token < "A") | lower.isin(_NUMBER_WORDS), "<number>")
+        F.when((token < "A") | F.substring_index(lower, " ", 1).isin(_NUMBER_WORDS), "<number>")
         .when(lower.isin(_UNITS), "<unit>")
-        .when((token != lower) & token.rlike(_NAME) & ~lower.isin(sorted({*STOP_WORDS, *_OPENERS})), "<name>")
+        .when((token != lower) & token.rlike(rf"\A{_CAPITALISED}") & ~lower.isin(_NO_NAMES), "<name>")
     )
 
 
@@ -128,16 +146,25 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    # A copy in one case shows no names, so each item is also entered without its capitals.
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    sized = _templated(spellings, "item_id").withColumns(
+    """Each window's template, as ``shape``, and the ``hash`` that a match must have: that one, or that of its words.
+
+    A copy in one case shows no names, and a headline shows names where there are none. So each item is also entered
+    in lower case and, to be matched word for word, with every word capitalised.
+    """
+    spellings = benchmark.select("item_id", F.regexp_replace("text", _ODD_GAP, " ").alias("text")).selectExpr(
+        "item_id", "stack(3, text, false, lower(text), false, initcap(text), true) AS (text, is_headline)"
+    )
+    sized = _templated(spellings, "item_id", "is_headline").withColumns(
         {"length": F.least(F.size("tokens"), F.lit(window)), "item_tokens": F.size("tokens")}
     )
+    is_fixed = F.col("is_headline") | (F.size("slots") - F.size(F.array_compact("slots")) < min_literals)
     return (
-        _windows(sized, "item_id", "item_tokens")
-        .withColumns({"item_values": _lowered(F.col("tokens")), "slots": F.transform("tokens", _placeholder)})
-        .where(F.size("slots") - F.size(F.array_compact("slots")) >= min_literals)
-        .select("hash", "item_id", "item_tokens", F.col("at").alias("item_at"), "item_values", "slots")
+        _windows(sized.where(F.col("item_tokens") >= min_literals), "item_id", "item_tokens", "is_headline")
+        .withColumnRenamed("hash", "shape")
+        .withColumn("item_values", _lowered(F.col("tokens")))
+        .withColumn("slots", F.zip_with("tokens", "item_values", _placeholder))
+        .withColumn("hash", F.when(is_fixed, F.xxhash64("item_values")).otherwise(F.col("shape")))
+        .select("hash", "shape", "item_id", "item_tokens", F.col("at").alias("item_at"), "item_values", "slots")
         .distinct()
     )
 
@@ -162,7 +189,7 @@ def _judged(shared_windows: DataFrame, min_tokens: int) -> DataFrame:
         *("token.slots AS slot", "token.item_values AS old", "token.values AS new"),
     )
     matches = aligned.groupBy("doc_id", "item_id", "start").agg(
-        F.expr(f"least({min_tokens}, min(item_tokens) / 2) AS n_needed"),
+        F.expr(f"least({min_tokens}, max(item_tokens) / 2) AS n_needed"),
         F.expr("bigint(size(collect_set(place))) AS n_matched"),
         F.expr("size(collect_set(place) FILTER (WHERE is_verbatim)) AS n_verbatim"),
         F.expr("bigint(size(collect_set(place) FILTER (WHERE old <> new))) AS n_changed"),
