@@ -44,6 +44,7 @@ _NUMBER = rf"(?:[0-9]++(?:[.,][0-9]++)*+|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,7
 _TOKEN = rf"(?=[\p{{L}}0-9])(?:{_LONG_NAME}|{_NUMBER}|{_WORD})"
 # White space and hyphens other than a single space.
 _ODD_GAP = r"[\s-]{2,}+|[\x09-\x0D-]"
+_GAP_AFTER_WORD = r"(?<=[\p{L}\p{M}])[^\p{L}\p{M}0-9]++"
 
 # Up to this many distinct window hashes, of eight bytes each, are broadcast. More are joined by a shuffle.
 _BROADCAST_WINDOWS = 4_000_000
@@ -145,16 +146,20 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     return _windows(sized, "doc_id")
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
-    """Each window's template, as ``shape``, and the ``hash`` that a match must have: that one, or that of its words.
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """Each item as written, and in the forms that have another template.
 
-    A copy in one case shows no names, and a headline shows names where there are none. So each item is also entered
-    in lower case and, to be matched word for word, with every word capitalised.
+    Lower case shows no names, names run together without punctuation, and a headline shows names where there are none.
     """
-    spellings = benchmark.select("item_id", F.regexp_replace("text", _ODD_GAP, " ").alias("text")).selectExpr(
-        "item_id", "stack(3, text, false, lower(text), false, initcap(text), true) AS (text, is_headline)"
-    )
-    sized = _templated(spellings, "item_id", "is_headline").withColumns(
+    text = F.regexp_replace("text", _ODD_GAP, " ")
+    forms = [text, F.lower(text), F.regexp_replace(text, _GAP_AFTER_WORD, " "), F.initcap(text)]
+    spelled = benchmark.select("item_id", F.posexplode(F.array(*forms)).alias("form", "text"))
+    return spelled.withColumn("is_headline", F.col("form") == len(forms) - 1)
+
+
+def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
+    """Each window's hashed template, its ``shape``, and the ``hash`` that a match must have: that or its words'."""
+    sized = _templated(_spellings(benchmark), "item_id", "is_headline").withColumns(
         {"length": F.least(F.size("tokens"), F.lit(window)), "item_tokens": F.size("tokens")}
     )
     is_fixed = F.col("is_headline") | (F.size("slots") - F.size(F.array_compact("slots")) < min_literals)

@@ -159,3 +159,9 @@ def test_a_headline_is_caught_but_its_capitals_open_no_slots(spark):
     short = "What is the length of the river?"
     texts = {1: ORIGINAL.title(), 2: short.title(), 3: "What is the Bank of the West?"}
     assert leaking_ids(spark, texts, [ORIGINAL, short]) == {1, 2}
+
+
+def test_a_copy_is_caught_although_its_names_run_together_or_are_wrapped(spark):
+    item = "Which of Anna, Ben and Mary Jane came first, if Dora, Eli and Kim came last?"
+    texts = {1: item.replace(",", ""), 2: item.replace(" ", "\r\n"), 3: "Anna Ben " * 50_000, 4: "two-" * 100_000}
+    assert leaking_ids(spark, texts, [item]) == {1, 2}
